@@ -1,5 +1,7 @@
 """Every job whose result has a SQL statement must return exactly that, on any input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_data import odd_tables
@@ -43,11 +45,25 @@ def data_dir(request, spark, tmp_path_factory, medium_data) -> str:
     return write_inputs(spark, tmp_path_factory.mktemp(request.param), **rows)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' types and rows, computed side by side to save time."""
+
+    def run(job: str):
+        result = JOBS[job](spark, data_dir)
+        return result.dtypes, result.collect()
+
+    selected = [i.callspec.params["job"] for i in request.session.items if i.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, job):
-    result = JOBS[job](spark, data_dir)
+def test_job_matches_its_sql(data_dir, results, job):
+    types, rows = results[job].result()
     expected = query(data_dir, STATEMENTS[job])
 
-    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in types]
     assert columns == [(name, str(kind)) for name, kind, *_ in expected.description]
-    assert_rows(result, expected.fetchall())
+    assert_rows(rows, expected.fetchall())

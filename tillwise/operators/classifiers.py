@@ -32,7 +32,7 @@ _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_wei
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # A fit runs hundreds of short jobs, so a partition must hold enough rows to be worth a task.
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -195,7 +195,8 @@ class Trainer:
             inputs = _with_vector(rows, self._features, scaling).select(
                 "_features", "_label", weight("_label").alias("_weight")
             )
-            classifier = self._settings.estimator(kind, counts.customers).fit(inputs)
+            # Each of MLlib's many tasks carries the input's lineage, so that is cut first.
+            classifier = self._settings.estimator(kind, counts.customers).fit(materialize(inputs))
         base_rate = counts.churned / (counts.customers or 1)
         return ChurnModel(kind, self._features, scaling, base_rate, classifier)
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.execution import local_frame
 from tillwise.functions.numbers import ratio, ratio_or_zero, total, total_if
 from tillwise.functions.probabilities import (
     DEFAULT_THRESHOLD,
@@ -220,18 +221,19 @@ def feature_separation(
     def class_mean(name: str) -> Column:
         return ratio(F.sum(F.col("threshold") * F.col(name)), F.sum(name)).alias(f"mean_{name}")
 
-    auc = F.col("roc_auc")
-    return (
+    measured = (
         _thresholds(stacked, ["feature"], "value")
         .groupBy("feature")
         .agg(class_mean("active"), class_mean("churned"), *ranking_aggregates())
-        .select(
-            "feature",
-            "mean_active",
-            "mean_churned",
-            auc.alias("auc"),
-            F.greatest(auc, 1 - auc).alias("separation"),
-        )
+    )
+    auc = F.col("roc_auc")
+    names = local_frame(examples.sparkSession, zip(features), "feature string")
+    return names.join(measured, "feature", "left").select(
+        "feature",
+        "mean_active",
+        "mean_churned",
+        auc.alias("auc"),
+        F.greatest(auc, 1 - auc).alias("separation"),
     )
 
 

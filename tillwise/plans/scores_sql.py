@@ -155,12 +155,13 @@ FROM states GROUP BY opening
 _JOINT_RFM = scored(ALL_LINES, f"(SELECT max(invoice_ts) + INTERVAL 24 HOUR FROM {ALL_LINES})")
 
 RFM_SCORE_CHANGES = f"""
+WITH a AS {RFM}, b AS {_JOINT_RFM}
 SELECT customer_id, if(a.rfm_score IS NULL, 'new', 'changed') AS change,
        a.recency_score AS old_recency_score, a.frequency_score AS old_frequency_score,
        a.monetary_score AS old_monetary_score, a.is_churned AS old_is_churned,
        b.recency_score AS new_recency_score, b.frequency_score AS new_frequency_score,
        b.monetary_score AS new_monetary_score, b.is_churned AS new_is_churned
-FROM {_JOINT_RFM} AS b LEFT JOIN {RFM} AS a USING (customer_id)
+FROM b LEFT JOIN a USING (customer_id)
 WHERE a.rfm_score IS NULL OR a.recency_score <> b.recency_score
    OR a.frequency_score <> b.frequency_score OR a.monetary_score <> b.monetary_score
    OR a.is_churned <> b.is_churned

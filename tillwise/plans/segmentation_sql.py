@@ -8,20 +8,21 @@ SEGMENT_NAMES = "['Champions', 'Loyal', 'At Risk', 'Dormant']"
 
 def _assigned(customers: str) -> str:
     return f"""(
-    SELECT *, {SEGMENT_NAMES}[least(4, dense_rank() OVER (
-                  PARTITION BY model ORDER BY mean_spend DESC, cluster_no))] AS segment_label
-    FROM (
-        SELECT *, avg(monetary) OVER (PARTITION BY model, cluster_no) AS mean_spend
-        FROM (
-            SELECT model, customer_id, cluster_no, p.monetary,
-                   sqrt(((p.recency - c.recency) / recency_scale) ^ 2
-                        + ((p.frequency - c.frequency) / frequency_scale) ^ 2
-                        + ((p.monetary - c.monetary) / monetary_scale) ^ 2) AS distance
-            FROM {customers} AS p, segment_centres AS c
-            QUALIFY row_number() OVER (
-                PARTITION BY model, customer_id ORDER BY distance, cluster_no) = 1
-        )
-    ))"""
+    WITH nearest AS (
+        SELECT model, customer_id, cluster_no, p.monetary,
+               sqrt(((p.recency - c.recency) / recency_scale) ^ 2
+                    + ((p.frequency - c.frequency) / frequency_scale) ^ 2
+                    + ((p.monetary - c.monetary) / monetary_scale) ^ 2) AS distance
+        FROM {customers} AS p, segment_centres AS c
+        QUALIFY row_number() OVER (PARTITION BY model, customer_id ORDER BY distance, cluster_no) = 1
+    ), places AS (
+        SELECT model, cluster_no,
+               row_number() OVER (PARTITION BY model ORDER BY avg(monetary) DESC, cluster_no)
+                   AS place
+        FROM nearest GROUP BY model, cluster_no
+    )
+    SELECT *, {SEGMENT_NAMES}[least(place, 4)] AS segment_label
+    FROM nearest JOIN places USING (model, cluster_no))"""
 
 
 ASSIGN_STORED_SEGMENTS = f"""
@@ -32,10 +33,10 @@ _CUTOFF = f"({REFERENCE_TIME} - INTERVAL 90 DAY)"
 _EARLIER_RFM = scored(f"(SELECT * FROM {LINES} WHERE invoice_ts < {_CUTOFF})", _CUTOFF)
 
 SEGMENT_MIGRATION = f"""
-WITH moves AS (
+WITH a AS {_assigned(_EARLIER_RFM)}, b AS {_assigned(RFM)}, moves AS (
     SELECT model, coalesce(a.segment_label, 'New') AS from_label, b.segment_label AS to_label,
            count(*) AS customers, sum(b.monetary)::DOUBLE AS monetary
-    FROM {_assigned(RFM)} AS b LEFT JOIN {_assigned(_EARLIER_RFM)} AS a USING (model, customer_id)
+    FROM b LEFT JOIN a USING (model, customer_id)
     GROUP BY ALL
 )
 SELECT *, 100 * customers / sum(customers) OVER (PARTITION BY model, from_label) AS from_pct

@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query, removing repeats, updating a keyed table."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources.tables import KeyedTable
+from tillwise.sources.versions import qualified_folder
 
 # Defaults for sessions that make no choice of their own.
 STATE_SETTINGS = {
@@ -18,21 +20,36 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a plain file system, Spark's default way of writing checkpoints starts several processes
+# for each file. Renames are atomic there anyway, and Hadoop already keeps checksums.
+PLAIN_FILE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+_starting = threading.Lock()
+
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``folder``: once, or at every ``interval``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        # The query has copied the session's settings by now.
+    is_plain = qualified_folder(spark, folder).startswith("file:")
+    defaults = STATE_SETTINGS | (PLAIN_FILE_SETTINGS if is_plain else {})
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        finally:
+            # The query has copied the session's settings by now.
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def upsert_writer(

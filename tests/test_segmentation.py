@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, query
+from tillwise import execution
 from tillwise.execution import local_frame
 from tillwise.operators import cluster_quality
 from tillwise.operators.grid import grid_cells
@@ -85,7 +86,9 @@ def test_every_country_is_segmented_on_its_own(spark, medium_data):
         assert_sound_segments(country)
 
 
-def test_tiny_markets_get_one_segment_per_distinct_point(spark):
+@pytest.mark.parametrize("models_per_wave", [execution.MAX_PINNED_ROWS, 3])
+def test_tiny_markets_get_one_segment_per_distinct_point(spark, monkeypatch, models_per_wave):
+    monkeypatch.setattr(execution, "MAX_PINNED_ROWS", models_per_wave)
     spend = {
         "lone": ["5"],
         "alike": ["5", "5", "5"],

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
@@ -60,10 +61,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(computed: DataFrame) -> DataFrame:
-    """Give every core a share of a materialized table before work that is heavy per row."""
-    cores = computed.sparkSession.sparkContext.defaultParallelism
-    return computed.repartition(cores) if computed.rdd.getNumPartitions() < cores else computed
+def spread(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a share for every core, ahead of passes that are heavy per row."""
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return materialize(stored.repartition(cores))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -113,11 +116,17 @@ def collect_parameters(df: DataFrame, what: str, limit: int = MAX_PINNED_ROWS) -
     return rows
 
 
+def in_waves(models: DataFrame) -> Iterator[tuple[Row, ...]]:
+    """Fetch a table of model parameters of any length, a bounded number of rows at a time."""
+    models = pin(models)
+    rows = models.collect() if models.isLocal() else models.toLocalIterator()
+    return batched(rows, MAX_PINNED_ROWS)
+
+
 def for_each_model(df: DataFrame, models: DataFrame) -> DataFrame:
     """Repeat each row of ``df`` for each of a few models, adding the model's columns.
 
-    The models travel as one constant, so there is no join, and the generated code stays the
-    same when only their parameters change.
+    The models travel in the plan as one constant, so there is neither a join nor a shuffle.
     """
     rows = [row.asDict(recursive=True) for row in collect_parameters(models, "models")]
     return df.select("*", F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(models.schema))))

@@ -17,6 +17,29 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return sum(np.subtract.outer(x, y) ** 2 for x, y in zip(points.T, others.T))
 
 
+def nearest_centres(
+    points: np.ndarray, centres: np.ndarray, scales: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, the first of equals, and its squared scaled distance.
+
+    Differences are scaled, not coordinates, so that a point midway between centres ties exactly.
+    """
+    squared = sum(
+        (np.subtract.outer(c, x) / scale) ** 2 for c, x, scale in zip(centres.T, points.T, scales)
+    )
+    return squared.argmin(axis=0), squared.min(axis=0)
+
+
+def cluster_sums(
+    points: np.ndarray, centres: np.ndarray, centres_before: np.ndarray | None, scales: np.ndarray
+) -> np.ndarray:
+    """Per centre: members, those who came from elsewhere, squared distances, and coordinates."""
+    nearest, squared = nearest_centres(points, centres, scales)
+    before = -1 if centres_before is None else nearest_centres(points, centres_before, scales)[0]
+    terms = [None, nearest != before, squared, *points.T]
+    return np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
+
+
 def starting_centres(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, iterations: int
 ) -> np.ndarray:

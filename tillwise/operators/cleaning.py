@@ -13,6 +13,17 @@ from tillwise.functions.numbers import MONEY, total, total_if
 CANCELLATION_PREFIX = "C"
 KEPT = "kept"
 
+# All that customer measures and features need of a clean line.
+SALE_COLUMNS = (
+    "customer_id",
+    "invoice_no",
+    "stock_code",
+    "invoice_ts",
+    "quantity",
+    "unit_price",
+    "revenue",
+)
+
 
 def is_cancellation() -> Column:
     """Whether a line's invoice number starts with a capital C; a missing number does not."""
@@ -60,8 +71,8 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_messages(feed: DataFrame) -> DataFrame:
-    """The clean lines of a message feed, counting a redelivered message once."""
-    return clean_lines(feed).dropDuplicates(["message_id"])
+    """The ``SALE_COLUMNS`` of a feed's clean lines, counting a redelivered message once."""
+    return clean_lines(feed).select("message_id", *SALE_COLUMNS).distinct().drop("message_id")
 
 
 def reference_time(dated: DataFrame, column: str = "invoice_ts") -> datetime | None:

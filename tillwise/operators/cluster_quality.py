@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tillwise.execution import cached, collect_parameters, join_lookup, local_frame, pin, spread
+from tillwise.execution import collect_parameters, join_lookup, local_frame, pin, spread
 from tillwise.functions.geometry import silhouette_bounds
 from tillwise.functions.numbers import ratio, total
 from tillwise.operators import kmeans
@@ -51,11 +51,11 @@ def cluster_silhouette(
 
     ``by`` tells separate clusterings apart. One with a single cluster has a null silhouette.
     """
-    with cached(spread(points.select(*by, cluster, *coordinates))) as points:
-        for budget in CELL_BUDGETS:
-            result = pin(_bracket_silhouette(points, coordinates, [*by, cluster], budget))
-            if result.where(F.col("error_bound") > tolerance).isEmpty():
-                break
+    points = spread(points.select(*by, cluster, *coordinates))
+    for budget in CELL_BUDGETS:
+        result = pin(_bracket_silhouette(points, coordinates, [*by, cluster], budget))
+        if result.where(F.col("error_bound") > tolerance).isEmpty():
+            break
     return result
 
 
@@ -90,7 +90,7 @@ def k_sweep(
         return local_frame(points.sparkSession, [], schema)
 
     models = kmeans.fit_kmeans(points, features, ks, starts=starts, seed=seed)
-    clustered = kmeans.assign(points, models.select("k", "scales", "centres"), features, max(ks))
+    clustered = kmeans.assign(points, models.select("k", "scales", "centres"), features)
     standardized = Scaling.fit(points, features).apply(clustered)
     separation = cluster_silhouette(standardized, features, "cluster", ["k"])
     return models.join(overall_silhouette(separation, ["k"]), "k").select(

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.execution import for_each_model, local_frame
+from tillwise.functions.numbers import total_if
 from tillwise.operators.classifiers import LOGISTIC, ChurnModel
-from tillwise.operators.features import FEATURES, feature_matrix
+from tillwise.operators.features import FEATURES, feature_value
 
 INTERCEPT = "intercept"
 
 # Terms are held within this size, so that opposite overflows cannot add up to NaN.
-_LARGEST_TERM = "1e300D"
+_LARGEST_TERM = 1e300
 
 
 def coefficient_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
@@ -39,27 +40,22 @@ def score_with_terms(
     The stored means and scales are used as they are. A term that names no known feature adds
     nothing, and neither does a feature that the model doesn't list.
     """
-
-    def per_feature(column: str, default: int) -> Column:
-        values = (f"coalesce(max(if(feature = '{n}', {column}, NULL)), {default})" for n in features)
-        return F.expr(f"array({', '.join(values)})")
-
-    def bounded(value: str) -> str:
-        return f"greatest(-{_LARGEST_TERM}, least({_LARGEST_TERM}, {value}))"
-
-    def term(i: int, name: str) -> str:
-        return bounded(f"weights[{i}] * " + bounded(f"(`{name}` - means[{i}]) / scales[{i}]"))
-
+    position = F.array_position(F.lit(list(features)), F.col("feature")).cast("int")
+    term = F.struct(position.alias("position"), "feature_mean", "feature_scale", "weight")
     models = terms.groupBy("model").agg(
-        F.sum(F.when(F.col("feature") == INTERCEPT, F.col("weight")).otherwise(0)).alias(INTERCEPT),
-        per_feature("feature_mean", 0).alias("means"),
-        per_feature("feature_scale", 1).alias("scales"),
-        per_feature("weight", 0).alias("weights"),
+        total_if(F.col("feature") == INTERCEPT, "weight").alias(INTERCEPT),
+        F.sort_array(F.collect_list(F.when(position > 0, term))).alias("terms"),
     )
-    log_odds = " + ".join([INTERCEPT, *(term(i, name) for i, name in enumerate(features))])
+
+    def add_term(so_far: Column, term: Column) -> Column:
+        value = F.element_at("values", term.position)
+        standardized = _finite((value - term.feature_mean) / term.feature_scale)
+        return so_far + _finite(term.weight * standardized)
+
+    inputs = customers.select("customer_id", F.array(*map(feature_value, features)).alias("values"))
     return (
-        for_each_model(feature_matrix(customers, features), models)
-        .withColumn("log_odds", F.expr(log_odds))
+        for_each_model(inputs, models)
+        .withColumn("log_odds", F.aggregate("terms", F.col(INTERCEPT), add_term))
         .select(
             "model",
             "customer_id",
@@ -67,3 +63,7 @@ def score_with_terms(
             (F.col("log_odds") > 0).cast("int").alias("prediction"),
         )
     )
+
+
+def _finite(value: Column) -> Column:
+    return F.greatest(F.lit(-_LARGEST_TERM), F.least(F.lit(_LARGEST_TERM), value))

@@ -42,8 +42,8 @@ class Segmentation:
         if model is None:
             return cls([1.0] * len(MEASURES), [], [])
         spend = MEASURES.index("monetary")
-        by_spend = sorted(zip(model.clusters, model.centres), key=lambda c: -c[0].mean[spend])
-        centres = [centre for cluster, centre in by_spend if cluster.size]
+        occupied = [cluster for cluster, size in enumerate(model.sizes) if size]
+        centres = [model.centres[c] for c in sorted(occupied, key=lambda c: -model.means[c][spend])]
         labels = [*names, *[names[-1]] * len(centres)][: len(centres)]
         return cls(model.scales, centres, labels)
 
@@ -54,7 +54,7 @@ class Segmentation:
             [(self.scales, self.centres, self.labels)],
             "scales array<double>, centres array<array<double>>, labels array<string>",
         )
-        return kmeans.assign(measures, model, MEASURES, len(self.centres)).select(
+        return kmeans.assign(measures, model, MEASURES).select(
             *measures.columns,
             F.col("cluster").alias("segment"),
             F.get("labels", "cluster").alias("segment_label"),
@@ -105,5 +105,5 @@ def segment_within(
 ) -> DataFrame:
     """Add ``segment_label`` from a separate scaling and clustering of each group of ``by``."""
     models = kmeans.fit_kmeans(measures, MEASURES, [k], by, starts, seed)
-    clustered = kmeans.assign(measures, models.select(*by, "scales", "centres"), MEASURES, k, by)
+    clustered = kmeans.assign(measures, models.select(*by, "scales", "centres"), MEASURES, by)
     return with_segment_labels(clustered, "cluster", by).select(*measures.columns, "segment_label")

@@ -7,7 +7,6 @@ The table has one row per ``model`` and ``cluster_no``, with the centre's three
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.execution import cached, collect_parameters, pin
 from tillwise.functions.numbers import percent
 from tillwise.operators import kmeans
 from tillwise.operators.rfm import MEASURES
@@ -18,8 +17,7 @@ NEW_CUSTOMER_LABEL = "New"
 
 def assign_stored_segments(measures: DataFrame, centres: DataFrame) -> DataFrame:
     """Per model and customer, add the nearest ``cluster_no``, its ``distance`` and its name."""
-    models, max_k = _as_models(centres)
-    clustered = kmeans.assign(measures, models, MEASURES, max_k).select(
+    clustered = kmeans.assign(measures, _as_models(centres), MEASURES).select(
         "model", *measures.columns, F.get("cluster_nos", "cluster").alias("cluster_no"), "distance"
     )
     return with_segment_labels(clustered, "cluster_no", ["model"])
@@ -32,21 +30,14 @@ def refine_centres(
 
     Cluster numbers and scales stay as they are, so reports on the model keep their meaning.
     """
-    models, max_k = _as_models(centres)
-    with cached(measures.select(*(F.col(name).cast("double") for name in MEASURES))) as points:
-        refined = kmeans.refine(
-            points, models.drop("cluster_nos"), MEASURES, max_k, max_iterations=max_iterations
-        )
-    return (
-        refined.join(models.select("model", "cluster_nos"), "model")
-        .select("model", F.inline(F.arrays_zip("cluster_nos", "clusters")))
-        .select(
-            "model",
-            F.col("cluster_nos").alias("cluster_no"),
-            F.col("clusters.size").alias("customers"),
-            *(F.col("clusters.mean")[i].alias(name) for i, name in enumerate(MEASURES)),
-            "clusters.inertia",
-        )
+    refined = kmeans.refine(measures, _as_models(centres), MEASURES, max_iterations=max_iterations)
+    clusters = F.arrays_zip("cluster_nos", "sizes", "means", "inertias")
+    return refined.select("model", F.inline(clusters)).select(
+        "model",
+        F.col("cluster_nos").alias("cluster_no"),
+        F.col("sizes").alias("customers"),
+        *(F.col("means")[i].alias(name) for i, name in enumerate(MEASURES)),
+        F.col("inertias").alias("inertia"),
     )
 
 
@@ -70,16 +61,12 @@ def segment_migration(earlier: DataFrame, present: DataFrame, centres: DataFrame
     )
 
 
-def _as_models(centres: DataFrame) -> tuple[DataFrame, int]:
-    """One row per model, with its centres in cluster order, and the most centres that any has."""
+def _as_models(centres: DataFrame) -> DataFrame:
+    """One row per model, with its centres in the order of their cluster numbers."""
     centre = F.struct("cluster_no", F.array(*MEASURES).alias("position"))
     in_order = F.sort_array(F.collect_list(centre))
-    models = pin(
-        centres.groupBy("model").agg(
-            F.array(*(F.max(f"{name}_scale") for name in MEASURES)).alias("scales"),
-            in_order["position"].alias("centres"),
-            in_order["cluster_no"].alias("cluster_nos"),
-        )
+    return centres.groupBy("model").agg(
+        F.array(*(F.max(f"{name}_scale") for name in MEASURES)).alias("scales"),
+        in_order["position"].alias("centres"),
+        in_order["cluster_no"].alias("cluster_nos"),
     )
-    sizes = [len(model.centres) for model in collect_parameters(models, "models")]
-    return models, max(sizes, default=0)

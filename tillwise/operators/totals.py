@@ -61,7 +61,7 @@ class CustomerTotals:
             start = timestamp(datetime.combine(days[0], time()))
             end = timestamp(datetime.combine(days[-1], time()) + timedelta(days=1))
             messages = feed.where((sent_at >= start) & (sent_at < end) & sent_on.isin(*days))
-            lines = materialize(clean_messages(messages.drop("description", "country")))
+            lines = materialize(clean_messages(messages))
             self._apply(lines, f"{days[0]}_{days[-1]}", [str(day) for day in days])
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.totals import DAYS_PER_BATCH, CustomerTotals
 from tillwise.plans.common import Outputs, as_result, read_clean_lines, restore_archive
+from tillwise.session import FILE_LISTING, session_defaults
 from tillwise.sources.archive import archived_file_id
 from tillwise.sources.inputs import read_input
 from tillwise.streaming.alerts import ChurnAlerts
@@ -40,7 +41,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     files = read_input(spark, data_dir, "invoice_files").count()
     files_per_batch = min(math.ceil(files / BATCHES) or 1, FILES_PER_BATCH)
     job = FileIngest(spark, outputs.folder)
-    job.start(landing, files_per_batch=files_per_batch).awaitTermination()
+    with session_defaults(spark, FILE_LISTING):
+        job.start(landing, files_per_batch=files_per_batch).awaitTermination()
     per_file = job.intake.clean_lines().groupBy(archived_file_id())
     return as_result(
         per_file.agg(

@@ -16,7 +16,7 @@ from tillwise.operators.classifiers import (
     Trainer,
     top_features,
 )
-from tillwise.operators.cleaning import clean_messages
+from tillwise.operators.cleaning import SALE_COLUMNS, clean_messages
 from tillwise.operators.comparison import Experiment
 from tillwise.operators.features import churn_features, with_measures
 from tillwise.operators.linear_models import coefficient_table, score_with_terms
@@ -122,8 +122,8 @@ def rescore_with_saved_models(
     lines = read_clean_lines(spark, data_dir)
     if not outputs.table(KNOWN_CUSTOMERS).exists():
         _train_and_save(lines, model, outputs)
-    additions = clean_messages(read_input(spark, data_dir, "invoice_feed")).select(*lines.columns)
-    return as_result(_load_and_score(lines.unionByName(additions), outputs))
+    additions = clean_messages(read_input(spark, data_dir, "invoice_feed"))
+    return as_result(_load_and_score(lines.select(*SALE_COLUMNS).unionByName(additions), outputs))
 
 
 def _train_and_score(

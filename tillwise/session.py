@@ -1,9 +1,13 @@
 """A Spark session with settings that suit the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A file stream looks up each batch's files again, by default with a whole task for every file.
+FILE_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # None of these changes a result, so any other session works too.
 SETTINGS = {
     # Spark drops a checkpoint once the DataFrame that made it is gone.
@@ -13,6 +17,7 @@ SETTINGS = {
     # Split a hot join key even where that costs an extra shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    **FILE_LISTING,
 }
 
 
@@ -24,3 +29,16 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``defaults`` on which the session has made no choice."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

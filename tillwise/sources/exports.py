@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.execution import join_lookup, materialize
 from tillwise.functions import parsing
+from tillwise.functions.numbers import total_if
 from tillwise.sources import csv_text
 from tillwise.sources.inputs import LINE_COLUMNS
 
@@ -60,24 +61,31 @@ def read_exports(
 def list_files(
     reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Each file's ``source_file`` and ``body``, or ``by_lines`` if it can't be read whole."""
+    """Each file's ``source_file``, ``length`` and ``body``, unless it is read ``by_lines``."""
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path)
     fits = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
-    name = F.col("path").alias("source_file")
-    body = F.col("content").cast("string").alias("body")
-    whole = files.where(fits).select(name, F.lit(False).alias("by_lines"), body)
-    others = files.where(~fits).select(name, F.lit(True).alias("by_lines"))
-    return whole.unionByName(others, allowMissingColumns=True)
+    listing = [F.col("path").alias("source_file"), "length", (~fits).alias("by_lines")]
+    whole = files.where(fits).select(*listing, F.col("content").cast("string").alias("body"))
+    return whole.unionByName(files.where(~fits).select(*listing), allowMissingColumns=True)
 
 
 def parse_files(files: DataFrame, time_format: str | None = None) -> DataFrame:
     """The entries of the files that ``list_files`` found."""
-    entries = parse_bodies(files.where(~F.col("by_lines")).drop("by_lines"), time_format)
-    large = files.where("by_lines").select("source_file").collect()
-    if not large:
-        return entries
-    paths = [row.source_file for row in large]
-    return entries.unionByName(_parse_by_lines(files.sparkSession, paths, time_format))
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    by_lines = F.col("by_lines")
+    whole_bytes, large_files = (
+        files.coalesce(cores)
+        .agg(total_if(~by_lines, "length"), F.collect_list(F.when(by_lines, F.col("source_file"))))
+        .first()
+    )
+    # Spark would start a task, and so an output file, for every few dozen small exports.
+    tasks = max(cores, whole_bytes // WHOLE_FILE_BYTES)
+    bodies = files.where(~by_lines).select("source_file", "body").coalesce(tasks)
+    entries = parse_bodies(bodies, time_format)
+    if large_files:
+        return entries.unionByName(_parse_by_lines(spark, large_files, time_format))
+    return entries
 
 
 def parse_bodies(files: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -121,20 +129,21 @@ def _parse_by_lines(
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Replace ``header`` by the file's status, width and each column's position from 1."""
+    """Replace ``header`` by the file's status, ``width`` and its columns' ``positions`` from 1."""
 
     def position(column: str) -> Column:
         matches = [F.array_position("names", name) for name in HEADERS[column]]
         return F.array_min(F.array_remove(F.array(*matches), 0)).cast("int")
 
-    absent = [F.when(F.col(f"{name}_at").isNull(), name) for name in REQUIRED_COLUMNS]
+    found = {name: F.col("positions")[i] for i, name in enumerate(LINE_COLUMNS)}
+    absent = [F.when(found[name].isNull(), name) for name in REQUIRED_COLUMNS]
     is_empty = F.col("header").isNull()
     missing = F.when(~is_empty, F.nullif(F.concat_ws(",", *absent), F.lit("")))
     status = F.when(is_empty, "empty").when(missing.isNull(), OK).otherwise("missing_columns")
     names = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote)
     return (
         files.withColumn("names", names)
-        .withColumns({f"{name}_at": position(name) for name in LINE_COLUMNS})
+        .withColumn("positions", F.array(*map(position, LINE_COLUMNS)))
         .withColumns({"width": F.size("names"), "status": status, "missing_columns": missing})
         .drop("header", "names")
     )
@@ -149,18 +158,15 @@ def _entries(files: DataFrame, identity: Sequence[str], time_format: str | None)
         "customer_id": parsing.parse_identifier(F.col("customer_id")),
     }
     defect = F.coalesce(
-        F.when(F.size("fields") > F.col("width"), "too_many_fields"),
+        F.when(F.col("field_count") > F.col("width"), "too_many_fields"),
         *(
             F.when(F.col(name).isNotNull() & F.col(f"{name}_value").isNull(), f"unreadable_{name}")
             for name in values
         ),
     )
 
-    def field(name: str) -> Column:
-        return F.try_element_at("fields", f"{name}_at")
-
-    def text(name: str) -> Column:
-        return parsing.missing_as_null(csv_text.unquote(F.col(name)))
+    def text_at(position: Column) -> Column:
+        return parsing.missing_as_null(csv_text.unquote(F.try_element_at("fields", position)))
 
     def result(name: str) -> Column:
         value = F.col(f"{name}_value" if name in values else name)
@@ -170,8 +176,9 @@ def _entries(files: DataFrame, identity: Sequence[str], time_format: str | None)
     return (
         files.withColumn("record", F.explode_outer(usable_records))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
-        .withColumns({name: field(name) for name in LINE_COLUMNS})
-        .withColumns({name: text(name) for name in LINE_COLUMNS})
+        # The lambda also divides the generated code, which as one method is too long to compile.
+        .withColumns({"texts": F.transform("positions", text_at), "field_count": F.size("fields")})
+        .withColumns({name: F.get("texts", i) for i, name in enumerate(LINE_COLUMNS)})
         .withColumns({f"{name}_value": value for name, value in values.items()})
         .withColumn("defect", defect)
         .select(

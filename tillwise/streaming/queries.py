@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import session_defaults
 from tillwise.sources.tables import KeyedTable
 from tillwise.sources.versions import qualified_folder
 
@@ -40,16 +41,9 @@ def start_query(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     is_plain = qualified_folder(spark, folder).startswith("file:")
     defaults = STATE_SETTINGS | (PLAIN_FILE_SETTINGS if is_plain else {})
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-        finally:
-            # The query has copied the session's settings by now.
-            for key in unset:
-                spark.conf.unset(key)
+    # The query takes a copy of the session's settings as it starts.
+    with _starting, session_defaults(spark, defaults):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def upsert_writer(

@@ -90,7 +90,7 @@ def fit_logistic(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def parse_export(body: str | None) -> list[tuple]:
     """The eight values and the malformed flag of each record, by Python's CSV reader."""
-    text = io.StringIO((body or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((body or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     aliases = {"InvoiceNo": "Invoice", "UnitPrice": "Price", "CustomerID": "Customer ID"}
     names = [aliases.get(name, name) for name in header]

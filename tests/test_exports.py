@@ -19,9 +19,9 @@ SALE = "1,A,Mug,2,2024-06-01 10:00:00,1.5,7.0,UK"
 # Made up for the test: deliberately defective files, with the report that each should get.
 DEFECTIVE_FILES = {
     None: ("empty", None, 0, 0, 0),
-    "﻿\r\n\n": ("empty", None, 0, 0, 0),
+    "\ufeff\r\n\n": ("empty", None, 0, 0, 0),
     HEADER: ("ok", None, 0, 0, 0),
-    f"﻿\n{HEADER}\r\n\r\n{SALE}": ("ok", None, 1, 0, 1),
+    f"\ufeff\n{HEADER}\r\n\r\n{SALE}": ("ok", None, 1, 0, 1),
     f"{HEADER}\n{SALE}\n{HEADER}\n{SALE}\n": ("ok", None, 3, 1, 2),
     f'{HEADER}\n{SALE},\n1,A\n""\n \n': ("ok", None, 4, 1, 0),
     f'"Price",{HEADER}\n0,{SALE}': ("ok", None, 1, 0, 0),
@@ -40,7 +40,7 @@ def awkward_export(seed: int, line_end: str) -> str:
         record = ["".join(pieces), *SALE.split(",")[:-1], "".join(reversed(pieces)), ""]
         writer.writerow(record[: chance.choice([9, 9, 9, 10, 4, 0])])
     writer.writerow(['a"\n' * 20_000, *SALE.split(",")])
-    return "﻿" + text.getvalue()
+    return "\ufeff" + text.getvalue()
 
 
 def records(entries):

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.execution import local_frame
+from tillwise.functions.numbers import MONEY
 from tillwise.operators.cleaning import is_clean, line_revenue, outcome
 from tillwise.sources.exports import OK, is_malformed, is_record
-from tillwise.sources.inputs import LINE_COLUMNS
+from tillwise.sources.inputs import LINE_COLUMNS, LINE_SCHEMA
 from tillwise.sources.tables import Table
 
 CLEAN, DROPPED, SET_ASIDE = SHELVES = ("clean", "dropped", "set_aside")
 
+_SCHEMA = f"source_file string, reason string, record string, {LINE_SCHEMA}, revenue {MONEY}"
+
 
 def file_report(entries: DataFrame, file_column: str = "source_file") -> DataFrame:
     """One row per file: its status, missing columns, and all, malformed and clean records."""
@@ -24,6 +28,7 @@ class Intake:
     """Everything that was received, on three shelves that one pass fills and one step publishes."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = Table(spark, path)
 
     def has(self, delivery: str = "all") -> bool:
@@ -64,4 +69,6 @@ class Intake:
         return self._read(SET_ASIDE).select("source_file", "reason", "record")
 
     def _read(self, *shelves: str) -> DataFrame:
+        if not self._table.exists():
+            return local_frame(self._spark, [], _SCHEMA)
         return self._table.read([p for p in self._table.parts() if p.split("-")[0] in shelves])

@@ -29,15 +29,10 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A field's text, without enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """The fields of one record, without enclosing quotes and with doubled quotes made single."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def whole_records(text_lines: DataFrame) -> DataFrame:
@@ -83,3 +78,8 @@ def whole_records(text_lines: DataFrame) -> DataFrame:
         .unionByName(rejoined)
         .select("source_file", "place", split_records(text).alias("records"))
     )
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

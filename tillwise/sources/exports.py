@@ -64,9 +64,11 @@ def list_files(
     """Each file's ``source_file``, ``length`` and ``body``, unless it is read ``by_lines``."""
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path)
     fits = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
-    listing = [F.col("path").alias("source_file"), "length", (~fits).alias("by_lines")]
-    whole = files.where(fits).select(*listing, F.col("content").cast("string").alias("body"))
-    return whole.unionByName(files.where(~fits).select(*listing), allowMissingColumns=True)
+    listing = [F.col("path").alias("source_file"), "length"]
+    body = F.col("content").cast("string").alias("body")
+    whole = files.where(fits).select(*listing, F.lit(False).alias("by_lines"), body)
+    others = files.where(~fits).select(*listing, F.lit(True).alias("by_lines"))
+    return whole.unionByName(others, allowMissingColumns=True)
 
 
 def parse_files(files: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -140,9 +142,8 @@ def _with_layout(files: DataFrame) -> DataFrame:
     is_empty = F.col("header").isNull()
     missing = F.when(~is_empty, F.nullif(F.concat_ws(",", *absent), F.lit("")))
     status = F.when(is_empty, "empty").when(missing.isNull(), OK).otherwise("missing_columns")
-    names = F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote)
     return (
-        files.withColumn("names", names)
+        files.withColumn("names", csv_text.split_fields(F.col("header")))
         .withColumn("positions", F.array(*map(position, LINE_COLUMNS)))
         .withColumns({"width": F.size("names"), "status": status, "missing_columns": missing})
         .drop("header", "names")
@@ -165,20 +166,19 @@ def _entries(files: DataFrame, identity: Sequence[str], time_format: str | None)
         ),
     )
 
-    def text_at(position: Column) -> Column:
-        return parsing.missing_as_null(csv_text.unquote(F.try_element_at("fields", position)))
-
     def result(name: str) -> Column:
         value = F.col(f"{name}_value" if name in values else name)
         return F.when(~is_malformed(), value).alias(name)
 
+    # The lambda also divides the generated code, which as one method is too long to compile.
+    texts = F.transform("positions", lambda position: F.try_element_at("fields", position))
+    known = {n: parsing.missing_as_null(F.get("texts", i)) for i, n in enumerate(LINE_COLUMNS)}
     usable_records = F.when(F.col("status") == OK, F.col("records"))
     return (
         files.withColumn("record", F.explode_outer(usable_records))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
-        # The lambda also divides the generated code, which as one method is too long to compile.
-        .withColumns({"texts": F.transform("positions", text_at), "field_count": F.size("fields")})
-        .withColumns({name: F.get("texts", i) for i, name in enumerate(LINE_COLUMNS)})
+        .withColumns({"texts": texts, "field_count": F.size("fields")})
+        .withColumns(known)
         .withColumns({f"{name}_value": value for name, value in values.items()})
         .withColumn("defect", defect)
         .select(

@@ -114,7 +114,8 @@ def _parse_record(names: list[str], record: list[str]) -> tuple:
     try:
         fields = dict(zip(names[: len(record)], record, strict=True))
         present = {name: text for name, text in fields.items() if text not in missing}
-        return (*(read(present[n]) if n in present else None for n, read in converters.items()), False)
+        values = [read(present[n]) if n in present else None for n, read in converters.items()]
+        return (*values, False)
     except ValueError:
         return (None,) * 8 + (True,)
 

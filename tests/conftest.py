@@ -7,7 +7,7 @@ from tillwise.session import get_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "local[*]",
         {
@@ -17,6 +17,7 @@ def spark():
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

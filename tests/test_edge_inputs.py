@@ -8,11 +8,10 @@ import pytest
 from tests.support import line, profile, write_inputs
 from tillwise.plans.catalog import JOBS
 
+EXPORT = "Invoice,Quantity,InvoiceDate,Price,CustomerID\n1,1,6/1/2024 9:00,1,1"
 ONE_CUSTOMER = {
     "invoice_lines": [line()],
-    "invoice_files": [
-        (1, "a.csv", datetime(2024, 6, 2), "Invoice,Quantity,InvoiceDate,Price,CustomerID\n1,1,6/1/2024 9:00,1,1")
-    ],
+    "invoice_files": [(1, "a.csv", datetime(2024, 6, 2), EXPORT)],
     "customer_profiles": [profile(1)],
     "model_scores": [("m", 1, 0, 0.5)],
     "segment_centres": [("m", 0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0)],
@@ -49,8 +48,11 @@ ROW_COUNTS = {
 def test_jobs_return_their_rows(spark, tmp_path, customers):
     data_dir = write_inputs(spark, tmp_path, **(ONE_CUSTOMER if customers else {}))
 
+    def count_rows(job: str) -> int:
+        return len(JOBS[job](spark, data_dir).collect())
+
     with ThreadPoolExecutor(4) as pool:
-        results = {job: pool.submit(lambda j: JOBS[j](spark, data_dir).collect(), job) for job in ROW_COUNTS}
+        results = {job: pool.submit(count_rows, job) for job in ROW_COUNTS}
 
-    found = {job: result.exception() or len(result.result()) for job, result in results.items()}
+    found = {job: result.exception() or result.result() for job, result in results.items()}
     assert found == {job: counts[customers] for job, counts in ROW_COUNTS.items()}

@@ -21,7 +21,8 @@ def test_scores_are_those_of_a_rank_within_one_percent(spark, medium_data):
         return min(5, max(1, math.ceil(5 * (rank - 1) / (count - 1))))
 
     for name in MEASURES:
-        first, last = (customers[name].rank(method=m, ascending=name == "recency") for m in ("min", "max"))
+        best_first = customers[name] if name == "recency" else -customers[name]
+        first, last = best_first.rank(method="min"), best_first.rank(method="max")
         score = customers[f"{name}_score"]
         assert score.between((first - slack).map(score_of), (last + slack).map(score_of)).all()
         assert score.groupby(first).nunique().max() == 1
@@ -66,7 +67,8 @@ def test_windows_span_calendar_months_and_count_empty_text_but_not_null(spark):
         line(time="2024-04-01 00:00", invoice=None),
         line(time=None),
     ]
-    profile = estimates.approx_distinct_profile(clean_lines(table(spark, "invoice_lines", rows)), [3])
+    lines = clean_lines(table(spark, "invoice_lines", rows))
+    profile = estimates.approx_distinct_profile(lines, windows=[3])
     counts = profile.selectExpr("month(month_start)", "clean_lines", "orders", "products")
     assert_rows(counts, [(1, 1, 1, 0), (3, 2, 1, 0), (4, 2, 1, 1)])
 

@@ -25,7 +25,8 @@ def test_tied_pairs_count_half(spark):
 
 def test_the_roc_curve_keeps_only_its_ends_and_changes_of_step(spark):
     separable = predictions(spark, [1] * 50 + [0] * 50, [1 - i / 100 for i in range(100)])
-    points = evaluation.roc_curve(separable).select("false_positives", "true_positives", "threshold")
+    curve = evaluation.roc_curve(separable)
+    points = curve.select("false_positives", "true_positives", "threshold")
     assert_rows(points, [(0, 0, None), (0, 1, 1.0), (0, 50, 0.51), (50, 50, 0.01)])
 
 

@@ -35,8 +35,9 @@ def awkward_export(seed: int, line_end: str) -> str:
     chance, text = random.Random(seed), io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(["Description", *HEADER.replace("Description", "Till").split(",")])
+    hazards = ['"', ",", "\n", "\r\n", "\\", " ", "木", "NA"]
     for _ in range(300):
-        pieces = chance.choices(['"', ",", "\n", "\r\n", "\\", " ", "木", "NA"], k=chance.randrange(6))
+        pieces = chance.choices(hazards, k=chance.randrange(6))
         record = ["".join(pieces), *SALE.split(",")[:-1], "".join(reversed(pieces)), ""]
         writer.writerow(record[: chance.choice([9, 9, 9, 10, 4, 0])])
     writer.writerow(['a"\n' * 20_000, *SALE.split(",")])
@@ -91,8 +92,9 @@ def test_defective_files_are_reported_when_read_by_lines(spark, tmp_path):
 
 def test_intake_keeps_the_reason_for_everything_it_does_not_load(spark, tmp_path):
     unreadable = SALE.replace(",2,", ",two,")
-    bodies = {"a": f"{HEADER}\n{SALE}\nC{SALE}\n{unreadable}", "b": "", "c": HEADER, "d": HEADER[1:]}
-    entries = exports.parse_bodies(local_frame(spark, bodies.items(), "source_file string, body string"))
+    bodies = [f"{HEADER}\n{SALE}\nC{SALE}\n{unreadable}", "", HEADER, HEADER[1:]]
+    files = local_frame(spark, zip("abcd", bodies), "source_file string, body string")
+    entries = exports.parse_bodies(files)
     intake = Intake(spark, str(tmp_path))
 
     intake.store(entries)

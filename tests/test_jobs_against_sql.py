@@ -53,9 +53,10 @@ def results(request, spark, data_dir):
         result = JOBS[job](spark, data_dir)
         return result.dtypes, result.collect()
 
-    selected = [i.callspec.params["job"] for i in request.session.items if i.module is request.module]
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
     with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
+        yield {job: pool.submit(run, job) for job in selected}
         pool.shutdown(cancel_futures=True)
 
 

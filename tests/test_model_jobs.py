@@ -101,4 +101,5 @@ def test_rescoring_uses_the_saved_models_without_refitting(
     assert list(customers.segment_label) == [saved.labels[i] for i in nearest]
 
     monkeypatch.delattr(Segmentation, "fit")
-    assert_rows(models.rescore_with_saved_models(spark, medium_data, str(tmp_path)), result.collect())
+    again = models.rescore_with_saved_models(spark, medium_data, str(tmp_path))
+    assert_rows(again, result.collect())

@@ -35,7 +35,9 @@ def rows(spark, groups):
 def test_ranks_are_exact_and_a_hot_group_is_spread(rows, groups):
     ranked = with_rank(rows, ["shop"], [F.desc("value"), "id"])
 
-    expected = [(*row, i, len(group)) for group in groups.values() for i, row in enumerate(group, 1)]
+    expected = [
+        (*row, rank, len(group)) for group in groups.values() for rank, row in enumerate(group, 1)
+    ]
     assert_rows(ranked, expected)
     tasks = ranked.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < len(groups["hot"]) / 2

@@ -52,7 +52,8 @@ def test_the_contact_list_has_a_folder_per_segment_and_is_replaced_by_a_rerun(sp
     contacts = reports.at_risk_customers(spark, data_dir, str(output)).collect()
 
     assert_rows(contacts, query(data_dir, reports_sql.AT_RISK_CUSTOMERS).fetchall())
-    (export,) = map(Path, Table(spark, str(output / "contacts")).folders())
+    (location,) = Table(spark, str(output / "contacts")).folders()
+    export = Path(location.removeprefix("file:"))
     folders = {folder.name.lower() for folder in export.glob("segment=*")}
     assert len(folders) == len({contact.segment_label for contact in contacts})
     for file in export.rglob("*.parquet"):

@@ -64,6 +64,15 @@ def test_segments_keep_every_customers_scores(spark, medium_data):
     assert_rows(scores, query(medium_data, scores_sql.RFM_TABLE).fetchall())
 
 
+def test_the_segment_report_describes_the_same_segments_on_every_run(spark, small_data):
+    spend = segmentation.customer_segments(spark, small_data).toPandas().groupby("segment_label")
+    expected = spend.monetary.agg(["size", "median"]).itertuples()
+
+    report = segmentation.learned_segment_report(spark, small_data)
+
+    assert_rows(report.select("segment_label", "customers", "median"), expected)
+
+
 def test_an_extreme_reseller_does_not_spoil_the_other_segments(spark, tmp_path):
     random = np.random.default_rng(3)
     rows = [("UK", int(days), 1, Decimal(int(days) % 17)) for days in random.gamma(1, 200, 20_000)]
@@ -115,7 +124,8 @@ def test_refining_follows_plain_kmeans_exactly(spark, small_data):
     expected = []
     for model, rows in stored.groupby("model"):
         scales = rows[[f"{name}_scale" for name in MEASURES]].to_numpy()[0]
-        nearest, centres = brute_force.lloyd(points / scales, rows[list(MEASURES)].to_numpy() / scales)
+        start = rows[list(MEASURES)].to_numpy()
+        nearest, centres = brute_force.lloyd(points / scales, start / scales)
         for i, (number, centre) in enumerate(zip(rows.cluster_no, centres)):
             offsets = points[nearest == i] / scales - centre
             expected.append((model, number, len(offsets), *centre * scales, (offsets**2).sum()))
@@ -161,7 +171,8 @@ def test_silhouette_lies_within_its_bound_which_tightens_on_demand(spark):
 
 
 def test_profile_silhouettes_equal_brute_force(spark, medium_data):
-    profiles = query(medium_data, f"FROM customer_profiles WHERE segment_label IN {SEGMENT_NAMES}").df()
+    profiles = query(medium_data, "FROM customer_profiles").df()
+    profiles = profiles[profiles.segment_label.isin(SEGMENT_NAMES)]
     labels = profiles.segment_label.to_numpy()
     truth = brute_force.silhouettes(brute_force.standardize(profiles[list(MEASURES)]), labels)
     groups = {"All": truth, **{name: truth[labels == name] for name in SEGMENT_NAMES}}
@@ -182,7 +193,8 @@ def test_sweep_is_as_tight_as_ten_independent_starts(spark, medium_data):
 def test_sweep_finds_planted_clusters_and_skips_impossible_k(spark):
     values = [0.0, 0.0, 0.1, 5.0, 5.0, 9.0]
     points, labels = brute_force.standardize(np.c_[values]), np.array([0, 0, 0, 1, 1, 2])
-    inertia, silhouette = brute_force.inertia(points, labels), brute_force.silhouettes(points, labels)
+    inertia = brute_force.inertia(points, labels)
+    silhouette = brute_force.silhouettes(points, labels)
 
     curve = cluster_quality.k_sweep(local_frame(spark, zip(values), "x double"), ["x"], [3, 4, 5])
 

@@ -55,8 +55,8 @@ def test_messages_are_stored_once_however_late_they_come_again(deliver):
 
 def test_late_messages_correct_their_day(deliver):
     deliver(DailyIntake, "invoice_feed", message(1, SENT), message(2, SENT, time=None))
-    late = message(3, "2025-01-01")
-    job = deliver(DailyIntake, "invoice_feed", message(1, SENT), late, message(4, SENT, invoice="C1"))
+    late, cancelled = message(3, "2025-01-01"), message(4, SENT, invoice="C1")
+    job = deliver(DailyIntake, "invoice_feed", message(1, SENT), late, cancelled)
 
     expected = [(date(2024, 6, 1), 3, 0, 1, 1, 2, 1, 2.0), (None, 1, 0, 0, 0, 1, 1, 1.0)]
     assert_rows(job.read(), expected)
@@ -67,7 +67,8 @@ def test_an_invoice_spread_over_batches_counts_once(deliver):
     assert_rows(job.read(), [(1, day(5), 1, 1, 1.0), (3, day(0), 6, 1, 1.0)])
 
     job = deliver(CustomerRfm, "invoice_lines", line(1, day(1)), line(2, day(9), invoice="2"))
-    assert_rows(job.read(), [(1, day(5), 5, 1, 2.0), (2, day(9), 1, 2, 2.0), (3, day(0), 10, 1, 1.0)])
+    expected = [(1, day(5), 5, 1, 2.0), (2, day(9), 1, 2, 2.0), (3, day(0), 10, 1, 1.0)]
+    assert_rows(job.read(), expected)
 
 
 def test_alerts_are_raised_by_time_closed_by_a_return_and_withdrawn_by_a_late_line(deliver):

@@ -107,7 +107,8 @@ class ChurnModel:
             scored = customers.withColumn("probability", F.lit(self.base_rate))
         else:
             packed = customers.select(F.struct("*").alias("_row"), *self.features)
-            inputs = _with_vector(feature_matrix(packed, self.features), self.features, self.scaling)
+            matrix = feature_matrix(packed, self.features)
+            inputs = _with_vector(matrix, self.features, self.scaling)
             scored = self.classifier.transform(inputs.select("_row", "_features")).select(
                 "_row.*", vector_to_array("probability")[1].alias("probability")
             )

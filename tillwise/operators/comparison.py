@@ -37,6 +37,8 @@ class Comparison:
             "split_summary": self.split_summary,
             "test_predictions": self.predictions,
             "classification_report": evaluation.classification_report(self.predictions),
+            "confusion_matrix": evaluation.confusion_matrix(self.predictions),
+            "roc_curves": evaluation.roc_curve(self.predictions),
             "fold_scores": self.fold_scores,
             "feature_importances": top_features(spark, list(self.models.values())),
         }

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.execution import join_lookup, local_frame
+from tillwise.execution import join_lookup, local_frame, pin
 from tillwise.functions.numbers import money_ratio, percent, total, total_if
 from tillwise.functions.probabilities import (
     DEFAULT_THRESHOLD,
@@ -69,16 +69,17 @@ def select_customers(profiles: DataFrame, views: DataFrame) -> DataFrame:
 
     def admitted(ticked: str) -> Column:
         values = F.array_distinct(F.array_compact(ticked))
-        keys = F.transform(values, lambda value: F.concat(F.lit(_EXACTLY), value))
-        return F.explode(F.coalesce(keys, F.lit([_ANY])))
+        exact = F.transform(values, lambda value: F.concat(F.lit(_EXACTLY), value))
+        return F.explode(F.coalesce(exact, F.lit([_ANY])))
 
     def looked_up(column: str) -> Column:
         return F.explode(F.array(F.lit(_ANY), F.concat(F.lit(_EXACTLY), column)))
 
+    keys = ["_segment", "_country"]
     index = (
         views.withColumn("_segment", admitted("segments"))
         .withColumn("_country", admitted("countries"))
-        .select("filter_id", "_segment", "_country", "min_revenue", "max_revenue", "churn_threshold")
+        .select(*keys, "filter_id", "min_revenue", "max_revenue", "churn_threshold")
     )
     probes = profiles.withColumn("_segment", looked_up("segment_label")).withColumn(
         "_country", looked_up("country")
@@ -87,7 +88,7 @@ def select_customers(profiles: DataFrame, views: DataFrame) -> DataFrame:
         F.col("churn_probability"), F.coalesce("churn_threshold", F.lit(DEFAULT_THRESHOLD))
     )
     return (
-        join_lookup(probes, index, ["_segment", "_country"])
+        join_lookup(probes, index, keys)
         .where("min_revenue IS NULL OR monetary >= min_revenue")
         .where("max_revenue IS NULL OR monetary <= max_revenue")
         .select("filter_id", *profiles.columns, at_risk.alias("at_risk"))
@@ -173,7 +174,8 @@ def campaign_audiences(selection: DataFrame, views: DataFrame) -> DataFrame:
     return (
         views.select("filter_id", F.inline(F.array(*campaigns)))
         .join(sizes, ["filter_id", "segment_label"], "left")
-        .select("filter_id", "segment_label", F.zeroifnull("customers").alias("customers"), "actions")
+        .fillna(0, "customers")
+        .select("filter_id", "segment_label", "customers", "actions")
     )
 
 
@@ -225,9 +227,8 @@ def headline_cube(profiles: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def filter_options(profiles: DataFrame) -> DataFrame:
     """The choices for the controls: sorted segments and countries, and the revenue range."""
-    combinations = profiles.groupBy(F.col("segment_label").alias("segment"), "country").agg(
-        F.max("monetary").alias("monetary")
-    )
+    grouped = profiles.groupBy(F.col("segment_label").alias("segment"), "country")
+    combinations = pin(grouped.agg(F.max("monetary").alias("monetary")))
     ranges = combinations.agg(
         F.lit("0").alias("revenue_min"),
         F.zeroifnull(F.max("monetary")).cast("long").cast("string").alias("revenue_max"),

@@ -76,12 +76,13 @@ def roc_curve(predictions: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame
     here = point(F.col("running_active"), F.col("running_churned"), F.col("threshold"))
     origin = point(F.lit(0), F.lit(0), F.lit(None))
     is_first = _flagged() == F.col("churned") + F.col("active")
+    points = F.when(is_first, F.array(origin, here)).otherwise(F.array(here))
     repeats_step = F.expr("next_churned <=> churned AND next_active <=> active")
     return (
         _thresholds(predictions, by)
         .where((F.col("total_churned") > 0) & (F.col("total_active") > 0))
         .where(is_first | ~repeats_step)
-        .withColumn("at", F.explode(F.when(is_first, F.array(origin, here)).otherwise(F.array(here))))
+        .withColumn("at", F.explode(points))
         .select(
             *by,
             "at.*",

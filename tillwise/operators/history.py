@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.execution import materialize, pin
 from tillwise.functions.dates import days, elapsed_days, month_start, timestamp
 from tillwise.functions.numbers import percent, total, total_if
-from tillwise.operators.cleaning import reference_time
+from tillwise.operators.cleaning import SALE_COLUMNS, reference_time
 from tillwise.operators.features import FEATURES, behaviour, with_scores
 from tillwise.operators.rfm import (
     CHURN_DAYS,
@@ -151,6 +151,42 @@ def backtest_examples(
     )
 
 
+def measures_then_and_now(
+    lines: DataFrame, known_then: Column, then: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``rfm_measures`` of the lines that are ``known_then``, and of all, from a single scan.
+
+    ``then`` is the earlier reference time, by default 24 hours after the latest line known then.
+    """
+    invoices = lines.groupBy("customer_id", "invoice_no").agg(
+        F.bool_or(known_then).alias("known_then"),
+        F.max(F.when(known_then, F.col("invoice_ts"))).alias("time_then"),
+        F.sum(F.when(known_then, F.col("revenue"))).alias("revenue_then"),
+        F.max("invoice_ts").alias("time_now"),
+        F.sum("revenue").alias("revenue_now"),
+    )
+
+    def totals(moment: str, invoice_no: Column) -> Column:
+        return F.struct(
+            F.max(f"time_{moment}").alias("last_purchase"),
+            F.count(invoice_no).alias("frequency"),
+            F.sum(f"revenue_{moment}").alias("monetary"),
+        ).alias(moment)
+
+    invoice_no = F.col("invoice_no")
+    customers = materialize(
+        invoices.groupBy("customer_id").agg(
+            totals("then", F.when(F.col("known_then"), invoice_no)), totals("now", invoice_no)
+        )
+    )
+
+    def measures(moment: str, as_of: datetime | None) -> DataFrame:
+        dated = with_recency(customers.select("customer_id", f"{moment}.*"), as_of)
+        return dated.select("customer_id", *MEASURES)
+
+    return measures("then", then), measures("now", None)
+
+
 def score_changes(
     history: DataFrame, additions: DataFrame, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
@@ -160,7 +196,8 @@ def score_changes(
     and others move in the ranking.
     """
     status = (*MEASURE_SCORES, "is_churned")
-    measures = _measures_before_and_after(history, additions)
+    lines = _stack(history.select(*SALE_COLUMNS), additions.select(*SALE_COLUMNS))
+    measures = _stack(*measures_then_and_now(lines, F.col("side") == "old"))
     scored = with_churn_label(rfm_scores(measures, ["side"]), churn_days)
     columns = {
         f"{side}_{name}": F.max(F.when(F.col("side") == side, F.col(name)))
@@ -177,36 +214,5 @@ def score_changes(
     )
 
 
-def _measures_before_and_after(history: DataFrame, additions: DataFrame) -> DataFrame:
-    """Measures without (``side`` old) and with (new) the additions, scanning each input once."""
-    columns = ["customer_id", "invoice_no", "invoice_ts", "revenue"]
-    lines = history.select(*columns, F.lit(True).alias("is_old")).unionByName(
-        additions.select(*columns, F.lit(False).alias("is_old"))
-    )
-    is_old = F.col("is_old")
-    invoices = lines.groupBy("customer_id", "invoice_no").agg(
-        F.max("is_old").alias("is_old"),
-        F.max(F.when(is_old, F.col("invoice_ts"))).alias("old_time"),
-        F.sum(F.when(is_old, F.col("revenue"))).alias("old_revenue"),
-        F.max("invoice_ts").alias("new_time"),
-        F.sum("revenue").alias("new_revenue"),
-    )
-
-    def totals(side: str, invoice_no: Column) -> Column:
-        return F.struct(
-            F.max(f"{side}_time").alias("last_purchase"),
-            F.count(invoice_no).alias("frequency"),
-            F.sum(f"{side}_revenue").alias("monetary"),
-        ).alias(side)
-
-    customers = materialize(
-        invoices.groupBy("customer_id").agg(
-            totals("old", F.when(is_old, F.col("invoice_no"))), totals("new", F.col("invoice_no"))
-        )
-    )
-
-    def measures(side: str) -> DataFrame:
-        dated = with_recency(customers.select("customer_id", f"{side}.*"))
-        return dated.select(F.lit(side).alias("side"), "customer_id", *MEASURES)
-
-    return measures("old").unionByName(measures("new"))
+def _stack(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))

@@ -60,7 +60,8 @@ def fit_kmeans(
     if min(ks) < 1 or starts < 1:
         raise ValueError("K-Means needs at least one cluster and one start.")
     points = spread(points.select(*by, *(F.col(name).cast("double") for name in features)))
-    runs = refine(points, _seed(points, features, ks, by, starts, seed), features, by, SETTLED_SHARE)
+    seeded = _seed(points, features, ks, by, starts, seed)
+    runs = refine(points, seeded, features, by, SETTLED_SHARE)
     inertia = F.aggregate("inertias", F.lit(0.0), lambda so_far, part: so_far + part)
     tightest_first = Window.partitionBy(*by, "k").orderBy("inertia", "start")
     return pin(
@@ -216,7 +217,7 @@ def _seed(
     """
     scaling = pin(scaling_by_group(points, features, by))
     standardized = _with_models(points, scaling, by).withColumns(
-        {name: F.expr(f"(`{name}` - offsets[{i}]) / scales[{i}]") for i, name in enumerate(features)}
+        {x: F.expr(f"(`{x}` - offsets[{i}]) / scales[{i}]") for i, x in enumerate(features)}
     )
     cells = grid_cells(standardized, features, by, SEEDING_CELLS).withColumn("k", each_of(ks))
     keys = [*by, "k"]

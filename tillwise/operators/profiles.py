@@ -107,7 +107,8 @@ def segment_folder() -> Column:
     """
     label = F.col("segment_label")
     readable = F.left(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "_"), F.lit(40))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.left(F.md5(label), F.lit(12))), F.lit("none"))
+    digest = F.left(F.md5(label), F.lit(12))
+    return F.coalesce(F.concat(readable, F.lit("-"), digest), F.lit("none"))
 
 
 def _display_order(segments: DataFrame) -> Column:

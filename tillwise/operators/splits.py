@@ -44,7 +44,7 @@ class ClassCounts:
         return self.active + self.churned
 
     def divide(self, test_share: float) -> tuple["ClassCounts", "ClassCounts"]:
-        """The training and test counts: the test size rounds up, its churned count half up."""
+        """The training and test counts. The test size is rounded up, its churned count half up."""
         if not 0 < test_share < 1:
             raise ValueError("The test share must lie strictly between 0 and 1.")
         size = math.ceil(self.customers * Fraction(str(test_share)))
@@ -94,11 +94,6 @@ def training_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == TRAIN)
 
 
-def held_out_rows(split: DataFrame) -> DataFrame:
-    """The test side of a split table."""
-    return split.where(F.col("split") == TEST)
-
-
 def split_summary(
     examples: DataFrame, label: str = "is_churned", test_share: float = TEST_SHARE
 ) -> DataFrame:

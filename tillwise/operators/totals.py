@@ -10,7 +10,8 @@ from tillwise.execution import broadcast_if_small, collect_parameters, materiali
 from tillwise.functions.dates import timestamp
 from tillwise.functions.numbers import total
 from tillwise.operators.cleaning import clean_messages
-from tillwise.sources.tables import KeyedTable, Table
+from tillwise.sources.buckets import BucketedTable
+from tillwise.sources.tables import KeyedTable
 
 DAYS_PER_BATCH = 28
 HISTORY = "history"
@@ -18,6 +19,8 @@ HISTORY = "history"
 # The distinct counts, and the column whose values each one counts.
 COUNTED = {"total_orders": "invoice_no", "unique_products": "stock_code"}
 
+_VALUE_KEY = ["customer_id", "kind", "value"]
+
 
 class CustomerTotals:
     """Exact totals per customer, updated batch by batch without going back to the history.
@@ -29,7 +32,7 @@ class CustomerTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         self._totals = KeyedTable(spark, f"{path}/totals", ["customer_id"])
-        self._seen = Table(spark, f"{path}/seen_values")
+        self._seen = BucketedTable(spark, f"{path}/seen_values", _VALUE_KEY)
 
     def applied_batches(self) -> dict[str, list[str]]:
         """The finished batches, each with the dates of sending that it covered."""
@@ -75,7 +78,7 @@ class CustomerTotals:
 
     def _apply(self, lines: DataFrame, batch: str, days: list[str]) -> None:
         applied = self.applied_batches()
-        self._seen.put(self._unseen_values(lines, list(applied)), batch)
+        self._store_new_values(lines, batch, list(applied))
         new_values = self._seen.read([batch]).select(
             "customer_id",
             *((F.col("kind") == kind).cast("long").alias(name) for name, kind in COUNTED.items()),
@@ -101,15 +104,17 @@ class CustomerTotals:
         )
         self._totals.upsert(updated, {**applied, batch: days})
 
-    def _unseen_values(self, lines: DataFrame, applied: list[str]) -> DataFrame:
+    def _store_new_values(self, lines: DataFrame, batch: str, applied: list[str]) -> None:
+        """Only the batch moves: it is broadcast if small, or else shuffled into the buckets."""
         values = (
             lines.unpivot("customer_id", list(COUNTED.values()), "kind", "value")
             .where(F.col("value").isNotNull())
             .distinct()
         )
         if not applied:
-            return values
-        # Narrowing the stored values to the batch's own first spares shuffling all of them.
+            self._seen.put(values, batch)
+            return
         values = materialize(values)
-        known = self._seen.read(applied).join(broadcast_if_small(values), values.columns, "semi")
-        return values.join(known, values.columns, "anti")
+        with self._seen.bucketed(applied) as seen:
+            known = seen.join(broadcast_if_small(values), _VALUE_KEY, "semi")
+            self._seen.put(values.join(known, _VALUE_KEY, "anti"), batch)

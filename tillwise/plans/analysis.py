@@ -104,17 +104,20 @@ class Analysis:
 
     def _measure(self, lines: DataFrame, now: datetime | None) -> tuple[DataFrame, DataFrame]:
         scores = self._stage("rfm", lambda: rfm.rfm_table(lines, now))
-        churn_days = self._settings.churn_days
-        return scores, self._stage("features", lambda: churn_features(lines, scores, churn_days, now))
+        features = self._stage(
+            "features", lambda: churn_features(lines, scores, self._settings.churn_days, now)
+        )
+        return scores, features
 
     def _segment(self, scores: DataFrame) -> Segmentation:
-        path = self._outputs.path("segmentation")
+        settings, path = self._settings, self._outputs.path("segmentation")
         if Versions(self._spark, path).current() is None:
-            fitted = Segmentation.fit(scores, self._settings.segments, seed=self._settings.models.seed)
+            fitted = Segmentation.fit(scores, settings.segments, seed=settings.models.seed)
             fitted.save(self._spark, path)
         segmentation = Segmentation.load(self._spark, path)
         segments = self._stage("segments", lambda: segmentation.assign(scores))
-        report("Segment", self._stage("segment_summary", lambda: profiles.segment_summary(segments)))
+        summary = self._stage("segment_summary", lambda: profiles.segment_summary(segments))
+        report("Segment", summary)
         return segmentation
 
     def _train(self, features: DataFrame) -> ChurnModel:

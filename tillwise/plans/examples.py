@@ -2,13 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.functions.dates import timestamp
 from tillwise.operators import evaluation, features, history, splits
+from tillwise.operators.cleaning import reference_time
 from tillwise.operators.features import FEATURES
 from tillwise.operators.rfm import CHURN_DAYS
 from tillwise.operators.scaling import Scaling
 from tillwise.plans.common import Outputs, as_result, log, read_clean_lines, report
 
 
+def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up each buyer's orders, spend, items, products, weekend share and recent revenue."""
+    lines = read_clean_lines(spark, data_dir)
+    return as_result(features.customer_totals(lines, timestamp(reference_time(lines))))
+
+
 def churn_features(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Build each customer's 18 behavioural features and inactivity label."""
     customers = features.labelled_behaviour(read_clean_lines(spark, data_dir), churn_days)

@@ -45,6 +45,22 @@ def _features(lines: str) -> str:
     ) USING (as_of, customer_id))"""
 
 
+CUSTOMER_TOTALS = f"""
+SELECT customer_id,
+       count(DISTINCT invoice_no) AS total_orders,
+       sum(revenue)::DOUBLE AS total_revenue,
+       sum(quantity)::BIGINT AS total_items,
+       avg(unit_price) AS avg_unit_price,
+       avg(if(isodow(invoice_ts) >= 6, 1, 0)) AS weekend_ratio,
+       sum(if(is_recent, revenue, 0))::DOUBLE AS recent_revenue,
+       sum(if(NOT is_recent, revenue, 0))::DOUBLE AS prior_revenue,
+       min(invoice_ts) AS first_purchase,
+       max(invoice_ts) AS last_purchase,
+       count(DISTINCT stock_code) AS unique_products
+FROM (SELECT *, invoice_ts >= {REFERENCE_TIME} - INTERVAL 90 DAY AS is_recent FROM {LINES})
+GROUP BY customer_id
+"""
+
 CHURN_FEATURES = f"""
 SELECT * EXCLUDE (as_of) FROM {_features(f"(SELECT *, {REFERENCE_TIME} AS as_of FROM {LINES})")}
 """

@@ -107,8 +107,9 @@ def customer_profile_build(
     lines = read_clean_lines(spark, data_dir)
     examples = materialize(churn_features(lines))
     scored = profiles.score_customers(examples, *_fit_both(examples, model))
+    customers = profiles.customer_profiles(scored, lines)
     outputs = Outputs(spark, output, "customer_profile_build")
-    return as_result(outputs.publish("customer_profiles", profiles.customer_profiles(scored, lines)))
+    return as_result(outputs.publish("customer_profiles", customers))
 
 
 def rescore_with_saved_models(

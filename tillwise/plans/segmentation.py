@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.execution import materialize
 from tillwise.functions.dates import timestamp
 from tillwise.operators import cluster_quality, kmeans, rfm, stored_segments
 from tillwise.operators.cleaning import reference_time
-from tillwise.operators.profiles import segment_summary
+from tillwise.operators.history import measures_then_and_now
+from tillwise.operators.profiles import segment_box_plots, segment_summary
 from tillwise.operators.scaling import Scaling
 from tillwise.operators.segments import SEGMENT_COUNT, SEGMENT_NAMES, Segmentation, segment_within
 from tillwise.plans.common import as_result, read_clean_lines, report
@@ -40,6 +42,16 @@ def customer_segments(
     return as_result(segmentation.assign(rfm.rfm_scores(measures)))
 
 
+def learned_segment_report(
+    spark: SparkSession, data_dir: str, segments: int = SEGMENT_COUNT, seed: int = kmeans.SEED
+) -> DataFrame:
+    """Fit a segmentation and describe it: each segment's share, means and box plot of spend."""
+    measures = rfm.rfm_measures(read_clean_lines(spark, data_dir))
+    customers = materialize(Segmentation.fit(measures, segments, seed=seed).assign(measures))
+    boxes = segment_box_plots(customers).drop("customers")
+    return as_result(segment_summary(customers).join(boxes, "segment_label"))
+
+
 def segments_by_country(
     spark: SparkSession, data_dir: str, segments: int = SEGMENT_COUNT, seed: int = kmeans.SEED
 ) -> DataFrame:
@@ -66,8 +78,7 @@ def segment_migration(spark: SparkSession, data_dir: str, days: int = MIGRATION_
     lines = read_clean_lines(spark, data_dir)
     now = reference_time(lines)
     cutoff = now and now - timedelta(days)
-    earlier = rfm.rfm_measures(lines.where(F.col("invoice_ts") < timestamp(cutoff)), cutoff)
-    present = rfm.rfm_measures(lines, now)
+    earlier, present = measures_then_and_now(lines, F.col("invoice_ts") < timestamp(cutoff), cutoff)
     centres = read_input(spark, data_dir, "segment_centres")
     return as_result(stored_segments.segment_migration(earlier, present, centres))
 

@@ -29,6 +29,10 @@ class Table:
         """What the writer recorded with its last write, so that it can resume from there."""
         return self._manifest()["progress"]
 
+    def schema(self) -> StructType:
+        """The columns of the last write."""
+        return StructType.fromJson(self._versions.require()["schema"]).toNullable()
+
     def folders(self, parts: Iterable[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         stored = self._manifest()["parts"]
@@ -43,8 +47,7 @@ class Table:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """Read the table, or only the named parts."""
-        schema = StructType.fromJson(self._versions.require()["schema"]).toNullable()
-        folders = self.folders(parts)
+        schema, folders = self.schema(), self.folders(parts)
         if not folders:
             return local_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*folders).select(*schema.names)
@@ -116,7 +119,7 @@ class KeyedTable:
     def keys_ever_matching(self, condition: Column) -> DataFrame:
         """The keys whose current row meets ``condition``, and perhaps some whose older row did.
 
-        Unlike filtering ``read()``, this needs no shuffle and pushes the condition to the scan.
+        Unlike filtering ``read()``, this needs no shuffle.
         """
         return self._table.read().where(condition).select(*self._keys)
 

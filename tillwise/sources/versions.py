@@ -27,9 +27,9 @@ class Versions:
     """The manifests and data folders under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = _file_system(spark, self._hadoop_path(self.path))
+        self._files = _file_system(spark, self._hadoop_path(path))
+        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def new_folder(self) -> str:
         """Return an unused name for a data folder, relative to the path."""

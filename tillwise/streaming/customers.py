@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.execution import materialize
 from tillwise.functions.dates import elapsed_days, timestamp
 from tillwise.operators.cleaning import clean_lines, reference_time
-from tillwise.operators.rfm import CHURN_DAYS, MEASURES, churn_label, with_recency
+from tillwise.operators.rfm import CHURN_DAYS, MEASURES, with_churn_label, with_recency
 from tillwise.sources.tables import KeyedTable
 from tillwise.streaming.queries import (
     first_sightings,
@@ -45,7 +45,8 @@ class CustomerRfm:
 
     def read(self) -> DataFrame:
         """The three measures. Recency is derived here, since it changes without a purchase."""
-        return with_recency(self._customers.read()).select("customer_id", "last_purchase", *MEASURES)
+        customers = with_recency(self._customers.read())
+        return customers.select("customer_id", "last_purchase", *MEASURES)
 
 
 class Winbacks:
@@ -67,8 +68,9 @@ class Winbacks:
             )
         )
         since = reference_time(customers, "last_purchase") or datetime.max
-        churned = with_recency(customers, since).where(churn_label(F.col("recency"), churn_days) == 1)
-        self._churned.upsert(churned.drop("recency"), {"since": since.isoformat()})
+        labelled = with_churn_label(with_recency(customers, since), churn_days)
+        churned = labelled.where(F.col("is_churned") == 1).select(*customers.columns)
+        self._churned.upsert(churned, {"since": since.isoformat()})
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume the stream ``feed``; sales dated before the end of the history are ignored.

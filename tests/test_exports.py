@@ -1,7 +1,9 @@
 import csv
 import gzip
 import io
+import math
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -90,6 +92,16 @@ def test_defective_files_are_reported_when_read_by_lines(spark, tmp_path):
     assert_rows(file_report(entries).drop("source_file"), files.values())
 
 
+def test_a_typed_table_gets_the_standard_names_and_keeps_other_columns(spark):
+    rows = [(17, 2.55, 13085.0, "T1"), (18, math.nan, math.nan, "T2")]
+    schema = "Invoice int, UnitPrice double, `Customer ID` double, Till string"
+
+    lines = exports.normalize_columns(local_frame(spark, rows, schema))
+
+    assert lines.columns == ["invoice_no", "unit_price", "customer_id", "Till"]
+    assert_rows(lines, [("17", Decimal("2.55"), 13085, "T1"), ("18", None, None, "T2")])
+
+
 def test_intake_keeps_the_reason_for_everything_it_does_not_load(spark, tmp_path):
     unreadable = SALE.replace(",2,", ",two,")
     bodies = [f"{HEADER}\n{SALE}\nC{SALE}\n{unreadable}", "", HEADER, HEADER[1:]]

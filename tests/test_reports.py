@@ -68,6 +68,6 @@ def test_a_backfill_computes_only_the_missing_and_requested_months(spark, tmp_pa
         snapshots = scores.rfm_monthly_snapshots(spark, data_dir, str(tmp_path / "out"), **options)
         return {row.snapshot_date.month: row.monetary for row in snapshots.collect()}
 
-    assert spend_by_month("1", months=2) == {3: 1, 4: 1}
+    assert spend_by_month("1", months=2, months_per_pass=1) == {3: 1, 4: 1}
     assert spend_by_month("2") == {2: 2, 3: 1, 4: 1}
     assert spend_by_month("3", redo=[date(2024, 3, 1)]) == {2: 2, 3: 3, 4: 1}

@@ -148,8 +148,8 @@ def test_silhouette_uses_plain_distances(spark):
 
 
 def test_silhouette_of_lone_members_and_coinciding_clusters_is_zero(spark):
-    per_cluster = silhouette_of(spark, {"a": [1, 1], "b": [1, 1], "lone": [9]})
-    assert_rows(per_cluster, [("a", 2, 0.0, 0.0), ("b", 2, 0.0, 0.0), ("lone", 1, 0.0, 0.0)])
+    per_cluster = silhouette_of(spark, {"a": [0.1] * 30, "b": [0.1] * 7, "lone": [9]})
+    assert_rows(per_cluster, [("a", 30, 0.0, 0.0), ("b", 7, 0.0, 0.0), ("lone", 1, 0.0, 0.0)])
 
 
 def test_a_single_cluster_has_no_silhouette(spark):

@@ -39,7 +39,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_putting_parts_replaces_only_those_parts(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path / "sales [50%]"))
     table.put_many(pairs(spark, ("a", 1), ("b", 2), ("c", 3)), F.col("key"), ["a", "b", "c"])
 
     table.put_many(pairs(spark, ("b", 20)), F.col("key"), ["b", "c"])

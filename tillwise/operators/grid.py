@@ -37,8 +37,11 @@ def grid_cells(
         gridded = join_lookup(points, finest, by)
     else:
         gridded = points.withColumn("resolution", finest.scalar())
+    # Held within the extremes, a cell of equal points is exactly that point, without rounding.
+    means = [F.greatest(F.min(x), F.least(F.avg(x), F.max(x))) for x in coordinates]
+    variances = [F.least(F.var_pop(x), (F.max(x) - F.min(x)) ** 2) for x in coordinates]
     return gridded.groupBy(*by, F.array(*cell).alias("cell")).agg(
         F.count("*").alias("weight"),
-        F.array(*map(F.avg, coordinates)).alias("centroid"),
-        sum(map(F.var_pop, coordinates)).alias("variance"),
+        F.array(*means).alias("centroid"),
+        sum(variances).alias("variance"),
     )

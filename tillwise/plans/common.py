@@ -60,11 +60,10 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_input(spark, data_dir, "invoice_lines"))
 
 
-def restore_archive(spark: SparkSession, data_dir: str, landing: str | None = None) -> str:
-    """Restore the archived exports as CSV files, by default to a new folder; return the folder."""
-    landing = landing or scratch_folder(spark, "landing")
-    restore_exports(read_input(spark, data_dir, "invoice_files"), landing)
-    return landing
+def restore_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Restore the archived exports as CSV files, by default afresh; return their folder."""
+    archive = read_input(spark, data_dir, "invoice_files")
+    return restore_exports(archive, path or scratch_folder(spark, "landing"))
 
 
 def report(title: str, summary: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Jobs that build continuously updated tables from the stored history, feed and exports.
 
 Each catches up with its input and returns the table as it then stands. Run again with the same
-``output``, it resumes instead of starting over.
+``output``, it resumes instead of starting over. The streams replay their input as it was on the
+first run; to follow live input, use the classes in ``tillwise.streaming`` directly.
 """
 
 import math

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,21 +82,25 @@ def rfm_monthly_snapshots(
     output: str | None = None,
     months: int = SNAPSHOT_MONTHS,
     redo: Sequence[date] = (),
+    months_per_pass: int = SNAPSHOT_MONTHS,
 ) -> DataFrame:
     """Backfill scores and churn status as they stood at the start of each recent month.
 
     Each month is one part of the published table. Only months that are missing from it, or
-    named in ``redo``, are computed.
+    named in ``redo``, are computed. Fewer ``months_per_pass`` lose less work to a stop, at the
+    price of more scans.
     """
     lines = read_clean_lines(spark, data_dir)
     now = reference_time(lines)
-    wanted = history.month_starts(now, months) if now else []
+    if now is None:
+        return as_result(history.rfm_snapshots(lines, []))
+    wanted = history.month_starts(now, months)
     table = Outputs(spark, output, "rfm_monthly_snapshots").table("snapshots")
     done = set(table.parts()) - {str(day.replace(day=1)) for day in redo}
     due = [month for month in wanted if str(month) not in done]
-    if due or not table.exists():
-        month_of_row = F.col("snapshot_date").cast("string")
-        table.put_many(history.rfm_snapshots(lines, due), month_of_row, list(map(str, due)))
+    month_of_row = F.col("snapshot_date").cast("string")
+    for dates in batched(due, months_per_pass):
+        table.put_many(history.rfm_snapshots(lines, dates), month_of_row, list(map(str, dates)))
     return as_result(table.read(map(str, wanted)))
 
 

@@ -2,38 +2,50 @@
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.versions import qualified_folder
+from tillwise.sources.paths import mounted_path
+from tillwise.sources.versions import Versions
 
 
-def restore_exports(archive: DataFrame, folder: str) -> None:
-    """Write each row's ``body`` to ``<file_id>.csv`` in ``folder``, from the executors.
+def restore_exports(archive: DataFrame, path: str) -> str:
+    """Have the executors write each ``body`` as a file under ``path``; return the landing folder.
 
-    A file appears under its final name only when complete, and a retried task writes the same
-    content again. An empty body becomes a lone line end, because Spark skips zero-byte files.
+    This happens once. A second call returns the same files, so a job that reads them can resume.
     """
-    spark = archive.sparkSession
-    location = qualified_folder(spark, folder).replace("s3a://", "s3://", 1)
+    versions = Versions(archive.sparkSession, path)
+    if versions.current() is None:
+        folder = versions.new_folder()
+        bodies = archive.select("file_id", "body").fillna({"body": ""})
+        _write_files(bodies, versions.locate(folder))
+        versions.publish({"folder": folder})
+    return versions.locate(versions.require()["folder"])
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = fs.FileSystem.from_uri(location)
+
+def archived_file_id() -> Column:
+    """The ``file_id`` of a restored export, from its ``source_file``."""
+    return F.regexp_extract("source_file", r".*/file_id=(-?\d+)", 1).cast("long").alias("file_id")
+
+
+def _write_files(bodies: DataFrame, folder: str) -> None:
+    """Each file gets a final line end, without which Spark would not list an empty one."""
+    mounted = mounted_path(bodies.sparkSession, folder)
+    if mounted is None:
+        bodies.write.partitionBy("file_id").text(folder)
+        return
+
+    # On a mounted file system Hadoop starts several processes per file, so write directly.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, body in zip(batch["file_id"], batch["body"]):
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as stream:
-                    stream.write((body.as_py() or "\n").encode())
-                files.move(draft, f"{root}/{file_id}.csv")
+                draft = Path(mounted, f".{uuid.uuid4().hex}")
+                draft.write_bytes(f"{body}\n".encode())
+                draft.replace(Path(mounted, f"file_id={file_id}.csv"))
             yield batch.select(["file_id"])
 
-    written = archive.select("file_id", "body").mapInArrow(write_files, "file_id long")
-    written.write.format("noop").mode("append").save()
-
-
-def archived_file_id() -> Column:
-    """The ``file_id`` of a restored export, from its ``source_file``."""
-    return F.regexp_extract("source_file", r"(-?\d+)\.csv\z", 1).cast("long").alias("file_id")
+    Path(mounted).mkdir(parents=True)
+    bodies.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()

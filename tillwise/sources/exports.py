@@ -10,7 +10,6 @@ none. Besides the columns that identify the file, an entry has
 - the eight typed columns of an invoice line, all null in a malformed record.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -21,7 +20,8 @@ from tillwise.execution import join_lookup, materialize
 from tillwise.functions import parsing
 from tillwise.functions.numbers import total_if
 from tillwise.sources import csv_text
-from tillwise.sources.inputs import LINE_COLUMNS
+from tillwise.sources.inputs import LINE_COLUMNS, LINE_TYPES
+from tillwise.sources.paths import escape_glob
 
 # The header names under which each column is exported.
 HEADERS = {
@@ -51,7 +51,7 @@ def read_exports(
     time_format: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The entries of a CSV file or a folder of them, identified by ``source_file``.
+    """The entries of a CSV file or a folder tree of them, identified by ``source_file``.
 
     Spark does not list files of zero bytes, so those get no placeholder.
     """
@@ -62,7 +62,7 @@ def list_files(
     reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Each file's ``source_file``, ``length`` and ``body``, unless it is read ``by_lines``."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path)
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path, recursiveFileLookup=True)
     fits = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
     listing = [F.col("path").alias("source_file"), "length"]
     body = F.col("content").cast("string").alias("body")
@@ -102,6 +102,17 @@ def parse_bodies(files: DataFrame, time_format: str | None = None) -> DataFrame:
     return _entries(_with_layout(split), identity, time_format)
 
 
+def normalize_columns(table: DataFrame) -> DataFrame:
+    """Give an already typed table with export headers the names and types of invoice lines.
+
+    Use it for exports that come as Parquet or from a database. Other columns pass through.
+    """
+    names = {header: name for name, headers in HEADERS.items() for header in headers}
+    renamed = table.withColumnsRenamed(names)
+    present = [name for name in LINE_COLUMNS if name in renamed.columns]
+    return renamed.withColumns({name: F.col(name).try_cast(LINE_TYPES[name]) for name in present})
+
+
 def is_record() -> Column:
     """Whether an entry stands for a data record, sound or malformed."""
     return F.col("record").isNotNull()
@@ -115,8 +126,8 @@ def is_malformed() -> Column:
 def _parse_by_lines(
     spark: SparkSession, paths: Sequence[str], time_format: str | None
 ) -> DataFrame:
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    pieces = materialize(csv_text.whole_records(spark.read.text(literal_paths, lineSep="\n")))
+    text_lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
+    pieces = materialize(csv_text.whole_records(text_lines))
     opening = F.when(F.size("records") > 0, F.struct("place", F.get("records", 0).alias("text")))
     headers = pieces.groupBy("source_file").agg(
         F.coalesce(F.min(opening)["place"], F.min("place")).alias("header_place"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.execution import broadcast_if_small, local_frame, materialize
+from tillwise.sources.paths import escape_glob
 from tillwise.sources.versions import Versions
 
 
@@ -50,7 +51,8 @@ class Table:
         schema, folders = self.schema(), self.folders(parts)
         if not folders:
             return local_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        stored = self._spark.read.schema(schema).parquet(*map(escape_glob, folders))
+        return stored.select(*schema.names)
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), progress: dict | None = None

@@ -10,26 +10,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def qualified_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder if need be, and return its URI on the file system Spark would use."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = _file_system(spark, folder)
-    files.mkdirs(folder)
-    return files.makeQualified(folder).toUri().toASCIIString()
-
-
-def _file_system(spark: SparkSession, hadoop_path):
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+from tillwise.sources.paths import escape_glob, file_system, hadoop_path, qualified
 
 
 class Versions:
     """The manifests and data folders under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = _file_system(spark, self._hadoop_path(path))
-        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
+        self._spark = spark
+        self._files = file_system(spark, path)
+        self.path = qualified(spark, path)
 
     def new_folder(self) -> str:
         """Return an unused name for a data folder, relative to the path."""
@@ -41,14 +31,16 @@ class Versions:
 
     def children(self, folder: str) -> list[str]:
         """Return the relative names of the entries in ``folder``."""
-        return [f"{folder}/{entry.getPath().getName()}" for entry in self._list(folder)]
+        path = self._at(folder)
+        entries = self._files.listStatus(path) if self._files.exists(path) else []
+        return [f"{folder}/{entry.getPath().getName()}" for entry in entries]
 
     def current(self) -> dict | None:
         """Return the newest manifest, or None if nothing has been published."""
-        count = self._count()
-        if not count:
+        newest = self._newest_number()
+        if not newest:
             return None
-        stream = self._files.open(self._manifest(count))
+        stream = self._files.open(self._manifest(newest))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -69,20 +61,18 @@ class Versions:
             stream.write(json.dumps(manifest).encode())
         finally:
             stream.close()
-        target = self._manifest(self._count() + 1)
+        target = self._manifest(self._newest_number() + 1)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another job is publishing to {self.path}.")
 
-    def _count(self) -> int:
-        return len(self._list("manifests"))
-
-    def _list(self, folder: str):
-        path = self._at(folder)
-        return self._files.listStatus(path) if self._files.exists(path) else []
+    def _newest_number(self) -> int:
+        pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/manifests/*.json")
+        in_order = self._files.globStatus(pattern)
+        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
 
     def _manifest(self, number: int):
         return self._at(f"manifests/{number:010d}.json")
 
     def _at(self, name: str):
-        return self._hadoop_path(self.locate(name))
+        return hadoop_path(self._spark, self.locate(name))

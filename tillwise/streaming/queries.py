@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.session import session_defaults
+from tillwise.sources.paths import mounted_path
 from tillwise.sources.tables import KeyedTable
-from tillwise.sources.versions import qualified_folder
 
 # Defaults for sessions that make no choice of their own.
 STATE_SETTINGS = {
@@ -21,9 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a plain file system, Spark's default way of writing checkpoints starts several processes
+# On a mounted file system, Spark's default way of writing checkpoints starts several processes
 # for each file. Renames are atomic there anyway, and Hadoop already keeps checksums.
-PLAIN_FILE_SETTINGS = {
+MOUNTED_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -39,8 +39,7 @@ def start_query(
 ) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``folder``: once, or at every ``interval``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    is_plain = qualified_folder(spark, folder).startswith("file:")
-    defaults = STATE_SETTINGS | (PLAIN_FILE_SETTINGS if is_plain else {})
+    defaults = STATE_SETTINGS | (MOUNTED_SETTINGS if mounted_path(spark, folder) else {})
     # The query takes a copy of the session's settings as it starts.
     with _starting, session_defaults(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")

@@ -12,6 +12,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny queries, for which start-up costs are all that counts.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # Tiny inputs would otherwise end up in one partition and hide cross-partition bugs.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",

@@ -1,5 +1,6 @@
 from unittest.mock import Mock
 
+from tests.support import assert_rows
 from tillwise import cli
 from tillwise.plans.analysis import AnalysisSettings
 from tillwise.plans.catalog import JOBS
@@ -23,6 +24,13 @@ def test_a_job_publishes_its_result_beside_its_other_outputs(spark, small_data,
     assert Table(spark, str(tmp_path / "dropped_lines")).read().count() == dropped
 
 
+def test_a_jobs_parameters_are_options(spark, small_data, tmp_path):
+    job = ["run", "churn_rate_by_threshold", small_data, "--output", str(tmp_path)]
+    cli.main([*job, "--thresholds", "7", "14"])
+    result = Table(spark, str(tmp_path / "result")).read()
+    assert_rows(result.select("threshold_days"), [(7,), (14,)])
+
+
 def test_analysis_options_become_its_settings(spark, monkeypatch):
     monkeypatch.setattr(cli, "Analysis", analysis := Mock())
     cli.main(["analyse", "exports", "results", "--segments", "6", "--churn-days", "60"])

@@ -111,10 +111,16 @@ def test_each_file_is_ingested_once_even_with_an_equal_body_or_an_old_date(spark
     assert_rows(job.intake.set_aside().select("record"), [("1,two,,3,4",)] * 3)
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
-    writer = replay(spark.range(0, 100, numPartitions=1), str(tmp_path / "copy")).writeStream
-    query = writer.trigger(availableNow=True).start(
-        format="noop", checkpointLocation=str(tmp_path / "checkpoint")
-    )
+@pytest.mark.parametrize(("files", "batch_sizes"), [(1, [32, 34, 34]), (4, [25, 25, 25, 25])])
+def test_a_replay_has_several_batches_and_copies_only_if_it_must(
+    spark, tmp_path, files, batch_sizes
+):
+    spark.range(0, 100, numPartitions=files).write.parquet(str(tmp_path / "table"))
+    stream = replay(spark, str(tmp_path / "table"), "id long", str(tmp_path / "replay"))
+
+    writer = stream.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
-    assert sorted(batch.numInputRows for batch in query.recentProgress) == [32, 34, 34]
+
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == batch_sizes
+    assert (tmp_path / "replay" / "data").exists() == (files == 1)

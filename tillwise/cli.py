@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_args
 
 from tillwise.operators.classifiers import KINDS, ModelSettings
 from tillwise.plans.analysis import Analysis, AnalysisSettings
@@ -36,8 +37,8 @@ def _analyse(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     spark, job = get_session(), JOBS[options.job]
-    publishes = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **({"output": options.output} if publishes else {}))
+    arguments = {parameter.name: getattr(options, parameter.name) for parameter in _options_of(job)}
+    result = job(spark, options.data_dir, **arguments)
     if options.output:
         result = Outputs(spark, options.output, options.job).publish("result", result)
     result.show()
@@ -71,9 +72,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
-    run.add_argument("data_dir", help="folder that holds <table>.parquet for each input")
-    run.add_argument("--output", help="folder for the result and the job's other outputs")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job", help="see the list command")
+    for name, job in JOBS.items():
+        _add_job_arguments(jobs.add_parser(name, description=inspect.getdoc(job)), job)
 
     commands.add_parser("list", help="describe the jobs").set_defaults(command=_list)
 
@@ -82,3 +83,25 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
     show.add_argument("--rows", type=int, default=20)
     return parser
+
+
+def _options_of(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each of the job's keyword parameters as an option of its annotated type."""
+    parser.add_argument("data_dir", help="folder that holds <table>.parquet for each input")
+    parser.add_argument("--output", help="folder for the result and the job's other outputs")
+    for parameter in _options_of(job):
+        if parameter.name != "output":
+            element_types = get_args(parameter.annotation)
+            kind = element_types[0] if element_types else parameter.annotation
+            parser.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=getattr(kind, "fromisoformat", kind),
+                nargs="+" if element_types else None,
+                default=parameter.default,
+                help="default: %(default)s",
+            )

@@ -1,12 +1,10 @@
 """Jobs that build continuously updated tables from the stored history, feed and exports.
 
 Each catches up with its input and returns the table as it then stands. Run again with the same
-``output``, it resumes instead of starting over. The streams replay their input as it was on the
-first run; to follow live input, use the classes in ``tillwise.streaming`` directly.
+``output``, it resumes instead of starting over. To follow live input instead of replaying a
+table, use the classes in ``tillwise.streaming`` directly.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,12 @@ from tillwise.operators.totals import DAYS_PER_BATCH, CustomerTotals
 from tillwise.plans.common import Outputs, as_result, read_clean_lines, restore_archive
 from tillwise.session import FILE_LISTING, session_defaults
 from tillwise.sources.archive import archived_file_id
-from tillwise.sources.inputs import read_input
+from tillwise.sources.inputs import SCHEMAS, input_path, read_input
 from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerRfm, Winbacks
 from tillwise.streaming.feed import CleanFeed, DailyIntake
-from tillwise.streaming.files import FILES_PER_BATCH, FileIngest
-from tillwise.streaming.replay import BATCHES, replay
+from tillwise.streaming.files import FileIngest
+from tillwise.streaming.replay import files_per_batch, replay
 
 
 def merge_customer_totals(
@@ -40,10 +38,9 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     outputs = Outputs(spark, output, "stream_file_ingest")
     landing = restore_archive(spark, data_dir, outputs.path("landing"))
     files = read_input(spark, data_dir, "invoice_files").count()
-    files_per_batch = min(math.ceil(files / BATCHES) or 1, FILES_PER_BATCH)
     job = FileIngest(spark, outputs.folder)
     with session_defaults(spark, FILE_LISTING):
-        job.start(landing, files_per_batch=files_per_batch).awaitTermination()
+        job.start(landing, files_per_batch=files_per_batch(files)).awaitTermination()
     per_file = job.intake.clean_lines().groupBy(archived_file_id())
     return as_result(
         per_file.agg(
@@ -98,4 +95,4 @@ def stream_winbacks(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, outputs: Outputs) -> DataFrame:
-    return replay(read_input(spark, data_dir, table), outputs.path("input"))
+    return replay(spark, input_path(data_dir, table), SCHEMAS[table], outputs.path("input"))

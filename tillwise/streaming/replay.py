@@ -2,30 +2,40 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.versions import Versions
 
-BATCHES = 3
-MAX_ROWS_PER_FILE = 10_000_000
+MIN_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
-def replay(table: DataFrame, folder: str, batches: int = BATCHES) -> DataFrame:
-    """A stream of the rows of ``table`` in about ``batches`` batches, with the table's schema.
+def replay(spark: SparkSession, table_path: str, schema: str, folder: str) -> DataFrame:
+    """A stream of a Parquet table's rows, in several batches.
 
-    The rows are copied to ``folder`` the first time, in their stored order and without a
-    shuffle. A restarted job thus sees the same files even if the table has been rewritten since.
+    A table of many files is streamed where it lies, and files added later are picked up. One of
+    too few files is first cut into pieces in ``folder``, which also remembers that choice so
+    that a restarted job sees the same files.
     """
-    spark = table.sparkSession
     versions = Versions(spark, folder)
     if versions.current() is None:
-        copy = versions.new_folder()
-        rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(versions.locate(copy))
-        files = len(spark.read.schema(table.schema).parquet(versions.locate(copy)).inputFiles())
-        versions.publish({"copy": copy, "files_per_batch": max(files // batches, 1)})
-    plan = versions.require()
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", plan["files_per_batch"]).parquet(
-        versions.locate(plan["copy"])
-    )
+        source, files = table_path, _count_files(spark, table_path)
+        if files < MIN_BATCHES:
+            table = spark.read.schema(schema).parquet(table_path)
+            source = versions.locate(versions.new_folder())
+            rows_per_piece = math.ceil(table.count() / MIN_BATCHES)
+            table.write.option("maxRecordsPerFile", rows_per_piece).parquet(source)
+            files = _count_files(spark, source)
+        versions.publish({"source": source, "files_per_batch": files_per_batch(files)})
+    chosen = versions.require()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", chosen["files_per_batch"])
+    return reader.parquet(chosen["source"])
+
+
+def files_per_batch(files: int) -> int:
+    """How many of ``files`` to take at a time, so that progress is saved along the way."""
+    return max(1, min(files // MIN_BATCHES, MAX_FILES_PER_BATCH))
+
+
+def _count_files(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).count()

@@ -103,6 +103,7 @@ class ChurnModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the ``probability`` of churn and the ``prediction``, 1 above one half."""
         self._require_features(customers)
+        customers = customers.drop("probability", "prediction")
         if self.classifier is None:
             scored = customers.withColumn("probability", F.lit(self.base_rate))
         else:

@@ -1,43 +1,27 @@
-"""K-Means for many models at once.
+"""K-Means with restarts, for several values of k or many groups at once.
 
 A sweep over k with ten starts each, or a model per country, would take MLlib hundreds of
-separate fits, and its Python API cannot resume from stored centres. Here the models are rows of a
-table, and one pass over the points advances all of them by an iteration: each task sums its own
-points by nearest centre, and only those sums are shuffled.
-
-A model row has ``scales``, by which each feature's differences are divided, and ``centres``, in
-the features' own units. Its other columns identify it. Clusters are numbered from 0 in the order
-of ``centres``, and a tie goes to the lowest number.
+separate fits, each with its own passes over the data. Here all starts are chosen on a bounded
+summary of the points and then refined together on all of them, as ``lloyd`` describes.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from tillwise.execution import (
-    cached,
-    for_each_model,
-    in_waves,
-    join_lookup,
-    local_frame,
-    materialize,
-    pin,
-    spread,
-)
-from tillwise.functions.geometry import cluster_sums, starting_centres
+from tillwise.execution import for_each_model, join_lookup, pin, spread
+from tillwise.functions.geometry import starting_centres
 from tillwise.functions.numbers import each_of
 from tillwise.operators.grid import grid_cells
+from tillwise.operators.lloyd import MAX_ITERATIONS, refine
 from tillwise.operators.scaling import scaling_by_group
 
 SEED = 42
 STARTS = 10
-MAX_ITERATIONS = 300
 
 # A fit has settled once at most this share of the points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
@@ -54,8 +38,8 @@ def fit_kmeans(
 ) -> DataFrame:
     """Cluster the standardized ``features`` of each group, for each k; keep the best start.
 
-    Returns one model per group and ``k``, with the columns that ``refine`` describes. A group
-    with fewer distinct points than k gets fewer centres.
+    Returns one model per group and ``k``, with its ``inertia`` and the columns of ``refine``.
+    A group with fewer distinct points than k gets fewer centres. No feature may be null.
     """
     if min(ks) < 1 or starts < 1:
         raise ValueError("K-Means needs at least one cluster and one start.")
@@ -72,45 +56,13 @@ def fit_kmeans(
     )
 
 
-def refine(
-    points: DataFrame,
-    models: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str] = (),
-    settled_share: float = 0.0,
-    max_iterations: int = MAX_ITERATIONS,
-) -> DataFrame:
-    """Run Lloyd's iterations from each model's centres until its assignment has settled.
-
-    Returns the models with the ``centres`` that gave the last assignment and, in their order,
-    the members' ``sizes``, ``means`` and ``inertias`` about those means. A centre without
-    members stays where it is.
-    """
-    spark = points.sparkSession
-    schema = StructType([*models.drop("centres").schema, *StructType.fromDDL(_Run.RESULT)])
-    refined = local_frame(spark, [], schema)
-    for waves_done, wave in enumerate(in_waves(models)):
-        groups = {}
-        runs = [
-            _Run(model, groups.setdefault(tuple(model[key] for key in by), len(groups)))
-            for model in wave
-        ]
-        with cached(_numbered(points, features, by, groups)) as numbered:
-            for _ in range(max_iterations):
-                moving = [run for run in runs if not run.settled]
-                if not moving:
-                    break
-                for run, sums in zip(moving, _sum_clusters(numbered, moving)):
-                    run.advance(sums, settled_share)
-        results = local_frame(spark, (run.result() for run in runs), schema)
-        refined = materialize(refined.union(results)) if waves_done else results
-    return refined
-
-
 def assign(
     points: DataFrame, models: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair each point with each of its group's models; add its ``cluster`` and ``distance``."""
+    """Pair each point with each of its group's models; add its ``cluster`` and ``distance``.
+
+    Clusters are numbered from 0 in the order of ``centres``, and a tie goes to the lowest number.
+    """
     terms = (f"pow((_point[{i}] - c[{i}]) / scales[{i}], 2)" for i in range(len(features)))
     least = F.array_min("_squared")
     nearest = (F.array_position("_squared", least) - 1).cast("int")
@@ -123,86 +75,10 @@ def assign(
     )
 
 
-class _Run:
-    """One model on its way: the centres that last assigned the points, and what they gathered."""
-
-    RESULT = (
-        "centres array<array<double>>, sizes array<bigint>, "
-        "means array<array<double>>, inertias array<double>"
-    )
-
-    def __init__(self, model: Row, group: int):
-        self.identity = [value for name, value in model.asDict().items() if name != "centres"]
-        self.group = group
-        self.scales = np.array(model.scales)
-        self.means = np.array(model.centres)
-        self.centres = self.sizes = self.inertias = None
-        self.settled = False
-
-    def advance(self, sums: np.ndarray, settled_share: float) -> None:
-        """Take in ``cluster_sums`` over all points, assigned to the current means."""
-        sizes, moved, squared = sums[:, :3].T
-        self.settled = moved.sum() <= settled_share * sizes.sum()
-        if self.settled and moved.any():
-            # Keep the assignment that was just shown to be settled; the next one may not be.
-            return
-        self.centres, self.sizes = self.means, sizes
-        members = sizes[:, None]
-        self.means = np.divide(sums[:, 3:], members, out=self.centres.copy(), where=members > 0)
-        shifts = (((self.means - self.centres) / self.scales) ** 2).sum(axis=1)
-        self.inertias = np.maximum(squared - sizes * shifts, 0)
-
-    def result(self) -> tuple:
-        """The model's own columns, followed by those of ``RESULT``."""
-        arrays = (self.centres, self.sizes.astype(int), self.means, self.inertias)
-        return (*self.identity, *(array.tolist() for array in arrays))
-
-
 def _with_models(points: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
     return join_lookup(points, models, by) if by else for_each_model(points, models)
 
 
-def _numbered(
-    points: DataFrame, features: Sequence[str], by: Sequence[str], groups: Mapping[tuple, int]
-) -> DataFrame:
-    """The points of ``groups``: the group's number, then the features as doubles."""
-    coordinates = [F.col(name).cast("double") for name in features]
-    if not by:
-        return points.select(F.lit(0).alias("_group"), *coordinates)
-    schema = StructType([*points.select(*by).schema]).add("_group", IntegerType())
-    numbers = local_frame(points.sparkSession, [(*key, n) for key, n in groups.items()], schema)
-    numbered = join_lookup(points, numbers, by).select("_group", *coordinates)
-    return numbered.sortWithinPartitions("_group")
-
-
-def _sum_clusters(numbered: DataFrame, runs: Sequence[_Run]) -> list[np.ndarray]:
-    """One pass over the points that gives each run's ``cluster_sums`` around its means."""
-    ends = np.cumsum([len(run.means) for run in runs])
-    shape = (ends[-1], len(numbered.columns) + 2)
-    runs_by_group = defaultdict(list)
-    for run, end in zip(runs, ends):
-        slots = slice(end - len(run.means), end)
-        runs_by_group[run.group].append((slots, run.means, run.centres, run.scales))
-
-    def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            for group, rows in batch.set_index("_group").groupby(level=0):
-                points = np.asfortranarray(rows)
-                for slots, *model in runs_by_group.get(group, ()):
-                    sums[slots] += cluster_sums(points, *model)
-        occupied = np.flatnonzero(sums[:, 0])
-        yield pd.DataFrame(dict(enumerate([occupied, *sums[occupied].T])))
-
-    columns = [f"sum_{i}" for i in range(shape[1])]
-    schema = ", ".join(["slot long", *(f"{name} double" for name in columns)])
-    combined = numbered.mapInPandas(sum_partition, schema).groupBy("slot").sum(*columns)
-    totals = np.zeros(shape)
-    for slot, *sums in combined.collect():
-        totals[slot] = sums
-    return np.split(totals, ends[:-1])
-
-
 def _seed(
     points: DataFrame,
     features: Sequence[str],

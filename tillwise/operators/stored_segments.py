@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import percent
-from tillwise.operators import kmeans
+from tillwise.operators import kmeans, lloyd
 from tillwise.operators.rfm import MEASURES
 from tillwise.operators.segments import with_segment_labels
 
@@ -24,13 +24,13 @@ def assign_stored_segments(measures: DataFrame, centres: DataFrame) -> DataFrame
 
 
 def refine_centres(
-    measures: DataFrame, centres: DataFrame, max_iterations: int = kmeans.MAX_ITERATIONS
+    measures: DataFrame, centres: DataFrame, max_iterations: int = lloyd.MAX_ITERATIONS
 ) -> DataFrame:
     """Run K-Means from each model's stored centres until no customer changes cluster.
 
     Cluster numbers and scales stay as they are, so reports on the model keep their meaning.
     """
-    refined = kmeans.refine(measures, _as_models(centres), MEASURES, max_iterations=max_iterations)
+    refined = lloyd.refine(measures, _as_models(centres), MEASURES, max_iterations=max_iterations)
     clusters = F.arrays_zip("cluster_nos", "sizes", "means", "inertias")
     return refined.select("model", F.inline(clusters)).select(
         "model",

@@ -1,5 +1,6 @@
 """Restore archived exports, one per table row, to a landing folder for reprocessing."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -20,7 +21,7 @@ def restore_exports(archive: DataFrame, path: str) -> str:
     versions = Versions(archive.sparkSession, path)
     if versions.current() is None:
         folder = versions.new_folder()
-        bodies = archive.select("file_id", "body").fillna({"body": ""})
+        bodies = archive.select("file_id", "received_at", "body").fillna({"body": ""})
         _write_files(bodies, versions.locate(folder))
         versions.publish({"folder": folder})
     return versions.locate(versions.require()["folder"])
@@ -35,15 +36,17 @@ def _write_files(bodies: DataFrame, folder: str) -> None:
     """Each file gets a final line end, without which Spark would not list an empty one."""
     mounted = mounted_path(bodies.sparkSession, folder)
     if mounted is None:
-        bodies.write.partitionBy("file_id").text(folder)
+        bodies.drop("received_at").write.partitionBy("file_id").text(folder)
         return
 
     # On a mounted file system Hadoop starts several processes per file, so write directly.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, body in zip(batch["file_id"], batch["body"]):
+            for file_id, received_at, body in zip(*batch.columns):
                 draft = Path(mounted, f".{uuid.uuid4().hex}")
                 draft.write_bytes(f"{body}\n".encode())
+                # A stream takes files in the order of their dates.
+                os.utime(draft, ns=(received_at.value * 1000,) * 2)
                 draft.replace(Path(mounted, f"file_id={file_id}.csv"))
             yield batch.select(["file_id"])
 

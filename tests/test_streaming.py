@@ -82,6 +82,23 @@ def test_alerts_are_raised_by_time_closed_by_a_return_and_withdrawn_by_a_late_li
     assert_rows(alerts_after(line(1, day(60))), [])
 
 
+def test_with_an_interval_a_job_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = ChurnAlerts(spark, str(tmp_path / "job"))
+    stream = spark.readStream.schema(SCHEMAS["invoice_lines"]).parquet(str(inbox))
+    query, alerts = job.start(stream, interval="100 milliseconds"), []
+    try:
+        for sale in (line(1, day(0)), line(2, day(100))):
+            table(spark, "invoice_lines", [sale]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            alerts.append(job.read().count())
+    finally:
+        query.stop()
+
+    assert alerts == [0, 1]
+
+
 def test_only_new_sales_to_churned_customers_are_winbacks(spark, tmp_path, deliver):
     history = table(spark, "invoice_lines", [line(1, day(0), price="50"), line(2, day(100))])
     Winbacks(spark, str(tmp_path / "job")).watch(clean_lines(history))

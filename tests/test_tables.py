@@ -49,12 +49,14 @@ def test_putting_parts_replaces_only_those_parts(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
-    updates = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [(None, 3)], [("a", 4), ("c", 4)]]
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_after=2)
+    updates = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [(None, 3)], [("c", 4)], [], [("a", 6)]]
+    part_counts = []
     for step, rows in enumerate(updates):
         table.upsert(pairs(spark, *rows), {"step": step})
+        part_counts.append(len(Table(spark, str(tmp_path)).parts()))
 
-    assert_rows(table.read(), [("a", 4), ("b", 1), ("c", 4), (None, 3)])
-    assert_rows(table.read_keys(pairs(spark, ("a", 0), ("a", 0), ("z", 0))), [("a", 4)])
-    assert table.progress() == {"step": 3}
-    assert len(Table(spark, str(tmp_path)).folders()) == 2
+    assert_rows(table.read(), [("a", 6), ("b", 1), ("c", 4), (None, 3)])
+    assert_rows(table.read_keys(pairs(spark, ("a", 0), ("a", 0), ("z", 0))), [("a", 6)])
+    assert table.progress() == {"step": 5}
+    assert part_counts == [1, 1, 2, 1, 2, 2]

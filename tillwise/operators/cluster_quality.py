@@ -1,5 +1,6 @@
 """How tight and how well separated clusters are, and how that depends on their number."""
 
+import warnings
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -47,7 +48,8 @@ def cluster_silhouette(
 
     The exact value needs every pair of points. Instead, every point is measured against a grid
     summary of every cluster, which brackets its silhouette from both sides in linear time. The
-    grid is refined until the bound, which is guaranteed, is within ``tolerance``.
+    grid is refined until the bound, which is guaranteed, is within ``tolerance``. With many
+    coordinates even the finest grid may fall short, which gives a warning.
 
     ``by`` tells separate clusterings apart. One with a single cluster has a null silhouette.
     """
@@ -55,7 +57,8 @@ def cluster_silhouette(
     for budget in CELL_BUDGETS:
         result = pin(_bracket_silhouette(points, coordinates, [*by, cluster], budget))
         if result.where(F.col("error_bound") > tolerance).isEmpty():
-            break
+            return result
+    warnings.warn(f"The silhouette's error bound is above {tolerance}.", stacklevel=2)
     return result
 
 

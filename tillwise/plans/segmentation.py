@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import materialize
+from tillwise.execution import materialize, run_concurrently
 from tillwise.functions.dates import timestamp
 from tillwise.operators import cluster_quality, kmeans, rfm, stored_segments
 from tillwise.operators.cleaning import reference_time
@@ -37,9 +37,12 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster all customers on the three measures, and name the segments by their mean spend."""
     measures = rfm.rfm_measures(read_clean_lines(spark, data_dir))
-    segmentation = Segmentation.fit(measures, segments, seed=seed)
+    segmentation, scores = run_concurrently(
+        spark,
+        [lambda: Segmentation.fit(measures, segments, seed=seed), lambda: rfm.rfm_scores(measures)],
+    )
     report("Segment", segment_summary(segmentation.assign(measures)))
-    return as_result(segmentation.assign(rfm.rfm_scores(measures)))
+    return as_result(segmentation.assign(scores))
 
 
 def learned_segment_report(

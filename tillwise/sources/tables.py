@@ -60,9 +60,12 @@ class Table:
         """Make ``df`` the whole table."""
         self._publish(df, {"all": self._write(df, partition_by)}, progress)
 
-    def put(self, df: DataFrame, part: str, progress: dict | None = None) -> None:
-        """Make ``df`` the named part. Repeating a put therefore doubles nothing."""
-        self._publish(df, {**self._manifest()["parts"], part: self._write(df)}, progress)
+    def put(
+        self, df: DataFrame, part: str, progress: dict | None = None, replacing: Sequence[str] = ()
+    ) -> None:
+        """Make ``df`` the named part, in place of that part and of those in ``replacing``."""
+        kept = {name: f for name, f in self._manifest()["parts"].items() if name not in replacing}
+        self._publish(df, {**kept, part: self._write(df)}, progress)
 
     def put_many(self, df: DataFrame, part_of_row: Column, parts: Sequence[str]) -> None:
         """Put several parts in one pass over ``df``; a part that gets no rows becomes empty.
@@ -92,14 +95,14 @@ class Table:
 class KeyedTable:
     """A table with one row per key, where an update writes only the rows that changed.
 
-    Readers take each key's newest row. After ``max_parts`` updates the table is rewritten, which
-    bounds both the number of folders and the rows stored for any key.
+    Readers take each key's newest row. Every ``merge_after`` updates are merged into one part,
+    and so are that many merged parts in turn. The parts stay few, and old rows are seldom copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_after: int = 8):
         self._table = Table(spark, path)
         self._keys = list(keys)
-        self._max_parts = max_parts
+        self._merge_after = max(merge_after, 2)
 
     def exists(self) -> bool:
         """Whether any update has finished."""
@@ -130,8 +133,12 @@ class KeyedTable:
         revision = self._table.progress().get("revision", 0) + 1
         record = {"revision": revision, "writer": progress or {}}
         self._table.put(rows.withColumn("_revision", F.lit(revision)), str(revision), record)
-        if len(self._table.parts()) > self._max_parts:
-            self._table.replace(self._newest(self._table.read()), progress=record)
+        span = 1
+        while revision % (span * self._merge_after) == 0:
+            span *= self._merge_after
+        if span > 1:
+            parts = [part for part in self._table.parts() if int(part) > revision - span]
+            self._table.put(self._newest(self._table.read(parts)), str(revision), record, parts)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         if len(self._table.parts()) == 1:

@@ -38,6 +38,7 @@ def awkward_export(seed: int, line_end: str) -> str:
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(["Description", *HEADER.replace("Description", "Till").split(",")])
     hazards = ['"', ",", "\n", "\r\n", "\\", " ", "木", "NA"]
+    text.write(f'9" wide and unquoted,{SALE}{line_end}')
     for _ in range(300):
         pieces = chance.choices(hazards, k=chance.randrange(6))
         record = ["".join(pieces), *SALE.split(",")[:-1], "".join(reversed(pieces)), ""]

@@ -50,29 +50,52 @@ FEATURES = (
 RECENT_DAYS = 90
 DAYS_PER_MONTH = 30
 
+# The features that count distinct values, and the column whose values each one counts.
+DISTINCT_COUNTS = {"total_orders": "invoice_no", "unique_products": "stock_code"}
+
+
+def distinct_values(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each non-null ``value`` that ``DISTINCT_COUNTS`` counts, once per key and ``kind``.
+
+    The shuffle is on the value as well as the key, which spreads a hot customer.
+    """
+    values = F.posexplode(F.array(*DISTINCT_COUNTS.values())).alias("kind", "value")
+    return lines.select(*keys, values).where(F.col("value").isNotNull()).distinct()
+
+
+def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``DISTINCT_COUNTS`` of each key, from its ``distinct_values``."""
+    counts = [F.count_if(F.col("kind") == i).alias(name) for i, name in enumerate(DISTINCT_COUNTS)]
+    return values.groupBy(*keys).agg(*counts)
+
 
 def customer_totals(lines: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:
     """Everything about a customer that has to be added up from the clean lines.
 
-    Undated lines are neither weekend, recent nor prior, but count everywhere else. Each distinct
-    count shuffles on the customer together with the counted value, which spreads a hot customer.
-    They are separate aggregates because two in one would triple the rows that Spark hashes.
+    Undated lines are neither weekend, recent nor prior, but count everywhere else. Sums and
+    distinct counts are separate aggregates, or Spark would carry every sum with every value.
     """
     keys = [*by, "customer_id"]
-    recent = F.col("invoice_ts") >= as_of - days(RECENT_DAYS)
-    sales = lines.groupBy(*keys).agg(
-        F.count_distinct("invoice_no").alias("total_orders"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("quantity").alias("total_items"),
-        money_ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price"),
-        ratio(F.count_if(is_weekend(F.col("invoice_ts"))), F.count("*")).alias("weekend_ratio"),
-        total_if(recent, "revenue").alias("recent_revenue"),
-        total_if(~recent, "revenue").alias("prior_revenue"),
+    is_recent = (F.col("invoice_ts") >= as_of - days(RECENT_DAYS)).alias("is_recent")
+    periods = lines.groupBy(*keys, is_recent).agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_weekend(F.col("invoice_ts"))).alias("weekend_lines"),
+        *(F.sum(name).alias(name) for name in ("revenue", "quantity", "unit_price")),
         F.min("invoice_ts").alias("first_purchase"),
         F.max("invoice_ts").alias("last_purchase"),
     )
-    products = lines.groupBy(*keys).agg(F.count_distinct("stock_code").alias("unique_products"))
-    return sales.join(products, keys)
+    sums = periods.groupBy(*keys).agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("quantity").alias("total_items"),
+        money_ratio(F.sum("unit_price"), F.sum("lines")).alias("avg_unit_price"),
+        ratio(F.sum("weekend_lines"), F.sum("lines")).alias("weekend_ratio"),
+        total_if(F.col("is_recent"), "revenue").alias("recent_revenue"),
+        total_if(~F.col("is_recent"), "revenue").alias("prior_revenue"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    )
+    counts = count_values(distinct_values(lines, keys), keys)
+    return sums.join(counts, keys, "left").fillna(0, list(DISTINCT_COUNTS))
 
 
 def behaviour(lines: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:

@@ -10,15 +10,13 @@ from tillwise.execution import broadcast_if_small, collect_parameters, materiali
 from tillwise.functions.dates import timestamp
 from tillwise.functions.numbers import total
 from tillwise.operators.cleaning import clean_messages
+from tillwise.operators.features import count_values, distinct_values
 from tillwise.sources.buckets import BucketedTable
 from tillwise.sources.tables import KeyedTable
 
 DAYS_PER_BATCH = 28
 HISTORY = "history"
 
-# The distinct counts, and the column whose values each one counts.
-COUNTED = {"total_orders": "invoice_no", "unique_products": "stock_code"}
-
 _VALUE_KEY = ["customer_id", "kind", "value"]
 
 
@@ -79,10 +77,7 @@ class CustomerTotals:
     def _apply(self, lines: DataFrame, batch: str, days: list[str]) -> None:
         applied = self.applied_batches()
         self._store_new_values(lines, batch, list(applied))
-        new_values = self._seen.read([batch]).select(
-            "customer_id",
-            *((F.col("kind") == kind).cast("long").alias(name) for name, kind in COUNTED.items()),
-        )
+        new_values = count_values(self._seen.read([batch]), ["customer_id"])
         contributions = lines.select(
             "customer_id",
             F.col("revenue").alias("total_revenue"),
@@ -106,11 +101,7 @@ class CustomerTotals:
 
     def _store_new_values(self, lines: DataFrame, batch: str, applied: list[str]) -> None:
         """Only the batch moves: it is broadcast if small, or else shuffled into the buckets."""
-        values = (
-            lines.unpivot("customer_id", list(COUNTED.values()), "kind", "value")
-            .where(F.col("value").isNotNull())
-            .distinct()
-        )
+        values = distinct_values(lines, ["customer_id"])
         if not applied:
             self._seen.put(values, batch)
             return

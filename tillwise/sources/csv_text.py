@@ -17,6 +17,9 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# Quotes that touch neither end of a field, such as an inch mark, can't open or close one.
+_INNER_QUOTES = rf'(?<=[^,"\r{BYTE_ORDER_MARK}])"++(?=[^,\r])'
+
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some programs put at the start of a file."""
@@ -40,16 +43,17 @@ def whole_records(text_lines: DataFrame) -> DataFrame:
 
     Returns ``source_file``, ``place``, which orders a file's rows, and an array of ``records``.
     A line with an odd number of quotes opens or closes a multi-line record, so counting such
-    lines from the start of the file tells which lines belong together. That needs standard
-    quoting: a field that holds a quote must itself be quoted.
+    lines from the start of the file tells which lines belong together. For that to work, a field
+    that starts or ends with a quote must itself be quoted.
     """
     block = ["source_file", "block"]
+    outer_quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
     lines = text_lines.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unpaired"),
+        F.when(F.col("value").contains('"'), outer_quotes % 2).otherwise(0).alias("unpaired"),
     )
     blocks_so_far = Window.partitionBy("source_file").orderBy("block")
     carried = (

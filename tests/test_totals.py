@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
@@ -32,14 +32,23 @@ def totals(spark, tmp_path) -> CustomerTotals:
 def test_days_are_applied_once_however_often_the_feed_is_merged(spark, totals):
     feed = table(spark, "invoice_feed", FEED)
 
-    totals.merge(feed, days_per_batch=1, through=date(2024, 7, 2))
-    assert list(totals.applied_batches().values()) == [[], ["2024-07-01"], ["2024-07-02"]]
-    totals.merge(feed)
+    totals.merge(feed, days_per_batch=2)
     totals.merge(feed)
 
+    days = [list(batch) for batch in totals.applied_batches().values()]
+    assert days == [[], ["2024-07-01", "2024-07-02"], ["2024-07-03"]]
     assert_rows(totals.read(), FINAL)
 
 
+def test_messages_that_arrive_after_their_day_was_merged_still_count_once(spark, totals):
+    first, second = (message(number, "2024-07-01 10:00") for number in (1, 2))
+
+    for delivered in ([first], [second], [first, second, second]):
+        totals.merge(table(spark, "invoice_feed", delivered))
+
+    assert_rows(totals.read().select("customer_id", "total_items"), [(1, 3), (2, 1)])
+
+
 def test_a_stop_between_the_two_writes_loses_nothing(spark, totals, monkeypatch):
     feed = table(spark, "invoice_feed", FEED)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -71,8 +71,8 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_messages(feed: DataFrame) -> DataFrame:
-    """The ``SALE_COLUMNS`` of a feed's clean lines, counting a redelivered message once."""
-    return clean_lines(feed).select("message_id", *SALE_COLUMNS).distinct().drop("message_id")
+    """``message_id`` and ``SALE_COLUMNS`` of a feed's clean lines, without redeliveries."""
+    return clean_lines(feed).select("message_id", *SALE_COLUMNS).distinct()
 
 
 def reference_time(dated: DataFrame, column: str = "invoice_ts") -> datetime | None:

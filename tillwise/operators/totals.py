@@ -1,18 +1,17 @@
 """A stored table of customer totals that absorbs each day's messages."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.execution import broadcast_if_small, collect_parameters, materialize
-from tillwise.functions.dates import timestamp
 from tillwise.functions.numbers import total
 from tillwise.operators.cleaning import clean_messages
 from tillwise.operators.features import count_values, distinct_values
 from tillwise.sources.buckets import BucketedTable
-from tillwise.sources.tables import KeyedTable
+from tillwise.sources.tables import KeyedTable, Table
 
 DAYS_PER_BATCH = 28
 HISTORY = "history"
@@ -23,47 +22,43 @@ _VALUE_KEY = ["customer_id", "kind", "value"]
 class CustomerTotals:
     """Exact totals per customer, updated batch by batch without going back to the history.
 
-    Distinct counts can't be added up, so a second table holds every invoice number and product
-    seen for each customer. A batch first stores the values that are new, then updates the totals
-    and records itself in one step. Values from a batch that never got that far are ignored.
+    Distinct counts can't be added up, so another table holds every invoice number and product
+    seen for each customer. A batch first stores its messages and the values that are new, then
+    updates the totals and records itself in one step. What an unfinished batch left is ignored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._totals = KeyedTable(spark, f"{path}/totals", ["customer_id"])
         self._seen = BucketedTable(spark, f"{path}/seen_values", _VALUE_KEY)
+        self._messages = Table(spark, f"{path}/messages")
 
-    def applied_batches(self) -> dict[str, list[str]]:
-        """The finished batches, each with the dates of sending that it covered."""
+    def applied_batches(self) -> dict[str, dict[str, str]]:
+        """The finished batches, each with a checksum of the messages of every day it covered."""
         return self._totals.progress()
 
     def initialize(self, history: DataFrame) -> None:
         """Build the table from clean lines, unless it exists."""
         if not self._totals.exists():
-            self._apply(history, HISTORY, [])
+            self._apply(history, HISTORY, {})
 
-    def merge(
-        self, feed: DataFrame, days_per_batch: int = DAYS_PER_BATCH, through: date | None = None
-    ) -> None:
-        """Apply the days of ``feed`` that are not applied yet, oldest first.
+    def merge(self, feed: DataFrame, days_per_batch: int = DAYS_PER_BATCH) -> None:
+        """Apply ``feed`` in batches of whole days of sending, oldest first.
 
-        A day is applied once, so it must be complete; ``through`` names the last day that is.
-        Redeliveries keep their ``sent_at`` and so fall into the same day as the original.
+        A day that was applied before is skipped, unless its messages have changed since. Then
+        only those that are new count.
         """
         if not self._totals.exists():
             raise ValueError("Initialize the totals from the history before merging a feed.")
-        applied = {day for days in self.applied_batches().values() for day in days}
-        sent_at = F.col("sent_at")
-        sent_on = sent_at.cast("date")
-        present = collect_parameters(feed.select(sent_on).distinct(), "feed days")
-        pending = sorted(
-            day for (day,) in present if str(day) not in applied and day <= (through or date.max)
-        )
-        for days in batched(pending, days_per_batch):
-            start = timestamp(datetime.combine(days[0], time()))
-            end = timestamp(datetime.combine(days[-1], time()) + timedelta(days=1))
-            messages = feed.where((sent_at >= start) & (sent_at < end) & sent_on.isin(*days))
-            lines = materialize(clean_messages(messages))
-            self._apply(lines, f"{days[0]}_{days[-1]}", [str(day) for day in days])
+        sent_on = F.col("sent_at").cast("date")
+        checksum = F.sum(F.xxhash64("message_id").cast("decimal(38,0)"))
+        present = collect_parameters(feed.groupBy(sent_on).agg(checksum), "feed days")
+        applied = {day for days in self.applied_batches().values() for day in days.items()}
+        pending = sorted({tuple(map(str, day)) for day in present} - applied)
+        for days in map(dict, batched(pending, days_per_batch)):
+            batch = f"batch-{len(self.applied_batches())}"
+            messages = clean_messages(feed.where(sent_on.isin(*map(date.fromisoformat, days))))
+            self._messages.put(self._not_yet_counted(messages, days), batch)
+            self._apply(self._messages.read([batch]), batch, days)
 
     def read(self) -> DataFrame:
         """The current totals; ``status`` says whether the feed added or changed the customer."""
@@ -74,7 +69,14 @@ class CustomerTotals:
         )
         return self._totals.read().withColumn("status", status).drop("in_history", "in_feed")
 
-    def _apply(self, lines: DataFrame, batch: str, days: list[str]) -> None:
+    def _not_yet_counted(self, messages: DataFrame, days: dict[str, str]) -> DataFrame:
+        """A redelivery keeps its ``sent_at``, so only batches of the same days need checking."""
+        earlier = [name for name, had in self.applied_batches().items() if had.keys() & days]
+        if not earlier:
+            return messages
+        return messages.join(self._messages.read(earlier), "message_id", "anti")
+
+    def _apply(self, lines: DataFrame, batch: str, days: dict[str, str]) -> None:
         applied = self.applied_batches()
         self._store_new_values(lines, batch, list(applied))
         new_values = count_values(self._seen.read([batch]), ["customer_id"])

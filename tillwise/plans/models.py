@@ -124,7 +124,8 @@ def rescore_with_saved_models(
     if not outputs.table(KNOWN_CUSTOMERS).exists():
         _train_and_save(lines, model, outputs)
     additions = clean_messages(read_input(spark, data_dir, "invoice_feed"))
-    return as_result(_load_and_score(lines.select(*SALE_COLUMNS).unionByName(additions), outputs))
+    all_lines = lines.select(*SALE_COLUMNS).union(additions.select(*SALE_COLUMNS))
+    return as_result(_load_and_score(all_lines, outputs))
 
 
 def _train_and_score(

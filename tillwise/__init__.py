@@ -5,4 +5,11 @@ DataFrames into DataFrames and models, ``streaming`` keeps tables current from l
 ``plans`` wires them into the jobs that a team schedules.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with its job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

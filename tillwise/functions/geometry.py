@@ -1,12 +1,6 @@
 """NumPy helpers that run inside tasks, on a batch of points or a bounded set of grid cells."""
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
-
-# Sent along with each task, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances are computed in blocks of about this many, to stay within the processor's cache.
 BLOCK_SIZE = 65_536

@@ -51,8 +51,7 @@ class Table:
         schema, folders = self.schema(), self.folders(parts)
         if not folders:
             return local_frame(self._spark, [], schema)
-        stored = self._spark.read.schema(schema).parquet(*map(escape_glob, folders))
-        return stored.select(*schema.names)
+        return self._spark.read.schema(schema).parquet(*map(escape_glob, folders)).to(schema)
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), progress: dict | None = None

@@ -10,10 +10,3 @@ operator says otherwise:
 - other columns are ignored, whatever their names, and filters pass them through;
 - an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -48,13 +48,16 @@ def in_fold_zero(folds: int) -> Column:
 
 
 def map_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str, sized_by: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], dict],
+    schema: StructType | str,
+    sized_by: str = "text",
 ) -> DataFrame:
     """Apply ``compute`` to slices of whole rows, each with about ``SLICE_BYTES`` of text.
 
     ``compute`` returns arrays by name. A column of ``schema`` that it omits is the slice's own.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, sized_by):

@@ -1,13 +1,14 @@
 """Grouping that holds up when one key has a large share of all rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +21,16 @@ SALTS = 256
 PARCEL_SCHEMA = "bucket long, parcel binary"
 BUCKETS_PER_TASK = 16
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_defaults(spark, {setting: "true"})
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, and have Spark free the shuffles that led to it."""
-    with session_defaults(df.sparkSession, _FREE_SHUFFLES):
+    """Checkpoint ``df`` in the shared folder, and free the shuffles that led to it."""
+    with freeing_shuffles(df.sparkSession):
         return materialize(df.select("*"))
 
 

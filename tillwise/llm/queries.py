@@ -12,9 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import bpe, exact_dedup, packing, secret_scan, substrings
+from tillwise.llm import bpe, exact_dedup, packing, secret_scan, simhash, substrings
 from tillwise.llm.arrays import as_lists
-from tillwise.llm.documents import WORD, map_slices, read_documents, texts
+from tillwise.llm.documents import WORD, in_fold_zero, map_slices, read_documents, texts
+from tillwise.llm.language_id import LanguageTagger
+from tillwise.llm.language_model import LanguageModel
+from tillwise.llm.quality_classifier import classify_quality
+from tillwise.llm.quality_rules import judge_quality
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,34 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(documents).join(by_id, "doc_id")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text's statistics, and whether it is usual for its language and source."""
+    return judge_quality(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict them for all."""
+    documents, held_out = read_documents(spark, data_dir), in_fold_zero(5)
+    tagged = LanguageTagger.fit(documents.where(~held_out)).identify(documents)
+    return tagged.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every text's secrets; count and digest those of the three basic kinds."""
     basic = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -76,5 +108,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text's fingerprint, and the smallest id among its near-duplicates."""
+    grouped = simhash.near_duplicates(read_documents(spark, data_dir))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a classifier that learns from the votes of heuristics."""
+    return classify_quality(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a trigram model on nine tenths of the documents, and score all with it."""
+    documents, held_out = read_documents(spark, data_dir), in_fold_zero(10)
+    model = LanguageModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def _digests(strings: list[str]) -> list[str]:
     return [hashlib.sha256(string.encode()).hexdigest() for string in strings]

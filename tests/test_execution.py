@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillwise import execution
-from tillwise.execution import collect_parameters, join_lookup, local_frame, pin, shared_folder
+from tillwise.execution import for_each_model, join_lookup, local_frame, pin, shared_folder
 
 
 def session_on(master: str, checkpoint_folder: str | None) -> Mock:
@@ -48,6 +48,15 @@ def test_lookup_is_broadcast_only_if_small_and_matches_null_keys(
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == (broadcast >= 3)
 
 
-def test_an_oversized_parameter_table_is_refused_not_truncated(spark):
-    with pytest.raises(ValueError, match="at most 5 rows of models"):
-        collect_parameters(spark.range(6), "models", limit=5)
+@pytest.mark.parametrize("value", ["repeat('x', 800)", "array(struct(array_repeat(0.5D, 100)))"])
+@pytest.mark.parametrize(("rows", "broadcast"), [(5, True), (20, False)])
+def test_a_few_wide_rows_are_too_much_to_broadcast(spark, monkeypatch, value, rows, broadcast):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 10_000)
+    marked = execution.broadcast_if_small(spark.range(rows).selectExpr("id", f"{value} AS wide"))
+    assert ("broadcast" in marked._jdf.queryExecution().analyzed().toString()) == broadcast
+
+
+def test_any_number_of_models_is_applied_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_PINNED_ROWS", 3)
+    paired = for_each_model(spark.range(2), spark.range(8).toDF("model"))
+    assert_rows(paired, [(row, model) for row in range(2) for model in range(8)])

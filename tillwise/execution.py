@@ -7,18 +7,28 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 MAX_PINNED_ROWS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 T = TypeVar("T")
 
@@ -81,17 +91,20 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute a summary table once: into the plan if it is tiny, else into the shared folder."""
     if df.isLocal():
         return df
-    rows = df.take(MAX_PINNED_ROWS + 1)
-    if len(rows) > MAX_PINNED_ROWS:
-        return materialize(df)
-    return local_frame(df.sparkSession, rows, df.schema)
+    stored = materialize(df)
+    rows = stored.coalesce(1).take(MAX_PINNED_ROWS + 1)
+    return stored if len(rows) > MAX_PINNED_ROWS else local_frame(df.sparkSession, rows, df.schema)
 
 
 def broadcast_if_small(computed: DataFrame) -> DataFrame:
-    """Mark a pinned or materialized table for broadcast if its row count allows it."""
-    if computed.isLocal() or computed.count() <= MAX_BROADCAST_ROWS:
+    """Mark a pinned or materialized table for broadcast if its rows and their bytes allow it."""
+    nested = any(not isinstance(field.dataType, AtomicType) for field in computed.schema)
+    if computed.isLocal() and not nested:
         return F.broadcast(computed)
-    return computed
+    width = sum(_size(F.col(f"`{field.name}`"), field.dataType) for field in computed.schema)
+    rows, size = computed.agg(F.count("*"), F.sum(width)).first()
+    fits = rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(computed) if fits else computed
 
 
 def join_lookup(
@@ -108,14 +121,6 @@ def join_lookup(
     return df.join(right, condition, how).drop(*aliases.values())
 
 
-def collect_parameters(df: DataFrame, what: str, limit: int = MAX_PINNED_ROWS) -> list[Row]:
-    """Fetch a table of model parameters, refusing one that is too large to be that."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"Expected at most {limit:,} rows of {what}.")
-    return rows
-
-
 def in_waves(models: DataFrame) -> Iterator[tuple[Row, ...]]:
     """Fetch a table of model parameters of any length, a bounded number of rows at a time."""
     models = pin(models)
@@ -124,12 +129,17 @@ def in_waves(models: DataFrame) -> Iterator[tuple[Row, ...]]:
 
 
 def for_each_model(df: DataFrame, models: DataFrame) -> DataFrame:
-    """Repeat each row of ``df`` for each of a few models, adding the model's columns.
+    """Repeat each row of ``df`` for each model, adding the model's columns.
 
-    The models travel in the plan as one constant, so there is neither a join nor a shuffle.
+    Each wave of models travels in the plan as one constant, so there is no join and no shuffle.
     """
-    rows = [row.asDict(recursive=True) for row in collect_parameters(models, "models")]
-    return df.select("*", F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(models.schema))))
+
+    def with_wave(wave: Sequence[Row]) -> DataFrame:
+        constant = F.lit(json.dumps([row.asDict(recursive=True) for row in wave]))
+        return df.select("*", F.inline(F.from_json(constant, ArrayType(models.schema))))
+
+    parts = [with_wave(wave) for wave in in_waves(models)]
+    return reduce(DataFrame.union, parts) if parts else with_wave([])
 
 
 def run_concurrently(
@@ -142,3 +152,18 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    content = F.lit(0)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_size(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _size(element, kind.elementType))
+        content = F.aggregate(sizes, content.cast("long"), lambda so_far, size: so_far + size)
+    elif isinstance(kind, MapType):
+        content = F.octet_length(F.to_json(value))
+    return F.coalesce(content.cast("long"), F.lit(0)) + 8

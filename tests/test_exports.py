@@ -3,16 +3,19 @@ import gzip
 import io
 import math
 import random
+import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.brute_force import parse_export
 from tests.support import assert_rows, query
 from tillwise.execution import local_frame
 from tillwise.operators.intake import Intake, file_report
 from tillwise.plans import live, transactions
-from tillwise.sources import exports
+from tillwise.sources import csv_blocks, csv_text, exports
 from tillwise.sources.inputs import LINE_COLUMNS
 
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
@@ -83,6 +86,60 @@ def test_files_parse_alike_whole_or_split_across_tasks(spark, tmp_path, whole_fi
     assert_rows(records(entries), parse_export(bodies[0]) + 2 * parse_export(bodies[1]))
 
 
+@pytest.mark.parametrize("stray", ['FRAME 7"', '"7 FRAME', '"FRAME" 7'])
+def test_a_stray_quote_costs_no_record_whole_split_or_compressed(spark, tmp_path, stray):
+    plain, broken = [SALE] * 150, [SALE.replace("Mug", '"two\nlines"')] * 10
+    body = "\n".join([HEADER, SALE.replace("Mug", stray), *(plain + broken) * 4]).encode()
+    (tmp_path / "a b+.csv").write_bytes(body)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(body))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    counts = [(stray, 1), ("Mug", 600), ("two\nlines", 40)]
+    expected = [(f"file:{file}", *count) for file in tmp_path.iterdir() for count in counts]
+
+    for whole_file_bytes in (exports.WHOLE_FILE_BYTES, 0):
+        entries = exports.read_exports(session, str(tmp_path), whole_file_bytes=whole_file_bytes)
+        found = entries.where(exports.is_record()).groupBy("source_file", "description").count()
+        assert_rows(found, expected)
+
+
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.text('a,""\r', max_size=6), min_size=1, max_size=5), max_size=5))
+def test_blocks_are_only_cut_between_records_however_broken_the_quoting(blocks):
+    stretches = [b""]
+    for block in blocks:
+        for role, text in csv_blocks.cut_block(f"{line}\n".encode() for line in block):
+            stretches.append(stretches.pop() + text if role == csv_blocks.HEAD else text)
+
+    whole = "".join(f"{line}\n" for block in blocks for line in block)
+    found = [record for text in stretches for record in re.findall(csv_text._RECORD, text.decode())]
+    assert found == re.findall(csv_text._RECORD, whole)
+
+
+@pytest.mark.parametrize("stray", ['FRAME 7"', '"7 FRAME'])
+def test_only_the_edges_of_a_large_files_blocks_are_shuffled(spark, tmp_path, stray):
+    lines = [HEADER, SALE.replace("Mug", stray), *[SALE] * 150_000]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    text_lines = session.read.text(str(tmp_path), lineSep="\n")
+
+    moved = [row.text.count("\n") for row in csv_blocks.edge_text(text_lines).collect()]
+    assert len(moved) >= 3 and max(moved) <= 2
+    assert "Exchange" not in csv_blocks.inner_text(text_lines)._jdf.queryExecution().toString()
+
+
+def test_files_without_a_byte_of_text_are_set_aside_as_empty(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{SALE}")
+    (tmp_path / "zero [0%].csv").touch()
+    (tmp_path / "zero.csv.gz").write_bytes(gzip.compress(b""))
+
+    report = file_report(exports.read_exports(spark, str(tmp_path))).select("source_file", "status")
+
+    expected = [(f"file:{f}", "ok" if f.stem == "sales" else "empty") for f in tmp_path.iterdir()]
+    assert_rows(report, expected)
+
+
 def test_defective_files_are_reported_when_read_by_lines(spark, tmp_path):
     files = {body: report for body, report in DEFECTIVE_FILES.items() if body}
     for number, body in enumerate(files):

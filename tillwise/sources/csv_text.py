@@ -3,27 +3,28 @@
 Spark's CSV source applies one column layout to all files and cannot tell an absent field from
 an empty one. Exports differ in layout from file to file, and a surplus field must be reported,
 so they are read as text instead.
+
+There is one grammar for files of any size. A field is quoted if it starts with a quote and the
+matching one ends it, within ``MAX_QUOTED_LENGTH`` characters. Any other quote is ordinary text,
+so neither an inch mark nor a quote that is never closed takes other records along.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.execution import join_lookup
-
 BYTE_ORDER_MARK = "\ufeff"
+MAX_QUOTED_LENGTH = 250_000
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_QUOTED = rf'"(?:[^"]|""){{0,{MAX_QUOTED_LENGTH}}}+"(?![^,\r\n])'
+_FIELD = rf"(?>{_QUOTED}|[^,\r\n]*+)"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
-# Quotes that touch neither end of a field, such as an inch mark, can't open or close one.
-_INNER_QUOTES = rf'(?<=[^,"\r{BYTE_ORDER_MARK}])"++(?=[^,\r])'
-
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some programs put at the start of a file."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    stripped = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}+", "")
+    return F.when(text.startswith(BYTE_ORDER_MARK), stripped).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
@@ -38,52 +39,6 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def whole_records(text_lines: DataFrame) -> DataFrame:
-    """Regroup the lines of a text scan into records, however Spark split the files.
-
-    Returns ``source_file``, ``place``, which orders a file's rows, and an array of ``records``.
-    A line with an odd number of quotes opens or closes a multi-line record, so counting such
-    lines from the start of the file tells which lines belong together. For that to work, a field
-    that starts or ends with a quote must itself be quoted.
-    """
-    block = ["source_file", "block"]
-    outer_quotes = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
-    lines = text_lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        F.when(F.col("value").contains('"'), outer_quotes % 2).otherwise(0).alias("unpaired"),
-    )
-    blocks_so_far = Window.partitionBy("source_file").orderBy("block")
-    carried = (
-        lines.groupBy(*block)
-        .agg(F.sum("unpaired").alias("count"))
-        .select(*block, (F.sum("count").over(blocks_so_far) - F.col("count")).alias("carried"))
-    )
-    in_block = Window.partitionBy(*block).orderBy("line")
-    before = F.col("carried") + F.sum("unpaired").over(in_block) - F.col("unpaired")
-    starts_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    text = F.col("text")
-    marked = join_lookup(lines, carried, block).select(
-        "source_file",
-        F.struct("block", "line").alias("place"),
-        F.when(starts_file, without_byte_order_mark(text)).otherwise(text).alias("text"),
-        F.when((F.col("unpaired") == 1) | (before % 2 == 1), F.floor(before / 2)).alias("span"),
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("place", "text")))
-    rejoined = (
-        marked.where(F.col("span").isNotNull())
-        .groupBy("source_file", "span")
-        .agg(F.min("place").alias("place"), F.array_join(pieces["text"], "\n").alias("text"))
-    )
-    return (
-        marked.where(F.col("span").isNull())
-        .unionByName(rejoined)
-        .select("source_file", "place", split_records(text).alias("records"))
-    )
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}"), inner).otherwise(field)

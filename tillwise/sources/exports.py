@@ -1,7 +1,7 @@
 """Read CSV invoice exports, whatever their header dialect, column order or defects.
 
-The readers return *entries*: one row per data record, and one placeholder for a file that has
-none. Besides the columns that identify the file, an entry has
+The readers return *entries*: one row per data record, and at most one placeholder, which ensures
+that every file has a row. Besides the columns that identify the file, an entry has
 
 - ``status``: the file's, one of ``ok``, ``empty`` and ``missing_columns``;
 - ``missing_columns``: the required columns that the file lacks, joined by commas;
@@ -10,18 +10,18 @@ none. Besides the columns that identify the file, an entry has
 - the eight typed columns of an invoice line, all null in a malformed record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillwise.execution import join_lookup, materialize
+from tillwise.execution import join_lookup, local_frame, materialize
 from tillwise.functions import parsing
 from tillwise.functions.numbers import total_if
-from tillwise.sources import csv_text
+from tillwise.sources import csv_blocks, csv_text
 from tillwise.sources.inputs import LINE_COLUMNS, LINE_TYPES
-from tillwise.sources.paths import escape_glob
+from tillwise.sources.paths import escape_glob, plain_path
 
 # The header names under which each column is exported.
 HEADERS = {
@@ -53,9 +53,16 @@ def read_exports(
 ) -> DataFrame:
     """The entries of a CSV file or a folder tree of them, identified by ``source_file``.
 
-    Spark does not list files of zero bytes, so those get no placeholder.
+    A file's size and compression decide how it is read, but not which records it has.
     """
-    return parse_files(list_files(spark.read, path, whole_file_bytes), time_format)
+
+    def large_files() -> DataFrame:
+        text_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        about = F.col("_metadata")
+        return text_lines.where(~_fits(about.file_path, about.file_size, whole_file_bytes))
+
+    files = list_files(spark.read, path, whole_file_bytes)
+    return _parse_files(files, large_files, time_format)
 
 
 def list_files(
@@ -63,7 +70,7 @@ def list_files(
 ) -> DataFrame:
     """Each file's ``source_file``, ``length`` and ``body``, unless it is read ``by_lines``."""
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path, recursiveFileLookup=True)
-    fits = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
+    fits = _fits(F.col("path"), F.col("length"), whole_file_bytes)
     listing = [F.col("path").alias("source_file"), "length"]
     body = F.col("content").cast("string").alias("body")
     whole = files.where(fits).select(*listing, F.lit(False).alias("by_lines"), body)
@@ -71,23 +78,17 @@ def list_files(
     return whole.unionByName(others, allowMissingColumns=True)
 
 
-def parse_files(files: DataFrame, time_format: str | None = None) -> DataFrame:
-    """The entries of the files that ``list_files`` found."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    by_lines = F.col("by_lines")
-    whole_bytes, large_files = (
-        files.coalesce(cores)
-        .agg(total_if(~by_lines, "length"), F.collect_list(F.when(by_lines, F.col("source_file"))))
-        .first()
-    )
-    # Spark would start a task, and so an output file, for every few dozen small exports.
-    tasks = max(cores, whole_bytes // WHOLE_FILE_BYTES)
-    bodies = files.where(~by_lines).select("source_file", "body").coalesce(tasks)
-    entries = parse_bodies(bodies, time_format)
-    if large_files:
-        return entries.unionByName(_parse_by_lines(spark, large_files, time_format))
-    return entries
+def parse_batch(files: DataFrame, time_format: str | None = None) -> DataFrame:
+    """The entries of one bounded batch from a stream of ``list_files``.
+
+    A stream never shows files of zero bytes, so those get no placeholder here.
+    """
+
+    def large_files() -> DataFrame:
+        paths = files.where("by_lines").select("source_file").collect()
+        return files.sparkSession.read.text([escape_glob(path) for (path,) in paths], lineSep="\n")
+
+    return _parse_files(files, large_files, time_format)
 
 
 def parse_bodies(files: DataFrame, time_format: str | None = None) -> DataFrame:
@@ -123,22 +124,50 @@ def is_malformed() -> Column:
     return F.col("defect").isNotNull()
 
 
-def _parse_by_lines(
-    spark: SparkSession, paths: Sequence[str], time_format: str | None
+def _fits(path: Column, size: Column, whole_file_bytes: int) -> Column:
+    return (size <= whole_file_bytes) & ~path.rlike(_COMPRESSED)
+
+
+def _parse_files(
+    files: DataFrame, large_files: Callable[[], DataFrame], time_format: str | None
 ) -> DataFrame:
-    text_lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
-    pieces = materialize(csv_text.whole_records(text_lines))
-    opening = F.when(F.size("records") > 0, F.struct("place", F.get("records", 0).alias("text")))
-    headers = pieces.groupBy("source_file").agg(
-        F.coalesce(F.min(opening)["place"], F.min("place")).alias("header_place"),
-        F.min(opening)["text"].alias("header"),
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    by_lines = F.col("by_lines")
+    whole_bytes, large, scanned = (
+        files.coalesce(cores)
+        .agg(total_if(~by_lines, "length"), F.count_if(by_lines), F.count("*"))
+        .first()
     )
-    holds_header = F.col("place") == F.col("header_place")
-    holds_data = (F.col("status") == OK) & (F.size("records") > 0)
-    data = F.slice("records", holds_header.cast("int") + 1, F.size("records"))
-    located = join_lookup(pieces, _with_layout(headers), ["source_file"])
-    relevant = located.where(holds_header | holds_data).withColumn("records", data)
-    return _entries(relevant, ["source_file"], time_format)
+    # Spark would start a task, and so an output file, for every few dozen small exports.
+    tasks = max(cores, whole_bytes // WHOLE_FILE_BYTES)
+    bodies = files.where(~by_lines).select("source_file", "body").coalesce(tasks)
+
+    def with_empty(bodies: DataFrame, listed: DataFrame, read: DataFrame) -> DataFrame:
+        unread = listed.select("source_file").join(read, "source_file", "anti")
+        return bodies.unionByName(unread, allowMissingColumns=True)
+
+    # Spark lists a file of zero bytes, but never scans it.
+    if len(files._jdf.inputFiles()) > scanned:
+        uris = local_frame(spark, zip(files.inputFiles()), "uri string")
+        bodies = with_empty(bodies, uris.select(plain_path(uris.uri).alias("source_file")), files)
+    if not large:
+        return parse_bodies(bodies, time_format)
+    text_lines = large_files()
+    edges = materialize(csv_blocks.edge_text(text_lines))
+    entries = parse_bodies(with_empty(bodies, files.where(by_lines), edges), time_format)
+    return entries.unionByName(_parse_blocks(csv_blocks.inner_text(text_lines), edges, time_format))
+
+
+def _parse_blocks(inner: DataFrame, edges: DataFrame, time_format: str | None) -> DataFrame:
+    openings = edges.where("has_header").select("source_file", F.col("text").alias("body"))
+    header = F.get(csv_text.split_records(csv_text.without_byte_order_mark(F.col("body"))), 0)
+    layouts = _with_layout(openings.select("source_file", header.alias("header")))
+    rest = inner.unionByName(edges.where("NOT has_header").drop("has_header"))
+    usable = join_lookup(rest, layouts.where(F.col("status") == OK), ["source_file"])
+    split = usable.withColumn("records", csv_text.split_records(F.col("text"))).drop("text")
+    later = _entries(split, ["source_file"], time_format).where(is_record())
+    return parse_bodies(openings, time_format).unionByName(later)
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -16,6 +17,11 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path(spark, path).getFileSystem(configuration)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return file_system(spark, path).exists(hadoop_path(spark, path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
@@ -30,3 +36,9 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
 def escape_glob(path: str) -> str:
     """The pattern that matches only ``path``; Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's URI as Hadoop prints it: without escapes, and without an empty authority."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.execution import cached
 from tillwise.operators.intake import Intake
-from tillwise.sources.exports import list_files, parse_files
+from tillwise.sources.exports import list_files, parse_batch
 from tillwise.streaming.queries import start_query
 
 FILES_PER_BATCH = 10_000
@@ -29,13 +29,15 @@ class FileIngest:
         """Watch ``landing``. A file must be complete when it appears under its final name."""
 
         def store(files: DataFrame, batch_id: int) -> None:
+            # Earlier batches are final by now, so their deliveries may be merged.
+            self.intake.merge_deliveries(batch_id - 1)
             # Repeated after a stop, a batch replaces its own delivery.
             with cached(files):
-                self.intake.store(parse_files(files, time_format), str(batch_id))
+                self.intake.store(parse_batch(files, time_format), str(batch_id))
 
         # By default Spark would skip a file that is dated a week before the newest it has seen.
         reader = self._spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            maxFilesPerTrigger=files_per_batch, maxFileAge="36500000d"
         )
         writer = list_files(reader, landing).writeStream.foreachBatch(store)
         return start_query(self._spark, writer, self._folder, interval)

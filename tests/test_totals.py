@@ -6,7 +6,7 @@ import pytest
 from tests.support import assert_rows, line, message, table
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.totals import CustomerTotals
-from tillwise.sources.tables import KeyedTable
+from tillwise.sources.tables import KeyedTable, Table
 
 JANUARY, JUNE = datetime(2024, 1, 1), datetime(2024, 6, 1, 12)
 FEED = [
@@ -58,3 +58,16 @@ def test_a_stop_between_the_two_writes_loses_nothing(spark, totals, monkeypatch)
     totals.merge(feed, days_per_batch=3)
 
     assert_rows(totals.read(), FINAL)
+
+
+def test_parts_stay_few_over_many_batches_and_still_catch_redeliveries(spark, tmp_path):
+    totals = CustomerTotals(spark, str(tmp_path), merge_after=2)
+    totals.initialize(clean_lines(table(spark, "invoice_lines", [line(1)])))
+    feed = [message(day, f"2024-07-0{day}", invoice=str(day % 3)) for day in range(1, 9)]
+
+    totals.merge(table(spark, "invoice_feed", feed), days_per_batch=1)
+    totals.merge(table(spark, "invoice_feed", [*feed, message(99, "2024-07-01")]))
+
+    assert_rows(totals.read().select("total_orders", "total_items"), [(3, 10)])
+    for name in ("totals", "seen_values", "messages"):
+        assert len(Table(spark, str(tmp_path / name)).parts()) <= 3

@@ -70,9 +70,9 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~is_clean()).withColumn("outcome", outcome())
 
 
-def clean_messages(feed: DataFrame) -> DataFrame:
-    """``message_id`` and ``SALE_COLUMNS`` of a feed's clean lines, without redeliveries."""
-    return clean_lines(feed).select("message_id", *SALE_COLUMNS).distinct()
+def clean_messages(feed: DataFrame, *others: str) -> DataFrame:
+    """``message_id``, ``SALE_COLUMNS`` and ``others`` of a feed's clean lines, each once."""
+    return clean_lines(feed).select("message_id", *SALE_COLUMNS, *others).distinct()
 
 
 def reference_time(dated: DataFrame, column: str = "invoice_ts") -> datetime | None:

@@ -52,6 +52,11 @@ class Intake:
         part = F.concat("shelf", F.lit(f"-{delivery}"))
         self._table.put_many(shelved, part, [f"{name}-{delivery}" for name in SHELVES])
 
+    def merge_deliveries(self, last: int) -> None:
+        """Keep the folders few, if deliveries are numbered and those up to ``last`` are final."""
+        for shelf in SHELVES:
+            self._table.merge_parts(f"{shelf}-", last)
+
     def clean_lines(self) -> DataFrame:
         """The valid sales lines, with their ``source_file`` and ``revenue``."""
         return self._read(CLEAN).select("source_file", *LINE_COLUMNS, "revenue")

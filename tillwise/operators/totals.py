@@ -1,21 +1,24 @@
 """A stored table of customer totals that absorbs each day's messages."""
 
-from datetime import date
-from itertools import batched
+from collections.abc import Collection
+from datetime import date, datetime, time
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import broadcast_if_small, collect_parameters, materialize
+from tillwise.execution import broadcast_if_small, in_waves, materialize
+from tillwise.functions.dates import timestamp
 from tillwise.functions.numbers import total
 from tillwise.operators.cleaning import clean_messages
 from tillwise.operators.features import count_values, distinct_values
 from tillwise.sources.buckets import BucketedTable
-from tillwise.sources.tables import KeyedTable, Table
+from tillwise.sources.tables import MERGE_AFTER, KeyedTable, Table, scan_filter
 
 DAYS_PER_BATCH = 28
 HISTORY = "history"
 
+_BATCH = "batch-"
 _VALUE_KEY = ["customer_id", "kind", "value"]
 
 
@@ -27,8 +30,9 @@ class CustomerTotals:
     updates the totals and records itself in one step. What an unfinished batch left is ignored.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._totals = KeyedTable(spark, f"{path}/totals", ["customer_id"])
+    def __init__(self, spark: SparkSession, path: str, merge_after: int = MERGE_AFTER):
+        self._merge_after = max(merge_after, 2)
+        self._totals = KeyedTable(spark, f"{path}/totals", ["customer_id"], merge_after)
         self._seen = BucketedTable(spark, f"{path}/seen_values", _VALUE_KEY)
         self._messages = Table(spark, f"{path}/messages")
 
@@ -51,14 +55,22 @@ class CustomerTotals:
             raise ValueError("Initialize the totals from the history before merging a feed.")
         sent_on = F.col("sent_at").cast("date")
         checksum = F.sum(F.xxhash64("message_id").cast("decimal(38,0)"))
-        present = collect_parameters(feed.groupBy(sent_on).agg(checksum), "feed days")
+        present = chain.from_iterable(in_waves(feed.groupBy(sent_on).agg(checksum)))
         applied = {day for days in self.applied_batches().values() for day in days.items()}
         pending = sorted({tuple(map(str, day)) for day in present} - applied)
         for days in map(dict, batched(pending, days_per_batch)):
-            batch = f"batch-{len(self.applied_batches())}"
-            messages = clean_messages(feed.where(sent_on.isin(*map(date.fromisoformat, days))))
+            number = len(self.applied_batches())
+            batch = f"{_BATCH}{number}"
+            self._messages.merge_parts(_BATCH, number - 1, self._merge_after)
+            messages = clean_messages(feed.where(sent_within(days)), "sent_at")
             self._messages.put(self._not_yet_counted(messages, days), batch)
-            self._apply(self._messages.read([batch]), batch, days)
+            self.add(self._messages.read([batch]), number, days)
+
+    def add(self, lines: DataFrame, number: int, days: dict[str, str] | None = None) -> None:
+        """Count clean lines as the batch ``number``, from 1, unless that has been applied."""
+        if number >= len(self.applied_batches()):
+            self._seen.merge_parts(_BATCH, number - 1, self._merge_after)
+            self._apply(lines, f"{_BATCH}{number}", days or {})
 
     def read(self) -> DataFrame:
         """The current totals; ``status`` says whether the feed added or changed the customer."""
@@ -70,11 +82,12 @@ class CustomerTotals:
         return self._totals.read().withColumn("status", status).drop("in_history", "in_feed")
 
     def _not_yet_counted(self, messages: DataFrame, days: dict[str, str]) -> DataFrame:
-        """A redelivery keeps its ``sent_at``, so only batches of the same days need checking."""
-        earlier = [name for name, had in self.applied_batches().items() if had.keys() & days]
-        if not earlier:
+        """A redelivery keeps its ``sent_at``, so only messages of the same days need checking."""
+        applied = self.applied_batches()
+        if not any(had.keys() & days for had in applied.values()):
             return messages
-        return messages.join(self._messages.read(earlier), "message_id", "anti")
+        counted = self._messages.read([part for part in self._messages.parts() if part in applied])
+        return messages.join(counted.where(sent_within(days)), "message_id", "anti")
 
     def _apply(self, lines: DataFrame, batch: str, days: dict[str, str]) -> None:
         applied = self.applied_batches()
@@ -108,6 +121,15 @@ class CustomerTotals:
             self._seen.put(values, batch)
             return
         values = materialize(values)
-        with self._seen.bucketed(applied) as seen:
-            known = seen.join(broadcast_if_small(values), _VALUE_KEY, "semi")
+        with self._seen.bucketed([part for part in self._seen.parts() if part in applied]) as seen:
+            nearby = seen.where(scan_filter(values, "customer_id"))
+            known = nearby.join(broadcast_if_small(values), _VALUE_KEY, "semi")
             self._seen.put(values.join(known, _VALUE_KEY, "anti"), batch)
+
+
+def sent_within(days: Collection[str]) -> Column:
+    """Whether a message was sent on one of the ISO ``days``, with a range that scans can apply."""
+    dates = sorted(map(date.fromisoformat, days))
+    first, last = datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max)
+    sent_at = F.col("sent_at")
+    return sent_at.between(timestamp(first), timestamp(last)) & sent_at.cast("date").isin(dates)

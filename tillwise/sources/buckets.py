@@ -45,7 +45,7 @@ class BucketedTable(Table):
         folder = self._versions.new_folder()
         writer = df.repartition(self._count, *self._key).write.bucketBy(self._count, *self._key)
         with self._catalog_name() as name:
-            writer.option("path", self._versions.locate(folder)).saveAsTable(
+            writer.sortBy(*self._key).option("path", self._versions.locate(folder)).saveAsTable(
                 name, format="parquet", partitionBy=list(partition_by) or None
             )
         return folder

@@ -1,6 +1,6 @@
 """Parquet tables that jobs publish: replaced whole, part by part, or key by key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from tillwise.execution import broadcast_if_small, local_frame, materialize
 from tillwise.sources.paths import escape_glob
 from tillwise.sources.versions import Versions
 
+MERGE_AFTER = 8
+
+# Up to this many keys are named one by one in a scan's filter.
+MAX_LISTED_KEYS = 100
+
 
 class Table:
     """A table made of named parts. Every write becomes visible at once or not at all."""
@@ -77,6 +82,25 @@ class Table:
         found = {part: name if name in written else None for part, name in expected.items()}
         self._publish(df, {**self._manifest()["parts"], **found}, None)
 
+    def merge_parts(
+        self,
+        prefix: str,
+        last: int,
+        every: int = MERGE_AFTER,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge parts that are named ``prefix`` and a number, if number ``last`` completes a tier.
+
+        Each ``every`` parts become one, and so do that many merged parts in turn. The number of
+        parts, and how often a row is copied, grow only with the logarithm of the writes.
+        """
+        span = 1
+        while last > 0 and last % (span * every) == 0:
+            span *= every
+        tier = {f"{prefix}{number}" for number in range(last - span + 1, last + 1)}
+        if span > 1 and len(parts := [part for part in self.parts() if part in tier]) > 1:
+            self.put(combine(self.read(parts)), f"{prefix}{last}", self.progress(), parts)
+
     def _manifest(self) -> dict:
         return self._versions.current() or {"parts": {}, "progress": {}}
 
@@ -94,11 +118,13 @@ class Table:
 class KeyedTable:
     """A table with one row per key, where an update writes only the rows that changed.
 
-    Readers take each key's newest row. Every ``merge_after`` updates are merged into one part,
-    and so are that many merged parts in turn. The parts stay few, and old rows are seldom copied.
+    Readers take each key's newest row. Every ``merge_after`` updates are merged into one part.
+    Files are sorted by key, so that a reader of few keys can skip most of each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_after: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], merge_after: int = MERGE_AFTER
+    ):
         self._table = Table(spark, path)
         self._keys = list(keys)
         self._merge_after = max(merge_after, 2)
@@ -118,7 +144,8 @@ class KeyedTable:
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """Read the current rows of the non-null keys that occur in ``wanted``."""
         keys = broadcast_if_small(materialize(wanted.select(*self._keys).distinct()))
-        return self._newest(self._table.read().join(keys, self._keys, "semi")).drop("_revision")
+        stored = self._table.read().where(scan_filter(keys, self._keys[0]))
+        return self._newest(stored.join(keys, self._keys, "semi")).drop("_revision")
 
     def keys_ever_matching(self, condition: Column) -> DataFrame:
         """The keys whose current row meets ``condition``, and perhaps some whose older row did.
@@ -131,13 +158,9 @@ class KeyedTable:
         """Insert or replace ``rows``, one per key, and record ``progress`` in the same step."""
         revision = self._table.progress().get("revision", 0) + 1
         record = {"revision": revision, "writer": progress or {}}
-        self._table.put(rows.withColumn("_revision", F.lit(revision)), str(revision), record)
-        span = 1
-        while revision % (span * self._merge_after) == 0:
-            span *= self._merge_after
-        if span > 1:
-            parts = [part for part in self._table.parts() if int(part) > revision - span]
-            self._table.put(self._newest(self._table.read(parts)), str(revision), record, parts)
+        revised = rows.withColumn("_revision", F.lit(revision)).sortWithinPartitions(*self._keys)
+        self._table.put(revised, str(revision), record)
+        self._table.merge_parts("", revision, self._merge_after, self._newest)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         if len(self._table.parts()) == 1:
@@ -145,3 +168,11 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_revision"))
         numbered = stored.withColumn("_age", F.row_number().over(newest_first))
         return numbered.where(F.col("_age") == 1).drop("_age")
+
+
+def scan_filter(wanted: DataFrame, key: str) -> Column:
+    """A condition that a Parquet scan can apply, and that every ``key`` in ``wanted`` meets."""
+    rows, low, high = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    if rows <= MAX_LISTED_KEYS:
+        return F.col(key).isin([value for (value,) in wanted.select(key).dropna().collect()])
+    return F.col(key).between(low, high)

@@ -7,10 +7,11 @@ never has to delete or overwrite anything. Each folder has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
-from tillwise.sources.paths import escape_glob, file_system, hadoop_path, qualified
+from tillwise.sources.paths import file_system, hadoop_path, qualified
 
 
 class Versions:
@@ -67,9 +68,16 @@ class Versions:
             raise FileExistsError(f"Another job is publishing to {self.path}.")
 
     def _newest_number(self) -> int:
-        pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/manifests/*.json")
-        in_order = self._files.globStatus(pattern)
-        return int(in_order[-1].getPath().getName().removesuffix(".json")) if in_order else 0
+        """Manifests are numbered without gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while self._files.exists(self._manifest(beyond)):
+            beyond *= 2
+        return bisect_left(
+            range(1, beyond),
+            True,
+            lo=beyond // 2,
+            key=lambda number: not self._files.exists(self._manifest(number)),
+        )
 
     def _manifest(self, number: int):
         return self._at(f"manifests/{number:010d}.json")

@@ -11,12 +11,7 @@ from tillwise.functions.dates import elapsed_days, timestamp
 from tillwise.operators.cleaning import clean_lines, reference_time
 from tillwise.operators.rfm import CHURN_DAYS, MEASURES, with_churn_label, with_recency
 from tillwise.sources.tables import KeyedTable
-from tillwise.streaming.queries import (
-    first_sightings,
-    start_query,
-    upsert_writer,
-    with_distinct_marks,
-)
+from tillwise.streaming.queries import start_query, upsert_writer, with_distinct_marks
 
 
 class CustomerRfm:
@@ -82,9 +77,8 @@ class Winbacks:
             raise ValueError("Call watch() with the history before starting the stream.")
         since = timestamp(datetime.fromisoformat(self._churned.progress()["since"]))
         lines = clean_lines(feed).where(F.col("invoice_ts") >= since)
-        sales = first_sightings(
-            lines.select("message_id", "customer_id", "invoice_ts", "revenue"), ["message_id"]
-        )
+        deliveries = lines.select("message_id", "customer_id", "invoice_ts", "revenue")
+        sales = deliveries.dropDuplicates(["message_id"])
         buyers = (
             with_distinct_marks(sales, lines, "customer_id", "invoice_no", "new_order")
             .groupBy("customer_id")

@@ -9,12 +9,7 @@ from tillwise.functions.numbers import MONEY, total
 from tillwise.operators.cleaning import KEPT, is_cancellation, is_clean, line_revenue, outcome
 from tillwise.sources.inputs import SCHEMAS
 from tillwise.sources.tables import KeyedTable
-from tillwise.streaming.queries import (
-    first_sightings,
-    start_query,
-    upsert_writer,
-    with_distinct_marks,
-)
+from tillwise.streaming.queries import start_query, upsert_writer, with_distinct_marks
 
 # A message is late if it was sent more than this many days after the sale.
 LATE_DAYS = 1
@@ -30,7 +25,7 @@ class CleanFeed:
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume the stream ``feed``."""
-        messages = first_sightings(feed, ["message_id"]).withColumns(
+        messages = feed.dropDuplicates(["message_id"]).withColumns(
             {"revenue": line_revenue(), "outcome": outcome()}
         )
         writer = messages.writeStream.format("parquet").partitionBy("outcome")
@@ -72,7 +67,7 @@ class DailyIntake:
             *(flag.alias(name) for name, flag in flags.items()),
             F.when(is_clean(), line_revenue()).alias("revenue"),
         )
-        messages = first_sightings(deliveries, ["message_id"])
+        messages = deliveries.dropDuplicates(["message_id"])
         sales = dated.where(is_clean())
         totals = (
             with_distinct_marks(messages, sales, "sale_date", "customer_id", "new_customer")

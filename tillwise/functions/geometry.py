@@ -1,11 +1,18 @@
 """NumPy helpers that run inside tasks, on a batch of points or a bounded set of grid cells."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distances are computed in blocks of about this many, to stay within the processor's cache.
 BLOCK_SIZE = 65_536
 
 
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long lists, with a row for each."""
+    return np.array(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances, one row per point."""
     return sum(np.subtract.outer(x, y) ** 2 for x, y in zip(points.T, others.T))
@@ -57,35 +64,36 @@ def starting_centres(
     return centres
 
 
-def silhouette_bounds(
-    points: np.ndarray, own: np.ndarray, clusters: list[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds on the silhouette of points that belong to ``clusters[own]``.
+def distance_sums(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each point, lower and upper bounds on the sum of its distances to the cells' members.
 
-    A cluster has one row per cell: weight, variance, then the centroid. By Jensen's inequality,
-    the mean distance from a point to a cell's members lies between d and sqrt(d² + variance),
-    where d is the distance to the centroid.
+    A cell is a row of weight, variance, then the centroid. By Jensen's inequality, the mean
+    distance to its members lies between d and sqrt(d² + variance), where d is that to the centroid.
     """
-    near = np.empty((len(points), len(clusters)))
-    far = np.empty_like(near)
-    for column, cells in enumerate(clusters):
-        weights, variances = cells[:, 0].copy(), cells[:, 1].copy()
-        centroids = np.asfortranarray(cells[:, 2:])
-        step = BLOCK_SIZE // len(cells) + 1
-        for start in range(0, len(points), step):
-            block = slice(start, start + step)
-            squared = squared_distances(points[block], centroids)
-            near[block, column] = np.sqrt(squared) @ weights
-            far[block, column] = np.sqrt(squared + variances) @ weights
-
-    sizes = np.array([cells[:, 0].sum() for cells in clusters])
-    is_own = own[:, None] == np.arange(len(clusters))
+    sums = np.empty((len(points), 2))
+    weights, variances = cells[:, 0].copy(), cells[:, 1].copy()
+    centroids = np.asfortranarray(cells[:, 2:])
+    step = BLOCK_SIZE // len(cells) + 1
+    for start in range(0, len(points), step):
+        block = slice(start, start + step)
+        squared = squared_distances(points[block], centroids)
+        sums[block, 0] = np.sqrt(squared) @ weights
+        sums[block, 1] = np.sqrt(squared + variances) @ weights
+    return sums
+
+
+def silhouette_bounds(
+    sums: np.ndarray, own: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds on points' silhouettes, from their ``distance_sums`` by cluster."""
+    near, far = sums[:, :, 0], sums[:, :, 1]
+    is_own = own[:, None] == np.arange(len(sizes))
 
     def silhouette(own_sums: np.ndarray, other_sums: np.ndarray) -> np.ndarray:
         within = own_sums[is_own] / np.maximum(sizes[own] - 1, 1)
         between = np.where(is_own, np.inf, other_sums / sizes).min(axis=1)
         larger = np.maximum(within, between)
         defined = (larger > 0) & (sizes[own] > 1)
-        return np.divide(between - within, larger, out=np.zeros(len(points)), where=defined)
+        return np.divide(between - within, larger, out=np.zeros(len(own)), where=defined)
 
     return silhouette(far, near), silhouette(near, far)

@@ -1,17 +1,18 @@
 """How tight and how well separated clusters are, and how that depends on their number."""
 
-import warnings
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tillwise.execution import collect_parameters, join_lookup, local_frame, pin, spread
-from tillwise.functions.geometry import silhouette_bounds
+from tillwise.execution import join_lookup, local_frame, materialize, pin, spread
+from tillwise.functions.geometry import as_matrix, distance_sums, silhouette_bounds
 from tillwise.functions.numbers import ratio, total
 from tillwise.operators import kmeans
 from tillwise.operators.grid import grid_cells
@@ -20,9 +21,15 @@ from tillwise.operators.scaling import Scaling
 K_RANGE = range(2, 11)
 SILHOUETTE_TOLERANCE = 0.02
 
-# Cells per cluster, tried in turn until the silhouette is known to within the tolerance.
-CELL_BUDGETS = (512, 4096, 32_768)
-MAX_BROADCAST_CELLS = 2_000_000
+# Cells per cluster at first, and the factor by which they grow where that is too coarse.
+FIRST_CELLS, REFINEMENT = 512, 8
+CELLS_PER_WAVE = 500_000
+
+CURVE_COLUMNS = ("k", "customers", "inertia", "silhouette")
+_SWEEP_SCHEMA = (
+    "k int, customers bigint, inertia double, silhouette double, "
+    "sizes array<bigint>, means array<array<double>>"
+)
 
 
 def cluster_inertia(points: DataFrame, coordinates: Sequence[str], cluster: str) -> DataFrame:
@@ -43,23 +50,31 @@ def cluster_silhouette(
     cluster: str,
     by: Sequence[str] = (),
     tolerance: float = SILHOUETTE_TOLERANCE,
+    per_cluster: bool = True,
 ) -> DataFrame:
     """Each cluster's ``customers``, mean Euclidean ``silhouette`` and its ``error_bound``.
 
     The exact value needs every pair of points. Instead, every point is measured against a grid
     summary of every cluster, which brackets its silhouette from both sides in linear time. The
-    grid is refined until the bound, which is guaranteed, is within ``tolerance``. With many
-    coordinates even the finest grid may fall short, which gives a warning.
+    bound is guaranteed, and is within ``tolerance`` for each cluster or, without ``per_cluster``,
+    for the mean over all. A clustering's grid is refined until that holds, if need be until every
+    point has its own cell.
 
-    ``by`` tells separate clusterings apart. One with a single cluster has a null silhouette.
+    ``by`` tells a few separate clusterings apart. One with a single cluster has a null silhouette.
     """
-    points = spread(points.select(*by, cluster, *coordinates))
-    for budget in CELL_BUDGETS:
-        result = pin(_bracket_silhouette(points, coordinates, [*by, cluster], budget))
-        if result.where(F.col("error_bound") > tolerance).isEmpty():
-            return result
-    warnings.warn(f"The silhouette's error bound is above {tolerance}.", stacklevel=2)
-    return result
+    if tolerance < 1e-9:
+        raise ValueError("The tolerance must leave room for rounding.")
+    points, budget, finished = spread(points.select(*by, cluster, *coordinates)), FIRST_CELLS, []
+    while True:
+        result = _bracket_silhouette(points, coordinates, [*by, cluster], budget)
+        judged = result if per_cluster else overall_silhouette(result, by)
+        too_coarse = judged.where(F.col("error_bound") > tolerance).select(*by).distinct()
+        if too_coarse.isEmpty():
+            return reduce(DataFrame.unionByName, finished, result)
+        if by:
+            finished.append(join_lookup(result, too_coarse, by, "anti"))
+            points = join_lookup(points, too_coarse, by, "semi")
+        budget *= REFINEMENT
 
 
 def overall_silhouette(per_cluster: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -85,66 +100,106 @@ def k_sweep(
 
     A k that is not below the number of distinct points is left out.
     """
-    points = points.select(*features)
+    return sweep_clusterings(points, features, ks, starts, seed).select(*CURVE_COLUMNS)
+
+
+def sweep_clusterings(
+    points: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int] = K_RANGE,
+    starts: int = kmeans.STARTS,
+    seed: int = kmeans.SEED,
+) -> DataFrame:
+    """``k_sweep``, with the ``sizes`` and unscaled ``means`` of each clustering's clusters."""
+    points, schema = points.select(*features), StructType.fromDDL(_SWEEP_SCHEMA)
     distinct_points = points.distinct().count()
     ks = sorted({k for k in ks if k < distinct_points})
     if not ks:
-        schema = "k int, customers bigint, inertia double, silhouette double"
         return local_frame(points.sparkSession, [], schema)
 
     models = kmeans.fit_kmeans(points, features, ks, starts=starts, seed=seed)
     clustered = kmeans.assign(points, models.select("k", "scales", "centres"), features)
     standardized = Scaling.fit(points, features).apply(clustered)
-    separation = cluster_silhouette(standardized, features, "cluster", ["k"])
-    return models.join(overall_silhouette(separation, ["k"]), "k").select(
-        "k", "customers", "inertia", "silhouette"
-    )
+    separation = cluster_silhouette(standardized, features, "cluster", ["k"], per_cluster=False)
+    return models.join(overall_silhouette(separation, ["k"]), "k").select(*schema.names)
 
 
 def _bracket_silhouette(
     points: DataFrame, coordinates: Sequence[str], keys: Sequence[str], budget: int
 ) -> DataFrame:
-    """Evaluate on one grid. The last of ``keys`` is the cluster, the others the clustering."""
+    """Evaluate on one grid. The last of ``keys`` is the cluster, the others the clustering.
+
+    The cells reach the tasks in waves of bounded size, and each point keeps its running sums.
+    """
     spark = points.sparkSession
-    cells = grid_cells(points, coordinates, keys, budget)
-    clusterings = defaultdict(lambda: defaultdict(list))
-    for cell in collect_parameters(cells.drop("cell"), "grid cells", MAX_BROADCAST_CELLS):
-        *clustering, cluster = cell[: len(keys)]
-        clusterings[tuple(clustering)][cluster].append([cell.weight, cell.variance, *cell.centroid])
-
-    numbers = [
-        (*clustering, cluster, clustering_no, cluster_no)
-        for clustering_no, (clustering, clusters) in enumerate(clusterings.items())
-        for cluster_no, cluster in enumerate(clusters)
-    ]
+    cells = materialize(grid_cells(points, coordinates, keys, budget))
+    clusters = cells.groupBy(*keys).agg(F.sum("weight"), F.count("*")).collect()
+    clusterings, numbers = {}, []
+    for *clustering, cluster, size, _ in clusters:
+        number, sizes = clusterings.setdefault(tuple(clustering), (len(clusterings), []))
+        numbers.append((*clustering, cluster, number, len(sizes)))
+        sizes.append(size)
+    sizes = [np.array(sizes) for _, sizes in clusterings.values()]
     schema = (
         StructType(list(points.select(*keys).schema))
         .add("_clustering", IntegerType())
         .add("_cluster", IntegerType())
     )
-    summaries = spark.sparkContext.broadcast(
-        [[np.array(rows) for rows in clusters.values()] for clusters in clusterings.values()]
-    )
-
-    @F.pandas_udf("lower double, upper double")
-    def bounds(clustering: pd.Series, own: pd.Series, position: pd.DataFrame) -> pd.DataFrame:
-        lower, upper = np.full((2, len(own)), np.nan)
-        for number, rows in own.groupby(clustering).indices.items():
-            clusters = summaries.value[number]
-            if len(clusters) > 1:
-                lower[rows], upper[rows] = silhouette_bounds(
-                    position.to_numpy(float)[rows], own.to_numpy()[rows], clusters
-                )
-        return pd.DataFrame({"lower": lower, "upper": upper})
-
-    lower, upper = F.avg("bounds.lower"), F.avg("bounds.upper")
-    return (
-        join_lookup(points, local_frame(spark, numbers, schema), keys)
-        .withColumn("bounds", bounds("_clustering", "_cluster", F.struct(*coordinates)))
-        .groupBy(*keys)
+    numbering, ids = local_frame(spark, numbers, schema), ["_clustering", "_cluster"]
+    summary = F.concat(F.array("weight", "variance"), "centroid").alias("summary")
+    cells = join_lookup(cells, numbering, keys).select(*ids, summary)
+    position = F.array(*coordinates).cast("array<double>").alias("position")
+    zeros = F.array_repeat(F.lit(0.0), 2 * max(map(len, sizes), default=0)).alias("sums")
+    measured = join_lookup(points, numbering, keys).select(*ids, position, zeros)
+
+    waves = max(1, math.ceil(sum(row[-1] for row in clusters) / CELLS_PER_WAVE))
+    for wave in range(waves):
+        part = cells.where(F.pmod(F.xxhash64(*cells.columns), F.lit(waves)) == wave)
+        shared = spark.sparkContext.broadcast(part.toArrow())
+        measured = measured.mapInArrow(partial(_add_wave, shared), measured.schema.toNullable())
+        if wave < waves - 1:
+            measured = materialize(measured)
+            shared.destroy()
+
+    lower, upper = F.avg("lower"), F.avg("upper")
+    bounded = "_clustering int, _cluster int, lower double, upper double"
+    means = (
+        measured.mapInArrow(partial(_bounds, sizes), bounded)
+        .groupBy(*ids)
         .agg(
             F.count("*").alias("customers"),
             ((lower + upper) / 2).alias("silhouette"),
             ((upper - lower) / 2).alias("error_bound"),
         )
     )
+    result = pin(F.broadcast(numbering).join(means, ids).drop(*ids))
+    shared.destroy()
+    return result
+
+
+def _add_wave(wave: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = wave.value
+    members = cells.select(["_clustering", "_cluster"]).to_pandas()
+    rows_by_cluster = members.groupby(list(members)).indices
+    summaries = {key: as_matrix(cells["summary"].take(i)) for key, i in rows_by_cluster.items()}
+    for batch in batches:
+        positions = as_matrix(batch["position"])
+        sums = as_matrix(batch["sums"]).reshape(len(batch), -1, 2)
+        for (clustering, cluster), summary in summaries.items():
+            rows = batch["_clustering"].to_numpy() == clustering
+            sums[rows, cluster] += distance_sums(positions[rows], summary)
+        updated = pa.ListArray.from_arrays(batch["sums"].offsets, sums.ravel())
+        yield batch.drop_columns("sums").append_column("sums", updated)
+
+
+def _bounds(sizes: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = as_matrix(batch["sums"]).reshape(len(batch), -1, 2)
+        clusterings, own = batch["_clustering"].to_numpy(), batch["_cluster"].to_numpy()
+        bounds = np.full((2, len(batch)), np.nan)
+        for number in np.unique(clusterings):
+            rows, count = clusterings == number, len(sizes[number])
+            if count > 1:
+                bounds[:, rows] = silhouette_bounds(sums[rows, :count], own[rows], sizes[number])
+        columns = [clusterings, own, *(pa.array(side, from_pandas=True) for side in bounds)]
+        yield pa.record_batch(columns, ["_clustering", "_cluster", "lower", "upper"])

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.execution import join_lookup
-from tillwise.functions.numbers import each_of
 
-# Cells per unit. The first puts everything in one cell; the last tells all points apart.
-RESOLUTIONS = [0.0, *(2.0**power for power in (*range(-2, 11), 13, 16, 20, 56))]
+# Cells per unit. The last tells all points apart. If none is coarse enough, there is one cell.
+RESOLUTIONS = [2.0**power for power in (*range(-2, 11), 13, 16, 20, 56)]
 
 
 def grid_cells(
@@ -24,15 +23,16 @@ def grid_cells(
     Returns ``by``, ``cell``, ``weight``, ``centroid`` and ``variance``, the mean squared distance
     to the centroid. Cells widen away from the origin, so that long tails need few of them.
     """
-    cell = [F.expr(f"rint(asinh(`{name}`) * resolution)") for name in coordinates]
-    finest = (
-        points.withColumn("resolution", each_of(RESOLUTIONS))
-        .groupBy(*by, "resolution")
-        .agg(F.approx_count_distinct(F.xxhash64(*cell), rsd=0.1).alias("cells"))
-        .where(F.col("cells") <= max_cells)
-        .groupBy(*by)
-        .agg(F.max("resolution").alias("resolution"))
+
+    def cell_at(resolution: str) -> str:
+        return ", ".join(f"rint(`_warped_{name}` * {resolution})" for name in coordinates)
+
+    points = points.withColumns({f"_warped_{name}": F.asinh(name) for name in coordinates})
+    fitting = ", ".join(
+        f"if(approx_count_distinct(xxhash64({cell_at(r)}), 0.1) <= {max_cells}, {r}, 0)"
+        for r in (f"{resolution!r}D" for resolution in RESOLUTIONS)
     )
+    finest = points.groupBy(*by).agg(F.expr(f"greatest({fitting}) AS resolution"))
     if by:
         gridded = join_lookup(points, finest, by)
     else:
@@ -40,7 +40,7 @@ def grid_cells(
     # Held within the extremes, a cell of equal points is exactly that point, without rounding.
     means = [F.greatest(F.min(x), F.least(F.avg(x), F.max(x))) for x in coordinates]
     variances = [F.least(F.var_pop(x), (F.max(x) - F.min(x)) ** 2) for x in coordinates]
-    return gridded.groupBy(*by, F.array(*cell).alias("cell")).agg(
+    return gridded.groupBy(*by, F.expr(f"array({cell_at('resolution')}) AS cell")).agg(
         F.count("*").alias("weight"),
         F.array(*means).alias("centroid"),
         sum(variances).alias("variance"),

@@ -2,19 +2,20 @@
 
 A sweep over k with ten starts each, or a model per country, would take MLlib hundreds of
 separate fits, each with its own passes over the data. Here all starts are chosen on a bounded
-summary of the points and then refined together on all of them, as ``lloyd`` describes.
+summary of the points, and one pass over all points measures them. The tightest start of each model
+is then iterated on all points, as ``lloyd`` describes, until no point changes its cluster.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tillwise.execution import for_each_model, join_lookup, pin, spread
-from tillwise.functions.geometry import starting_centres
+from tillwise.functions.geometry import as_matrix, starting_centres
 from tillwise.functions.numbers import each_of
 from tillwise.operators.grid import grid_cells
 from tillwise.operators.lloyd import MAX_ITERATIONS, refine
@@ -22,10 +23,7 @@ from tillwise.operators.scaling import scaling_by_group
 
 SEED = 42
 STARTS = 10
-
-# A fit has settled once at most this share of the points is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
-SEEDING_CELLS = 4096
+SEEDING_CELLS = 32_768
 
 
 def fit_kmeans(
@@ -45,15 +43,15 @@ def fit_kmeans(
         raise ValueError("K-Means needs at least one cluster and one start.")
     points = spread(points.select(*by, *(F.col(name).cast("double") for name in features)))
     seeded = _seed(points, features, ks, by, starts, seed)
-    runs = refine(points, seeded, features, by, SETTLED_SHARE)
-    inertia = F.aggregate("inertias", F.lit(0.0), lambda so_far, part: so_far + part)
-    tightest_first = Window.partitionBy(*by, "k").orderBy("inertia", "start")
-    return pin(
-        runs.withColumn("inertia", inertia)
-        .withColumn("place", F.row_number().over(tightest_first))
-        .where(F.col("place") == 1)
-        .drop("place", "start")
+    total = F.aggregate("inertias", F.lit(0.0), lambda so_far, part: so_far + part)
+    tightest = F.min(F.struct(total, "start", "scales", "means")).alias("tightest")
+    winners = (
+        refine(points, seeded, features, by, max_iterations=1)
+        .groupBy(*by, "k")
+        .agg(tightest)
+        .select(*by, "k", "tightest.scales", F.col("tightest.means").alias("centres"))
     )
+    return refine(points, winners, features, by).withColumn("inertia", total)
 
 
 def assign(
@@ -99,8 +97,8 @@ def _seed(
     keys = [*by, "k"]
 
     def seed_group(group: pa.Table) -> pa.Table:
-        order = np.lexsort(np.array(group["cell"].to_pylist()).T)
-        centroids = np.array(group["centroid"].to_pylist())[order]
+        order = np.lexsort(as_matrix(group["cell"]).T)
+        centroids = np.asfortranarray(as_matrix(group["centroid"])[order])
         weights = group["weight"].to_numpy()[order]
         k = group["k"][0].as_py()
         distinct = {}

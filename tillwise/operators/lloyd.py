@@ -34,10 +34,9 @@ def refine(
     models: DataFrame,
     features: Sequence[str],
     by: Sequence[str] = (),
-    settled_share: float = 0.0,
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Iterate each model on the points of its group until at most ``settled_share`` would move.
+    """Iterate each model on the points of its group until none of them changes its cluster.
 
     Returns the models with the ``centres`` that gave the last assignment and, in their order,
     the members' ``sizes``, ``means`` and ``inertias`` about those means. A tie goes to the first
@@ -49,7 +48,7 @@ def refine(
     schema = StructType([*models.drop("centres").schema, *StructType.fromDDL(_RESULT_COLUMNS)])
     refined = local_frame(spark, [], schema)
     for waves_done, wave in enumerate(in_waves(models)):
-        runs = [_Run(model, by, settled_share) for model in wave]
+        runs = [_Run(model, by) for model in wave]
         _iterate(points, runs, features, by, max_iterations)
         results = local_frame(spark, (run.result() for run in runs), schema)
         refined = materialize(refined.union(results)) if waves_done else results
@@ -59,9 +58,8 @@ def refine(
 class _Run:
     """The state of one model between iterations."""
 
-    def __init__(self, model: Row, by: Sequence[str], settled_share: float):
+    def __init__(self, model: Row, by: Sequence[str]):
         self._identity = [value for name, value in model.asDict().items() if name != "centres"]
-        self._settled_share = settled_share
         self.group = tuple(model[key] for key in by)
         self.scales = np.array(model.scales)
         self.means = np.array(model.centres)
@@ -72,10 +70,7 @@ class _Run:
         """Take in ``cluster_sums`` over all points, assigned to the current means."""
         counters, coordinates = np.hsplit(sums, [len(_COUNTERS)])
         members, newcomers, squared_distances = counters.T
-        self.settled = newcomers.sum() <= self._settled_share * members.sum()
-        if self.settled and newcomers.any():
-            # Keep the assignment that was just shown to be settled; the next one may not be.
-            return
+        self.settled = not newcomers.any()
         self.centres, self.sizes = self.means, members
         divisor = members[:, None]
         self.means = np.divide(coordinates, divisor, out=self.centres.copy(), where=divisor > 0)

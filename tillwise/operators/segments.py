@@ -7,7 +7,7 @@ customer's churn probability.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import join_lookup, local_frame
@@ -78,11 +78,11 @@ def name_clusters(
 ) -> DataFrame:
     """Each occupied cluster's ``segment_label``, by mean spend, ties to the lower cluster."""
     richest_first = Window.partitionBy(*by).orderBy(F.desc("mean_spend"), cluster)
-    place = F.least(F.row_number().over(richest_first), F.lit(len(names)))
+    name = _name_at(F.row_number().over(richest_first), names)
     return (
         clustered.groupBy(*by, cluster)
         .agg(F.avg("monetary").alias("mean_spend"))
-        .select(*by, cluster, F.element_at(F.lit(list(names)), place).alias("segment_label"))
+        .select(*by, cluster, name.alias("segment_label"))
     )
 
 
@@ -96,6 +96,22 @@ def with_segment_labels(
     return join_lookup(clustered, name_clusters(clustered, cluster, by, names), [*by, cluster])
 
 
+def segment_choices(clusterings: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:
+    """The named segments that each clustering of a sweep over the three measures would give."""
+    clusters = clusterings.select("*", F.posexplode("sizes").alias("cluster", "size"))
+    means = {name: F.col("means")[F.col("cluster")][i] for i, name in enumerate(MEASURES)}
+    rank = F.row_number().over(Window.partitionBy("k").orderBy(-means["monetary"], "cluster"))
+    return clusters.where(F.col("size") > 0).select(
+        "k",
+        rank.alias("spend_rank"),
+        _name_at(rank, names).alias("segment_label"),
+        F.col("size").alias("customers"),
+        *(mean.alias(f"avg_{name}") for name, mean in means.items()),
+        "inertia",
+        "silhouette",
+    )
+
+
 def segment_within(
     measures: DataFrame,
     by: Sequence[str],
@@ -107,3 +123,7 @@ def segment_within(
     models = kmeans.fit_kmeans(measures, MEASURES, [k], by, starts, seed)
     clustered = kmeans.assign(measures, models.select(*by, "scales", "centres"), MEASURES, by)
     return with_segment_labels(clustered, "cluster", by).select(*measures.columns, "segment_label")
+
+
+def _name_at(spend_rank: Column, names: Sequence[str]) -> Column:
+    return F.element_at(F.lit(list(names)), F.least(spend_rank, F.lit(len(names))))

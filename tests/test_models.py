@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tillwise.operators.classifiers import (
 )
 from tillwise.operators.comparison import Experiment
 from tillwise.operators.linear_models import coefficient_table, score_with_terms
+from tillwise.operators.splits import stratified_sample
 
 FEATURES = ["signal", "noise", "constant"]
 
@@ -108,6 +110,49 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(examples):
     assert_rows(first.score(examples), second.score(examples).collect())
 
 
+def test_a_distributed_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def scores_with(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 80_000, numPartitions=cores).selectExpr(
+            "id AS customer_id",
+            "hash(id, 1) / 1e9 AS signal",
+            "hash(id, 2) / 1e9 AS noise",
+            "int(signal + hash(id, 3) / 1e9 > 1) AS is_churned",
+        )
+        trainer = Trainer(rows, FEATURES[:2], settings=SMALL)
+        assert trainer._for_trees.vectors.rdd.getNumPartitions() > 1
+        return sorted(trainer.fit(FOREST).score(rows.where("customer_id < 2000")).collect())
+
+    assert scores_with(1) == scores_with(7)
+
+
+def test_trees_learn_from_a_bounded_stratified_sample_and_score_everyone(examples):
+    sample = stratified_sample(examples, "is_churned", 400).toPandas()
+    assert len(sample) == 400
+    assert sample.is_churned.sum() == pytest.approx(examples.toPandas().is_churned.sum() / 5, abs=1)
+
+    bounded = Trainer(examples, FEATURES, settings=replace(SMALL, max_tree_rows=400))
+    sampled = examples.where(examples.customer_id.isin(*sample.customer_id))
+    expected = Trainer(sampled, FEATURES, settings=SMALL).fit(FOREST).score(examples).collect()
+    assert len(expected) == 2000
+    assert_rows(bounded.fit(FOREST).score(examples), expected)
+
+
+@pytest.mark.parametrize("kind", TREE_KINDS)
+def test_importances_equal_a_sum_over_the_saved_nodes(spark, tmp_path, comparison, kind):
+    model = comparison.models[kind]
+    model.save(spark, str(tmp_path))
+    nodes = pd.read_parquet(next(tmp_path.glob("data/*/data")))
+    gains = np.zeros((nodes.treeID.max() + 1, len(FEATURES)))
+    for tree, node in zip(nodes.treeID, nodes.nodeData):
+        if node["leftChild"] >= 0:
+            weight = node["impurityStats"].sum() if kind == FOREST else node["impurityStats"][0]
+            gains[tree, node["split"]["featureIndex"]] += node["gain"] * weight
+    if kind == FOREST:
+        gains = np.array([tree / tree.sum() for tree in gains if tree.any()])
+    assert list(model.importances().values()) == pytest.approx(gains.sum(0) / gains.sum())
+
+
 def test_exported_coefficients_score_like_the_model(spark, examples, comparison):
     model = comparison.models[LOGISTIC]
     terms = coefficient_table(spark, model).withColumn("model", F.lit("exported"))

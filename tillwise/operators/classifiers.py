@@ -3,12 +3,11 @@
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,7 +15,7 @@ from tillwise.execution import local_frame, materialize
 from tillwise.functions.probabilities import exceeds
 from tillwise.operators.features import FEATURES, feature_matrix
 from tillwise.operators.scaling import Scaling
-from tillwise.operators.splits import SEED, ClassCounts
+from tillwise.operators.splits import SEED, ClassCounts, stratified_sample
 from tillwise.sources.versions import Versions
 
 LOGISTIC, FOREST, BOOSTED = KINDS = ("logistic_regression", "random_forest", "boosted_trees")
@@ -33,7 +32,10 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # A fit runs hundreds of short jobs, so a partition must hold enough rows to be worth a task.
 MIN_PARTITION_ROWS = 20_000
-MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 50_000
+
+# Weights in binary fractions add up exactly, in whatever order the tasks' sums arrive.
+WEIGHT_STEPS = 2**24
 
 
 @dataclass(frozen=True)
@@ -42,9 +44,13 @@ class ModelSettings:
 
     MLlib only tries splits between a feature's bins. Its default of 32 would miss sharp
     thresholds, such as one particular day of recency, and grow far larger trees to make up.
+
+    Tree models pass over their rows up to a thousand times. They are fitted on a seeded,
+    stratified sample where there are over ``max_tree_rows``; every customer is still scored.
     """
 
     seed: int = SEED
+    max_tree_rows: int = 2_000_000
     logistic_c: float = 1.0
     logistic_iterations: int = 1000
     forest_trees: int = 200
@@ -116,7 +122,7 @@ class ChurnModel:
         return scored.withColumn("prediction", exceeds(F.col("probability")).cast("int"))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree model's gain from splits."""
+        """Each feature's share of the gain from splits: in a forest, the mean over its trees."""
         if self.kind not in TREE_KINDS:
             raise ValueError(f"A {self.kind} model has no feature importances.")
         if self.classifier is None:
@@ -151,10 +157,10 @@ class ChurnModel:
 
 
 class Trainer:
-    """Training rows, prepared once for any number of fits.
+    """Training rows, stored once as vectors for any number of fits. ``examples`` is read thrice.
 
-    The rows are laid out by customer id, because the forest's bootstrap depends on their
-    partition and order. ``examples`` is read twice.
+    A forest's bootstrap depends on the partition and order of the rows. They are therefore laid
+    out by customer id and their own number, never by the size of the cluster.
     """
 
     def __init__(
@@ -163,45 +169,72 @@ class Trainer:
         features: Sequence[str] = FEATURES,
         label: str = "is_churned",
         settings: ModelSettings = ModelSettings(),
+        fold: str | None = None,
     ):
         self._features = list(features)
         self._settings = settings
-        self._counts = ClassCounts.of(examples, label)
-        partitions = _partition_count(examples.sparkSession, self._counts.customers)
-        self._rows = materialize(
-            feature_matrix(examples, features)
-            .select("*", F.col(label).cast("double").alias("_label", metadata=_TWO_CLASSES))
-            .repartition(partitions, "customer_id")
-            .sortWithinPartitions("customer_id", *features, "_label")
+        rows = feature_matrix(examples, features).withColumns(
+            {"_label": F.col(label).cast("double"), "_fold": F.col(fold) if fold else F.lit(0)}
         )
+        self.scaling = Scaling.fit(rows, self._features)
+        self._everyone = self._for_trees = self._store(rows)
+        if self._everyone.counts().customers > settings.max_tree_rows:
+            sample = stratified_sample(rows, "_label", settings.max_tree_rows, settings.seed)
+            self._for_trees = self._store(sample)
 
-    @cached_property
-    def scaling(self) -> Scaling:
-        """The features' means and scales over all training rows."""
-        return Scaling.fit(self._rows, self._features)
-
-    def fit(self, kind: str, subset: Column | None = None) -> ChurnModel:
-        """Fit a model of ``kind`` on all training rows, or on those in ``subset``.
+    def fit(self, kind: str, without_fold: int | None = None) -> ChurnModel:
+        """Fit a model of ``kind`` on the training rows, or on those outside one fold.
 
         Balanced weights follow the rows that are fitted. The scaling, which only logistic
         regression uses, and the boosting weight always come from all training rows.
         """
         if kind not in KINDS:
             raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(KINDS)}.")
-        rows = self._rows if subset is None else self._rows.where(subset)
-        counts = self._counts if subset is None else ClassCounts.of(rows, "_label")
-        scaling = self.scaling if kind == LOGISTIC else None
-        classifier = None
+        stored = self._everyone if kind == LOGISTIC else self._for_trees
+        counts, classifier = stored.counts(without_fold), None
         if counts.active and counts.churned:
-            weight = self._counts.boosting_weight if kind == BOOSTED else counts.balanced_weight
-            inputs = _with_vector(rows, self._features, scaling).select(
-                "_features", "_label", weight("_label").alias("_weight")
+            weights = {
+                LOGISTIC: counts.balanced_weight("_label"),
+                FOREST: F.rint(counts.balanced_weight("_label") * WEIGHT_STEPS) / WEIGHT_STEPS,
+                BOOSTED: self._everyone.counts().boosting_weight("_label"),
+            }
+            inputs = stored.vectors.where(~F.col("_fold").eqNullSafe(without_fold)).select(
+                F.col("_scaled" if kind == LOGISTIC else "_raw").alias("_features"),
+                F.col("_label").alias("_label", metadata=_TWO_CLASSES),
+                weights[kind].alias("_weight"),
             )
-            # Each of MLlib's many tasks carries the input's lineage, so that is cut first.
-            classifier = self._settings.estimator(kind, counts.customers).fit(materialize(inputs))
+            classifier = self._settings.estimator(kind, counts.customers).fit(inputs)
+        scaling = self.scaling if kind == LOGISTIC else None
         base_rate = counts.churned / (counts.customers or 1)
         return ChurnModel(kind, self._features, scaling, base_rate, classifier)
 
+    def _store(self, rows: DataFrame) -> "_StoredRows":
+        by_fold = ClassCounts.by_group(rows, "_label", "_fold")
+        size = sum(counts.customers for counts in by_fold.values())
+        raw = rows.withColumn("_values", F.array(*self._features))
+        vectors = (
+            self.scaling.apply(raw)
+            .repartition(_partition_count(size), "customer_id")
+            .sortWithinPartitions("customer_id", "_values", "_label")
+            .select(
+                array_to_vector(F.col("_values")).alias("_raw"),
+                array_to_vector(F.array(*self._features)).alias("_scaled"),
+                "_label",
+                "_fold",
+            )
+        )
+        return _StoredRows(materialize(vectors), by_fold)
+
+
+@dataclass(frozen=True)
+class _StoredRows:
+    vectors: DataFrame
+    by_fold: dict[int, ClassCounts]
+
+    def counts(self, without_fold: int | None = None) -> ClassCounts:
+        parts = [counts for fold, counts in self.by_fold.items() if fold != without_fold]
+        return ClassCounts(sum(part.active for part in parts), sum(part.churned for part in parts))
+
 
 def top_features(
     spark: SparkSession, models: Sequence[ChurnModel], count: int = TOP_FEATURES
@@ -222,6 +255,6 @@ def _with_vector(matrix: DataFrame, features: Sequence[str], scaling: Scaling |
     return scaled.withColumn("_features", array_to_vector(F.array(*features)))
 
 
-def _partition_count(spark: SparkSession, rows: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_PARTITION_ROWS)
-    return max(1, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+def _partition_count(rows: int) -> int:
+    """Partitions grow in number and in size together, between the two limits."""
+    return max(1, math.isqrt(rows // MIN_PARTITION_ROWS), math.ceil(rows / MAX_PARTITION_ROWS))

@@ -1,6 +1,6 @@
 """Compare churn classifiers on held-out customers and by cross-validation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,7 +12,7 @@ from tillwise.operators import evaluation, splits
 from tillwise.operators.classifiers import KINDS, ChurnModel, ModelSettings, Trainer, top_features
 from tillwise.operators.features import FEATURES
 
-# Each running fit caches its own copy of the training rows.
+# MLlib caches the binned rows of each running fit.
 CONCURRENT_FITS = 8
 
 # In place of a fold number: the model that is fitted on all training rows.
@@ -29,18 +29,17 @@ class Comparison:
     fold_scores: DataFrame
     metrics: DataFrame
 
-    def outputs(self) -> dict[str, ChurnModel | DataFrame]:
-        """The models and the details behind ``metrics``, under the names to publish them by."""
+    def details(self) -> dict[str, Callable[[], DataFrame]]:
+        """How to get each table behind ``metrics``, under the name to publish it by."""
         spark = self.predictions.sparkSession
         return {
-            **self.models,
-            "split_summary": self.split_summary,
-            "test_predictions": self.predictions,
-            "classification_report": evaluation.classification_report(self.predictions),
-            "confusion_matrix": evaluation.confusion_matrix(self.predictions),
-            "roc_curves": evaluation.roc_curve(self.predictions),
-            "fold_scores": self.fold_scores,
-            "feature_importances": top_features(spark, list(self.models.values())),
+            "roc_curves": partial(evaluation.roc_curve, self.predictions),
+            "classification_report": partial(evaluation.classification_report, self.predictions),
+            "confusion_matrix": partial(evaluation.confusion_matrix, self.predictions),
+            "feature_importances": partial(top_features, spark, list(self.models.values())),
+            "split_summary": lambda: self.split_summary,
+            "test_predictions": lambda: self.predictions,
+            "fold_scores": lambda: self.fold_scores,
         }
 
 
@@ -57,37 +56,60 @@ class Experiment:
         settings: ModelSettings = ModelSettings(),
         concurrent_fits: int = CONCURRENT_FITS,
     ):
+        if label in features or len(set(features)) < len(features) or not features:
+            raise ValueError("List at least one feature, each once, and not the label.")
+        self._spark = examples.sparkSession
         self._label = label
         self._test_share = test_share
         self._folds = range(folds)
         self._concurrent_fits = concurrent_fits
         columns = examples.select("customer_id", label, *features)
         self.split = splits.stratified_split(columns, label, test_share, folds, settings.seed)
-        self._trainer = Trainer(splits.training_rows(self.split), features, label, settings)
+        self._trainer = Trainer(splits.training_rows(self.split), features, label, settings, "fold")
 
     def fit(self, kinds: Sequence[str] = KINDS) -> dict[str, ChurnModel]:
         """Fit each kind of model on the training rows."""
-        return {kind: model for (kind, _), model in self._fit_all(kinds, [FINAL]).items()}
+        fits = [partial(self._trainer.fit, kind) for kind in kinds]
+        return dict(zip(kinds, run_concurrently(self._spark, fits, self._concurrent_fits)))
+
+    def test(self, kinds: Sequence[str] = KINDS) -> DataFrame:
+        """Fit each kind of model on the training rows, and predict for the test rows."""
+        return self._fit_and_predict(kinds, [FINAL]).drop("fold")
 
     def cross_validate(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """Each model's AUC on each fold of the training rows, with their mean and deviation."""
-        return self._fold_scores(self._predict(self._fit_all(kinds, self._folds)))
-
-    def compare(self, kinds: Sequence[str] = KINDS) -> Comparison:
-        """Fit, test and cross-validate each kind of model. No winner is picked."""
-        fitted = self._fit_all(kinds, [FINAL, *self._folds])
-        predictions = self._predict(fitted)
-        held_out = predictions.where(F.col("fold").isNull()).drop("fold")
-        fold_scores = pin(self._fold_scores(predictions.where(F.col("fold").isNotNull())))
+        predictions = self._fit_and_predict(kinds, self._folds)
+        return _fold_scores(evaluation.ranking_metrics(predictions, ["model", "fold"]))
+
+    def compare(
+        self, kinds: Sequence[str] = KINDS, deliver: Callable[[ChurnModel], None] | None = None
+    ) -> Comparison:
+        """Fit, test and cross-validate each kind of model. No winner is picked.
+
+        ``deliver`` gets each final model as soon as it is fitted, while others are still running.
+        """
+        models = dict.fromkeys(kinds)
+
+        def keep(model: ChurnModel) -> None:
+            models[model.kind] = model
+            if deliver:
+                deliver(model)
+
+        predictions = self._fit_and_predict(kinds, [FINAL, *self._folds], keep)
+        measured = pin(evaluation.ranking_metrics(predictions, ["model", "fold"]))
+        is_test = F.col("fold").isNull()
+        held_out = predictions.where(is_test).drop("fold")
+        fold_scores = _fold_scores(measured.where(~is_test))
         summary = splits.split_summary(self.split, self._label, self._test_share)
+        train_rows = F.lit(splits.training_rows(summary).first().customers).cast("long")
         cross_validation = fold_scores.groupBy("model").agg(
             F.max("mean_auc").alias("cv_auc_mean"), F.max("std_auc").alias("cv_auc_std")
         )
         metrics = (
-            evaluation.ranking_metrics(held_out)
+            measured.where(is_test)
             .select(
                 "model",
-                splits.training_rows(summary).select("customers").scalar().alias("train_rows"),
+                train_rows.alias("train_rows"),
                 F.col("customers").alias("test_rows"),
                 "roc_auc",
                 "average_precision",
@@ -95,26 +117,25 @@ class Experiment:
             .join(evaluation.confusion_counts(held_out), "model")
             .join(cross_validation, "model", "left")
         )
-        models = {kind: fitted[kind, FINAL] for kind in kinds}
         return Comparison(models, summary, held_out, fold_scores, metrics)
 
-    def _fit_all(
-        self, kinds: Sequence[str], folds: Sequence[int | None]
-    ) -> dict[tuple[str, int | None], ChurnModel]:
-        """Fit every kind without every fold, side by side, since one fit leaves most cores idle."""
-
-        def fit(kind: str, fold: int | None) -> ChurnModel:
-            return self._trainer.fit(kind, None if fold is FINAL else F.col("fold") != fold)
-
-        slowest_first = [(kind, fold) for kind in reversed(kinds) for fold in folds]
-        fits = [partial(fit, *task) for task in slowest_first]
-        models = run_concurrently(self.split.sparkSession, fits, self._concurrent_fits)
-        return dict(zip(slowest_first, models))
-
-    def _predict(self, fitted: Mapping[tuple[str, int | None], ChurnModel]) -> DataFrame:
-        """Score the rows that each model has not seen; test rows are those without a fold."""
-        scored = [
-            model.score(self.split.where(F.col("fold").eqNullSafe(fold))).select(
+    def _fit_and_predict(
+        self,
+        kinds: Sequence[str],
+        folds: Sequence[int | None],
+        keep: Callable[[ChurnModel], None] | None = None,
+    ) -> DataFrame:
+        """Fit every kind without every fold, and score the rows that each fit has not seen.
+
+        Test rows are those without a fold. One fit leaves most cores idle, so they run side by
+        side, and the quick ones are scored while the slow ones go on.
+        """
+
+        def run(kind: str, fold: int | None) -> DataFrame:
+            model = self._trainer.fit(kind, fold)
+            if keep and fold is FINAL:
+                keep(model)
+            scored = model.score(self.split.where(F.col("fold").eqNullSafe(fold))).select(
                 F.lit(kind).alias("model"),
                 "fold",
                 "customer_id",
@@ -122,19 +143,21 @@ class Experiment:
                 "probability",
                 "prediction",
             )
-            for (kind, fold), model in fitted.items()
-        ]
-        return materialize(reduce(DataFrame.unionByName, scored))
-
-    @staticmethod
-    def _fold_scores(predictions: DataFrame) -> DataFrame:
-        same_model = Window.partitionBy("model")
-        return evaluation.ranking_metrics(predictions, ["model", "fold"]).select(
-            "model",
-            "fold",
-            F.col("customers").alias("fold_rows"),
-            F.col("churned").alias("fold_churned"),
-            F.col("roc_auc").alias("auc"),
-            F.avg("roc_auc").over(same_model).alias("mean_auc"),
-            F.stddev_pop("roc_auc").over(same_model).alias("std_auc"),
-        )
+            return materialize(scored)
+
+        slowest_first = [partial(run, kind, fold) for kind in reversed(kinds) for fold in folds]
+        parts = run_concurrently(self._spark, slowest_first, self._concurrent_fits)
+        return reduce(DataFrame.unionByName, parts).coalesce(self.split.rdd.getNumPartitions())
+
+
+def _fold_scores(measured: DataFrame) -> DataFrame:
+    same_model = Window.partitionBy("model")
+    return measured.select(
+        "model",
+        "fold",
+        F.col("customers").alias("fold_rows"),
+        F.col("churned").alias("fold_churned"),
+        F.col("roc_auc").alias("auc"),
+        F.avg("roc_auc").over(same_model).alias("mean_auc"),
+        F.stddev_pop("roc_auc").over(same_model).alias("std_auc"),
+    )

@@ -7,6 +7,7 @@ that gives exact counts and the same members whatever the layout of the input.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,20 @@ class ClassCounts:
     @classmethod
     def of(cls, df: DataFrame, label: str) -> "ClassCounts":
         """Count the rows of ``df`` by ``label``, which must be 0 or 1 in all of them."""
-        rows, *classes = df.agg(
+        return cls.by_group(df, label, F.lit("all")).get("all", cls(0, 0))
+
+    @classmethod
+    def by_group(cls, df: DataFrame, label: str, group: Column | str) -> dict[Any, "ClassCounts"]:
+        """The counts for each of a few values of ``group``, from one pass."""
+        tally = df.groupBy(group).agg(
             F.count("*"), F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)
-        ).first()
-        if sum(classes) != rows:
-            raise ValueError(f"{label} must be 0 or 1 in every row.")
-        return cls(*classes)
+        )
+        counts = {}
+        for value, rows, *classes in tally.collect():
+            if sum(classes) != rows:
+                raise ValueError(f"{label} must be 0 or 1 in every row.")
+            counts[value] = cls(*classes)
+        return counts
 
     @property
     def customers(self) -> int:
@@ -89,6 +98,16 @@ def stratified_split(
     )
 
 
+def stratified_sample(examples: DataFrame, label: str, size: int, seed: int = SEED) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows, in which both classes keep their shares."""
+    shuffled = examples.withColumn("_shuffle", F.xxhash64("customer_id", F.lit(seed)))
+    ranked = with_rank(shuffled, [label], ["_shuffle", "customer_id"])
+    counts = ClassCounts.of(ranked, label)
+    churned = min(math.ceil(size * counts.churned / (counts.customers or 1)), size - 1)
+    quota = F.when(F.col(label) == 1, churned).otherwise(size - churned)
+    return ranked.where(F.col("rank") <= quota).select(*examples.columns)
+
+
 def training_rows(split: DataFrame) -> DataFrame:
     """The training side of a split table."""
     return split.where(F.col("split") == TRAIN)

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.execution import join_lookup, materialize
+from tillwise.execution import join_lookup, pin
 from tillwise.functions.dates import month_start
-from tillwise.functions.numbers import each_of
-from tillwise.operators.evaluation import BY_MODEL, class_counts, ranking_aggregates
+from tillwise.functions.numbers import each_of, ratio
+from tillwise.operators.evaluation import (
+    BY_MODEL,
+    class_counts,
+    ranking_aggregates,
+    ranking_metrics,
+)
 from tillwise.operators.profiles import labelled
 from tillwise.operators.quantiles import QUARTERS
 from tillwise.operators.rfm import MEASURES, WORST_SCORE, total_score
@@ -20,8 +25,8 @@ QUANTILE_ACCURACY = 1000
 DISTINCT_COUNT_BITS = 14
 DISTINCT_COUNTS = {"customers": "customer_id", "orders": "invoice_no", "products": "stock_code"}
 
-# Scores are divided into 2**12 bands that hold equal shares of the churned rows.
-BAND_BITS = 12
+SCORE_BANDS = 8192
+METRIC_TOLERANCE = 0.005
 
 
 def approx_rfm_scores(measures: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -108,35 +113,37 @@ def approx_distinct_profile(lines: DataFrame, windows: Sequence[int] = (1, 3)) -
     )
 
 
-def approx_ranking_metrics(predictions: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """ROC AUC and average precision to within 0.005, without sorting the predictions.
+def approx_ranking_metrics(
+    predictions: DataFrame, by: Sequence[str] = BY_MODEL, tolerance: float = METRIC_TOLERANCE
+) -> DataFrame:
+    """ROC AUC and average precision to within ``tolerance``, from one small aggregate.
 
-    Rows within a band count as tied. The bands' edges are quantiles of the churned rows' scores,
-    and each edge is a band of its own. Only the order within a thin slice of the churned rows is
-    lost, however rare they are and however tied or crowded the scores.
+    Rows within a narrow band of probability count as tied. The bands' counts also show the most
+    that any order within them could change either metric. Only a model whose scores are too
+    crowded for that bound is sorted, and measured exactly.
     """
-    bands = 2**BAND_BITS
-    shares = ", ".join(f"{edge / bands!r}D" for edge in range(1, bands))
-    probability = F.col("probability")
-    scores = materialize(predictions.select(*by, "label", "probability"))
-    edges = scores.groupBy(*by).agg(
-        F.percentile_approx(
-            F.when(F.col("label") == 1, probability), F.expr(f"array({shares})"), 10 * bands
-        ).alias("edges")
+    band = F.floor(F.col("probability") * SCORE_BANDS).alias("band")
+    mixed = (F.min("probability") < F.max("probability")).alias("mixed")
+    from_the_top = Window.partitionBy(*by).orderBy(F.desc("band"))
+    churned, active = F.col("churned"), F.col("active")
+    hits, misses = F.col("running_churned"), F.col("running_active")
+    best_precision = ratio(hits, hits + misses - active)
+    worst_precision = ratio(hits - churned + 1, hits - churned + 1 + misses)
+    in_doubt = F.when(F.col("mixed"), churned.cast("double"))
+    error = F.greatest(
+        ratio(ratio(F.sum(in_doubt * active / 2), F.sum(active)), F.sum(churned)),
+        ratio(F.sum(in_doubt * (best_precision - worst_precision)), F.sum(churned)),
+        F.lit(0.0),
     )
-
-    # A binary search for the number of edges at or below the row's probability.
-    searched = join_lookup(scores, edges, by).withColumn("passed", F.lit(0))
-    for bit in reversed(range(BAND_BITS)):
-        step = f"if(edges[passed + {2**bit - 1}] <= probability, {2**bit}, 0)"
-        searched = searched.withColumn("passed", F.expr(f"passed + {step}"))
-    on_edge = F.get("edges", F.col("passed") - 1).eqNullSafe(probability)
-
-    from_the_top = Window.partitionBy(*by).orderBy(F.desc("passed"), "on_edge")
-    return (
-        searched.groupBy(*by, "passed", on_edge.alias("on_edge"))
-        .agg(*class_counts())
+    estimates = pin(
+        predictions.groupBy(*by, band)
+        .agg(*class_counts(), mixed)
         .withColumns({f"running_{n}": F.sum(n).over(from_the_top) for n in ("churned", "active")})
         .groupBy(*by)
-        .agg(*ranking_aggregates())
+        .agg(*ranking_aggregates(), (error <= tolerance).alias("sure"))
     )
+    sure, crowded = estimates.where("sure").drop("sure"), estimates.where("NOT sure")
+    if crowded.isEmpty():
+        return sure
+    rows = join_lookup(predictions, crowded.select(*by), by, "semi")
+    return sure.unionByName(ranking_metrics(rows, by))

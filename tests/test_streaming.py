@@ -1,7 +1,9 @@
 """The streaming jobs across restarts, repeated batches and late input."""
 
+import math
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -12,6 +14,7 @@ from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerRfm, Winbacks
 from tillwise.streaming.feed import CleanFeed, DailyIntake
 from tillwise.streaming.files import FileIngest
+from tillwise.streaming.profiles import CustomerProfiles
 from tillwise.streaming.replay import replay
 
 SENT = "2024-06-02 12:00"
@@ -111,6 +114,24 @@ def test_only_new_sales_to_churned_customers_are_winbacks(spark, tmp_path, deliv
     assert_rows(job.read(), [(1, day(0), 50.0, day(101), 101, 1, 2.0)])
 
 
+def test_profiles_age_without_messages_and_count_each_message_once(spark, tmp_path, deliver):
+    stored = [("m", number, 200.0 * number, 1.0, 1.0, 1.0, 9.0, 9.0) for number in (0, 1)]
+    centres = table(spark, "segment_centres", stored)
+    terms = table(spark, "churn_weights", [("m", "recent_revenue", 0.0, 1.0, -1.0)])
+    profiles = partial(CustomerProfiles, centres=centres, terms=terms)
+    history = table(spark, "invoice_lines", [line(1, day(0), price="2"), line(2, day(0))])
+    first = profiles(spark, str(tmp_path / "job"))
+    first.initialize(clean_lines(history))
+    assert first.read().where("customer_id = 1").first().churn_probability < 0.2
+
+    sale = message(1, SENT, customer=2, time=day(200), invoice="2", price="3", country="FR")
+    deliver(profiles, "invoice_feed", sale, sale)
+    job = deliver(profiles, "invoice_feed", sale, message(2, SENT, customer=2, time=day(5)))
+
+    returned = (2, 1, 2, 5.0, "Champions", 1 / (1 + math.exp(3)), "FR", 2.5)
+    assert_rows(job.read(), [(1, 201, 1, 2.0, "Loyal", 0.5, "UK", 2.0), returned])
+
+
 def test_each_file_is_ingested_once_even_with_an_equal_body_or_an_old_date(spark, tmp_path):
     # Made up for the test, with one deliberately unreadable record.
     body = "Invoice,Quantity,InvoiceDate,Price,Customer ID\n1,2,,3,4\n1,two,,3,4\n"

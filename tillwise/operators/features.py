@@ -8,10 +8,10 @@ To predict who will, train on ``history.backtest_examples``.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import materialize
+from tillwise.execution import local_frame, materialize
 from tillwise.functions.dates import days, elapsed_days, is_weekend, timestamp
 from tillwise.functions.numbers import money_ratio, percent, ratio, total, total_if
 from tillwise.operators.cleaning import reference_time
@@ -46,6 +46,17 @@ FEATURES = (
     "rfm_score",
 )
 
+# The features from which the label can be read off, and the others.
+REVEALING_FEATURES = (
+    "recency_days",
+    "recent_revenue",
+    "prior_revenue",
+    "revenue_trend",
+    "recency_score",
+    "rfm_score",
+)
+UNREVEALING_FEATURES = tuple(name for name in FEATURES if name not in REVEALING_FEATURES)
+
 # Revenue is recent for this many days, whatever the churn threshold.
 RECENT_DAYS = 90
 DAYS_PER_MONTH = 30
@@ -100,10 +111,14 @@ def customer_totals(lines: DataFrame, as_of: Column, by: Sequence[str] = ()) ->
 
 def behaviour(lines: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:
     """All features but the scores, for customers with a dated line; cheap to read repeatedly."""
-    totals = customer_totals(lines, as_of, by).where(F.col("last_purchase").isNotNull())
+    return behaviour_from_totals(customer_totals(lines, as_of, by), as_of)
+
+
+def behaviour_from_totals(totals: DataFrame, as_of: Column) -> DataFrame:
+    """``behaviour`` from a table with the columns of ``customer_totals``."""
     orders = F.col("total_orders")
     tenure = elapsed_days(F.col("first_purchase"), as_of)
-    return materialize(totals).withColumns(
+    return materialize(totals.where(F.col("last_purchase").isNotNull())).withColumns(
         {
             "avg_order_value": money_ratio(F.col("total_revenue"), orders),
             "avg_basket_size": ratio("total_items", orders),
@@ -168,6 +183,11 @@ def churn_labels(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     return labelled.select("customer_id", "is_churned")
 
 
+def feature_list(spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Each ``feature`` with its ``position``, from 1, in a model's input."""
+    return local_frame(spark, enumerate(features, 1), "position int, feature string")
+
+
 def feature_value(name: str) -> Column:
     """A feature as models see it: a double, with 0 for a missing value."""
     return F.expr(f"nanvl(coalesce(double(`{name}`), 0), 0)")

@@ -13,6 +13,15 @@ from tillwise.operators.quantiles import QUARTERS, quartiles, with_fences
 from tillwise.operators.rfm import MEASURES
 from tillwise.operators.segments import SEGMENT_NAMES, Segmentation
 
+PROFILE_COLUMNS = (
+    "customer_id",
+    *MEASURES,
+    "segment_label",
+    "churn_probability",
+    "country",
+    "avg_order_value",
+)
+
 
 def latest_country(lines: DataFrame) -> DataFrame:
     """The ``country`` of each customer's latest line; among equally late ones, the greatest."""
@@ -34,9 +43,7 @@ def score_customers(
 
 def customer_profiles(scored: DataFrame, lines: DataFrame) -> DataFrame:
     """The dashboard's input, from ``score_customers`` and the clean lines."""
-    return scored.join(latest_country(lines), "customer_id", "left").select(
-        "customer_id", *MEASURES, "segment_label", "churn_probability", "country", "avg_order_value"
-    )
+    return scored.join(latest_country(lines), "customer_id", "left").select(*PROFILE_COLUMNS)
 
 
 def labelled(profiles: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tillwise.streaming.alerts import ChurnAlerts
 from tillwise.streaming.customers import CustomerRfm, Winbacks
 from tillwise.streaming.feed import CleanFeed, DailyIntake
 from tillwise.streaming.files import FileIngest
+from tillwise.streaming.profiles import CustomerProfiles
 from tillwise.streaming.replay import files_per_batch, replay
 
 
@@ -94,5 +95,22 @@ def stream_winbacks(spark: SparkSession, data_dir: str, output: str | None = Non
     return as_result(job.read())
 
 
+def stream_customer_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segmentation: str = "four_way",
+    churn_model: str = "all_features",
+) -> DataFrame:
+    """Keep the dashboard's customer table current from the feed, with the named stored models."""
+    outputs = Outputs(spark, output, "stream_customer_profiles")
+    centres = read_input(spark, data_dir, "segment_centres").where(F.col("model") == segmentation)
+    terms = read_input(spark, data_dir, "churn_weights").where(F.col("model") == churn_model)
+    job = CustomerProfiles(spark, outputs.folder, centres, terms)
+    job.initialize(read_clean_lines(spark, data_dir))
+    job.start(_replay(spark, data_dir, "invoice_feed", outputs)).awaitTermination()
+    return as_result(job.read())
+
+
 def _replay(spark: SparkSession, data_dir: str, table: str, outputs: Outputs) -> DataFrame:
     return replay(spark, input_path(data_dir, table), SCHEMAS[table], outputs.path("input"))

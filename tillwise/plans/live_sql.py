@@ -1,6 +1,9 @@
 """The final results of the jobs in ``live``, stated as batch queries in DuckDB SQL."""
 
+from tillwise.plans.examples_sql import CHURN_FEATURES
+from tillwise.plans.models_sql import SCORE_WITH_STORED_MODELS
 from tillwise.plans.scores_sql import RFM, whole_days
+from tillwise.plans.segmentation_sql import ASSIGN_STORED_SEGMENTS
 from tillwise.plans.transactions_sql import (
     ALL_LINES,
     FEED_LINES,
@@ -67,3 +70,23 @@ FROM {FEED_LINES} JOIN {RFM} USING (customer_id)
 WHERE is_churned = 1 AND invoice_ts >= {REFERENCE_TIME}
 GROUP BY customer_id, last_purchase, monetary
 """
+
+STREAM_CUSTOMER_PROFILES = f"""
+WITH both_sources AS (
+    FROM invoice_lines
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (message_id, sent_at) FROM (SELECT DISTINCT * FROM invoice_feed)
+) FROM (
+    WITH invoice_lines AS (FROM both_sources)
+    SELECT customer_id, recency_days AS recency, total_orders AS frequency,
+           total_revenue AS monetary, segment_label, probability AS churn_probability, country,
+           avg_order_value
+    FROM ({CHURN_FEATURES})
+    LEFT JOIN (FROM ({ASSIGN_STORED_SEGMENTS}) WHERE model = 'four_way') USING (customer_id)
+    LEFT JOIN (FROM ({SCORE_WITH_STORED_MODELS}) WHERE model = 'all_features') USING (customer_id)
+    JOIN (
+        SELECT DISTINCT ON (customer_id) customer_id, country FROM {LINES}
+        ORDER BY invoice_ts DESC NULLS LAST, country DESC NULLS LAST
+    ) USING (customer_id)
+)
+"""

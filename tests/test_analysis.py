@@ -1,12 +1,14 @@
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from tests import brute_force
 from tests.support import assert_rows
-from tillwise.operators.classifiers import KINDS, ModelSettings
+from tillwise.operators.classifiers import FOREST, KINDS, ChurnModel, ModelSettings
 from tillwise.operators.intake import Intake
 from tillwise.operators.rfm import rfm_table, with_churn_label
+from tillwise.plans import reports
 from tillwise.plans.analysis import CUSTOMER_COLUMNS, Analysis, AnalysisSettings
 from tillwise.plans.common import restore_archive
 from tillwise.sources.tables import Table
@@ -72,3 +74,25 @@ def test_a_stopped_run_resumes_to_the_same_rows_and_redoes_nothing(
 def test_a_run_with_other_settings_refuses_to_resume(spark, exports, finished):
     with pytest.raises(ValueError, match="other settings"):
         Analysis(spark, exports, str(finished), replace(SETTINGS, churn_days=30)).run()
+
+
+def test_the_dashboard_reads_the_analysis_output(spark, finished):
+    scores = read(spark, finished, "rfm")
+    customers, revenue = scores.selectExpr("count(*)", "sum(monetary)").first()
+
+    view = reports.dashboard_view(spark, str(finished))
+
+    assert_rows(view.select("total_customers", "total_revenue").distinct(), [(customers, revenue)])
+    assert reports.segment_report(spark, str(finished)).toPandas().customers.sum() == customers
+
+
+def test_the_sweep_the_reference_time_and_the_features_are_settings(spark, exports, tmp_path):
+    chosen = ["tenure_days", "total_items"]
+    settings = replace(SETTINGS, sweep=True, as_of=datetime(2025, 7, 1), features=chosen)
+
+    customers = Analysis(spark, exports, str(tmp_path), settings).run()
+
+    assert customers.toPandas().recency.min() < 0
+    assert ChurnModel.load(spark, str(tmp_path / FOREST)).features == chosen
+    curves = read(spark, tmp_path, "k_sweep").select("k", "customers")
+    assert_rows(curves, [(k, customers.count()) for k in range(2, 11)])

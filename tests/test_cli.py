@@ -36,3 +36,19 @@ def test_analysis_options_become_its_settings(spark, monkeypatch):
     cli.main(["analyse", "exports", "results", "--segments", "6", "--churn-days", "60"])
     settings = AnalysisSettings(segments=6, churn_days=60)
     analysis.assert_called_once_with(spark, "exports", "results", settings)
+
+
+def test_optional_parameters_are_options_too(spark, small_data, tmp_path):
+    job = ["run", "dashboard_view", small_data, "--output", str(tmp_path)]
+    cli.main([*job, "--segments", "Loyal", "At Risk", "--min-revenue", "500.005"])
+    shown = Table(spark, str(tmp_path / "scatter_points")).read().toPandas()
+    assert set(shown.segment_label) == {"Loyal", "At Risk"} and shown.monetary.min() > 500
+
+
+def test_superseded_folders_are_listed(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    superseded = table.folders()
+    table.replace(spark.range(2))
+    cli.main(["unused", str(tmp_path)])
+    assert capsys.readouterr().out.split() == superseded

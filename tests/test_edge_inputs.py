@@ -27,9 +27,12 @@ ROW_COUNTS = {
     "churn_forecast": (0, 0),
     "cluster_silhouette": (1, 2),
     "compare_churn_models": (0, 3),
+    "compare_models_on_chosen_features": (0, 3),
     "cross_validated_auc": (0, 0),
     "customer_profile_build": (0, 1),
     "customer_segments": (0, 1),
+    "dashboard_from_transactions": (4, 4),
+    "fitted_model_roc_curves": (0, 0),
     "full_analysis_run": (0, 1),
     "k_sweep": (0, 0),
     "load_and_clean_files": (0, 1),
@@ -37,6 +40,7 @@ ROW_COUNTS = {
     "read_transaction_files": (0, 1),
     "refine_centres": (0, 1),
     "rescore_with_saved_models": (0, 1),
+    "segment_choices_from_exports": (0, 0),
     "segments_by_country": (0, 1),
     "stream_file_ingest": (0, 1),
     "top_feature_importances": (30, 30),

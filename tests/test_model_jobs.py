@@ -1,16 +1,19 @@
 """The training jobs on sample data, with their full default settings."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, query
-from tillwise.operators.classifiers import BOOSTED, FOREST, ChurnModel, top_features
-from tillwise.operators.features import FEATURES
+from tillwise.operators.classifiers import BOOSTED, FOREST, KINDS, ChurnModel, top_features
+from tillwise.operators.features import FEATURES, UNREVEALING_FEATURES
 from tillwise.operators.rfm import MEASURES
 from tillwise.operators.segments import Segmentation
-from tillwise.plans import examples_sql, models, scores_sql
+from tillwise.plans import analysis, examples_sql, models, scores_sql, transactions
 from tillwise.plans.transactions_sql import ALL_LINES, LINES
+from tillwise.sources.tables import Table
 
 LEAKING_FEATURES = {"recency_days", "recency_score", "recent_revenue", "revenue_trend"}
 
@@ -39,6 +42,90 @@ def test_tree_models_recognize_held_out_churners(spark, medium_data, tmp_path, j
     assert len(ranking) == 15 and ranking[0].feature in LEAKING_FEATURES
 
 
+@pytest.fixture(scope="module")
+def compared(spark, medium_data, tmp_path_factory):
+    output = tmp_path_factory.mktemp("compared")
+    metrics = models.compare_churn_models(spark, medium_data, str(output)).toPandas()
+    return metrics.set_index("model"), lambda name: Table(spark, str(output / name)).read()
+
+
+def test_the_comparison_covers_the_split_and_finds_the_churners(medium_data, compared):
+    metrics, _ = compared
+    sides = query(medium_data, examples_sql.SPLIT_SUMMARY).df().set_index("split")
+
+    assert set(metrics.index) == set(KINDS)
+    assert (metrics.train_rows == sides.customers["train"]).all()
+    assert (metrics[["tn", "fp", "fn", "tp"]].sum(axis=1) == sides.customers["test"]).all()
+    assert (metrics.fn + metrics.tp == sides.churned["test"]).all()
+    assert metrics[["roc_auc", "average_precision", "cv_auc_mean"]].min(axis=None) >= 0.97
+
+
+def test_cross_validation_alone_gives_the_comparisons_fold_scores(spark, medium_data, compared):
+    folds = models.cross_validated_auc(spark, medium_data).toPandas()
+
+    assert len(folds) == 15 and folds.auc.min() >= 0.95
+    assert max(np.ptp(folds.fold_rows), np.ptp(folds.fold_churned)) <= 1
+    assert_rows(compared[1]("fold_scores"), folds.itertuples(index=False))
+
+
+def test_importances_alone_are_those_of_the_compared_models(spark, medium_data, compared):
+    ranking = models.top_feature_importances(spark, medium_data).toPandas()
+
+    assert_rows(compared[1]("feature_importances"), ranking.itertuples(index=False))
+    for _, rows in ranking.groupby("model"):
+        assert list(rows.importance_rank) == list(range(1, 16))
+        assert rows.importance.is_monotonic_decreasing
+        assert 15 / 18 <= rows.importance.sum() <= 1 + 1e-9
+
+
+def test_fitted_curves_enclose_the_areas_of_the_comparison(spark, medium_data, compared):
+    curves = models.fitted_model_roc_curves(spark, medium_data).toPandas()
+
+    assert set(curves.model) == set(KINDS)
+    for kind, curve in curves.sort_values(["fpr", "tpr"]).groupby("model"):
+        metrics = compared[0].loc[kind]
+        assert np.allclose([np.trapezoid(curve.tpr, curve.fpr), *curve.roc_auc], metrics.roc_auc)
+        assert curve.threshold[1:].is_monotonic_decreasing
+        assert curve.true_positives.iloc[[0, -1]].tolist() == [0, metrics.fn + metrics.tp]
+
+
+def test_features_target_share_and_seed_are_the_callers(spark, medium_data, tmp_path, monkeypatch):
+    # This test is about what is fitted on what, for which a few trees are enough.
+    few_trees = partial(models.ModelSettings, forest_trees=10, boosting_trees=3)
+    monkeypatch.setattr(models, "ModelSettings", few_trees)
+
+    def compare(name: str, **options):
+        job, output = models.compare_models_on_chosen_features, tmp_path / name
+        metrics = job(spark, medium_data, str(output), **options).toPandas()
+        tested = Table(spark, str(output / "test_predictions")).read().toPandas()
+        return metrics, dict(zip(tested.customer_id, tested.label))
+
+    customers = query(medium_data, examples_sql.CHURN_FEATURES).df().set_index("customer_id")
+    honest, held_out = compare("default")
+    saved = ChurnModel.load(spark, str(tmp_path / "default" / FOREST))
+    assert saved.features == list(UNREVEALING_FEATURES)
+    assert set(zip(honest.features, honest.test_rows)) == {(12, np.ceil(len(customers) / 5))}
+    assert (honest.fn + honest.tp == honest.test_churned).all()
+    assert honest.roc_auc.between(0.6, 0.97).all()
+
+    other, labels = compare(
+        "other", features=["total_items"], target="total_orders > 3", test_share=0.5, seed=1
+    )
+    assert set(zip(other.features, other.test_rows)) == {(1, np.ceil(len(customers) / 2))}
+    assert labels == (customers.total_orders[list(labels)] > 3).to_dict()
+    assert len(held_out.keys() & labels) < 0.7 * len(held_out)
+
+
+def test_the_full_analysis_scores_every_buyer_of_the_exports(spark, medium_data):
+    customers = analysis.full_analysis_run(spark, medium_data).toPandas()
+
+    buyers = transactions.load_and_clean_files(spark, medium_data).toPandas().groupby("customer_id")
+    spend = buyers.revenue.sum()[buyers.invoice_ts.count() > 0]
+    assert_rows(rows_of(customers, "customer_id", "monetary"), spend.items())
+    assert customers.segment_label.nunique() == 4
+    assert brute_force.roc_auc(customers.is_churned, customers.churn_probability) >= 0.97
+
+
 def test_logistic_coefficients_minimize_the_penalized_loss(spark, medium_data):
     matrix = query(medium_data, examples_sql.FEATURE_MATRIX).df()
     values, labels = matrix[list(FEATURES)].to_numpy(), matrix.is_churned.to_numpy()

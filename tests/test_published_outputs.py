@@ -1,11 +1,27 @@
-"""What jobs publish and log besides their result."""
+"""What jobs publish and log besides their result, and how other jobs read it."""
 
 import logging
+import shutil
+from datetime import datetime
 
+import pytest
+
+from tests import brute_force
 from tests.support import assert_rows, query
 from tillwise.operators.features import FEATURES
 from tillwise.operators.rfm import MEASURES
-from tillwise.plans import examples, examples_sql, reports, scores, scores_sql, transactions
+from tillwise.plans import (
+    analysis,
+    examples,
+    examples_sql,
+    models,
+    reports,
+    scores,
+    scores_sql,
+    segmentation,
+    transactions,
+)
+from tillwise.plans.common import as_result
 from tillwise.plans.transactions_sql import CLEAN_TRANSACTIONS
 from tillwise.sources.tables import Table
 
@@ -50,3 +66,94 @@ def test_the_segment_report_publishes_every_labelled_customer(spark, small_data,
                 FROM customer_profiles WHERE segment_label IS NOT NULL"""
     expected = query(small_data, points).fetchall()
     assert_rows(published(spark, tmp_path, "customer_landscape"), expected)
+
+
+def test_the_summary_of_the_measures_agrees_with_their_description(spark, small_data, tmp_path):
+    scores.rfm_table(spark, small_data, str(tmp_path))
+
+    summary = published(spark, tmp_path, "measure_summary")
+    described = f"SELECT {', '.join(summary.columns)} FROM ({scores_sql.RFM_DESCRIBE})"
+    assert_rows(summary, query(small_data, described).fetchall())
+
+
+def test_the_feature_job_publishes_names_and_churn_rate(spark, small_data, tmp_path):
+    as_of = datetime(2025, 7, 1)
+    rows = examples.churn_features(spark, small_data, 60, as_of, str(tmp_path)).toPandas()
+
+    assert (rows.recency_days == (as_of - rows.last_purchase).dt.days).all()
+    churned = rows.recency_days > 60
+    assert_rows(published(spark, tmp_path, "feature_names"), enumerate(FEATURES, 1))
+    rate = (len(rows), churned.sum(), 100 * churned.mean())
+    assert_rows(published(spark, tmp_path, "churn_rate"), [rate])
+
+
+def test_segment_sizes_and_the_forecasts_quality_are_published(spark, small_data, tmp_path):
+    customers = segmentation.customer_segments(spark, small_data, output=str(tmp_path))
+    sizes = published(spark, tmp_path, "segment_summary").select("segment_label", "customers")
+    assert_rows(sizes, customers.groupBy("segment_label").count().collect())
+
+    forecast = models.churn_forecast(spark, small_data, output=str(tmp_path)).toPandas()
+    auc = brute_force.roc_auc(forecast.will_churn, forecast.probability)
+    assert published(spark, tmp_path, "forecast_metrics").first().roc_auc == pytest.approx(auc)
+
+
+def test_jobs_read_the_lines_that_were_loaded_or_cleaned(spark, small_data, tmp_path):
+    lines = transactions.load_and_clean_files(spark, small_data, str(tmp_path / "loaded"))
+    buyers = lines.dropna(subset="invoice_ts").select("customer_id").distinct().count()
+    assert published(spark, tmp_path / "loaded", "profile").first().clean_rows == lines.count()
+    curve = segmentation.k_sweep(spark, str(tmp_path / "loaded"), ks=[2, 3])
+    assert_rows(curve.select("k", "customers"), [(2, buyers), (3, buyers)])
+
+    transactions.clean_transactions(spark, small_data, str(tmp_path / "cleaned"))
+    expected = query(small_data, scores_sql.RFM_TABLE).fetchall()
+    assert_rows(scores.rfm_table(spark, str(tmp_path / "cleaned")), expected)
+
+
+def test_a_single_job_runs_on_a_csv_export(spark, tmp_path):
+    export = tmp_path / "sales.csv"
+    # Made up for the test, with one deliberately unreadable record.
+    records = ["1,2,6/1/2024 9:00,1.5,7", "2,two,6/1/2024 9:00,1,7", "3,1,6/11/2024 9:00,4,8"]
+    export.write_text("\n".join(["Invoice,Quantity,InvoiceDate,Price,CustomerID", *records]))
+
+    measures = scores.rfm_table(spark, str(export)).select("customer_id", *MEASURES)
+    assert_rows(measures, [(7, 11, 1, 3.0), (8, 1, 1, 4.0)])
+    as_of = datetime(2024, 6, 6)
+    built = examples.features_from_export(spark, str(export), 3, as_of, str(tmp_path))
+    assert_rows(built.select("customer_id", "recency_days", "is_churned"), [(7, 4, 1), (8, -6, 0)])
+    assert published(spark, tmp_path, "profile").first().clean_rows == 2
+
+
+def test_the_dashboard_serves_the_profiles_that_were_built_for_it(spark, medium_data, tmp_path):
+    filtered = analysis.dashboard_from_transactions(spark, medium_data, str(tmp_path)).toPandas()
+
+    profiles = as_result(published(spark, tmp_path, "customer_profiles")).toPandas()
+    at_home = profiles.country.isin(analysis.HOME_MARKETS)
+    chosen = profiles[at_home & profiles.monetary.between(100, 20_000)]
+    assert len(filtered) == 4 and 0 < len(chosen) < len(profiles)
+    for row in filtered.itertuples(index=False):
+        members = chosen[chosen.segment_label == row.segment_label]
+        risky = members[members.churn_probability > 0.5]
+        figures = [x for rows in (members, risky, chosen) for x in (len(rows), rows.monetary.sum())]
+        means = chosen.avg_order_value.mean(), 100 * (chosen.churn_probability > 0.5).mean()
+        assert row[1:] == pytest.approx((*figures, *means))
+    assert published(spark, tmp_path, "top_at_risk").count() == 10
+
+    shutil.copy(f"{medium_data}/saved_filters.parquet", tmp_path)
+    everyone = query(medium_data, f"SELECT count(*), sum(monetary) FROM ({scores_sql.RFM_TABLE})")
+    views = reports.dashboard_report(spark, str(tmp_path)).select("customers", "total_revenue")
+    assert_rows([max(views.collect())], everyone.fetchall())
+
+    (inner,) = (tmp_path / "customer_profiles" / "data").iterdir()
+    shutil.copytree(inner, tmp_path / "plain" / "customer_profiles.parquet")
+    boxes = reports.segment_report(spark, str(tmp_path / "plain")).toPandas()
+    assert boxes.customers.sum() == len(profiles)
+
+
+def test_a_folder_in_an_unreadable_layout_is_an_error(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "customer_profiles.parquet" / "nested" / "deeper"))
+    spark.range(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        reports.segment_summary(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="none of the columns"):
+        scores.rfm_table(spark, str(tmp_path))

@@ -1,14 +1,17 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tillwise.operators import cleaning
-from tillwise.plans import reports
+from tillwise.operators import classifiers, cleaning
+from tillwise.operators.totals import sent_within
+from tillwise.plans import models, reports
 from tillwise.plans.catalog import JOBS
 from tillwise.sources.buckets import BucketedTable
 from tillwise.sources.inputs import read_input
+from tillwise.sources.tables import KeyedTable
 
 
 def plan_of(df) -> str:
@@ -26,7 +29,7 @@ def session(spark):
 
 @pytest.fixture
 def plans(session, monkeypatch) -> list[str]:
-    """The plans of everything that is materialized or collected during the test."""
+    """The plans of everything that is materialized, written or collected during the test."""
     frame, seen = type(session.range(1)), []
 
     def record(action):
@@ -34,10 +37,15 @@ def plans(session, monkeypatch) -> list[str]:
             seen.append(plan_of(df))
             return action(df)
 
-        monkeypatch.setattr(frame, action.__name__, recording)
+        return recording
 
-    record(frame.checkpoint)
-    record(frame.collect)
+    monkeypatch.setattr(frame, "checkpoint", record(frame.checkpoint))
+    monkeypatch.setattr(frame, "collect", record(frame.collect))
+    monkeypatch.setattr(frame, "write", property(record(frame.write.fget)))
+    monkeypatch.setattr(classifiers, "MIN_PARTITION_ROWS", 20)
+    # The number of trees has no bearing on the plans around a fit.
+    few_trees = partial(models.ModelSettings, forest_trees=2, boosting_trees=2)
+    monkeypatch.setattr(models, "ModelSettings", few_trees)
     return seen
 
 
@@ -45,12 +53,22 @@ def plans(session, monkeypatch) -> list[str]:
     "job",
     [
         "approx_model_metrics",
+        "churn_features",
+        "clean_transactions",
         "cluster_silhouette",
+        "compare_churn_models",
+        "customer_segments",
+        "dashboard_report",
+        "k_sweep",
+        "load_and_clean_files",
+        "model_ranking_metrics",
         "monthly_churn_flow",
+        "rfm_table",
         "risk_threshold_sweep",
         "roc_curve",
         "scaled_feature_matrix",
         "segment_migration",
+        "segment_report",
         "spend_without_outliers",
     ],
 )
@@ -72,6 +90,25 @@ def test_cleaning_reaches_the_scan(session, small_data):
     assert "description" not in columns
 
 
+def test_a_batchs_days_and_keys_reach_the_scans(session, small_data, tmp_path):
+    batch = read_input(session, small_data, "invoice_feed").where(sent_within(["2026-01-05"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sent_at.*LessThan", plan_of(batch))
+
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.upsert(session.range(1000))
+    assert re.search(r"PushedFilters: .*In\(id", plan_of(table.read_keys(session.range(3))))
+    many = table.read_keys(session.range(200, 500))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(id,499", plan_of(many))
+    assert many.count() == 300
+
+
+def test_a_long_top_list_is_ranked_without_a_window_over_whole_views(session, small_data):
+    long_list = reports.top_at_risk(session, small_data, count=5000)
+    assert "Window" not in plan_of(long_list)
+    short_list = reports.top_at_risk(session, small_data)
+    assert long_list.where("risk_rank <= 10").exceptAll(short_list).isEmpty()
+
+
 def test_views_select_customers_without_shuffling_them(session, small_data):
     assert "hashpartitioning" not in plan_of(reports.filtered_customers(session, small_data))
 

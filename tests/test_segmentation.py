@@ -7,14 +7,16 @@ from tests import brute_force
 from tests.support import assert_rows, query
 from tillwise import execution
 from tillwise.execution import local_frame
-from tillwise.operators import cluster_quality
+from tillwise.operators import cluster_quality, kmeans
 from tillwise.operators.grid import grid_cells
 from tillwise.operators.rfm import MEASURES
 from tillwise.operators.scaling import Scaling
 from tillwise.operators.segments import SEGMENT_NAMES, Segmentation, name_clusters, segment_within
 from tillwise.operators.stored_segments import refine_centres
 from tillwise.plans import scores_sql, segmentation
+from tillwise.plans.common import as_result
 from tillwise.sources.inputs import SCHEMAS
+from tillwise.sources.tables import Table
 
 CUSTOMERS = "country string, recency long, frequency long, monetary decimal(38,4)"
 
@@ -65,12 +67,31 @@ def test_segments_keep_every_customers_scores(spark, medium_data):
 
 
 def test_the_segment_report_describes_the_same_segments_on_every_run(spark, small_data):
-    spend = segmentation.customer_segments(spark, small_data).toPandas().groupby("segment_label")
-    expected = spend.monetary.agg(["size", "median"]).itertuples()
+    customers = segmentation.customer_segments(spark, small_data).toPandas()
 
-    report = segmentation.learned_segment_report(spark, small_data)
+    report = segmentation.learned_segment_report(spark, small_data).collect()
 
-    assert_rows(report.select("segment_label", "customers", "median"), expected)
+    assert {row.segment_label for row in report} == set(customers.segment_label)
+    for row in report:
+        members = customers[customers.segment_label == row.segment_label]
+        q1, median, q3 = members.monetary.quantile([0.25, 0.5, 0.75])
+        usual = members.monetary[members.monetary.between(2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1)]
+        box = (len(members), min(usual.min(), q1), median, max(usual.max(), q3))
+        assert (row.customers, row.whisker_low, row.median, row.whisker_high) == pytest.approx(box)
+        rounded = (100 * len(members) / len(customers), *members[list(MEASURES)].mean())
+        assert (row.pct, *(row[f"avg_{n}"] for n in MEASURES)) == pytest.approx(rounded, abs=0.0501)
+
+
+def test_the_winning_start_converges_on_all_customers_from_a_coarse_summary(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_CELLS", 30)
+    points = np.random.default_rng(1).gamma(2, size=(3000, 2))
+    rows = local_frame(spark, map(tuple, points), "x double, y double")
+
+    model = kmeans.fit_kmeans(rows, ["x", "y"], [3]).first()
+
+    centres = np.array(model.centres)
+    nearest = brute_force.distances(points / model.scales, centres / model.scales).argmin(1)
+    assert np.allclose(centres, [points[nearest == i].mean(0) for i in range(3)], rtol=1e-12)
 
 
 def test_an_extreme_reseller_does_not_spoil_the_other_segments(spark, tmp_path):
@@ -170,6 +191,60 @@ def test_silhouette_lies_within_its_bound_which_tightens_on_demand(spark):
             assert error - 1e-12 <= row.error_bound <= tolerance
 
 
+def test_tiny_budgets_are_refined_in_waves_and_only_where_they_fall_short(spark, monkeypatch):
+    bracket, measured = cluster_quality._bracket_silhouette, []
+
+    def watched(points, *arguments):
+        measured.append({row.clustering for row in points.select("clustering").collect()})
+        return bracket(points, *arguments)
+
+    monkeypatch.setattr(cluster_quality, "_bracket_silhouette", watched)
+    monkeypatch.setattr(cluster_quality, "FIRST_CELLS", 2)
+    monkeypatch.setattr(cluster_quality, "CELLS_PER_WAVE", 60)
+    blurred = np.random.default_rng(2).normal(size=(600, 2))
+    labels = (blurred[:, 0] > 0).astype(int)
+    layouts = {"blurred": blurred, "apart": blurred / 1000 + labels[:, None]}
+    rows = [(name, *row) for name, points in layouts.items() for row in zip(labels, *points.T)]
+    points = local_frame(spark, rows, "clustering string, cluster long, x double, y double")
+
+    result = cluster_quality.cluster_silhouette(points, "xy", "cluster", ["clustering"]).collect()
+
+    assert len(result) == 4 and measured[:2] == [{"blurred", "apart"}, {"blurred"}]
+    for row in result:
+        truth = brute_force.silhouettes(layouts[row.clustering], labels)[labels == row.cluster]
+        assert abs(row.silhouette - truth.mean()) - 1e-12 <= row.error_bound <= 0.02
+
+
+def test_the_sweeps_silhouette_holds_where_cells_merge_many_points(spark):
+    points = brute_force.standardize(np.random.default_rng(4).gamma(1.5, size=(5000, 3)))
+    rows = local_frame(spark, map(tuple, points), "x double, y double, z double")
+
+    for row in cluster_quality.sweep_clusterings(rows, "xyz", [2, 5]).collect():
+        labels = brute_force.distances(points, np.array(row.means)).argmin(1)
+        assert row.sizes == np.bincount(labels).tolist()
+        truth = brute_force.silhouettes(points, labels).mean()
+        assert row.silhouette == pytest.approx(truth, abs=0.02)
+
+
+def test_segment_choices_account_for_all_customers_and_variance(spark, medium_data, tmp_path):
+    result = segmentation.segment_choices_from_exports(spark, medium_data, str(tmp_path))
+    choices = result.toPandas()
+
+    chosen = as_result(Table(spark, str(tmp_path / "customer_segments")).read()).toPandas()
+    measures = chosen[list(MEASURES)].to_numpy()
+    assert_sound_segments(chosen)
+    for k, rows in choices.sort_values("spend_rank").groupby("k"):
+        means = rows[[f"avg_{name}" for name in MEASURES]].to_numpy()
+        explained = rows.customers @ (((means - measures.mean(0)) / measures.std(0)) ** 2).sum(1)
+        assert list(rows.segment_label) == [*SEGMENT_NAMES, *["Dormant"] * 6][:k]
+        assert rows.avg_monetary.is_monotonic_decreasing
+        assert rows.customers @ means == pytest.approx(measures.sum(0))
+        assert rows.inertia.iloc[0] + explained == pytest.approx(measures.size)
+    curves = choices.groupby("k").agg({"customers": "sum", "inertia": "max", "silhouette": "max"})
+    assert list(curves.index) == list(range(2, 11))
+    assert_rows(Table(spark, str(tmp_path / "k_sweep")).read(), curves.itertuples())
+
+
 def test_profile_silhouettes_equal_brute_force(spark, medium_data):
     profiles = query(medium_data, "FROM customer_profiles").df()
     profiles = profiles[profiles.segment_label.isin(SEGMENT_NAMES)]

@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from types import UnionType
 from typing import get_args
 
 from tillwise.operators.classifiers import KINDS, ModelSettings
@@ -25,6 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _analyse(options: argparse.Namespace) -> None:
     settings = AnalysisSettings(
         segments=options.segments,
+        sweep=options.sweep,
+        as_of=options.as_of,
+        features=options.features,
         churn_days=options.churn_days,
         test_share=options.test_share,
         folds=options.folds,
@@ -46,13 +51,18 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:{max(map(len, JOBS))}}  {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _show(options: argparse.Namespace) -> None:
     Table(get_session(), options.table).read().show(options.rows, truncate=False)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    for folder in Table(get_session(), options.table).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail customer analytics.")
     commands = parser.add_subparsers(required=True)
@@ -63,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("exports", help="a CSV file, or a folder of them")
     analyse.add_argument("output", help="folder for all stages; a stopped run resumes from it")
     analyse.add_argument("--segments", type=int, default=defaults.segments)
+    analyse.add_argument("--sweep", action="store_true", help="also assess 2 to 10 segments")
+    analyse.add_argument("--as-of", type=datetime.fromisoformat, help="the reference time")
+    analyse.add_argument("--features", nargs="+", default=defaults.features)
     analyse.add_argument("--churn-days", type=int, default=defaults.churn_days)
     analyse.add_argument("--test-share", type=float, default=defaults.test_share)
     analyse.add_argument("--folds", type=int, default=defaults.folds)
@@ -82,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     show.set_defaults(command=_show)
     show.add_argument("table")
     show.add_argument("--rows", type=int, default=20)
+
+    unused = commands.add_parser("unused", help="list a table's folders that may be deleted")
+    unused.set_defaults(command=_unused)
+    unused.add_argument("table")
     return parser
 
 
@@ -92,12 +109,15 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's keyword parameters as an option of its annotated type."""
-    parser.add_argument("data_dir", help="folder that holds <table>.parquet for each input")
+    parser.add_argument("data_dir", help="folder of input tables, another job's output, or a CSV")
     parser.add_argument("--output", help="folder for the result and the job's other outputs")
     for parameter in _options_of(job):
         if parameter.name != "output":
-            element_types = get_args(parameter.annotation)
-            kind = element_types[0] if element_types else parameter.annotation
+            kind = parameter.annotation
+            if isinstance(kind, UnionType):
+                kind = get_args(kind)[0]
+            element_types = get_args(kind)
+            kind = element_types[0] if element_types else kind
             parser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=getattr(kind, "fromisoformat", kind),

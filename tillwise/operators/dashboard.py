@@ -6,13 +6,13 @@ an empty list selects nobody. The threshold decides who is at risk, not who is s
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.execution import join_lookup, local_frame, pin
-from tillwise.functions.numbers import money_ratio, percent, total, total_if
+from tillwise.functions.numbers import MONEY, each_of, money_ratio, percent, total, total_if
 from tillwise.functions.probabilities import (
     DEFAULT_THRESHOLD,
     exceeds,
@@ -38,6 +38,7 @@ PLAYBOOK = {
     "Dormant": ("Final win-back offer", "Survey: why left?", "Consider de-prioritizing"),
 }
 
+_LARGEST_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 _VOLUME_FIGURES = ("customers", "total_revenue", "avg_order_value")
 _RISK_FIGURES = ("at_risk_customers", "revenue_at_risk")
 
@@ -54,9 +55,12 @@ def single_view(
     churn_threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """A table of one unsaved view, with ``filter_id`` 0."""
-    bounds = [None if b is None else Decimal(str(b)) for b in (min_revenue, max_revenue)]
+    bounds = [
+        None if bound is None else Decimal(str(bound)).quantize(Decimal("0.0001"), inwards)
+        for bound, inwards in ((min_revenue, ROUND_CEILING), (max_revenue, ROUND_FLOOR))
+    ]
     view = (0, "Unsaved", segments, countries, *bounds, churn_threshold)
-    return local_frame(spark, [view], SCHEMAS["saved_filters"])
+    return local_frame(spark, [view], SCHEMAS["saved_filters"].replace("decimal(18,2)", MONEY))
 
 
 def select_customers(profiles: DataFrame, views: DataFrame) -> DataFrame:
@@ -114,6 +118,20 @@ def headline_figures(selection: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def segment_figures(selection: DataFrame, views: DataFrame) -> DataFrame:
+    """Size, revenue and risk of every playbook segment, zero included, beside the view's totals."""
+    keys = ["filter_id", "segment_label"]
+    segments = views.select("filter_id", each_of(PLAYBOOK).alias("segment_label"))
+    sums = segments.join(selection.groupBy(*keys).agg(*_headline_sums()), keys, "left")
+    revenue = F.col("total_revenue").alias("revenue")
+    totals = headline_figures(selection, views).withColumnRenamed("customers", "total_customers")
+    return (
+        _as_headlines(sums)
+        .select(*keys, "customers", revenue, *_RISK_FIGURES)
+        .join(totals.drop(*_RISK_FIGURES), "filter_id")
+    )
+
+
 def segment_revenue(selection: DataFrame) -> DataFrame:
     """Size, share, total and mean revenue of each segment in each view, ranked by size."""
     view = Window.partitionBy("filter_id")
@@ -153,15 +171,19 @@ def churn_histogram(selection: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
 def top_at_risk(selection: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``count`` at-risk customers with the highest spend in each view, ties to the lower id.
 
-    Spark applies the limit before the shuffle too, so each task sends only its own leaders.
+    Spark applies a small limit before the shuffle too, so each task sends only its own leaders.
+    For a larger one, the ranking is spread over many tasks instead.
     """
-    richest_first = Window.partitionBy("filter_id").orderBy(F.desc("monetary"), "customer_id")
+    richest_first = [F.desc("monetary"), "customer_id"]
     shown = ["customer_id", "segment_label", "monetary", "recency", "churn_probability"]
-    return (
-        selection.where("at_risk")
-        .select("filter_id", F.row_number().over(richest_first).alias("risk_rank"), *shown)
-        .where(F.col("risk_rank") <= count)
-    )
+    at_risk = selection.where("at_risk").select("filter_id", *shown)
+    if count <= int(selection.sparkSession.conf.get(_LARGEST_EARLY_LIMIT)):
+        view = Window.partitionBy("filter_id").orderBy(*richest_first)
+        ranked = at_risk.withColumn("rank", F.row_number().over(view))
+    else:
+        ranked = with_rank(at_risk, ["filter_id"], richest_first)
+    risk_rank = F.col("rank").cast("int").alias("risk_rank")
+    return ranked.where(F.col("rank") <= count).select("filter_id", risk_rank, *shown)
 
 
 def campaign_audiences(selection: DataFrame, views: DataFrame) -> DataFrame:

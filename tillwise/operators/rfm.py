@@ -132,32 +132,46 @@ def measures_by_country(lines: DataFrame) -> DataFrame:
     return rfm_measures(lines, by=["country"]).where(F.col("country").isNotNull())
 
 
-def describe_measures(measures: DataFrame, places: int = 2) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each measure, rounded."""
-    values = measures.select(*(F.col(name).cast(MONEY) for name in MEASURES)).unpivot(
-        [], list(MEASURES), "measure", "value"
-    )
-    moments = values.groupBy("measure").agg(
-        F.count("*").alias("customers"),
-        F.sum("value").alias("sum_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    statistics = ["std_value", "min_value", *QUARTERS, "max_value"]
+def summarize_measures(measures: DataFrame, places: int = 2) -> DataFrame:
+    """Count, mean, sample deviation and extremes of each measure, rounded, from one pass."""
+
+    def moments(name: str) -> Column:
+        value = F.col(name).cast(MONEY)
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count("*").alias("customers"),
+            F.sum(value).alias("sum_value"),
+            F.stddev_samp(value).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    rounded = ("std_value", "min_value", "max_value")
     return (
-        local_frame(measures.sparkSession, zip(MEASURES), "measure string")
-        .join(moments, "measure", "left")
-        .join(quartiles(values, ["measure"], "value"), "measure", "left")
+        measures.agg(F.array(*map(moments, MEASURES)).alias("rows"))
+        .select(F.inline("rows"))
         .select(
             "measure",
-            F.zeroifnull("customers").alias("customers"),
+            "customers",
             rounded_quotient(F.col("sum_value"), F.col("customers"), places).alias("mean_value"),
-            *(round_half_even(F.col(name), places).alias(name) for name in statistics),
+            *(round_half_even(F.col(name), places).alias(name) for name in rounded),
         )
     )
 
 
+def describe_measures(measures: DataFrame, places: int = 2) -> DataFrame:
+    """``summarize_measures`` with each measure's exact quartiles."""
+    values = measures.select(*(F.col(name).cast(MONEY) for name in MEASURES)).unpivot(
+        [], list(MEASURES), "measure", "value"
+    )
+    summary = summarize_measures(measures, places)
+    return summary.join(quartiles(values, ["measure"], "value"), "measure", "left").select(
+        *summary.columns[:-1],
+        *(round_half_even(F.col(name), places).alias(name) for name in QUARTERS),
+        "max_value",
+    )
+
+
 def churn_by_threshold(measures: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Churned customers and their spend for each inactivity threshold, from one pass."""
 

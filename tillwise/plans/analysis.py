@@ -1,18 +1,21 @@
 """The whole analysis in one run: from CSV exports to scored and segmented customers."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import cleaning, dashboard, profiles, rfm, splits
+from tillwise.functions.probabilities import DEFAULT_THRESHOLD
+from tillwise.operators import cleaning, cluster_quality, dashboard, profiles, rfm, splits
 from tillwise.operators.classifiers import FOREST, KINDS, ChurnModel, ModelSettings
 from tillwise.operators.comparison import Experiment
-from tillwise.operators.features import churn_features
+from tillwise.operators.features import FEATURES, churn_features
 from tillwise.operators.intake import Intake
-from tillwise.operators.segments import SEGMENT_COUNT, Segmentation
-from tillwise.plans.common import Outputs, as_result, log, report, restore_archive
+from tillwise.operators.segments import SEGMENT_COUNT, SEGMENT_NAMES, Segmentation
+from tillwise.plans import models, reports
+from tillwise.plans.common import INTAKE, Outputs, as_result, log, log_rows, restore_archive
 from tillwise.sources.exports import read_exports
 from tillwise.sources.versions import Versions
 
@@ -24,13 +27,20 @@ CUSTOMER_COLUMNS = (
     "segment_label",
     "churn_probability",
 )
+HOME_MARKETS = ("Averland", "Brenmark", "Estrévia")
 
 
 @dataclass(frozen=True)
 class AnalysisSettings:
-    """Everything that shapes an analysis besides its input."""
+    """Everything that shapes an analysis besides its input.
+
+    With ``sweep``, the elbow and silhouette curves are published too, to inform ``segments``.
+    """
 
     segments: int = SEGMENT_COUNT
+    sweep: bool = False
+    as_of: datetime | None = None
+    features: Sequence[str] = FEATURES
     churn_days: int = rfm.CHURN_DAYS
     test_share: float = splits.TEST_SHARE
     folds: int = splits.FOLDS
@@ -67,9 +77,12 @@ class Analysis:
         self._claim_output()
         intake = self._load()
         profile = self._stage("profile", lambda: cleaning.transaction_profile(intake.raw_lines()))
-        report("Loaded", profile)
+        log_rows("Loaded", profile)
         lines = intake.clean_lines()
-        scores, features = self._measure(lines, profile.first().reference_time)
+        now = self._settings.as_of or profile.first().reference_time
+        scores, features = self._measure(lines, now)
+        if self._settings.sweep:
+            self._sweep(scores)
         scored = profiles.score_customers(features, self._segment(scores), self._train(features))
         dashboard_input = self._stage(
             "customer_profiles", lambda: profiles.customer_profiles(scored, lines)
@@ -80,7 +93,10 @@ class Analysis:
     def _claim_output(self) -> None:
         """Refuse to continue another analysis's stages, which would mix two sets of results."""
         versions = Versions(self._spark, self._outputs.path("settings"))
-        description = {"exports": self._exports, **asdict(self._settings)}
+        settings = json.loads(json.dumps(asdict(self._settings), default=str))
+        # No other stage depends on the sweep, so it may be added to a finished run.
+        del settings["sweep"]
+        description = {"exports": self._exports, **settings}
         if versions.current() is None:
             versions.publish(description)
         elif versions.current() != description:
@@ -97,7 +113,7 @@ class Analysis:
         return table.read()
 
     def _load(self) -> Intake:
-        intake = Intake(self._spark, self._outputs.path("intake"))
+        intake = Intake(self._spark, self._outputs.path(INTAKE))
         if not intake.has():
             intake.store(read_exports(self._spark, self._exports, self._settings.time_format))
         return intake
@@ -109,6 +125,12 @@ class Analysis:
         )
         return scores, features
 
+    def _sweep(self, scores: DataFrame) -> None:
+        def curves() -> DataFrame:
+            return cluster_quality.k_sweep(scores, rfm.MEASURES, seed=self._settings.models.seed)
+
+        log_rows("Sweep", self._stage("k_sweep", curves))
+
     def _segment(self, scores: DataFrame) -> Segmentation:
         settings, path = self._settings, self._outputs.path("segmentation")
         if Versions(self._spark, path).current() is None:
@@ -117,20 +139,24 @@ class Analysis:
         segmentation = Segmentation.load(self._spark, path)
         segments = self._stage("segments", lambda: segmentation.assign(scores))
         summary = self._stage("segment_summary", lambda: profiles.segment_summary(segments))
-        report("Segment", summary)
+        log_rows("Segment", summary)
         return segmentation
 
     def _train(self, features: DataFrame) -> ChurnModel:
-        report("Model", self._stage("model_comparison", lambda: self._compare(features)))
+        log_rows("Model", self._stage("model_comparison", lambda: self._compare(features)))
         return ChurnModel.load(self._spark, self._outputs.path(self._settings.scoring_model))
 
     def _compare(self, features: DataFrame) -> DataFrame:
         """Publish the models and their details; the metrics follow and mark the stage done."""
         settings = self._settings
         comparison = Experiment(
-            features, test_share=settings.test_share, folds=settings.folds, settings=settings.models
-        ).compare()
-        self._outputs.publish_all(comparison.outputs())
+            features,
+            settings.features,
+            test_share=settings.test_share,
+            folds=settings.folds,
+            settings=settings.models,
+        ).compare(deliver=self._outputs.publish_model)
+        self._outputs.publish_all(comparison.details())
         return comparison.metrics
 
     def _audiences(self, customers: DataFrame) -> DataFrame:
@@ -144,3 +170,24 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = N
     outputs = Outputs(spark, output, "full_analysis_run")
     landing = restore_archive(spark, data_dir, outputs.path("landing"))
     return as_result(Analysis(spark, landing, outputs.folder).run())
+
+
+def dashboard_from_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segments: Sequence[str] | None = SEGMENT_NAMES,
+    countries: Sequence[str] | None = HOME_MARKETS,
+    min_revenue: float | None = 100,
+    max_revenue: float | None = 20_000,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Publish the customer profiles from raw lines, then serve one filtered dashboard from them.
+
+    For further filters, run ``dashboard_view`` on ``output``, which fits nothing again.
+    """
+    folder = Outputs(spark, output, "dashboard_from_transactions").folder
+    models.customer_profile_build(spark, data_dir, folder)
+    return reports.dashboard_view(
+        spark, folder, folder, segments, countries, min_revenue, max_revenue, threshold
+    )

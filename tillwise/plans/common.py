@@ -1,24 +1,30 @@
-"""What jobs share: standard inputs, an output folder, log reports and the result format."""
+"""What jobs share: standard inputs, an output folder, reports and the result format."""
 
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillwise.execution import run_concurrently, scratch_folder
+from tillwise.execution import materialize, run_concurrently, scratch_folder
 from tillwise.operators.classifiers import ChurnModel
-from tillwise.operators.cleaning import clean_lines
+from tillwise.operators.cleaning import clean_lines, transaction_profile
+from tillwise.operators.intake import Intake
 from tillwise.operators.segments import Segmentation
+from tillwise.sources import exports
 from tillwise.sources.archive import restore_exports
-from tillwise.sources.inputs import read_input
+from tillwise.sources.inputs import LINE_COLUMNS, has_input, read_input
 from tillwise.sources.tables import Table
 
 log = logging.getLogger("tillwise")
 
 MAX_LOGGED_ROWS = 50
+INTAKE, CLEAN_LINES = "intake", "clean_lines"
+
+Output = DataFrame | Callable[[], DataFrame] | ChurnModel | Segmentation
 
 
 class Outputs:
@@ -43,21 +49,55 @@ class Outputs:
         table.replace(df, partition_by)
         return table.read()
 
-    def publish_all(self, outputs: Mapping[str, DataFrame | ChurnModel | Segmentation]) -> None:
-        """Publish independent tables and models side by side."""
+    def report(self, name: str, summary: DataFrame) -> None:
+        """Publish a table of a few rows as ``name``, and log them."""
+        log_rows(name, self.publish(name, summary.coalesce(1)))
 
-        def publish(name: str, output: DataFrame | ChurnModel | Segmentation) -> None:
-            if isinstance(output, DataFrame):
-                self.table(name).replace(output)
-            else:
+    def publish_model(self, model: ChurnModel) -> None:
+        """Publish a churn model under the name of its kind."""
+        model.save(self._spark, self.path(model.kind))
+
+    def publish_all(self, outputs: Mapping[str, Output]) -> None:
+        """Publish independent tables and models side by side; a function first builds its table."""
+
+        def publish(name: str, output: Output) -> None:
+            if isinstance(output, ChurnModel | Segmentation):
                 output.save(self._spark, self.path(name))
+            else:
+                self.table(name).replace(output if isinstance(output, DataFrame) else output())
 
         run_concurrently(self._spark, [partial(publish, *item) for item in outputs.items()])
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the sales history.
+
+    ``data_dir`` holds the table ``invoice_lines``, or the output of a job that loaded or cleaned
+    lines. It may also be a CSV export itself, or a folder of them whose name ends in ``.csv``.
+    """
+    if re.search(r"\.csv(\.\w+)?/?$", data_dir):
+        entries = exports.read_exports(spark, data_dir)
+        sound = entries.where(exports.is_record() & ~exports.is_malformed())
+        return materialize(sound.select(*LINE_COLUMNS))
+    if not has_input(spark, data_dir, "invoice_lines"):
+        if Table(spark, f"{data_dir}/{INTAKE}").exists():
+            return Intake(spark, f"{data_dir}/{INTAKE}").raw_lines().select(*LINE_COLUMNS)
+        if (cleaned := Table(spark, f"{data_dir}/{CLEAN_LINES}")).exists():
+            return cleaned.read().select(*LINE_COLUMNS)
+    return read_input(spark, data_dir, "invoice_lines")
+
+
 def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of the sales history."""
-    return clean_lines(read_input(spark, data_dir, "invoice_lines"))
+    return clean_lines(read_lines(spark, data_dir))
+
+
+def load_exports(spark: SparkSession, path: str, outputs: Outputs) -> Intake:
+    """Load the CSV exports at ``path`` into a job's output, with a ``profile`` of their lines."""
+    intake = Intake(spark, outputs.path(INTAKE))
+    intake.store(exports.read_exports(spark, path))
+    outputs.report("profile", transaction_profile(intake.raw_lines()))
+    return intake
 
 
 def restore_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
@@ -66,10 +106,14 @@ def restore_archive(spark: SparkSession, data_dir: str, path: str | None = None)
     return restore_exports(archive, path or scratch_folder(spark, "landing"))
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Write a small summary table to the log."""
-    for row in as_result(summary).take(MAX_LOGGED_ROWS):
-        log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+def log_rows(title: str, summary: DataFrame) -> None:
+    """Show the first rows of a published summary in the log, if anyone is listening."""
+    if log.isEnabledFor(logging.INFO):
+        rows = as_result(summary).take(MAX_LOGGED_ROWS + 1)
+        for row in rows[:MAX_LOGGED_ROWS]:
+            log.info("%s: %s", title, ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+        if len(rows) > MAX_LOGGED_ROWS:
+            log.info("%s: see the published table for the other rows", title)
 
 
 def as_result(df: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Jobs that turn invoice lines into examples for churn models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.execution import run_concurrently
 from tillwise.functions.dates import timestamp
 from tillwise.operators import evaluation, features, history, splits
 from tillwise.operators.cleaning import reference_time
 from tillwise.operators.features import FEATURES
 from tillwise.operators.rfm import CHURN_DAYS
 from tillwise.operators.scaling import Scaling
-from tillwise.plans.common import Outputs, as_result, log, read_clean_lines, report
+from tillwise.plans.common import Outputs, as_result, load_exports, read_clean_lines
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +20,35 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(features.customer_totals(lines, timestamp(reference_time(lines))))
 
 
-def churn_features(spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Build each customer's 18 behavioural features and inactivity label."""
-    customers = features.labelled_behaviour(read_clean_lines(spark, data_dir), churn_days)
-    log.info("Features, in order: %s", ", ".join(FEATURES))
-    report("Churn", features.churn_rate(customers))
-    return as_result(features.complete_features(customers))
+def churn_features(
+    spark: SparkSession,
+    data_dir: str,
+    churn_days: int = CHURN_DAYS,
+    as_of: datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Build each customer's 18 behavioural features and inactivity label.
+
+    The reference time ``as_of`` filters nothing. Publishes ``feature_names`` and ``churn_rate``.
+    """
+    outputs = Outputs(spark, output, "churn_features")
+    return _build_features(read_clean_lines(spark, data_dir), churn_days, as_of, outputs)
+
+
+def features_from_export(
+    spark: SparkSession,
+    export: str,
+    churn_days: int = CHURN_DAYS,
+    as_of: datetime | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Build the churn features from a CSV export of any size, setting aside what is unreadable.
+
+    Publishes the loaded lines and their ``profile``, ``feature_names`` and ``churn_rate``.
+    """
+    outputs = Outputs(spark, output, "features_from_export")
+    lines = load_exports(spark, export, outputs).clean_lines()
+    return _build_features(lines, churn_days, as_of, outputs)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +109,18 @@ def churn_backtest_examples(
     lines = read_clean_lines(spark, data_dir)
     cutoffs = history.backtest_cutoffs(lines, horizon_days)
     return as_result(history.backtest_examples(lines, cutoffs, horizon_days))
+
+
+def _build_features(
+    lines: DataFrame, churn_days: int, as_of: datetime | None, outputs: Outputs
+) -> DataFrame:
+    spark, customers = lines.sparkSession, features.labelled_behaviour(lines, churn_days, as_of)
+    examples, *_ = run_concurrently(
+        spark,
+        [
+            lambda: features.complete_features(customers),
+            lambda: outputs.report("feature_names", features.feature_list(spark)),
+            lambda: outputs.report("churn_rate", features.churn_rate(customers)),
+        ],
+    )
+    return as_result(examples)

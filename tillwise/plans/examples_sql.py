@@ -8,7 +8,7 @@ _NAMES = ", ".join(FEATURES)
 _FILLED = ", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURES)
 
 
-def _features(lines: str) -> str:
+def features_of(lines: str) -> str:
     """SQL for the features of lines that carry their reference time as ``as_of``.
 
     Ratios are taken between whole numbers, so that equal quotients tie exactly.
@@ -24,7 +24,7 @@ def _features(lines: str) -> str:
            total_items / nullif(frequency, 0) AS avg_basket_size,
            {whole_days("first_purchase", "as_of")} AS tenure_days,
            recency AS recency_days,
-           30 * frequency / (tenure_days + 30) AS orders_per_month,
+           30 * frequency / nullif(tenure_days + 30, 0) AS orders_per_month,
            weekend_lines / lines AS weekend_ratio,
            recent::DOUBLE AS recent_revenue,
            earlier::DOUBLE AS prior_revenue,
@@ -62,7 +62,7 @@ GROUP BY customer_id
 """
 
 CHURN_FEATURES = f"""
-SELECT * EXCLUDE (as_of) FROM {_features(f"(SELECT *, {REFERENCE_TIME} AS as_of FROM {LINES})")}
+SELECT * EXCLUDE (as_of) FROM {features_of(f"(SELECT *, {REFERENCE_TIME} AS as_of FROM {LINES})")}
 """
 
 FEATURE_MATRIX = f"SELECT customer_id, {_FILLED}, is_churned FROM ({CHURN_FEATURES})"
@@ -140,5 +140,5 @@ SELECT as_of AS cutoff, customer_id, {_NAMES},
            WHERE later.customer_id = known.customer_id
              AND invoice_ts >= as_of AND invoice_ts < as_of + INTERVAL 90 DAY
        ))::INT AS will_churn
-FROM {_features(_LINES_BY_CUTOFF)} AS known
+FROM {features_of(_LINES_BY_CUTOFF)} AS known
 """

@@ -1,11 +1,13 @@
 """Jobs that train, compare and apply churn models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import materialize, run_concurrently
+from tillwise.execution import join_lookup, materialize, run_concurrently
 from tillwise.functions.dates import timestamp
-from tillwise.operators import evaluation, history, profiles
+from tillwise.operators import evaluation, history, profiles, splits
 from tillwise.operators.classifiers import (
     BOOSTED,
     FOREST,
@@ -13,34 +15,87 @@ from tillwise.operators.classifiers import (
     TOP_FEATURES,
     TREE_KINDS,
     ChurnModel,
+    ModelSettings,
     Trainer,
     top_features,
 )
 from tillwise.operators.cleaning import SALE_COLUMNS, clean_messages
 from tillwise.operators.comparison import Experiment
-from tillwise.operators.features import churn_features, with_measures
+from tillwise.operators.features import (
+    FEATURES,
+    UNREVEALING_FEATURES,
+    churn_features,
+    with_measures,
+)
 from tillwise.operators.linear_models import coefficient_table, score_with_terms
 from tillwise.operators.rfm import CHURN_DAYS, MEASURES
 from tillwise.operators.segments import Segmentation
-from tillwise.plans.common import Outputs, as_result, read_clean_lines, report
+from tillwise.plans.common import Outputs, as_result, log_rows, read_clean_lines
 from tillwise.sources.inputs import read_input
 
 SEGMENTATION, CHURN_MODEL, KNOWN_CUSTOMERS = "segmentation", "churn_model", "known_customers"
 
 
 def compare_churn_models(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    features: Sequence[str] = FEATURES,
+    target: str = "is_churned",
+    test_share: float = splits.TEST_SHARE,
+    seed: int = splits.SEED,
+    max_tree_rows: int = ModelSettings.max_tree_rows,
 ) -> DataFrame:
     """Compare logistic, forest and boosted models on held-out customers and by cross-validation.
 
-    Publishes the models, their test predictions, per-class reports and fold scores.
+    ``target`` is a 0/1 column of the churn features, or a condition on them in SQL. Publishes the
+    models, the split, their test predictions, per-class reports and fold scores.
     """
-    comparison = Experiment(churn_features(read_clean_lines(spark, data_dir))).compare()
+    examples = churn_features(read_clean_lines(spark, data_dir))
+    label = target if target in examples.columns else "target"
+    labelled = examples.withColumn(label, F.expr(target).cast("int"))
+    settings = ModelSettings(seed=seed, max_tree_rows=max_tree_rows)
+    experiment = Experiment(labelled, features, label, test_share, settings=settings)
     outputs = Outputs(spark, output, "compare_churn_models")
-    outputs.publish_all(comparison.outputs())
-    report("Split", comparison.split_summary)
-    report("Test", outputs.table("classification_report").read())
-    return comparison.metrics
+    comparison = experiment.compare(deliver=outputs.publish_model)
+    outputs.publish_all({**comparison.details(), "model_comparison": comparison.metrics})
+    for name in ("split_summary", "classification_report"):
+        log_rows(name, outputs.table(name).read())
+    return outputs.table("model_comparison").read()
+
+
+def compare_models_on_chosen_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    features: Sequence[str] = UNREVEALING_FEATURES,
+    target: str = "is_churned",
+    test_share: float = 0.2,
+    seed: int = 7,
+) -> DataFrame:
+    """Compare the three models, by default without the features that give the label away."""
+    metrics = compare_churn_models(spark, data_dir, output, features, target, test_share, seed)
+    return metrics.select(
+        "model",
+        F.lit(len(features)).alias("features"),
+        "train_rows",
+        "test_rows",
+        (F.col("fn") + F.col("tp")).alias("test_churned"),
+        *metrics.drop("model", "train_rows", "test_rows").columns,
+    )
+
+
+def fitted_model_roc_curves(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train the three models, and give each one's ROC curve and its area on held-out customers.
+
+    Publishes the labels and probabilities behind the curves as ``test_predictions``.
+    """
+    tested = Experiment(churn_features(read_clean_lines(spark, data_dir))).test()
+    stored = Outputs(spark, output, "fitted_model_roc_curves").publish("test_predictions", tested)
+    areas = evaluation.ranking_metrics(stored).select("model", "roc_auc")
+    return join_lookup(evaluation.roc_curve(stored), areas, ["model"])
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +141,16 @@ def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_forecast(
-    spark: SparkSession, data_dir: str, model: str = LOGISTIC, horizon_days: int = CHURN_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    model: str = LOGISTIC,
+    horizon_days: int = CHURN_DAYS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Forecast who will buy nothing for a horizon: train on one period and check on the next."""
+    """Forecast who will buy nothing for a horizon: train on one period and check on the next.
+
+    Publishes the later period's ROC AUC and average precision as ``forecast_metrics``.
+    """
     lines = read_clean_lines(spark, data_dir)
     cutoffs = history.backtest_cutoffs(lines, horizon_days)
     examples = materialize(history.backtest_examples(lines, cutoffs, horizon_days))
@@ -96,7 +158,8 @@ def churn_forecast(
     fitted = Trainer(examples.where(~is_later), label="will_churn").fit(model)
     forecast = fitted.score(examples.where(is_later))
     outcomes = forecast.withColumnRenamed("will_churn", "label")
-    report("Forecast", evaluation.ranking_metrics(outcomes, ["cutoff"]))
+    metrics = evaluation.ranking_metrics(outcomes, ["cutoff"])
+    Outputs(spark, output, "churn_forecast").report("forecast_metrics", metrics)
     return forecast.select("customer_id", "recency_days", "will_churn", "probability", "prediction")
 
 

@@ -1,5 +1,7 @@
 """Jobs that report on customer profiles: segment statistics and the dashboard's panels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.probabilities import DEFAULT_THRESHOLD
@@ -50,18 +52,30 @@ def dashboard_report(spark: SparkSession, data_dir: str, output: str | None = No
     """
     outputs = Outputs(spark, output, "dashboard_report")
     views = _views(spark, data_dir)
-    selection = outputs.publish("scatter_points", _selection(spark, data_dir))
-    outputs.publish_all(
-        {
-            "segment_revenue": dashboard.segment_revenue(selection),
-            "churn_histogram": dashboard.churn_histogram(selection),
-            "top_at_risk": dashboard.top_at_risk(selection),
-            "campaign_audiences": dashboard.campaign_audiences(selection, views),
-        }
-    )
+    selection = _publish_panels(_profiles(spark, data_dir), views, outputs)
     return as_result(dashboard.headline_figures(selection, views))
 
 
+def dashboard_view(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segments: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None,
+    min_revenue: float | None = None,
+    max_revenue: float | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Serve the dashboard for a filter that isn't saved: each segment's figures, and all panels.
+
+    A setting that is left out doesn't restrict.
+    """
+    outputs = Outputs(spark, output, "dashboard_view")
+    view = dashboard.single_view(spark, segments, countries, min_revenue, max_revenue, threshold)
+    selection = _publish_panels(_profiles(spark, data_dir), view, outputs)
+    return as_result(dashboard.segment_figures(selection, view).drop("filter_id"))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the choices for the dashboard's controls."""
     return dashboard.filter_options(_profiles(spark, data_dir))
@@ -109,6 +123,19 @@ def dashboard_cube(
     return as_result(dashboard.headline_cube(_profiles(spark, data_dir), threshold))
 
 
+def _publish_panels(customers: DataFrame, views: DataFrame, outputs: Outputs) -> DataFrame:
+    selection = outputs.publish("scatter_points", dashboard.select_customers(customers, views))
+    outputs.publish_all(
+        {
+            "segment_revenue": dashboard.segment_revenue(selection),
+            "churn_histogram": dashboard.churn_histogram(selection),
+            "top_at_risk": dashboard.top_at_risk(selection),
+            "campaign_audiences": dashboard.campaign_audiences(selection, views),
+        }
+    )
+    return selection
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "customer_profiles")
 

@@ -136,3 +136,20 @@ SELECT CASE grouping(segment_label, country)
 FROM (SELECT *, {_above("0.5")} AS at_risk FROM customer_profiles)
 GROUP BY CUBE (segment_label, country)
 """
+
+DASHBOARD_VIEW = """
+SELECT segment_label, count(customer_id) AS customers,
+       coalesce(sum(monetary), 0)::DOUBLE AS revenue,
+       count(*) FILTER (at_risk) AS at_risk_customers,
+       coalesce(sum(monetary) FILTER (at_risk), 0)::DOUBLE AS revenue_at_risk,
+       (SELECT count(*) FROM customer_profiles) AS total_customers,
+       (SELECT coalesce(sum(monetary), 0)::DOUBLE FROM customer_profiles) AS total_revenue,
+       (SELECT avg(avg_order_value) FROM customer_profiles) AS avg_order_value,
+       (SELECT avg(if(churn_probability > 0.5 AND NOT isnan(churn_probability), 100, 0))
+        FROM customer_profiles) AS churn_risk_pct
+FROM (SELECT unnest(['Champions', 'Loyal', 'At Risk', 'Dormant']) AS segment_label) LEFT JOIN (
+    SELECT *, churn_probability > 0.5 AND NOT isnan(churn_probability) AS at_risk
+    FROM customer_profiles
+) USING (segment_label)
+GROUP BY segment_label
+"""

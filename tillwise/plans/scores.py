@@ -7,10 +7,11 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.execution import run_concurrently
 from tillwise.operators import estimates, history, rfm
 from tillwise.operators.cleaning import clean_messages, reference_time
 from tillwise.operators.scaling import Scaling
-from tillwise.plans.common import Outputs, as_result, read_clean_lines, report
+from tillwise.plans.common import Outputs, as_result, read_clean_lines
 from tillwise.sources.inputs import read_input
 
 MID_2025 = datetime(2025, 7, 1)
@@ -18,11 +19,21 @@ INACTIVITY_THRESHOLDS = (30, 60, 90, 120, 180, 365)
 SNAPSHOT_MONTHS = 12
 
 
-def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 (best) to 5 on recency, frequency and monetary value."""
+def rfm_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every customer from 1 (best) to 5 on recency, frequency and monetary value.
+
+    Publishes a ``measure_summary``; ``rfm_describe`` gives the quartiles as well.
+    """
     measures = rfm.rfm_measures(read_clean_lines(spark, data_dir))
-    report("Measures", measures.select(*rfm.MEASURES).summary())
-    return as_result(rfm.rfm_scores(measures))
+    outputs = Outputs(spark, output, "rfm_table")
+    scores, _ = run_concurrently(
+        spark,
+        [
+            lambda: rfm.rfm_scores(measures),
+            lambda: outputs.report("measure_summary", rfm.summarize_measures(measures)),
+        ],
+    )
+    return as_result(scores)
 
 
 def rfm_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.execution import materialize, run_concurrently
+from tillwise.execution import materialize, pin, run_concurrently
 from tillwise.functions.dates import timestamp
 from tillwise.operators import cluster_quality, kmeans, rfm, stored_segments
 from tillwise.operators.cleaning import reference_time
 from tillwise.operators.history import measures_then_and_now
 from tillwise.operators.profiles import segment_box_plots, segment_summary
 from tillwise.operators.scaling import Scaling
-from tillwise.operators.segments import SEGMENT_COUNT, SEGMENT_NAMES, Segmentation, segment_within
-from tillwise.plans.common import as_result, read_clean_lines, report
+from tillwise.operators.segments import (
+    SEGMENT_COUNT,
+    SEGMENT_NAMES,
+    Segmentation,
+    segment_choices,
+    segment_within,
+)
+from tillwise.plans.common import (
+    Outputs,
+    as_result,
+    load_exports,
+    read_clean_lines,
+    restore_archive,
+)
 from tillwise.sources.inputs import read_input
 
 MIGRATION_DAYS = 90
@@ -32,16 +44,52 @@ def k_sweep(
     return cluster_quality.k_sweep(measures, rfm.MEASURES, ks, seed=seed)
 
 
+def segment_choices_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segments: int = SEGMENT_COUNT,
+    ks: Sequence[int] = cluster_quality.K_RANGE,
+    seed: int = kmeans.SEED,
+) -> DataFrame:
+    """Load the archived exports, and show the named segments that each number of them would give.
+
+    Publishes the loaded lines, the ``k_sweep`` curves, and every customer's place among
+    ``segments`` segments as ``customer_segments``.
+    """
+    outputs = Outputs(spark, output, "segment_choices")
+    load_exports(spark, restore_archive(spark, data_dir), outputs)
+    measures = rfm.rfm_measures(read_clean_lines(spark, outputs.folder))
+    sweep, chosen = run_concurrently(
+        spark,
+        [
+            lambda: pin(cluster_quality.sweep_clusterings(measures, rfm.MEASURES, ks, seed=seed)),
+            lambda: Segmentation.fit(measures, segments, seed=seed),
+        ],
+    )
+    curves = sweep.select(*cluster_quality.CURVE_COLUMNS)
+    outputs.publish_all({"k_sweep": curves, "customer_segments": chosen.assign(measures)})
+    return segment_choices(sweep)
+
+
 def customer_segments(
-    spark: SparkSession, data_dir: str, segments: int = SEGMENT_COUNT, seed: int = kmeans.SEED
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = SEGMENT_COUNT,
+    seed: int = kmeans.SEED,
+    output: str | None = None,
 ) -> DataFrame:
-    """Cluster all customers on the three measures, and name the segments by their mean spend."""
+    """Cluster all customers on the three measures, and name the segments by their mean spend.
+
+    Publishes each segment's size, share and mean measures as ``segment_summary``.
+    """
     measures = rfm.rfm_measures(read_clean_lines(spark, data_dir))
     segmentation, scores = run_concurrently(
         spark,
         [lambda: Segmentation.fit(measures, segments, seed=seed), lambda: rfm.rfm_scores(measures)],
     )
-    report("Segment", segment_summary(segmentation.assign(measures)))
+    summary = segment_summary(segmentation.assign(measures))
+    Outputs(spark, output, "customer_segments").report("segment_summary", summary)
     return as_result(segmentation.assign(scores))
 
 

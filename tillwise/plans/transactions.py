@@ -3,38 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.execution import local_frame
 from tillwise.operators import anomalies, cleaning, estimates
 from tillwise.operators.intake import Intake, file_report
-from tillwise.plans.common import Outputs, as_result, log, read_clean_lines, report, restore_archive
+from tillwise.plans.common import (
+    CLEAN_LINES,
+    Outputs,
+    as_result,
+    load_exports,
+    log,
+    read_clean_lines,
+    read_lines,
+    restore_archive,
+)
 from tillwise.sources import exports
 from tillwise.sources.archive import archived_file_id
 from tillwise.sources.inputs import LINE_COLUMNS, read_input
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the valid sales lines with their revenue."""
-    raw = read_input(spark, data_dir, "invoice_lines")
+    """Publish the valid sales lines with their revenue, and the ``row_counts``."""
+    raw = read_lines(spark, data_dir)
     outputs = Outputs(spark, output, "clean_transactions")
-    lines = outputs.publish("clean_lines", cleaning.clean_lines(raw))
-    log.info("Cleaning kept %d of %d lines", lines.count(), raw.count())
+    lines = outputs.publish(CLEAN_LINES, cleaning.clean_lines(raw))
+    counts = lines.count(), raw.count()
+    log.info("Cleaning kept %d of %d lines", *counts)
+    outputs.publish("row_counts", local_frame(spark, [counts], "clean_rows long, raw_rows long"))
     return as_result(lines)
 
 
 def transaction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the history before and after cleaning, with its reference time."""
-    return as_result(cleaning.transaction_profile(read_input(spark, data_dir, "invoice_lines")))
+    return as_result(cleaning.transaction_profile(read_lines(spark, data_dir)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for every line by the first rule that drops it, and publish those for review."""
-    raw = read_input(spark, data_dir, "invoice_lines")
+    raw = read_lines(spark, data_dir)
     Outputs(spark, output, "cleaning_funnel").publish("dropped_lines", cleaning.dropped_lines(raw))
     return as_result(cleaning.cleaning_funnel(raw))
 
 
 def customer_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's returned items per item bought."""
-    return anomalies.return_rates(read_input(spark, data_dir, "invoice_lines"))
+    return anomalies.return_rates(read_lines(spark, data_dir))
 
 
 def spend_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +99,4 @@ def set_aside_records(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def _load_archive(spark: SparkSession, data_dir: str, outputs: Outputs) -> Intake:
-    intake = Intake(spark, outputs.path("intake"))
-    intake.store(exports.read_exports(spark, restore_archive(spark, data_dir)))
-    report("Loaded", cleaning.transaction_profile(intake.raw_lines()))
-    return intake
+    return load_exports(spark, restore_archive(spark, data_dir), outputs)

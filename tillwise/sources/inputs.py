@@ -1,6 +1,10 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, FractionalType, StructType
+
+from tillwise.sources.paths import exists
+from tillwise.sources.tables import Table
 
 LINE_TYPES = {
     "invoice_no": "string",
@@ -44,6 +48,26 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table ``name``, as plain Parquet or as a job published it."""
+    return exists(spark, input_path(data_dir, name)) or Table(spark, f"{data_dir}/{name}").exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """Read one of the input tables, from ``<name>.parquet`` or else a published ``<name>``.
+
+    Money keeps the type that it was stored with, so no precision is lost. A folder with no
+    readable Parquet, or with none of the table's columns, is an error and not an empty table.
+    """
+    path, declared = input_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    published = Table(spark, path if exists(spark, path) else f"{data_dir}/{name}")
+    if published.exists():
+        return published.read().select(*declared.names)
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    if not stored.keys() & declared.names:
+        raise ValueError(f"{path} has none of the columns of {name}.")
+    for field in declared:
+        kind = stored.get(field.name)
+        if isinstance(field.dataType, DecimalType) and isinstance(kind, FractionalType):
+            field.dataType = kind
+    return spark.read.schema(declared).parquet(path)

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +46,11 @@ def in_fold_zero(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
+def id_hash() -> Column:
+    """A number from 0 to 1 that is spread evenly over the ids, for repeatable samples."""
+    return F.xxhash64("doc_id") / 2.0**64 + 0.5
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], dict],

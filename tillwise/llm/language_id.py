@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import crf
 from tillwise.llm.arrays import RollingHash, as_lists, mix, run_bounds
-from tillwise.llm.documents import SPACE, map_slices, texts
+from tillwise.llm.documents import SPACE, id_hash, map_slices, texts
 from tillwise.llm.groups import settle
 from tillwise.llm.words import Characters, Words
 
@@ -41,7 +41,7 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class LanguageTagger:
-    """A fitted model. ``lexicon`` gives frequent words a number for the languages that share them."""
+    """A fitted model. ``lexicon`` numbers frequent words by the languages that share them."""
 
     languages: tuple[str, ...]
     lexicon: dict[str, int]
@@ -114,10 +114,13 @@ def _sample(documents: DataFrame, passages: int) -> list[tuple[str, str]]:
         return F.col(column).rlike(r"\p{L}")
 
     labelled = texts(documents, "lang").where(F.col("lang").isNotNull())
-    ids = labelled.where(has_letter("text")).select("doc_id", "lang")
-    chosen = settle(first_per_language(ids, F.xxhash64("doc_id")))
-    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
+    ids = settle(labelled.where(has_letter("text")).select("doc_id", "lang"))
+    sizes = settle(ids.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The documents are labelled with more than {MAX_LANGUAGES} languages.")
+    is_likely = id_hash() * F.col("count") <= 2 * passages
+    shortlist = ids.join(F.broadcast(sizes), "lang").where(is_likely)
+    chosen = first_per_language(shortlist, id_hash(), "doc_id")
     passage = F.lit(rf"(?:[^ ]{{1,40}}+ ?){{1,{PASSAGE_WORDS}}}")
     cut = F.regexp_extract_all(F.regexp_replace("text", f"{SPACE}+", " "), passage, 0)
     candidates = (

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillwise.llm.arrays import RollingHash, as_lists, mix, run_bounds
-from tillwise.llm.documents import map_slices, texts
+from tillwise.llm.documents import id_hash, map_slices, texts
 from tillwise.llm.groups import settle
 from tillwise.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from tillwise.llm.text_statistics import ratio, text_statistics
@@ -83,8 +83,9 @@ class QualityScorer:
         cls, documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
     ) -> "QualityScorer":
         """Fit to the ``posterior`` of at most ``max_documents``, chosen by a hash of their ids."""
-        by_id = labels.groupBy("doc_id").agg(F.avg("posterior").alias("posterior"))
-        chosen = settle(by_id.orderBy(F.xxhash64("doc_id")).limit(max_documents))
+        shortlist = labels.where(id_hash() * labels.count() <= 2 * max_documents)
+        by_id = shortlist.groupBy("doc_id").agg(F.avg("posterior").alias("posterior"))
+        chosen = settle(by_id.orderBy(id_hash(), "doc_id").limit(max_documents))
         if not (count := chosen.count()):
             return cls(np.zeros(1 << FEATURE_BITS), 0.0)
         schema = StructType().add("posterior", "double").add("features", VectorUDT())
@@ -159,7 +160,8 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
         return 3 if character.isdigit() else 4 if character in ".,;:" else 5 + (character in "!?")
 
     characters = Characters(vocabulary)
-    kinds, first, last = characters.classify(kind), characters.bounds[:-1], characters.bounds[1:] - 1
+    kinds = characters.classify(kind)
+    first, last = characters.bounds[:-1], characters.bounds[1:] - 1
     return kinds[first] << 6 | kinds[np.maximum(last - 1, first)] << 3 | kinds[last]
 
 

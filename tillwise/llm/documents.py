@@ -89,26 +89,42 @@ def id_bit() -> Column:
     return F.expr("shiftleft(1L, int(doc_id & 63))")
 
 
-def sieve(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose ``doc_id`` is in ``wanted``, and perhaps others, without shuffling them.
 
     The ids are folded into a bitmap of at most ``SIEVE_ROWS`` rows, which is safe to broadcast
     for any corpus. It is exact for up to 134 million consecutive ids, and lets more through as
-    it fills up.
+    it fills up. With ``how="anti"``, the result is the rows that it holds back.
     """
     slot = F.pmod(id_block(), F.lit(SIEVE_ROWS))
-    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(id_bit()).alias("_bits"))
-    marked = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(id_bit()) != 0)
-    return corpus.join(F.broadcast(bitmap), marked, "semi")
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(id_bit()).alias("bits"))
+    marked = (slot == bitmap.slot) & (bitmap.bits.bitwiseAND(id_bit()) != 0)
+    return rows.join(F.broadcast(bitmap), marked, how)
 
 
-def keep_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose ``doc_id`` is in ``kept``."""
-    return documents.join(kept.select("doc_id"), "doc_id", "semi").select(documents["*"])
+def revise(
+    documents: DataFrame, notes: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``change`` to the documents that a stored table has ``notes`` on, one per ``doc_id``.
+
+    Only they, and any others that pass the sieve, are shuffled. ``change`` gets each as a struct
+    ``row`` beside its notes, which are null for those others, and returns the rows to go on with.
+    """
+    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    changed = change(sieve(rows, notes).join(notes, "doc_id", "left"))
+    return sieve(rows, notes, "anti").select("row.*").union(changed.select("row.*"))
 
 
-def keep_one_row(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """Like ``keep_rows``, but a repeated id keeps only one row: that with the greatest text."""
-    rows = keep_rows(documents, kept).select("doc_id", F.struct("*").alias("row"))
+def keep_rows(documents: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
+    """The documents, unchanged, that are ``kept`` in ``verdicts``, which has a row for each row.
+
+    With ``once``, a repeated id keeps only one row: that with the greatest text.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    allowed = F.when(~F.col("kept"), 0).when(F.lit(once) & (F.col("rows") > 1), 1).alias("allowed")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("number", number).where("number = 1").select("row.*")
+    return revise(
+        documents,
+        settle(by_id.select("doc_id", allowed).dropna()),
+        lambda rows: rows.withColumn("number", number).where("coalesce(number <= allowed, true)"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import keep_one_row, sieve, texts
+from tillwise.llm.documents import keep_rows, sieve, texts
 from tillwise.llm.groups import settle, with_group_totals
 
 PREFIX_CHARACTERS = 256
@@ -42,7 +42,7 @@ def exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> D
 
 def drop_exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> DataFrame:
     """One row of ``documents`` for each distinct text: the one with the largest id."""
-    return keep_one_row(documents, exact_duplicates(documents, prefix).where("kept"))
+    return keep_rows(documents, exact_duplicates(documents, prefix), once=True)
 
 
 def _with_company(outlines: DataFrame, *keys: str) -> DataFrame:

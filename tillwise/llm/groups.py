@@ -23,7 +23,7 @@ BUCKETS_PER_TASK = 16
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     return session_defaults(spark, {setting: "true"})
 

@@ -45,7 +45,10 @@ _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 
 @dataclass(frozen=True)
 class Level:
-    """One order's table: its folder, its statistics per n-gram, and sums over all its n-grams."""
+    """One order's table: its folder, its statistics per n-gram, and sums over all its n-grams.
+
+    ``counts_of_counts`` says how many have an adjusted count of 1, 2, 3, 4 and more.
+    """
 
     folder: str
     width: int
@@ -123,7 +126,7 @@ class LanguageModel:
         probability = np.full(tokens.size, 1 / outcomes)
         # By the position after a context: its total, and how much of that discounting sets free.
         total = np.full(tokens.size + 1, float(first.adjusted))
-        freed = np.full(tokens.size + 1, first.discounts()[[1, 2, 3, 3, 3]] @ first.counts_of_counts)
+        freed = np.full_like(total, first.discounts()[[1, 2, 3, 3, 3]] @ first.counts_of_counts)
         for length, (level, table) in enumerate(zip(self._levels, self._tables), 1):
             ends, addresses, which = tokens.ngrams(length)
             found, discounts = table.look_up(addresses), level.discounts()
@@ -216,7 +219,8 @@ def _store(dealt: DataFrame, folder: str, layout: Layout, width: int) -> tuple[i
         adjusted = _adjusted(counts.T).astype(np.int64)
         tally = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
         summary = [int(counts[_COUNT].sum()), int(adjusted.sum()), *tally.tolist()]
-        yield {"shard": [shard], "content": [layout.serialize(addresses, counts)], "sums": [summary]}
+        content = layout.serialize(addresses, counts)
+        yield {"shard": [shard], "content": [content], "sums": [summary]}
 
     schema, observation = "shard long, content binary, sums array<long>", Observation()
     shards = reduce_buckets(dealt, 1 << layout.shard_bits, _record_type(width), build, schema)

@@ -65,7 +65,7 @@ def judge_quality(
 
 def drop_low_quality(documents: DataFrame, **settings: float) -> DataFrame:
     """The rows of ``documents`` that ``judge_quality`` keeps with the given settings."""
-    return keep_rows(documents, judge_quality(documents, **settings).where("kept"))
+    return keep_rows(documents, judge_quality(documents, **settings))
 
 
 def _coordinates() -> dict[str, Column]:

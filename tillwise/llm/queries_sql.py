@@ -1,9 +1,9 @@
-"""DuckDB SQL that states the exactly defined columns of ``queries``, for the tests to compare with."""
+"""DuckDB SQL that states the exactly defined columns of ``queries``, for the tests."""
 
 _TEXTS = "SELECT doc_id, coalesce(text, '') AS text FROM documents WHERE doc_id IS NOT NULL"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _WORDS = f"SELECT doc_id, text, regexp_extract_all(text, {_WORD}) AS words FROM ({_TEXTS})"
-_PLACED_WORDS = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM d"
+_PLACED = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM d"
 
 
 def _windows(width: int) -> str:
@@ -16,7 +16,7 @@ def _windows(width: int) -> str:
 
 
 SUBSTRING_DEDUP = f"""
-WITH d AS ({_WORDS}), placed AS ({_PLACED_WORDS}), windows AS ({_windows(50)}),
+WITH d AS ({_WORDS}), placed AS ({_PLACED}), windows AS ({_windows(50)}),
 repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM repeats),
 kept AS (
@@ -35,12 +35,12 @@ FROM ({_TEXTS}) WINDOW copies AS (PARTITION BY text)
 """
 
 BASE_QUALITY_RULES = f"""
-WITH d AS ({_WORDS}), placed AS ({_PLACED_WORDS}), windows AS ({_windows(8)}),
+WITH d AS ({_WORDS}), placed AS ({_PLACED}), windows AS ({_windows(8)}),
 repeats AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 8)) AS place FROM repeats),
 counted AS (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY doc_id),
 lined AS (
-    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
+    SELECT *, [line FOR line IN split(text, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM d
 )
 SELECT doc_id, len(words) AS n_words,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import trigrams
-from tillwise.llm.documents import sieve, texts
+from tillwise.llm.documents import revise, sieve, texts
 from tillwise.llm.groups import settle
 
 MARKER = "[REDACTED]"
@@ -115,24 +115,9 @@ def redact_secrets(
     A changed text gets its new length in ``n_chars``, if there is such a column. Rows without a
     secret, null texts among them, stay as they are.
     """
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    gaps = (
-        find_secrets(documents, rules)
-        .select(
-            "doc_id",
-            "start",
-            F.max("end").over(in_order).alias("begin"),
-            F.lead("start").over(in_order).alias("stop"),
-        )
-        .withColumn("is_gap", F.coalesce(F.col("stop") > F.col("begin"), F.lit(True)))
-        .groupBy("doc_id")
-        .agg(
-            F.min("start").alias("first_secret"),
-            F.sort_array(F.collect_list(F.when(F.col("is_gap"), F.struct("begin", "stop")))).alias(
-                "gaps"
-            ),
-        )
-    )
+    row = F.col("row").withField("text", F.col("redacted"))
+    if length_type := dict(documents.dtypes).get("n_chars"):
+        row = row.withField("n_chars", F.length("redacted").cast(length_type))
 
     def marker_and_gap(gap: Column) -> Column:
         size = F.coalesce(4 * (gap.stop - gap.begin), F.length("wide"))
@@ -140,23 +125,32 @@ def redact_secrets(
         # A byte-order mark of our own keeps the decoder from swallowing one in the text.
         return F.decode(F.concat(F.lit(f"\ufeff{marker}".encode("utf-32-be")), kept), "UTF-32")
 
-    # At four bytes to a character, each gap is found without counting through the text.
-    changed, original = F.col("gaps").isNotNull(), F.make_valid_utf8("row.text")
-    redacted = F.concat(
-        F.left(original, F.col("first_secret").cast("int")),
-        F.array_join(F.transform("gaps", marker_and_gap), ""),
-    )
-    row = F.col("row").withField("text", F.col("redacted"))
-    if length_type := dict(documents.dtypes).get("n_chars"):
-        row = row.withField("n_chars", F.length("redacted").cast(length_type))
+    def redact(rows: DataFrame) -> DataFrame:
+        has_secret, text = F.col("gaps").isNotNull(), F.make_valid_utf8("row.text")
+        opening = F.left(text, F.col("first_secret").cast("int"))
+        redacted = F.concat(opening, F.array_join(F.transform("gaps", marker_and_gap), ""))
+        # At four bytes to a character, each gap is found without counting through the text.
+        return (
+            rows.withColumn("wide", F.when(has_secret, F.encode(text, "UTF-32")))
+            .withColumn("redacted", F.when(has_secret, redacted))
+            .select(F.when(has_secret, row).otherwise(F.col("row")).alias("row"))
+        )
+
+    return revise(documents, settle(_gaps(find_secrets(documents, rules))), redact)
+
+
+def _gaps(secrets: DataFrame) -> DataFrame:
+    """Where each document's ``first_secret`` starts, and the ``gaps`` of plain text after that."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    begin, stop = F.max("end").over(in_order), F.lead("start").over(in_order)
+    gap = F.when(stop.isNull() | (stop > begin), F.struct(begin.alias("begin"), stop.alias("stop")))
     return (
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.struct("*").alias("row"))
-        .join(gaps, "doc_id", "left")
-        .withColumn("wide", F.when(changed, F.encode(original, "UTF-32")))
-        .withColumn("redacted", F.when(changed, redacted))
-        .select(F.when(changed, row).otherwise(F.col("row")).alias("row"))
-        .select("row.*")
+        secrets.withColumn("gap", gap)
+        .groupBy("doc_id")
+        .agg(
+            F.min("start").alias("first_secret"),
+            F.sort_array(F.collect_list("gap")).alias("gaps"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ from tillwise.execution import broadcast_if_small
 from tillwise.llm.arrays import bounds_of, positions_within
 from tillwise.llm.bit_slices import close_pairs
 from tillwise.llm.components import connected_components, unite
-from tillwise.llm.documents import keep_one_row, map_slices, texts
+from tillwise.llm.documents import keep_rows, map_slices, texts
 from tillwise.llm.groups import settle, with_group_totals
 from tillwise.llm.words import Words, joined
 
@@ -71,7 +71,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``documents`` for each component: the one with the smallest id."""
     grouped = near_duplicates(documents, shingle, max_distance)
-    return keep_one_row(documents, grouped.where("doc_id = component_id"))
+    verdicts = grouped.selectExpr("doc_id", "doc_id = component_id AS kept")
+    return keep_rows(documents, verdicts, once=True)
 
 
 def group_fingerprints(

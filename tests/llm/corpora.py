@@ -17,13 +17,13 @@ ODD_TEXTS = [
     "one",
     "  Two\twords\n",
     "12 34 !!",
-    "no break and wide spaces \x1c\x85 stay inside words",
-    "﻿ÉTÉ İstanbul ΟΔΟΣ é 😀 漢字 \x00",
+    "no\u00a0break and\u2003wide spaces \x1c\x85 stay inside words",
+    "\ufeffÉTÉ İstanbul ΟΔΟΣ e\u0301 😀 漢字 \x00",
     "x" * 70_000,
     "again and " * 3_000,
 ]
 # Columns that are named like those which the operators use inside.
-CLASHING = ["row", "number", "kept", "count", "group", "gaps", "_salt", "_slot", "length", "a.b c"]
+CLASHING = ["row", "number", "kept", "count", "group", "gaps", "_salt", "slot", "length", "a.b c"]
 
 
 def words_of(text):

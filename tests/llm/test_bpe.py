@@ -14,10 +14,11 @@ from tillwise.llm.backtracking import BacktrackingEncoder
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *" \t\n\x1c\x85 　'.,!<>/×÷ßÿÉİΣ́K²٣",
+    *" \t\n\x1c\x85\u00a0\u3000'.,!<>/×÷ßÿÉİΣ\u0301\u212a²٣",
     *"'s 'LL the ing aaaa </w> <|endoftext|> <|ENDOFTEXT|> <|startoftext|> 2025 😀".split(),
 ]
-TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS) | st.text("aeinorst", max_size=9)).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.text("aeinorst", max_size=9)
+TEXTS = st.text() | st.lists(PIECES).map("".join)
 
 
 @cache
@@ -63,6 +64,13 @@ def test_odd_rows_survive_an_exact_round_trip(spark):
     assert bpe.decode(bpe.encode(frame(spark, []), tokenizer), tokenizer).collect() == []
 
 
+def test_null_and_unknown_ids_are_skipped(spark):
+    rows = [(1, None), (2, [64, None, -5, 10**6, 65])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    decoded = bpe.decode(encoded, both("byte_bpe_50k.json")[0]).collect()
+    assert [row.text for row in decoded] == ["", "ab"]
+
+
 def test_other_kinds_of_vocabulary_are_refused(tmp_path):
     path = tmp_path / "words.json"
     tokenizers.Tokenizer(tokenizers.models.WordLevel({"a": 0}, "a")).save(str(path))

@@ -24,7 +24,8 @@ def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, stretc
     for start, end in pairwise(bounds):
         for labels in product(range(3), repeat=end - start):
             cells = labels, range(start, end)
-            expected[cells] += np.exp(scores[cells].sum() + sum(transitions[p] for p in pairwise(labels)))
+            steps = sum(transitions[pair] for pair in pairwise(labels))
+            expected[cells] += np.exp(scores[cells].sum() + steps)
     found = crf.marginals(scores, transitions, np.isin(range(13), bounds))
     assert found == pytest.approx(expected / expected.sum(axis=0))
 

@@ -20,7 +20,10 @@ class PlainKneserNey:
                 self.raw.update(zip(*(tokens[i:] for i in range(n))))
         del self.raw[START,]
         before = Counter(gram[1:] for gram in self.raw)
-        adjusted = {g: c if len(g) == order or g[0] is START else before[g] for g, c in self.raw.items()}
+        adjusted = {
+            gram: count if len(gram) == order or gram[0] is START else before[gram]
+            for gram, count in self.raw.items()
+        }
         self.followers = defaultdict(dict)
         for gram, count in adjusted.items():
             self.followers[gram[:-1]][gram[-1]] = count
@@ -45,7 +48,8 @@ class PlainKneserNey:
         return self.discounts[len(context)][min(count, 3)]
 
     def probability(self, context, token):
-        shorter = self.probability(context[1:], token) if context else 1 / (len(self.followers[()]) + 1)
+        uniform = 1 / (len(self.followers[()]) + 1)
+        shorter = self.probability(context[1:], token) if context else uniform
         if context not in self.sums:
             return shorter
         count, (total, freed) = self.followers[context].get(token, 0), self.sums[context]
@@ -87,10 +91,20 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
         counts = [plain.raw[token,] for token in plain.tokens(texts[row.doc_id])[1:]]
         unigram = sum(log10((count + 0.1) / (total + 0.1 * len(outcomes))) for count in counts)
         assert (row.n_tokens, row.n_known) == (len(counts), sum(map(bool, counts)))
-        assert (row.score, row.unigram_score) == pytest.approx((plain.score(texts[row.doc_id]), unigram))
+        assert row.score == pytest.approx(plain.score(texts[row.doc_id]))
+        assert row.unigram_score == pytest.approx(unigram)
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_a_model_in_a_store_that_only_hadoop_reaches_is_fetched_to_the_workers(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())
+    training, unseen = frame(spark, TRAINING[:50]), frame(spark, UNSEEN)
+    remote = LanguageModel.fit(training, "viewfs://models/shared/bigrams", order=2)
+    mounted = LanguageModel(spark, str(tmp_path / "bigrams"))
+    assert rows_of(remote.score(unseen), "*") == rows_of(mounted.score(unseen), "*")
+
+
 def test_a_model_of_an_empty_table_knows_only_the_unknown_token(spark):
     model = LanguageModel.fit(frame(spark, []))
     assert model.score(frame(spark, [])).collect() == []

@@ -24,7 +24,7 @@ def test_sorted_documents_give_the_concatenation_cut_evenly(spark, tokenizer):
         str(Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_VOCABULARY))
     )
     rows = [(i, prose(i, i * 7 % 90)) for i in range(60)] + odd_rows()
-    ids = {i: library.encode(t or "", add_special_tokens=False).ids + [1] for i, t in identified(rows)}
+    ids = {i: library.encode(text or "", add_special_tokens=False).ids + [1] for i, text in rows}
     stream = [token for doc_id in sorted(i for i, _ in identified(rows)) for token in ids[doc_id]]
     documents = frame(spark, rows).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
     pieces = packing.pack(documents, tokenizer, 64)
@@ -34,7 +34,8 @@ def test_sorted_documents_give_the_concatenation_cut_evenly(spark, tokenizer):
         assert (piece.sequence_id, piece.offset) == divmod(position, 64)
         assert 0 < piece.length <= 64 - piece.offset
         assert as_ids(piece.ids) == ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids[piece.doc_id]), zlib.crc32(piece.ids))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
         position += piece.length
     assert position == len(stream)
 
@@ -43,7 +44,7 @@ def test_sorted_documents_give_the_concatenation_cut_evenly(spark, tokenizer):
 
 
 @pytest.mark.parametrize("documents, expected", [(3, [1, 1, 1, 9, 9, 9, 9, 9]), (4, [1] * 4)])
-def test_the_last_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer, documents, expected):
+def test_a_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer, documents, expected):
     pieces = packing.pack(frame(spark, [(i, None) for i in range(documents)], 6), tokenizer, 8)
     (only,) = packing.sequences(pieces, 8, pad_id=9).collect()
     assert as_ids(only.ids) == expected

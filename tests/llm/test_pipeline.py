@@ -14,7 +14,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(i, prose(i, 800)) for i in range(60)]
     # The password is made up for the test.
     leaky = prose("leaky", 60) + " password = 'made-up-value' stays"
-    planted = [(100, junk(1, "symbols")), (101, clean[1][1]), (102, clean[2][1] + " x"), (103, leaky)]
+    planted = list(enumerate([junk(1, "symbols"), clean[1][1], clean[2][1] + " x", leaky], 100))
     pieces = run(spark, tmp_path, clean + planted + odd_rows())
 
     given = spark.read.parquet(str(tmp_path / "documents.parquet"))

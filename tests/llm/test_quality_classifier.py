@@ -36,6 +36,8 @@ def test_a_scorer_fitted_on_a_sample_separates_all_documents(spark):
     assert not any(kept[i] for i, text in identified(rows) if not words_of(text))
 
 
-@pytest.mark.parametrize("rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 80))], [True])])
+@pytest.mark.parametrize(
+    "rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 80))], [True])]
+)
 def test_tables_with_next_to_nothing_to_learn_from(spark, rows, kept):
     assert [row.kept for row in classify_quality(frame(spark, rows)).collect()] == kept

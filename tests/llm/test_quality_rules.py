@@ -52,6 +52,8 @@ def test_documents_are_held_against_their_own_language_and_source(spark):
     assert not any(kept[row[0]] for row in spam + rare[1:] + odd_rows()[: len(ODD_TEXTS)])
 
 
-@pytest.mark.parametrize("rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 50))], [True])])
+@pytest.mark.parametrize(
+    "rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 50))], [True])]
+)
 def test_tables_too_small_for_an_estimate(spark, rows, kept):
     assert [row.kept for row in judge_quality(frame(spark, rows)).collect()] == kept

@@ -53,8 +53,9 @@ def test_query_equals_its_sql(spark, documents, folder, query, sql):
 
 
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.quality_scores])
-def test_quality_filters_agree_with_labels_that_they_never_see(spark, documents, medium_data, query):
-    kept, texts = dict(rows_of(query(spark, medium_data), "doc_id", "kept")), by_id(documents, "text")
+def test_quality_filters_agree_with_unseen_labels(spark, documents, medium_data, query):
+    kept = dict(rows_of(query(spark, medium_data), "doc_id", "kept"))
+    texts = by_id(documents, "text")
     labels = by_id(pq.read_table(f"{medium_data}/labels.parquet"), "quality")
     for quality, least in ((1, 0.99), (0, 0.95)):
         ids = [i for i, label in labels.items() if label == quality and len(texts[i].split()) >= 20]

@@ -42,14 +42,10 @@ def test_spans_equal_a_full_scan_and_need_no_python(spark):
     assert not re.search("Python|Pandas|Arrow", scanned._jdf.queryExecution().toString())
 
 
+FORMS = ["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2,4}}{}", "(?i:{}){}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "Bca", "cab", "[ab]", "[^a]", ".", r"\b", "(?=a)", "[a-c]"]),
-    lambda part: st.builds(
-        str.format,
-        st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2,4}}{}", "(?i:{}){}"]),
-        part,
-        part,
-    ),
+    lambda part: st.builds(str.format, st.sampled_from(FORMS), part, part),
     max_leaves=7,
 )
 
@@ -70,7 +66,8 @@ def test_only_rules_without_a_mandatory_trigram_scan_everything():
 
 
 def test_a_stored_index_of_all_trigrams_serves_a_new_rule(spark, tmp_path):
-    rows = [(i, prose(i, 20)) for i in range(100)] + [(100, "a PIN#1234"), (101, "pin in#"), (102, "pin")]
+    rows = [(i, prose(i, 20)) for i in range(100)]
+    rows += [(100, "a PIN#1234"), (101, "pin in#"), (102, "pin")]
     given_rows, rule = frame(spark, rows), Rule("pin", r"PIN#(\d+)", group=1)
     trigrams.build_index(given_rows).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
@@ -82,10 +79,12 @@ def test_a_stored_index_of_all_trigrams_serves_a_new_rule(spark, tmp_path):
 def test_redaction_replaces_exactly_the_secret_characters(spark):
     def redacted(text):
         hidden = {i for start, _, end, _ in brute_force(text) for i in range(start, end)}
-        marked = ("[REDACTED]" * (i - 1 not in hidden) if i in hidden else c for i, c in enumerate(text))
-        return "".join(marked)
+        return "".join(
+            "[REDACTED]" * (i - 1 not in hidden) if i in hidden else character
+            for i, character in enumerate(text)
+        )
 
-    rows = [*ROWS, (-5000, f"﻿😀 {HEX}﻿ " * 3000)]
+    rows = [*ROWS, (-5000, f"\ufeff😀 {HEX}\ufeff " * 3000)]
     expected = [(i, text and redacted(text)) for i, text in identified(rows)]
     given_rows = frame(spark, rows)
     result = redact_secrets(given_rows)

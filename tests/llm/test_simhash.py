@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpora import ascii_lower, frame, identified, in_order, odd_rows, prose, rows_of, words_of
+from tests.llm.corpora import (
+    ascii_lower,
+    frame,
+    identified,
+    in_order,
+    odd_rows,
+    prose,
+    rows_of,
+    words_of,
+)
 from tillwise.llm import simhash
 from tillwise.llm.bit_slices import close_pairs
 from tillwise.llm.components import connected_components

@@ -8,7 +8,6 @@ import json
 import os
 import re
 from array import array
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 import regex
 import tokenizers
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import as_lists, bounds_of
 from tillwise.llm.backtracking import BacktrackingEncoder
@@ -48,8 +48,7 @@ _PLAIN_LATIN = re.compile(r"[!-~\xc0-\xff]*")
 class Tokenizer:
     """A BPE vocabulary, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``.
 
-    Executors don't need the file. A text's ids are one binary value: little-endian unsigned
-    integers of ``id_type``, the narrowest type that holds them all.
+    Executors don't need the file. ``id_type`` is the narrowest type that holds every id.
     """
 
     def __init__(self, path: str | Path | None = None):
@@ -95,11 +94,11 @@ class Tokenizer:
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``strings`` in a row, and the bounds of each string's ids."""
         if not self._by_words:
-            return self.unpack([self._encode_text(text.as_py()) for text in strings])
+            return self._unpack([self._encode_text(text.as_py()) for text in strings])
         words, known = Words(strings), self._known_words
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         encoded = [known.get(w) or _remember(known, w, self._encode_text(w)) for w in distinct]
-        in_order = as_lists(*self.unpack(encoded)).take(words.codes)
+        in_order = as_lists(*self._unpack(encoded)).take(words.codes)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -110,7 +109,7 @@ class Tokenizer:
         spelled = pc.binary_join(as_lists(self._spellings.take(ids), bounds), self._separator)
         return [text.decode(errors="replace") for text in spelled.to_pylist()]
 
-    def unpack(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _unpack(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some binary values in a row, and the bounds of each value's ids."""
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
         return np.frombuffer(b"".join(packed), self.id_type), bounds_of(counts)
@@ -145,27 +144,28 @@ class Tokenizer:
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row's ``doc_id``, ``n_tokens`` and binary ``ids``. A null or empty text has no ids.
+    """Every row's ``doc_id`` and token ``ids``, of which a null or empty text has none.
 
     The name of a special token, where a text contains it, becomes that token.
     """
-
-    def compute(part: pa.RecordBatch) -> dict:
-        ids, bounds = tokenizer.encode(part["text"])
-        packed = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
-        return {"n_tokens": np.diff(bounds), "ids": packed}
-
-    return map_slices(texts(documents), compute, "doc_id long, n_tokens long, ids binary")
+    return map_slices(
+        texts(documents),
+        lambda part: {"ids": as_lists(*tokenizer.encode(part["text"]))},
+        "doc_id long, ids array<int>",
+    )
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row's ``doc_id``, ``ids`` and their ``text``, which is empty for null ids."""
+    """Every row's ``doc_id``, ``ids`` and their ``text``. Null and unknown ids are skipped."""
 
     def compute(part: pa.RecordBatch) -> dict:
-        return {"text": tokenizer.decode(*tokenizer.unpack(part["ids"].fill_null(b"").to_pylist()))}
+        ids = part["ids"].flatten().fill_null(-1).to_numpy()
+        known = (ids >= 0) & (ids < tokenizer.size)
+        bounds = bounds_of(part["ids"].value_lengths().fill_null(0).to_numpy())
+        return {"text": tokenizer.decode(ids[known], bounds_of(known)[bounds])}
 
-    schema = "doc_id long, ids binary, text string"
-    return map_slices(encoded.select("doc_id", "ids"), compute, schema, sized_by="ids")
+    rows = encoded.select("doc_id", F.col("ids").cast("array<int>"))
+    return map_slices(rows, compute, "doc_id long, ids array<int>, text string", sized_by="ids")
 
 
 def _remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:

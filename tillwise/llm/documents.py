@@ -74,8 +74,13 @@ def map_slices(
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, after about every ``SLICE_BYTES`` of the column ``sized_by``."""
     for batch in batches:
-        sizes = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES)):
+        column = batch[sized_by]
+        if pa.types.is_list(column.type):
+            sizes = pc.multiply(column.value_lengths(), column.type.value_type.byte_width)
+        else:
+            sizes = pc.binary_length(column)
+        offsets = bounds_of(sizes.fill_null(0).to_numpy())[:-1]
+        for start, end in pairwise(run_bounds(offsets // SLICE_BYTES)):
             yield batch.slice(start, end - start)
 
 

@@ -1,6 +1,7 @@
 """Pack encoded documents into training sequences: concatenate them all, then cut evenly."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import bounds_of, positions_within
-from tillwise.llm.bpe import Tokenizer, encode
-from tillwise.llm.documents import slices
+from tillwise.llm.bpe import Tokenizer
+from tillwise.llm.documents import map_slices, slices, texts
 from tillwise.llm.groups import settle
 
 SEQUENCE_LENGTH = 2048
@@ -21,6 +22,8 @@ PIECE_SCHEMA = (
 )
 ID_TYPE = np.dtype("<u4")
 
+_ENCODED = "doc_id long, doc_tokens long, ids binary"
+
 
 def pack(
     documents: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_LENGTH, end_id: int = END_ID
@@ -38,12 +41,14 @@ def pack(
     """
     if length < 1:
         raise ValueError("A sequence needs room for at least one token.")
-    encoded = settle(encode(documents, tokenizer)).select(
-        "doc_id",
-        "ids",
-        (F.col("n_tokens") + 1).alias("doc_tokens"),
-        F.spark_partition_id().alias("part"),
-    )
+
+    def encode(part: pa.RecordBatch) -> dict:
+        ids, bounds = tokenizer.encode(part["text"])
+        compact = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+        return {"doc_tokens": np.diff(bounds) + 1, "ids": compact}
+
+    stored = settle(map_slices(texts(documents), encode, _ENCODED))
+    encoded = stored.withColumn("part", F.spark_partition_id())
     totals = dict(encoded.groupBy("part").sum("doc_tokens").collect())
     part_starts = bounds_of([totals.get(part, 0) for part in range(max(totals, default=0))])
     id_type = tokenizer.id_type

@@ -4,17 +4,11 @@ These jobs report on every document, with digests in place of long texts and lis
 that two runs are easy to compare. The operators themselves return the texts, ids and spans.
 """
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, exact_dedup, packing, secret_scan, simhash, substrings
-from tillwise.llm.arrays import as_lists
-from tillwise.llm.documents import WORD, in_fold_zero, map_slices, read_documents, texts
+from tillwise.llm.documents import WORD, in_fold_zero, read_documents, texts
 from tillwise.llm.language_id import LanguageTagger
 from tillwise.llm.language_model import LanguageModel
 from tillwise.llm.quality_classifier import classify_quality
@@ -32,19 +26,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every text and decode it again; digest the ids and the decoded text."""
     tokenizer = bpe.Tokenizer(vocabulary)
-    numerals = pa.array(np.arange(tokenizer.size)).cast(pa.string())
-
-    def digest(part: pa.RecordBatch) -> dict:
-        ids, bounds = tokenizer.encode(part["text"])
-        listed = pc.binary_join(as_lists(numerals.take(ids), bounds), " ")
-        return {
-            "n_tokens": np.diff(bounds),
-            "ids_sha256": _digests(listed.to_pylist()),
-            "decoded_sha256": _digests(tokenizer.decode(ids, bounds)),
-        }
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_slices(texts(read_documents(spark, data_dir)), digest, schema)
+    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -133,7 +121,3 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
-
-
-def _digests(strings: list[str]) -> list[str]:
-    return [hashlib.sha256(string.encode()).hexdigest() for string in strings]

@@ -147,7 +147,7 @@ class Experiment:
 
         slowest_first = [partial(run, kind, fold) for kind in reversed(kinds) for fold in folds]
         parts = run_concurrently(self._spark, slowest_first, self._concurrent_fits)
-        return reduce(DataFrame.unionByName, parts).coalesce(self.split.rdd.getNumPartitions())
+        return reduce(DataFrame.unionByName, parts).coalesce(self.split.rdd.getNumPartitions() or 1)
 
 
 def _fold_scores(measured: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def junk(seed, kind):
         "symbols": "### ".join(words),
         "table": " | ".join(words),
         "shouting": "!! ".join(words).upper(),
+        "stutter": " ".join(word for word in words[:20] for _ in range(6)),
         "stuffing": " ".join(word for word in words[:4] for _ in range(30)),
     }[kind]
 

@@ -39,9 +39,9 @@ def test_chi_square_quantiles_equal_the_printed_tables():
 
 
 def test_documents_are_held_against_their_own_language_and_source(spark):
-    kinds = ["symbols", "table", "shouting", "stuffing"]
+    kinds = ["symbols", "table", "shouting", "stutter", "stuffing"]
     clean = [(i, prose(i, 25 + i * 3), "north", "news" if i % 2 else None) for i in range(300)]
-    spam = [(300 + i, junk(i, kinds[i % 4]), "north", "news") for i in range(24)]
+    spam = [(300 + i, junk(i, kinds[i % 5]), "north", "news") for i in range(24)]
     tables = [(400 + i, junk(i, "table"), "north", "price lists") for i in range(60)]
     rare = [(500, prose(1, 90, "south"), "south", "blog"), (501, junk(1, "symbols"), None, "blog")]
     rows = clean + spam + tables + rare + odd_rows()

@@ -50,6 +50,7 @@ def heuristic_labellers() -> dict[str, Column]:
         "word_length": vote(length.between(4, 6.5), ~length.between(3, 7), 20),
         "sentence_length": vote(sentence.between(4, 40), ~sentence.between(2, 100), 20),
         "repeated_words": low(ratio("n_repeat_words", "n_words"), 0.1, 0.3, 20),
+        "doubled_words": low(ratio("n_doubled_words", "n_words"), 0.05, 0.3, 5),
         "duplicate_lines": low(ratio("n_dup_lines", "n_lines"), 0.1, 0.4, 20),
         "top_word": low(ratio("n_top_word", "n_words"), 0.12, 0.25, 20),
         "variety": vote(variety > F.pow(words, 0.9), variety < F.pow(words, 0.75), 20),
@@ -133,7 +134,7 @@ def _has_vote() -> Column:
 def _features(words: Words) -> list[np.ndarray]:
     """For each word: itself, its shape, that with the shape before, and how it repeats others."""
     owners, shapes = words.owners(), _shapes(words.vocabulary)[words.codes]
-    in_text = mix(owners << 32 | words.codes)
+    in_text = mix(words.codes_by_text())
     shape_before = np.where(np.roll(owners, 1) == owners, np.roll(shapes, 1), 0)
     shape_before[:1] = 0
 

@@ -80,4 +80,5 @@ def _coordinates() -> dict[str, Column]:
         "capitals": F.sqrt(ratio("n_capitals", "word_chars")) / 0.08,
         "duplicate_lines": F.sqrt(ratio("n_dup_lines", "n_lines")) / 0.2,
         "repeated_words": F.sqrt(ratio("n_repeat_words", "n_words")) / 0.2,
+        "doubled_words": F.sqrt(ratio("n_doubled_words", "n_words")) / 0.1,
     }

@@ -24,6 +24,7 @@ COUNTS = (
     "n_letters",
     "n_capitals",
     "n_letterless_words",
+    "n_doubled_words",
     "n_sentences",
     "n_distinct_words",
     "n_top_word",
@@ -35,7 +36,8 @@ def text_statistics(documents: DataFrame, *others: str) -> DataFrame:
 
     ``word_chars`` counts code points in words. Only lines with a word count, and as duplicates if
     they equal an earlier line. ``n_repeat_words`` are covered by a window of ``REPEAT_WORDS`` words
-    that the text has more than once. ``n_top_word`` is how often its most frequent word occurs.
+    that the text has more than once. ``n_doubled_words`` equal the word before them, and
+    ``n_top_word`` is how often the most frequent word occurs.
     """
     columns = ["doc_id long", *(f"{name} string" for name in others)]
     schema = ", ".join(columns + [f"{name} long" for name in COUNTS])
@@ -62,6 +64,7 @@ def _count(part: pa.RecordBatch) -> dict:
     }
     return {
         "n_words": words.counts,
+        "n_doubled_words": words.totals(np.diff(words.codes_by_text(), prepend=-1) == 0),
         "n_repeat_words": _repeated_words(words),
         **{name: words.totals(values[words.codes]) for name, values in by_word.items()},
         **_word_variety(words),
@@ -71,7 +74,7 @@ def _count(part: pa.RecordBatch) -> dict:
 
 def _repeated_words(words: Words) -> np.ndarray:
     starts = words.window_starts(REPEAT_WORDS)
-    keys = RollingHash(mix(words.owners() << 32 | words.codes)).of(starts, REPEAT_WORDS)
+    keys = RollingHash(mix(words.codes_by_text())).of(starts, REPEAT_WORDS)
     order = np.argsort(keys)
     occurrences = np.diff(run_bounds(keys[order]))
     repeated = starts[order[np.repeat(occurrences > 1, occurrences)]]
@@ -82,7 +85,7 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def _word_variety(words: Words) -> dict:
-    pairs = np.sort(words.owners() << 32 | words.codes)
+    pairs = np.sort(words.codes_by_text())
     bounds = run_bounds(pairs)
     owners = pairs[bounds[:-1]] >> 32
     top = np.zeros_like(words.counts)

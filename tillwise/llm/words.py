@@ -30,6 +30,10 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def codes_by_text(self) -> np.ndarray:
+        """For each word, a number that only the same word in the same text shares."""
+        return self.owners() << 32 | self.codes
+
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every task."""
         return hash_strings(self.vocabulary)[self.codes]

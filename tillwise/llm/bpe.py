@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import as_lists, bounds_of
 from tillwise.llm.backtracking import BacktrackingEncoder
 from tillwise.llm.documents import map_slices, texts
-from tillwise.llm.words import Words
+from tillwise.llm.words import Words, joined
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -42,7 +42,7 @@ _WORD_SPLITTERS = [
 ]
 _WORD_PIECES = regex.compile(_WORD_PATTERN)
 # Characters on which every version of Unicode, and so every regex engine, agrees.
-_PLAIN_LATIN = re.compile(r"[!-~\xc0-\xff]*")
+_PLAIN_LATIN = r"!-~\xc0-\xff"
 
 
 class Tokenizer:
@@ -58,8 +58,9 @@ class Tokenizer:
         model = description["model"]
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        longest_first = [re.escape(name) for name in sorted(self._added, key=len, reverse=True)]
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._unusual_pattern = "|".join([f"[^{_PLAIN_LATIN}]", *longest_first])
 
         bare = description | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         splitter = tokenizers.Tokenizer.from_str(json.dumps(bare))
@@ -95,10 +96,8 @@ class Tokenizer:
         """The ids of all ``strings`` in a row, and the bounds of each string's ids."""
         if not self._by_words:
             return self._unpack([self._encode_text(text.as_py()) for text in strings])
-        words, known = Words(strings), self._known_words
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = [known.get(w) or _remember(known, w, self._encode_text(w)) for w in distinct]
-        in_order = as_lists(*self._unpack(encoded)).take(words.codes)
+        words = Words(strings)
+        in_order = self._encode_words(words.vocabulary).take(words.codes)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -114,27 +113,40 @@ class Tokenizer:
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // self.id_type.itemsize
         return np.frombuffer(b"".join(packed), self.id_type), bounds_of(counts)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those in plain Latin script are cut into pieces all at once."""
+        known = self._known_words
+        unusual = pc.match_substring_regex(words, self._unusual_pattern)
+        plain = pc.if_else(unusual, "", words)
+        pieces = _WORD_PIECES.findall(joined(plain, " ").decode().lower())
+        ids, bounds = self._unpack(
+            [known.get(p) or _remember(known, p, self._merge(p.encode())) for p in pieces]
+        )
+        piece_starts = bounds_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        first_pieces = np.searchsorted(piece_starts, bounds_of(pc.utf8_length(plain).to_numpy()))
+
+        others = words.filter(unusual).to_pylist()
+        encoded = [known.get(w) or _remember(known, w, self._encode_text(w)) for w in others]
+        both = [as_lists(ids, bounds[first_pieces]), as_lists(*self._unpack(encoded))]
+        places = np.arange(len(words))
+        places[unusual.to_numpy(zero_copy_only=False)] = len(words) + np.arange(len(others))
+        return pa.concat_arrays(both).take(places)
+
     def _encode_text(self, text: str) -> bytes:
         encoded, known = [], self._known_pieces
         for stretch in self._added_pattern.split(text):
             if stretch in self._added:
                 encoded.append(self._added[stretch].to_bytes(self.id_type.itemsize, "little"))
                 continue
-            for piece in self._pieces(stretch):
-                encoded.append(known.get(piece) or _remember(known, piece, self._merge(piece)))
+            if self._normalizer is not None:
+                stretch = self._normalizer.normalize_str(stretch)
+            for piece, _ in self._pre_tokenizer.pre_tokenize_str(stretch):
+                ids = known.get(piece) or self._merge(self._original_bytes(piece))
+                encoded.append(_remember(known, piece, ids))
         return b"".join(encoded)
 
-    def _pieces(self, text: str) -> list[str]:
-        """The parts of ``text`` within which tokens merge, with a character for each byte."""
-        if self._by_words and _PLAIN_LATIN.fullmatch(text):
-            pieces = [text.lower()] if text.isalpha() else _WORD_PIECES.findall(text.lower())
-            return pieces if text.isascii() else [p.encode().decode("latin-1") for p in pieces]
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [p.translate(self._to_bytes) for p, _ in self._pre_tokenizer.pre_tokenize_str(text)]
-
-    def _merge(self, piece: str) -> bytes:
-        word = piece[:-1] + chr(ord(piece[-1]) + self._final_shift)
+    def _merge(self, piece: bytes) -> bytes:
+        word = piece[:-1].decode("latin-1") + chr(piece[-1] + self._final_shift)
         return array(self.id_type.char, self._encoder.encode(word)).tobytes()
 
     def _original_bytes(self, name: str) -> bytes:

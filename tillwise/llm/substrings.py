@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import OTHER_BASE, RollingHash, as_lists, mix, run_bounds
@@ -21,6 +21,8 @@ WINDOW_WORDS = 50
 BUCKET_BYTES = 6 * 1024 * 1024
 
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("repeat", "?")])
+_REPEAT = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
+_PASSAGES = "doc_id long, passages array<struct<start:int,end:int>>"
 
 
 def repeated_passages(
@@ -37,11 +39,14 @@ def repeated_passages(
         raise ValueError("A window needs at least one word.")
     corpus = texts(documents)
     buckets = text_bytes(corpus) // bucket_bytes + 1
-    dealt = map_slices(corpus, lambda part: _deal(_windows(part, width), buckets), PARCEL_SCHEMA)
-    repeats = reduce_buckets(dealt, buckets, _WINDOW, _repeats, "doc_id long, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    by_document = repeats.groupBy("doc_id").agg(starts.alias("starts"))
-    return settle(by_document.select("doc_id", _merge(F.col("starts"), width).alias("passages")))
+    dealt = map_slices(corpus, lambda part: _deal(*_windows(part, width), buckets), PARCEL_SCHEMA)
+    repeats = reduce_buckets(
+        dealt, buckets, _WINDOW, lambda _, loads: _repeats(loads, buckets), PARCEL_SCHEMA
+    )
+    passages = reduce_buckets(
+        repeats, buckets, _REPEAT, lambda _, loads: [_merge(loads, width)], _PASSAGES
+    )
+    return settle(passages)
 
 
 def remove_repeated_passages(
@@ -60,7 +65,7 @@ def remove_repeated_passages(
         F.array_append(passages["start"], F.size("words")),
         lambda start, end: F.slice("words", start + 1, F.greatest(end - start, F.lit(0))),
     )
-    shortened = F.concat(F.regexp_extract("text", f"^{SPACE}*", 0), F.concat_ws("", F.flatten(kept)))
+    shortened = F.concat_ws("", F.regexp_extract("text", f"^{SPACE}*", 0), F.flatten(kept))
     removed = F.aggregate(passages, F.lit(0), lambda total, span: total + span.end - span.start)
     return (
         texts(documents)
@@ -90,31 +95,32 @@ def _windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, RollingHash(hashes, OTHER_BASE).of(starts, width)
 
 
-def _deal(hashed: tuple[np.ndarray, np.ndarray], buckets: int) -> dict:
+def _deal(windows: np.ndarray, routes: np.ndarray, buckets: int) -> dict:
     """Send each window to its bucket, unless its own slice shows that it is a repeat.
 
     Those travel by document, so a passage that is everywhere reaches its bucket once a slice.
     """
-    windows, routes = hashed
     known = windows["repeat"]
     routes[known] = windows["doc_id"][known].view(np.uint64)
     windows["hash"][known] = 0
-    targets = (mix(routes) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    return parcels(targets[order], windows.take(order))
+    return _route(windows, routes, buckets)
 
 
-def _repeats(_: int, loads: Iterator[np.ndarray]) -> Iterator[dict]:
+def _repeats(loads: Iterator[np.ndarray], buckets: int) -> Iterator[dict]:
+    """Send a bucket's repeated windows on to the buckets of their documents."""
     earliest = np.empty(0, _WINDOW)
     for load in loads:
         open_cases = np.concatenate([earliest, load.compress(~load["repeat"])])
         later = _in_later_document(open_cases)
         earliest = open_cases.compress(~later)
         repeats = np.concatenate([load.compress(load["repeat"]), open_cases.compress(later)])
-        order = np.argsort(repeats["doc_id"])
-        doc_ids = repeats["doc_id"][order]
-        bounds = run_bounds(doc_ids)
-        yield {"doc_id": doc_ids[bounds[:-1]], "starts": as_lists(repeats["start"][order], bounds)}
+        yield _route(repeats[list(_REPEAT.names)].astype(_REPEAT), repeats["doc_id"], buckets)
+
+
+def _route(records: np.ndarray, keys: np.ndarray, buckets: int) -> dict:
+    targets = (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    return parcels(targets[order], records.take(order))
 
 
 def _in_later_document(windows: np.ndarray) -> np.ndarray:
@@ -125,14 +131,13 @@ def _in_later_document(windows: np.ndarray) -> np.ndarray:
     return later
 
 
-def _merge(starts: Column, width: int) -> Column:
-    """The maximal intervals covered by windows at the sorted ``starts``."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(later - earlier > width, F.lit(True))
-
-    return F.zip_with(
-        F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start)),
-        F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1))),
-        lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")),
-    )
+def _merge(loads: Iterator[np.ndarray], width: int) -> dict:
+    """Each document's maximal intervals, from the repeated windows of a bucket of documents."""
+    repeats = np.concatenate(list(loads))
+    order = np.lexsort((repeats["start"], repeats["doc_id"]))
+    doc_ids, starts = repeats["doc_id"][order], repeats["start"][order]
+    apart = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > width)
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + width], ["start", "end"])
+    bounds = run_bounds(doc_ids[opens])
+    return {"doc_id": doc_ids[opens][bounds[:-1]], "passages": as_lists(spans, bounds)}

@@ -91,6 +91,9 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute a summary table once: into the plan if it is tiny, else into the shared folder."""
     if df.isLocal():
         return df
+    most_rows = df._jdf.queryExecution().optimizedPlan().maxRows()
+    if most_rows.isDefined() and most_rows.get() <= MAX_PINNED_ROWS:
+        return local_frame(df.sparkSession, df.collect(), df.schema)
     stored = materialize(df)
     rows = stored.coalesce(1).take(MAX_PINNED_ROWS + 1)
     return stored if len(rows) > MAX_PINNED_ROWS else local_frame(df.sparkSession, rows, df.schema)

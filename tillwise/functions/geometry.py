@@ -53,14 +53,21 @@ def starting_centres(
         best = costs.sum(axis=1).argmin()
         centres, cost = np.vstack([centres, candidates[best]]), costs[best]
 
-    nearest = None
+    nearest, margins = np.full(len(cells), -1), np.zeros(len(cells))
+    terms = [weights, *(weights * x for x in cells.T)]
     for _ in range(iterations):
-        previous, nearest = nearest, squared_distances(centres, cells).argmin(axis=0)
-        if np.array_equal(previous, nearest):
+        # A cell keeps its centre until the centres have moved by that centre's lead over the next.
+        unsure = np.flatnonzero(margins <= 0)
+        squared = squared_distances(centres, np.asfortranarray(cells[unsure]))
+        chosen, least = squared.argmin(axis=0), squared.min(axis=0)
+        if np.array_equal(chosen, nearest[unsure]):
             break
-        sizes = np.bincount(nearest, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * x, len(centres)) for x in cells.T])
-        np.divide(sums, sizes, out=centres, where=sizes > 0)
+        squared[chosen, np.arange(len(unsure))] = np.inf
+        nearest[unsure], margins[unsure] = chosen, np.sqrt(squared.min(axis=0)) - np.sqrt(least)
+        sums = np.column_stack([np.bincount(nearest, term, len(centres)) for term in terms])
+        means = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+        shifts, centres = np.linalg.norm(means - centres, axis=1), means
+        margins -= (shifts + shifts.max())[nearest]
     return centres
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tillwise.execution import join_lookup, local_frame, materialize, pin, spread
+from tillwise.execution import join_lookup, local_frame, materialize, pin, run_concurrently, spread
 from tillwise.functions.geometry import as_matrix, distance_sums, silhouette_bounds
 from tillwise.functions.numbers import ratio, total
 from tillwise.operators import kmeans
@@ -111,15 +111,18 @@ def sweep_clusterings(
     seed: int = kmeans.SEED,
 ) -> DataFrame:
     """``k_sweep``, with the ``sizes`` and unscaled ``means`` of each clustering's clusters."""
-    points, schema = points.select(*features), StructType.fromDDL(_SWEEP_SCHEMA)
-    distinct_points = points.distinct().count()
+    given, schema = points.select(*features), StructType.fromDDL(_SWEEP_SCHEMA)
+    points, scaling, distinct_points = run_concurrently(
+        given.sparkSession,
+        [partial(spread, given), partial(Scaling.fit, given, features), given.distinct().count],
+    )
     ks = sorted({k for k in ks if k < distinct_points})
     if not ks:
         return local_frame(points.sparkSession, [], schema)
 
     models = kmeans.fit_kmeans(points, features, ks, starts=starts, seed=seed)
     clustered = kmeans.assign(points, models.select("k", "scales", "centres"), features)
-    standardized = Scaling.fit(points, features).apply(clustered)
+    standardized = scaling.apply(clustered)
     separation = cluster_silhouette(standardized, features, "cluster", ["k"], per_cluster=False)
     return models.join(overall_silhouette(separation, ["k"]), "k").select(*schema.names)
 

@@ -12,7 +12,6 @@ from tillwise.llm.text_statistics import COUNTS, ratio, text_statistics
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-ROWS_PER_PART = 20_000
 _WHOLE_CORPUS = "*"
 
 
@@ -38,20 +37,16 @@ def judge_quality(
         .drop("lang", "source")
     )
     sizes = settle(statistics.where("NOT base_failed").groupBy("group").count())
-    total, smallest = sizes.agg(F.sum("count"), F.min("count")).first()
     sized = statistics.join(broadcast_if_small(sizes), "group", "left")
     own_model = F.when(F.col("count") >= min_group, F.col("group"))
-
-    def members(model: Column, rows: Column) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc_id"), F.ceil(rows / ROWS_PER_PART)).alias("part")
-        sound = sized.where(~F.col("base_failed") & model.isNotNull())
-        return sound.select(model.alias("model"), part, *coordinates)
-
-    vectors = members(own_model, F.col("count"))
-    if total and smallest < min_group:
-        vectors = vectors.unionByName(members(F.lit(_WHOLE_CORPUS), F.lit(total)))
-    # With a group's rows side by side, each step shuffles little more than a sum per shell.
-    estimates = fit_mcd(settle(vectors.repartition("model", "part")), list(coordinates), support)
+    models = [own_model]
+    if not sizes.where(F.col("count") < min_group).isEmpty():
+        models.append(F.lit(_WHOLE_CORPUS))
+    model = F.explode(F.array_compact(F.array(*models))).alias("model")
+    vectors = sized.where("NOT base_failed").select(model, "doc_id", *coordinates)
+    # Even shares with a group's rows side by side let each step shuffle little but a sum per shell.
+    arranged = settle(vectors.repartitionByRange("model", "doc_id").drop("doc_id"))
+    estimates = fit_mcd(arranged, list(coordinates), support)
 
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(list(coordinates))))
     limit = chi_square_quantile(level, len(coordinates)) ** 0.5

@@ -39,8 +39,9 @@ class BacktrackingEncoder:
 
         self._lengths = [len(spelling) for spelling in spellings]
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelling in enumerate(spellings):
-            self._automaton.add_word(spelling, number)
+        # A node tries its edges in the order in which they were added, so the likeliest go first.
+        for number in [*range(len(symbols), len(spellings)), *range(len(symbols))]:
+            self._automaton.add_word(spellings[number], number)
         self._automaton.make_automaton()
         self._next_shorter = [self._longest_proper_prefix(spelling) for spelling in spellings]
         self._compatible: dict[int, bool] = {}

@@ -8,12 +8,12 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,9 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_WORD_PIECES = regex.compile(_WORD_PATTERN)
-# Characters on which every version of Unicode, and so every regex engine, agrees.
+# Characters on which every version of Unicode agrees, and the same pattern for just those.
 _PLAIN_LATIN = r"!-~\xc0-\xff"
+_PLAIN_PIECES = re.compile(r"[a-zß-öø-ÿ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^ a-zß-öø-ÿ0-9]+")
 
 
 class Tokenizer:
@@ -115,19 +115,16 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Those in plain Latin script are cut into pieces all at once."""
-        known = self._known_words
         unusual = pc.match_substring_regex(words, self._unusual_pattern)
         plain = pc.if_else(unusual, "", words)
-        pieces = _WORD_PIECES.findall(joined(plain, " ").decode().lower())
-        ids, bounds = self._unpack(
-            [known.get(p) or _remember(known, p, self._merge(p.encode())) for p in pieces]
-        )
+        pieces = _PLAIN_PIECES.findall(joined(plain, " ").decode().lower())
+        merged = _recall(self._known_words, pieces, lambda piece: self._merge(piece.encode()))
+        ids, bounds = self._unpack(merged)
         piece_starts = bounds_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
         first_pieces = np.searchsorted(piece_starts, bounds_of(pc.utf8_length(plain).to_numpy()))
 
-        others = words.filter(unusual).to_pylist()
-        encoded = [known.get(w) or _remember(known, w, self._encode_text(w)) for w in others]
-        both = [as_lists(ids, bounds[first_pieces]), as_lists(*self._unpack(encoded))]
+        others = _recall(self._known_words, words.filter(unusual).to_pylist(), self._encode_text)
+        both = [as_lists(ids, bounds[first_pieces]), as_lists(*self._unpack(others))]
         places = np.arange(len(words))
         places[unusual.to_numpy(zero_copy_only=False)] = len(words) + np.arange(len(others))
         return pa.concat_arrays(both).take(places)
@@ -140,9 +137,8 @@ class Tokenizer:
                 continue
             if self._normalizer is not None:
                 stretch = self._normalizer.normalize_str(stretch)
-            for piece, _ in self._pre_tokenizer.pre_tokenize_str(stretch):
-                ids = known.get(piece) or self._merge(self._original_bytes(piece))
-                encoded.append(_remember(known, piece, ids))
+            pieces = [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(stretch)]
+            encoded += _recall(known, pieces, lambda text: self._merge(self._original_bytes(text)))
         return b"".join(encoded)
 
     def _merge(self, piece: bytes) -> bytes:
@@ -180,12 +176,23 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_slices(rows, compute, "doc_id long, ids array<int>, text string", sized_by="ids")
 
 
-def _remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-    if len(text) <= MAX_REMEMBERED_LENGTH:
-        if len(known) >= MAX_REMEMBERED:
-            known.clear()
-        known[text] = ids
-    return ids
+def _recall(
+    known: dict[str, bytes], strings: list[str], compute: Callable[[str], bytes]
+) -> list[bytes]:
+    """The ids of each string: from ``known``, or else computed and added to it."""
+    found, previous = list(map(known.get, strings)), None
+    # In sorted order, a word finds most of the tables that it needs in the processor's cache.
+    for i in sorted((i for i, ids in enumerate(found) if ids is None), key=strings.__getitem__):
+        if (string := strings[i]) != previous:
+            previous, ids = string, compute(string)
+            if len(string) <= MAX_REMEMBERED_LENGTH:
+                known[string] = ids
+        found[i] = ids
+    if len(known) > MAX_REMEMBERED:
+        # Frequent words turn up early, so the latest arrivals are the ones to forget.
+        for _ in range(len(known) - MAX_REMEMBERED * 3 // 4):
+            known.popitem()
+    return found
 
 
 def _byte_of_character() -> dict[int, int]:

@@ -8,11 +8,13 @@ whole, so it learns from code-switched sequences that are spliced together from
 import string
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import crf
@@ -106,30 +108,29 @@ class LanguageTagger:
 
 
 def _sample(documents: DataFrame, passages: int) -> list[tuple[str, str]]:
-    def first_per_language(rows: DataFrame, *order: Column | str) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        return rows.withColumn("number", number).where(F.col("number") <= passages)
-
-    def has_letter(column: str) -> Column:
-        return F.col(column).rlike(r"\p{L}")
-
-    labelled = texts(documents, "lang").where(F.col("lang").isNotNull())
-    ids = settle(labelled.where(has_letter("text")).select("doc_id", "lang"))
-    sizes = settle(ids.groupBy("lang").count())
+    """Tasks pick a few times the passages needed by hash, so no language is sorted or gathered."""
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = texts(documents, "lang").where(F.col("lang").isNotNull() & has_letter)
+    sizes = settle(labelled.groupBy("lang").count())
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"The documents are labelled with more than {MAX_LANGUAGES} languages.")
-    is_likely = id_hash() * F.col("count") <= 2 * passages
-    shortlist = ids.join(F.broadcast(sizes), "lang").where(is_likely)
-    chosen = first_per_language(shortlist, id_hash(), "doc_id")
-    passage = F.lit(rf"(?:[^ ]{{1,40}}+ ?){{1,{PASSAGE_WORDS}}}")
-    cut = F.regexp_extract_all(F.regexp_replace("text", f"{SPACE}+", " "), passage, 0)
-    candidates = (
-        labelled.join(F.broadcast(chosen), "doc_id", "semi")
-        .select("doc_id", "lang", F.posexplode(cut).alias("place", "passage"))
-        .where(has_letter("passage"))
+
+    def with_lot(passage: Column, place: Column) -> Column:
+        return F.struct(F.xxhash64("doc_id", place).alias("lot"), passage.alias("text"))
+
+    per_document = 2 * passages / F.col("count")
+    pattern = F.lit(rf"(?:[^ ]{{1,40}}+ ?){{1,{PASSAGE_WORDS}}}")
+    cut = F.regexp_extract_all(F.regexp_replace("text", f"{SPACE}+", " "), pattern, 0)
+    drawn = F.slice(F.sort_array(F.transform(cut, with_lot)), 1, F.ceil(per_document).cast("int"))
+    shortlist = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(id_hash() <= per_document)
+        .select("lang", F.inline(drawn))
+        .where(has_letter)
+        .distinct()
     )
-    drawn = first_per_language(candidates, F.xxhash64("doc_id", "place"), "passage")
-    return sorted(map(tuple, drawn.select("lang", "passage").collect()))
+    by_language = groupby(sorted(shortlist.collect()), itemgetter("lang"))
+    return [(lang, row.text) for lang, rows in by_language for row in islice(rows, passages)]
 
 
 def _bare(spellings: pa.Array) -> pa.Array:

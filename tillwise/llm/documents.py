@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.llm.arrays import bounds_of, run_bounds
-from tillwise.llm.groups import settle
+from tillwise.llm.groups import map_batches, settle
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,7 +69,7 @@ def map_slices(
             columns = dict(zip(part.schema.names, part.columns)) | compute(part)
             yield pa.record_batch([columns[name] for name in fields.names], schema=fields)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:

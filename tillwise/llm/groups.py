@@ -20,6 +20,7 @@ from tillwise.session import session_defaults
 SALTS = 256
 PARCEL_SCHEMA = "bucket long, parcel binary"
 BUCKETS_PER_TASK = 16
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
@@ -34,6 +35,27 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df.select("*"))
 
 
+def map_batches(
+    df: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for wide rows, with little memory outside the executor's heap.
+
+    Both the JVM and Python hold on to buffers as large as the largest batch. Spark reads that limit
+    only when a query runs, so a session that has not chosen one keeps this one from now on.
+    """
+    settings, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings.set(limit, settings.get(limit, None) or ARROW_BATCH_BYTES)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(apply, schema)
+
+
 def with_group_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -92,7 +114,7 @@ def reduce_buckets(
     configured = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(buckets, max(configured, buckets // BUCKETS_PER_TASK))
     gathered = dealt.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    return gathered.sortWithinPartitions("bucket").mapInArrow(apply, schema)
+    return map_batches(gathered.sortWithinPartitions("bucket"), apply, schema)
 
 
 def _loads(packed: Iterable[pa.Scalar], record: np.dtype, load: int) -> Iterator[np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import bounds_of, positions_within
 from tillwise.llm.bpe import Tokenizer
 from tillwise.llm.documents import map_slices, slices, texts
-from tillwise.llm.groups import settle
+from tillwise.llm.groups import map_batches, settle
 
 SEQUENCE_LENGTH = 2048
 END_ID = 1
@@ -62,7 +62,7 @@ def pack(
                 yield _pieces(rows, next_position[part], id_type, length, end_id)
                 next_position[part] += rows["doc_tokens"].to_numpy().sum()
 
-    return encoded.mapInArrow(cut, PIECE_SCHEMA)
+    return map_batches(encoded, cut, PIECE_SCHEMA)
 
 
 def with_checksum(pieces: DataFrame) -> DataFrame:

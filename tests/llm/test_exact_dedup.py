@@ -1,6 +1,9 @@
 from collections import defaultdict
+from hashlib import sha256
 
-from tests.llm.corpora import frame, identified, in_order, odd_rows, prose, rows_of
+import pyarrow.parquet as pq
+
+from tests.llm.corpora import frame, identified, in_order, odd_rows, prose, rows_of, table
 from tillwise.llm import documents, exact_dedup
 
 OPENING = prose("opening", 80)
@@ -16,25 +19,46 @@ ROWS = [
 ]
 
 
-def groups():
+def groups(rows):
     by_text = defaultdict(list)
-    for doc_id, text in identified(ROWS):
+    for doc_id, text in identified(rows):
         by_text[text or ""].append(doc_id)
-    return [sorted(ids, reverse=True) for ids in by_text.values()]
+    return {text: sorted(ids, reverse=True) for text, ids in by_text.items()}
+
+
+def brute_force(rows):
+    return in_order(
+        (doc_id, ids[0], len(ids), place == 0, sha256(text.encode()).hexdigest())
+        for text, ids in groups(rows).items()
+        for place, doc_id in enumerate(ids)
+    )
 
 
 def test_equals_grouping_by_text_even_when_the_sieve_lets_all_through(spark, monkeypatch):
     monkeypatch.setattr(documents, "SIEVE_ROWS", 1)
-    expected = [(i, ids[0], len(ids), n == 0) for ids in groups() for n, i in enumerate(ids)]
-    assert rows_of(exact_dedup.exact_duplicates(frame(spark, ROWS)), "*") == in_order(expected)
+    assert rows_of(exact_dedup.exact_duplicates(frame(spark, ROWS)), "*") == brute_force(ROWS)
+
+
+def test_different_texts_under_one_id_are_grouped_apart(spark):
+    rows = [*ROWS, (1, "old"), (1, "new"), (2, "new"), (800, "a first draft"), (800, "the last")]
+    assert rows_of(exact_dedup.exact_duplicates(frame(spark, rows)), "*") == brute_force(rows)
+
+
+def test_unique_texts_are_read_again_only_for_their_digest(spark, tmp_path, capsys):
+    pq.write_table(table(ROWS[600:606]), tmp_path / "documents.parquet")
+    result = exact_dedup.exact_duplicates(documents.read_documents(spark, str(tmp_path)))
+    result.drop("text_sha256").explain("formatted")
+    assert "ReadSchema: struct<doc_id:bigint>" in capsys.readouterr().out
 
 
 def test_only_survivors_of_length_and_opening_are_hashed(spark, monkeypatch):
     hashed = []
 
-    def watched(corpus, wanted):
-        hashed.append(documents.sieve(corpus, wanted))
-        return hashed[0]
+    def watched(corpus, wanted, how="semi"):
+        rows = documents.sieve(corpus, wanted, how)
+        if how == "semi":
+            hashed.append(rows)
+        return rows
 
     monkeypatch.setattr(exact_dedup, "sieve", watched)
     exact_dedup.exact_duplicates(frame(spark, ROWS[600:606]))
@@ -45,7 +69,7 @@ def test_the_filter_keeps_one_whole_row_of_each_text(spark):
     given = frame(spark, ROWS)
     kept = exact_dedup.drop_exact_duplicates(given)
     assert kept.dtypes == given.dtypes
-    assert rows_of(kept, "doc_id") == in_order(ids[:1] for ids in groups())
+    assert rows_of(kept, "doc_id") == in_order(ids[:1] for ids in groups(ROWS).values())
 
 
 def test_empty_table(spark):

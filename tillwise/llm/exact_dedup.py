@@ -10,13 +10,15 @@ PREFIX_CHARACTERS = 256
 
 
 def exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> DataFrame:
-    """Every row's ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
+    """Every row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of identical texts, the one with the largest id is kept; null and empty texts are one group.
-    A repeated row counts each time, and only one of its copies can be kept.
+    A repeated row counts each time, and only one of its copies can be kept. Different texts under
+    one id each belong to their own group.
 
     Only a text that shares its length and its first ``prefix`` characters with another is hashed
-    in full, by SHA-256. No text is shuffled, and no group meets in one task.
+    in full to find its group. The others are hashed only if ``text_sha256`` is selected. No text is
+    shuffled, and no group meets in one task.
     """
     corpus = texts(documents)
     length = F.octet_length("text").alias("length")
@@ -28,16 +30,22 @@ def exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> D
     groups = with_group_totals(
         settle(digests), ["digest"], "doc_id", keep_id=(F.max, "doc_id"), size=(F.sum, F.lit(1))
     )
-    copies = groups.groupBy("doc_id").agg(F.min(F.struct("keep_id", "size")).alias("group"))
-
-    keep_id = F.coalesce("group.keep_id", "doc_id")
-    first_of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) == 1
-    return outlines.join(copies, "doc_id", "left").select(
+    first_copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id")) == 1
+    compared = groups.select(
+        "doc_id",
+        "keep_id",
+        F.col("size").alias("group_size"),
+        ((F.col("keep_id") == F.col("doc_id")) & first_copy).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+    unique = sieve(corpus, suspects, "anti").select(
         "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group.size", F.lit(1)).alias("group_size"),
-        ((keep_id == F.col("doc_id")) & first_of_id).alias("kept"),
+        F.col("doc_id").alias("keep_id"),
+        F.lit(1).alias("group_size"),
+        F.lit(True).alias("kept"),
+        F.sha2("text", 256).alias("text_sha256"),
     )
+    return compared.unionByName(unique)
 
 
 def drop_exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> DataFrame:

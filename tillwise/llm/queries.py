@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import bpe, exact_dedup, packing, secret_scan, simhash, substrings
-from tillwise.llm.documents import WORD, in_fold_zero, read_documents, texts
+from tillwise.llm.documents import WORD, in_fold_zero, read_documents
 from tillwise.llm.language_id import LanguageTagger
 from tillwise.llm.language_model import LanguageModel
 from tillwise.llm.quality_classifier import classify_quality
@@ -43,10 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = N
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group identical texts, and name the document that stays of each group."""
-    documents = read_documents(spark, data_dir)
-    digests = texts(documents).select("doc_id", F.sha2("text", 256).alias("digest"))
-    by_id = digests.groupBy("doc_id").agg(F.max("digest").alias("text_sha256"))
-    return exact_dedup.exact_duplicates(documents).join(by_id, "doc_id")
+    return exact_dedup.exact_duplicates(read_documents(spark, data_dir))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,13 @@ def test_only_texts_without_a_letter_are_undetermined(spark, tagger):
         assert (row.lang != "und") == (row.score > 0) == bool(row.spans) == has_letter
 
 
+def test_a_loaded_model_tags_as_it_did_before_saving(spark, tmp_path, tagger):
+    tagger.save(spark, str(tmp_path))
+    loaded = LanguageTagger.load(spark, str(tmp_path))
+    given = frame(spark, [(1, f"{prose(1, 20, 'east')} {prose(2, 30, 'south')}"), *odd_rows()], 1)
+    assert rows_of(loaded.identify(given), "*") == rows_of(tagger.identify(given), "*")
+
+
 def test_a_model_of_an_empty_table_knows_no_language(spark):
     untrained = LanguageTagger.fit(frame(spark, []))
     assert untrained.identify(frame(spark, [])).collect() == []

@@ -2,9 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import frame, identified, junk, odd_rows, prose, words_of
+from tests.llm.corpora import frame, identified, junk, odd_rows, prose, rows_of, words_of
 from tillwise.llm.label_model import LabelModel
-from tillwise.llm.quality_classifier import classify_quality
+from tillwise.llm.quality_classifier import FEATURE_BITS, QualityScorer, classify_quality
 
 
 def test_accuracies_are_recovered_from_votes_alone(spark):
@@ -36,6 +36,14 @@ def test_a_scorer_fitted_on_a_sample_separates_all_documents(spark):
     assert not any(kept[i] for i, text in identified(rows) if not words_of(text))
 
 
+@pytest.mark.parametrize("spread", [0, 1])
+def test_a_loaded_scorer_scores_as_it_did_before_saving(spark, tmp_path, spread):
+    scorer = QualityScorer(np.random.default_rng(0).normal(0, spread, 1 << FEATURE_BITS), 0.25)
+    scorer.save(spark, str(tmp_path))
+    loaded, given = QualityScorer.load(spark, str(tmp_path)), frame(spark, odd_rows(), 1)
+    assert rows_of(loaded.score(given), "*") == rows_of(scorer.score(given), "*")
+
+
 @pytest.mark.parametrize(
     "rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 80))], [True])]
 )

@@ -14,13 +14,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm import crf
 from tillwise.llm.arrays import RollingHash, as_lists, mix, run_bounds
 from tillwise.llm.documents import SPACE, id_hash, map_slices, texts
 from tillwise.llm.groups import settle
+from tillwise.llm.hashed_weights import load_weights, save_weights
 from tillwise.llm.words import Characters, Words
 
 UNDETERMINED = "und"
@@ -57,7 +58,7 @@ class LanguageTagger:
         """Learn from at most ``passages`` per language, drawn by hash from anywhere in the texts.
 
         Rows without a ``lang`` or a letter teach nothing. If none is left, the model calls every
-        text undetermined.
+        text undetermined. Every task holds the weights, so over ``MAX_LANGUAGES`` are refused.
         """
         sample = _sample(documents, passages)
         languages = tuple(sorted({lang for lang, _ in sample})) or (UNDETERMINED,)
@@ -74,6 +75,22 @@ class LanguageTagger:
         shape = len(languages), 1 << FEATURE_BITS
         return cls(languages, lexicon, *crf.fit(features, labels[spliced], starts, shape))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model at ``path``."""
+        details = {
+            "languages": self.languages,
+            "lexicon": self.lexicon,
+            "transitions": self.transitions.tolist(),
+        }
+        save_weights(spark, path, self.weights, details)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageTagger":
+        """Load the model that was last published at ``path``."""
+        weights, details = load_weights(spark, path)
+        transitions = np.array(details["transitions"])
+        return cls(tuple(details["languages"]), details["lexicon"], weights, transitions)
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """Every row's ``doc_id``, main ``lang``, ``score`` and ``spans`` of one language each.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillwise.llm.arrays import RollingHash, as_lists, mix, run_bounds
 from tillwise.llm.documents import id_hash, map_slices, texts
 from tillwise.llm.groups import settle
+from tillwise.llm.hashed_weights import load_weights, save_weights
 from tillwise.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from tillwise.llm.text_statistics import ratio, text_statistics
 from tillwise.llm.words import Characters, Words, hash_strings
@@ -100,6 +101,16 @@ class QualityScorer:
         ).fit(examples)
         return cls(model.coefficients.toArray(), model.intercept)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model at ``path``."""
+        save_weights(spark, path, self.weights, {"intercept": self.intercept})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityScorer":
+        """Load the model that was last published at ``path``."""
+        weights, details = load_weights(spark, path)
+        return cls(weights, details["intercept"])
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Every row's ``doc_id`` and ``score``: its chance of being good, 0 if it has no words."""
 

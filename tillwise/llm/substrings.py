@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import OTHER_BASE, RollingHash, as_lists, mix, run_bounds
-from tillwise.llm.documents import SPACE, WORD, map_slices, text_bytes, texts
+from tillwise.llm.documents import SPACE, WORD, map_slices, sieve, text_bytes, texts
 from tillwise.llm.groups import PARCEL_SCHEMA, parcels, reduce_buckets, settle
 from tillwise.llm.words import Words
 
@@ -55,9 +55,10 @@ def remove_repeated_passages(
     """Every document's ``doc_id``, remaining ``text``, ``n_words``, ``n_removed``, ``passages``.
 
     A removed word takes the white space after it along; the rest of the text is untouched.
-    ``n_words`` counts the words before removal. A null text comes back empty.
+    ``n_words`` counts the words before removal. A null text comes back empty. Texts that the sieve
+    shows to be unaffected are not shuffled.
     """
-    found = repeated_passages(documents, width, bucket_bytes)
+    corpus, found = texts(documents), repeated_passages(documents, width, bucket_bytes)
     passages = F.col("passages")
     words = F.when(F.size(passages) > 0, F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
     kept = F.zip_with(
@@ -68,8 +69,9 @@ def remove_repeated_passages(
     shortened = F.concat_ws("", F.regexp_extract("text", f"^{SPACE}*", 0), F.flatten(kept))
     removed = F.aggregate(passages, F.lit(0), lambda total, span: total + span.end - span.start)
     return (
-        texts(documents)
+        sieve(corpus, found)
         .join(found, "doc_id", "left")
+        .unionByName(sieve(corpus, found, "anti"), allowMissingColumns=True)
         .withColumn("passages", F.coalesce(passages, F.array()))
         .withColumn("words", words)
         .select(

@@ -5,6 +5,7 @@ from math import log10
 import pytest
 
 from tests.llm.corpora import ascii_lower, frame, identified, odd_rows, rows_of, words_of
+from tillwise.llm import parcels
 from tillwise.llm.language_model import LanguageModel
 
 START, END = object(), object()
@@ -96,6 +97,14 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes):
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_counts_that_travel_through_hubs_give_the_same_model(spark, monkeypatch):
+    training, unseen = frame(spark, TRAINING), frame(spark, UNSEEN)
+    direct = LanguageModel.fit(training, order=2, shard_bytes=20_000)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    relayed = LanguageModel.fit(training, order=2, shard_bytes=20_000)
+    assert rows_of(relayed.score(unseen), "*") == rows_of(direct.score(unseen), "*")
+
+
 def test_a_model_in_a_store_that_only_hadoop_reaches_is_fetched_to_the_workers(spark, tmp_path):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop.set("fs.viewfs.mounttable.models.link./shared", tmp_path.as_uri())

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpora import frame, identified, in_order, odd_rows, prose, words_of
+from tillwise.llm import parcels
 from tillwise.llm.substrings import remove_repeated_passages
 
 
@@ -17,8 +18,14 @@ def brute_force(rows, width):
         yield doc_id, len(words), len(covered), [w for i, w in enumerate(words) if i not in covered]
 
 
-@pytest.mark.parametrize("width, bucket_bytes", [(7, 5_000), (50, 10**9)])
-def test_equals_brute_force_with_a_passage_in_a_third_of_the_texts(spark, width, bucket_bytes):
+@pytest.mark.parametrize(
+    "width, bucket_bytes, fan_out",
+    [(7, 5_000, parcels.MAX_FAN_OUT), (7, 5_000, 4), (50, 10**9, parcels.MAX_FAN_OUT)],
+)
+def test_equals_brute_force_with_a_passage_in_a_third_of_the_texts(
+    spark, monkeypatch, width, bucket_bytes, fan_out
+):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
     rng, passage = random.Random(1), prose("everywhere", 60)
     rows = [
         (i, " ".join(rng.choices("abc", k=rng.randrange(90))) + f" {passage}" * (i % 3 == 0))

@@ -2,24 +2,16 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import groupby, pairwise
-from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.execution import materialize
-from tillwise.llm.arrays import run_bounds
 from tillwise.session import session_defaults
 
 SALTS = 256
-PARCEL_SCHEMA = "bucket long, parcel binary"
-BUCKETS_PER_TASK = 16
 ARROW_BATCH_BYTES = 2 * 1024 * 1024
 
 
@@ -35,6 +27,18 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df.select("*"))
 
 
+def rereadable(df: DataFrame) -> DataFrame:
+    """``df`` in a form that gives every pass, and every retried task, the same rows in order.
+
+    A plain scan of files already does. Anything else is checkpointed.
+    """
+    source = plan = df._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_scan = source.children().isEmpty() and plan.deterministic() and len(df._jdf.inputFiles())
+    return df if is_scan else settle(df)
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -74,58 +78,3 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     combined = {name: combine(name).over(group) for name, (combine, _) in totals.items()}
     return salted.join(parts.withColumns(combined), [*keys, "_salt"]).drop("_salt")
-
-
-def parcels(buckets: np.ndarray, records: np.ndarray) -> dict:
-    """Pack records, which are in order of their ``buckets``, into one row for each bucket.
-
-    With a record for every word of a corpus, a shuffle of parcels takes a fraction of the space
-    and time that a row for each record would.
-    """
-    bounds = run_bounds(buckets)
-    as_bytes = records.view(np.uint8).reshape(len(records), records.itemsize)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    # Like bytes of all records are stored together, because most of them hardly vary.
-    packed = [compress(as_bytes[start:end].T.tobytes()) for start, end in pairwise(bounds)]
-    return {"bucket": buckets[bounds[:-1]].astype(np.int64), "parcel": packed}
-
-
-def reduce_buckets(
-    dealt: DataFrame,
-    buckets: int,
-    record: np.dtype,
-    reduce: Callable[[int, Iterator[np.ndarray]], Iterable[dict]],
-    schema: str,
-    load: int = 500_000,
-) -> DataFrame:
-    """Bring the parcels of each bucket together, and let ``reduce`` turn them into columns.
-
-    ``reduce`` gets the bucket's number and its records, about ``load`` at a time. It folds each
-    load into what it has, so a key that comes from every task takes no more memory than any other.
-    """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        for bucket, group in groupby(rows, itemgetter(0)):
-            for columns in reduce(bucket, _loads(map(itemgetter(1), group), record, load)):
-                yield pa.record_batch(columns, schema=fields)
-
-    configured = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(buckets, max(configured, buckets // BUCKETS_PER_TASK))
-    gathered = dealt.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    return map_batches(gathered.sortWithinPartitions("bucket"), apply, schema)
-
-
-def _loads(packed: Iterable[pa.Scalar], record: np.dtype, load: int) -> Iterator[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    pending, size = [], 0
-    for parcel in packed:
-        planes = np.frombuffer(decompress(parcel.as_py()), np.uint8).reshape(record.itemsize, -1)
-        pending.append(planes.T.tobytes())
-        size += planes.shape[1]
-        if size >= load:
-            records, pending, size = np.frombuffer(b"".join(pending), record), [], 0
-            yield records
-    if pending:
-        yield np.frombuffer(b"".join(pending), record)

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tillwise.execution import scratch_folder
 from tillwise.llm.arrays import BASE, OTHER_BASE, RollingHash, bounds_of, mix, segment_sums
 from tillwise.llm.documents import map_slices, text_bytes, texts
-from tillwise.llm.groups import PARCEL_SCHEMA, freeing_shuffles, parcels, reduce_buckets
+from tillwise.llm.groups import freeing_shuffles, rereadable
 from tillwise.llm.hash_arrays import HashTable, Layout, write_shards
+from tillwise.llm.parcels import PARCEL_SCHEMA, Buckets
 from tillwise.llm.words import Words
 from tillwise.sources.versions import Versions
 
@@ -40,6 +41,7 @@ DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _COUNT, _ADJUSTED, _TOTAL, _KINDS = 0, 1, 2, slice(3, 6)
 _STATISTICS = 6
 
+_SHARDS = "shard long, content binary, sums array<long>"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -97,15 +99,17 @@ class LanguageModel:
         """
         if order < 1:
             raise ValueError("The order must be at least 1.")
-        spark, corpus = documents.sparkSession, texts(documents)
+        spark, corpus = documents.sparkSession, rereadable(texts(documents))
         versions = Versions(spark, path or scratch_folder(spark, "language-model"))
         layout = Layout((text_bytes(corpus) // shard_bytes).bit_length())
         levels, longer = [], None
         for length in range(order, 0, -1):
             folder, width = versions.new_folder(), _STATISTICS if longer else 1
-            records = partial(_records, length=length, layout=layout, longer=longer)
-            dealt = map_slices(corpus, records, PARCEL_SCHEMA)
-            level = Level(folder, width, *_store(dealt, versions.locate(folder), layout, width))
+            buckets = Buckets(1 << layout.shard_bits, _record_type(width))
+            deal = partial(_deal, length=length, layout=layout, longer=longer, buckets=buckets)
+            dealt = map_slices(corpus, deal, PARCEL_SCHEMA)
+            shards = buckets.reduce(dealt, partial(_build, layout=layout, width=width), _SHARDS)
+            level = Level(folder, width, *_store(shards, versions.locate(folder)))
             longer = HashTable(spark, versions.locate(folder), layout, width)
             levels.insert(0, asdict(level))
         versions.publish({"shard_bits": layout.shard_bits, "levels": levels})
@@ -180,7 +184,9 @@ def _record_type(width: int) -> np.dtype:
     return np.dtype([("address", "<u8"), ("count", "<u4"), ("shares", "<f4", (width - 1,))])
 
 
-def _records(part: pa.RecordBatch, length: int, layout: Layout, longer: HashTable | None) -> dict:
+def _deal(
+    part: pa.RecordBatch, length: int, layout: Layout, longer: HashTable | None, buckets: Buckets
+) -> dict:
     """A slice's share of the statistics of each of its n-grams."""
     tokens = _Tokens(part["text"], layout)
     ends, addresses, which = tokens.ngrams(length)
@@ -202,30 +208,29 @@ def _records(part: pa.RecordBatch, length: int, layout: Layout, longer: HashTabl
         contexts = number_at[longer_ends - 1]
         for column, value in enumerate((adjusted, adjusted == 1, adjusted == 2, adjusted > 2), 1):
             records["shares"][:, column] = np.bincount(contexts, value * share, len(addresses))
-    return parcels(layout.shards(addresses), records)
-
-
-def _store(dealt: DataFrame, folder: str, layout: Layout, width: int) -> tuple[int, int, list[int]]:
-    """Add up the records and write the shards; return the sums that a ``Level`` holds."""
-
-    def build(shard: int, loads: Iterator[np.ndarray]) -> Iterator[dict]:
-        addresses, sums = np.empty(0, np.uint64), [np.empty(0)] * width
-        for load in loads:
-            merged = np.concatenate([addresses, load["address"]])
-            addresses, which = np.unique(merged, return_inverse=True)
-            added = zip(sums, [load["count"], *load["shares"].T])
-            sums = [np.bincount(which, np.concatenate(values)) for values in added]
-        counts = np.array([np.rint(values).astype(np.uint64) for values in sums])
-        adjusted = _adjusted(counts.T).astype(np.int64)
-        tally = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
-        summary = [int(counts[_COUNT].sum()), int(adjusted.sum()), *tally.tolist()]
-        content = layout.serialize(addresses, counts)
-        yield {"shard": [shard], "content": [content], "sums": [summary]}
-
-    schema, observation = "shard long, content binary, sums array<long>", Observation()
-    shards = reduce_buckets(dealt, 1 << layout.shard_bits, _record_type(width), build, schema)
+    return buckets.pack(layout.shards(addresses), records)
+
+
+def _build(shard: int, loads: Iterator[np.ndarray], layout: Layout, width: int) -> Iterator[dict]:
+    """Add up a shard's records into the content of its file, and its share of a level's sums."""
+    addresses, sums = np.empty(0, np.uint64), [np.empty(0)] * width
+    for load in loads:
+        merged = np.concatenate([addresses, load["address"]])
+        addresses, which = np.unique(merged, return_inverse=True)
+        added = zip(sums, [load["count"], *load["shares"].T])
+        sums = [np.bincount(which, np.concatenate(values)) for values in added]
+    counts = np.array([np.rint(values).astype(np.uint64) for values in sums])
+    adjusted = _adjusted(counts.T).astype(np.int64)
+    tally = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:]
+    summary = [int(counts[_COUNT].sum()), int(adjusted.sum()), *tally.tolist()]
+    yield {"shard": [shard], "content": [layout.serialize(addresses, counts)], "sums": [summary]}
+
+
+def _store(shards: DataFrame, folder: str) -> tuple[int, int, list[int]]:
+    """Write the shards; return the sums that a ``Level`` holds."""
+    observation = Observation()
     totals = [F.sum(F.col("sums")[i]).alias(str(i)) for i in range(7)]
-    with freeing_shuffles(dealt.sparkSession):
+    with freeing_shuffles(shards.sparkSession):
         write_shards(shards.observe(observation, *totals), folder)
     count, adjusted, *tally = (observation.get[str(i)] or 0 for i in range(len(totals)))
     return count, adjusted, tally

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import OTHER_BASE, RollingHash, as_lists, mix, run_bounds
 from tillwise.llm.documents import SPACE, WORD, map_slices, sieve, text_bytes, texts
-from tillwise.llm.groups import PARCEL_SCHEMA, parcels, reduce_buckets, settle
+from tillwise.llm.groups import rereadable, settle
+from tillwise.llm.parcels import PARCEL_SCHEMA, Buckets
 from tillwise.llm.words import Words
 
 WINDOW_WORDS = 50
@@ -35,18 +36,7 @@ def repeated_passages(
     fewer words has no window. Repeats within one document, or one repeated row, remove nothing.
     ``bucket_bytes`` is the amount of text whose windows a task compares at once.
     """
-    if width < 1:
-        raise ValueError("A window needs at least one word.")
-    corpus = texts(documents)
-    buckets = text_bytes(corpus) // bucket_bytes + 1
-    dealt = map_slices(corpus, lambda part: _deal(*_windows(part, width), buckets), PARCEL_SCHEMA)
-    repeats = reduce_buckets(
-        dealt, buckets, _WINDOW, lambda _, loads: _repeats(loads, buckets), PARCEL_SCHEMA
-    )
-    passages = reduce_buckets(
-        repeats, buckets, _REPEAT, lambda _, loads: [_merge(loads, width)], _PASSAGES
-    )
-    return settle(passages)
+    return _passages(rereadable(texts(documents)), width, bucket_bytes)
 
 
 def remove_repeated_passages(
@@ -58,8 +48,8 @@ def remove_repeated_passages(
     ``n_words`` counts the words before removal. A null text comes back empty. Texts that the sieve
     shows to be unaffected are not shuffled.
     """
-    corpus, found = texts(documents), repeated_passages(documents, width, bucket_bytes)
-    passages = F.col("passages")
+    corpus = rereadable(texts(documents))
+    found, passages = _passages(corpus, width, bucket_bytes), F.col("passages")
     words = F.when(F.size(passages) > 0, F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
     kept = F.zip_with(
         F.array_prepend(passages["end"], 0),
@@ -84,6 +74,16 @@ def remove_repeated_passages(
     )
 
 
+def _passages(corpus: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+    if width < 1:
+        raise ValueError("A window needs at least one word.")
+    count = text_bytes(corpus) // bucket_bytes + 1
+    by_hash, by_document = Buckets(count, _WINDOW), Buckets(count, _REPEAT)
+    dealt = map_slices(corpus, lambda part: _deal(*_windows(part, width), by_hash), PARCEL_SCHEMA)
+    repeats = by_hash.reduce(dealt, lambda _, loads: _repeats(loads, by_document), PARCEL_SCHEMA)
+    return settle(by_document.reduce(repeats, lambda _, loads: [_merge(loads, width)], _PASSAGES))
+
+
 def _windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of a slice, and the hashes that choose their buckets."""
     words = Words(part["text"])
@@ -97,10 +97,11 @@ def _windows(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, RollingHash(hashes, OTHER_BASE).of(starts, width)
 
 
-def _deal(windows: np.ndarray, routes: np.ndarray, buckets: int) -> dict:
+def _deal(windows: np.ndarray, routes: np.ndarray, buckets: Buckets) -> dict:
     """Send each window to its bucket, unless its own slice shows that it is a repeat.
 
-    Those travel by document, so a passage that is everywhere reaches its bucket once a slice.
+    Those travel by document, so a passage that is everywhere reaches its bucket once a slice. A
+    retried task must therefore see the same slices, or a window could miss both destinations.
     """
     known = windows["repeat"]
     routes[known] = windows["doc_id"][known].view(np.uint64)
@@ -108,7 +109,7 @@ def _deal(windows: np.ndarray, routes: np.ndarray, buckets: int) -> dict:
     return _route(windows, routes, buckets)
 
 
-def _repeats(loads: Iterator[np.ndarray], buckets: int) -> Iterator[dict]:
+def _repeats(loads: Iterator[np.ndarray], buckets: Buckets) -> Iterator[dict]:
     """Send a bucket's repeated windows on to the buckets of their documents."""
     earliest = np.empty(0, _WINDOW)
     for load in loads:
@@ -119,10 +120,10 @@ def _repeats(loads: Iterator[np.ndarray], buckets: int) -> Iterator[dict]:
         yield _route(repeats[list(_REPEAT.names)].astype(_REPEAT), repeats["doc_id"], buckets)
 
 
-def _route(records: np.ndarray, keys: np.ndarray, buckets: int) -> dict:
-    targets = (mix(keys) % buckets).astype(np.min_scalar_type(buckets))
+def _route(records: np.ndarray, keys: np.ndarray, buckets: Buckets) -> dict:
+    targets = (mix(keys) % buckets.count).astype(np.min_scalar_type(buckets.count))
     order = np.argsort(targets, kind="stable")
-    return parcels(targets[order], records.take(order))
+    return buckets.pack(targets[order], records.take(order))
 
 
 def _in_later_document(windows: np.ndarray) -> np.ndarray:

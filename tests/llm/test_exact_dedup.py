@@ -72,5 +72,11 @@ def test_the_filter_keeps_one_whole_row_of_each_text(spark):
     assert rows_of(kept, "doc_id") == in_order(ids[:1] for ids in groups(ROWS).values())
 
 
+def test_the_filter_loses_no_text_that_shares_its_id(spark):
+    rows = [(1, "old"), (1, "new"), (2, "new"), (3, "draft"), (3, "draft"), (3, "final"), (3, None)]
+    kept = exact_dedup.drop_exact_duplicates(frame(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == in_order(set(rows) - {(1, "new")})
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(frame(spark, [])).collect() == []

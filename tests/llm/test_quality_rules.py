@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, frame, identified, junk, odd_rows, prose
 from tillwise.llm import mcd
-from tillwise.llm.quality_rules import judge_quality
+from tillwise.llm.quality_rules import drop_low_quality, judge_quality
 
 
 def concentrate(points, size, scale, random):
@@ -52,6 +52,12 @@ def test_documents_are_held_against_their_own_language_and_source(spark):
     assert not any(kept[row[0]] for row in spam + rare[1:] + odd_rows()[: len(ODD_TEXTS)])
 
 
+def test_a_rejected_text_does_not_get_by_on_the_id_of_a_good_one(spark):
+    clean = [(i, prose(i, 100)) for i in range(20)]
+    kept = drop_low_quality(frame(spark, [*clean, (1, junk(1, "symbols")), (2, None)])).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == clean
+
+
 @pytest.mark.parametrize(
     "rows, kept", [([], []), ([(1, None)], [False]), ([(1, prose(1, 50))], [True])]
 )

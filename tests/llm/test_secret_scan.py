@@ -93,6 +93,15 @@ def test_redaction_replaces_exactly_the_secret_characters(spark):
     assert rows_of(result, "doc_id", "text", "n_chars") == in_order(sized)
 
 
+def test_texts_under_one_id_get_their_own_spans_and_redactions(spark):
+    clean = prose(1, 30)
+    given_rows = frame(spark, [(1, clean), (1, f"{HEX} opens it"), (1, f"it opens with {HEX}")])
+    starts = rows_of(scan_secrets(given_rows), "spans.start")
+    assert starts == in_order([([],), ([0],), ([14],)])
+    redacted = [(clean,), ("[REDACTED] opens it",), ("it opens with [REDACTED]",)]
+    assert rows_of(redact_secrets(given_rows), "text") == in_order(redacted)
+
+
 def test_empty_table_and_unusable_rules(spark):
     assert scan_secrets(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="empty string"):

@@ -7,7 +7,8 @@ operator says otherwise:
 - a null text counts as empty, and texts of any length are processed whole;
 - a row without a ``doc_id`` cannot be referred to, and is left out;
 - a row that is repeated, id and all, gets a result row each time;
-- filters and edits go by ``doc_id``, so different texts need different ids to be treated apart;
+- different texts under one id are judged, filtered and redacted apart, but share their removed
+  passages, their group of near-duplicates and their weak label;
 - other columns are ignored, whatever their names, and filters pass them through;
 - an empty table gives an empty result.
 """

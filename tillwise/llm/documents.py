@@ -32,11 +32,16 @@ def texts(documents: DataFrame, *others: str) -> DataFrame:
     """Each document's ``doc_id``, its ``text`` as valid UTF-8 and never null, and ``others``."""
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
+        _valid_text("text").alias("text"),
         *(F.col(name).cast("string").alias(name) for name in others),
     )
 
 
+def text_version(text: str = "text") -> Column:
+    """A hash of ``text`` named ``version``, which tells apart different texts under one id."""
+    return F.xxhash64(_valid_text(text)).alias("version")
+
+
 def text_bytes(corpus: DataFrame) -> int:
     """The size of all texts together."""
     return corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -111,26 +116,38 @@ def sieve(rows: DataFrame, wanted: DataFrame, how: str = "semi") -> DataFrame:
 def revise(
     documents: DataFrame, notes: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply ``change`` to the documents that a stored table has ``notes`` on, one per ``doc_id``.
+    """Apply ``change`` to the documents that a stored table has ``notes`` on.
 
-    Only they, and any others that pass the sieve, are shuffled. ``change`` gets each as a struct
-    ``row`` beside its notes, which are null for those others, and returns the rows to go on with.
+    There is one note per ``doc_id``, or per id and ``version`` if the table has that column. Only
+    rows that pass the sieve are shuffled. ``change`` gets each as a struct ``row`` beside its
+    notes, which may be null, and returns the rows to go on with.
     """
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    changed = change(sieve(rows, notes).join(notes, "doc_id", "left"))
+    touched = sieve(rows, notes).select("*", text_version("row.text"))
+    changed = change(touched.join(notes, _keys(notes), "left"))
     return sieve(rows, notes, "anti").select("row.*").union(changed.select("row.*"))
 
 
 def keep_rows(documents: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
-    """The documents, unchanged, that are ``kept`` in ``verdicts``, which has a row for each row.
+    """The documents, unchanged, that are ``kept`` in ``verdicts`` or have no row there.
 
-    With ``once``, a repeated id keeps only one row: that with the greatest text.
+    Verdicts name rows as the notes of ``revise`` do. With ``once``, of several rows under one name
+    only that with the greatest text stays.
     """
-    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    keys = _keys(verdicts)
+    by_id = verdicts.groupBy(keys).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     allowed = F.when(~F.col("kept"), 0).when(F.lit(once) & (F.col("rows") > 1), 1).alias("allowed")
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
+    number = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("row.text")))
     return revise(
         documents,
-        settle(by_id.select("doc_id", allowed).dropna()),
+        settle(by_id.select(*keys, allowed).dropna()),
         lambda rows: rows.withColumn("number", number).where("coalesce(number <= allowed, true)"),
     )
+
+
+def _keys(notes: DataFrame) -> list[str]:
+    return [name for name in ("doc_id", "version") if name in notes.columns]
+
+
+def _valid_text(text: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))

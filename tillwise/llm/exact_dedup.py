@@ -1,9 +1,9 @@
 """Find identical texts by progressive refinement: length, then opening, then whole content."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import keep_rows, sieve, texts
+from tillwise.llm.documents import keep_rows, sieve, text_version, texts
 from tillwise.llm.groups import settle, with_group_totals
 
 PREFIX_CHARACTERS = 256
@@ -21,17 +21,9 @@ def exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> D
     shuffled, and no group meets in one task.
     """
     corpus = texts(documents)
-    length = F.octet_length("text").alias("length")
-    opening = F.xxhash64(F.substring("text", 1, prefix)).alias("opening")
-    outlines = settle(corpus.select("doc_id", length, opening))
-    suspects = settle(_with_company(_with_company(outlines, "length"), "length", "opening"))
-
-    digests = sieve(corpus, suspects).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
-    groups = with_group_totals(
-        settle(digests), ["digest"], "doc_id", keep_id=(F.max, "doc_id"), size=(F.sum, F.lit(1))
-    )
+    suspects = _suspects(corpus, prefix)
     first_copy = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id")) == 1
-    compared = groups.select(
+    compared = _by_content(sieve(corpus, suspects)).select(
         "doc_id",
         "keep_id",
         F.col("size").alias("group_size"),
@@ -50,7 +42,26 @@ def exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> D
 
 def drop_exact_duplicates(documents: DataFrame, prefix: int = PREFIX_CHARACTERS) -> DataFrame:
     """One row of ``documents`` for each distinct text: the one with the largest id."""
-    return keep_rows(documents, exact_duplicates(documents, prefix), once=True)
+    corpus = texts(documents)
+    compared = _by_content(sieve(corpus, _suspects(corpus, prefix)), text_version())
+    verdicts = compared.selectExpr("doc_id", "version", "doc_id = keep_id AS kept")
+    return keep_rows(documents, verdicts, once=True)
+
+
+def _suspects(corpus: DataFrame, prefix: int) -> DataFrame:
+    """The ids of the texts that share first their length, and then their opening, with another."""
+    length = F.octet_length("text").alias("length")
+    opening = F.xxhash64(F.substring("text", 1, prefix)).alias("opening")
+    outlines = settle(corpus.select("doc_id", length, opening))
+    return settle(_with_company(_with_company(outlines, "length"), "length", "opening"))
+
+
+def _by_content(corpus: DataFrame, *others: Column) -> DataFrame:
+    """Each row's ``doc_id``, ``digest`` and ``others``, and its group's ``keep_id``, ``size``."""
+    digests = corpus.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), *others)
+    return with_group_totals(
+        settle(digests), ["digest"], "doc_id", keep_id=(F.max, "doc_id"), size=(F.sum, F.lit(1))
+    )
 
 
 def _with_company(outlines: DataFrame, *keys: str) -> DataFrame:

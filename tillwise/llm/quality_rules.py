@@ -18,7 +18,7 @@ _WHOLE_CORPUS = "*"
 def judge_quality(
     documents: DataFrame, support: float = 0.6, level: float = 0.9999, min_group: int = 50
 ) -> DataFrame:
-    """Every row's ``doc_id``, text statistics, ``base_failed``, robust ``distance`` and ``kept``.
+    """Every row's ``text_statistics``, ``base_failed``, robust ``distance`` and ``kept``.
 
     A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or
     over ``MAX_REPEAT_PERCENT`` repeated words. All others enter the minimum covariance determinant
@@ -53,7 +53,7 @@ def judge_quality(
     return (
         sized.withColumn("model", F.coalesce(own_model, F.lit(_WHOLE_CORPUS)))
         .join(broadcast_if_small(estimates), "model", "left")
-        .select("doc_id", *COUNTS, "base_failed", distance.alias("distance"))
+        .select("doc_id", "version", *COUNTS, "base_failed", distance.alias("distance"))
         .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
     )
 

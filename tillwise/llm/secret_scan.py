@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import trigrams
-from tillwise.llm.documents import revise, sieve, texts
+from tillwise.llm.documents import revise, sieve, text_version, texts
 from tillwise.llm.groups import settle
 
 MARKER = "[REDACTED]"
 
+_ONE_TEXT = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,37 +76,15 @@ def find_secrets(
     overlap. Null and empty texts have none, and a repeated row's are listed once. ``index`` is a
     stored trigram index of the documents; without it, one is built for these rules.
     """
-    if not rules:
-        raise ValueError("At least one rule is needed.")
-    corpus = texts(documents)
-    queries = {number: trigrams.trigram_query(rule.pattern) for number, rule in enumerate(rules)}
-    indexed = {n: query for n, query in queries.items() if query != trigrams.EVERYTHING}
-    scans = []
-    if indexed:
-        if index is None:
-            needed = set().union(*(query.trigrams() for query in indexed.values()))
-            index = trigrams.build_index(documents, needed)
-        suspects = settle(trigrams.candidates(index, indexed))
-        verified = [F.when(F.array_contains("names", n), _matches(n, rules[n])) for n in indexed]
-        scans.append(_match_rows(sieve(corpus, suspects).join(suspects, "doc_id"), verified))
-    if unindexed := [_matches(n, rule) for n, rule in enumerate(rules) if n not in indexed]:
-        scans.append(_match_rows(corpus, unindexed))
-
-    matches = reduce(lambda a, b: a.unionByName(b), scans).repartition("doc_id").distinct()
-    so_far = Window.partitionBy("doc_id", "version", "rule").orderBy("number")
-    end = F.sum("advance").over(so_far)
-    located = matches.withColumns({"start": end - F.col("length"), "end": end})
-    long_enough = F.col("length") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
-    kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
-    return located.where(long_enough).select("doc_id", kind.alias("kind"), "rule", "start", "end")
+    return _locate(documents, rules, index).drop("version")
 
 
 def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every row's ``doc_id`` and its ``spans``, in order of start and then of rule."""
     spans = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind")))
-    found = find_secrets(documents, rules).groupBy("doc_id").agg(spans.alias("spans"))
-    everyone = texts(documents).select("doc_id").join(found, "doc_id", "left")
-    return everyone.withColumn("spans", F.coalesce("spans", F.array()))
+    found = _locate(documents, rules).groupBy(_ONE_TEXT).agg(spans.alias("spans"))
+    everyone = texts(documents).select("doc_id", text_version()).join(found, _ONE_TEXT, "left")
+    return everyone.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_secrets(
@@ -113,7 +93,7 @@ def redact_secrets(
     """The documents with ``marker`` in place of each stretch of overlapping or adjacent secrets.
 
     A changed text gets its new length in ``n_chars``, if there is such a column. Rows without a
-    secret, null texts among them, stay as they are.
+    secret, null texts among them, stay as they are, even if they share an id with one that has.
     """
     row = F.col("row").withField("text", F.col("redacted"))
     if length_type := dict(documents.dtypes).get("n_chars"):
@@ -136,17 +116,46 @@ def redact_secrets(
             .select(F.when(has_secret, row).otherwise(F.col("row")).alias("row"))
         )
 
-    return revise(documents, settle(_gaps(find_secrets(documents, rules))), redact)
+    return revise(documents, settle(_gaps(_locate(documents, rules))), redact)
+
+
+def _locate(
+    documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``find_secrets``, each with the ``version`` of the text that it lies in."""
+    if not rules:
+        raise ValueError("At least one rule is needed.")
+    corpus = texts(documents)
+    queries = {number: trigrams.trigram_query(rule.pattern) for number, rule in enumerate(rules)}
+    indexed = {n: query for n, query in queries.items() if query != trigrams.EVERYTHING}
+    scans = []
+    if indexed:
+        if index is None:
+            needed = set().union(*(query.trigrams() for query in indexed.values()))
+            index = trigrams.build_index(documents, needed)
+        suspects = settle(trigrams.candidates(index, indexed))
+        verified = [F.when(F.array_contains("names", n), _matches(n, rules[n])) for n in indexed]
+        scans.append(_match_rows(sieve(corpus, suspects).join(suspects, "doc_id"), verified))
+    if unindexed := [_matches(n, rule) for n, rule in enumerate(rules) if n not in indexed]:
+        scans.append(_match_rows(corpus, unindexed))
+
+    matches = reduce(lambda a, b: a.unionByName(b), scans).repartition("doc_id").distinct()
+    so_far = Window.partitionBy(*_ONE_TEXT, "rule").orderBy("number")
+    end = F.sum("advance").over(so_far)
+    located = matches.withColumns({"start": end - F.col("length"), "end": end})
+    long_enough = F.col("length") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
+    kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
+    return located.where(long_enough).select(*_ONE_TEXT, kind.alias("kind"), "rule", "start", "end")
 
 
 def _gaps(secrets: DataFrame) -> DataFrame:
-    """Where each document's ``first_secret`` starts, and the ``gaps`` of plain text after that."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    """Where each text's ``first_secret`` starts, and the ``gaps`` of plain text after that."""
+    in_order = Window.partitionBy(_ONE_TEXT).orderBy("start", "end")
     begin, stop = F.max("end").over(in_order), F.lead("start").over(in_order)
     gap = F.when(stop.isNull() | (stop > begin), F.struct(begin.alias("begin"), stop.alias("stop")))
     return (
         secrets.withColumn("gap", gap)
-        .groupBy("doc_id")
+        .groupBy(_ONE_TEXT)
         .agg(
             F.min("start").alias("first_secret"),
             F.sort_array(F.collect_list("gap")).alias("gaps"),
@@ -178,5 +187,4 @@ def _matches(number: int, rule: Rule) -> Column:
 def _match_rows(corpus: DataFrame, matches: Sequence[Column]) -> DataFrame:
     """One row for each match; ``version`` tells apart different texts under one id."""
     found = F.flatten(F.array_compact(F.array(*matches)))
-    versioned = corpus.withColumn("version", F.xxhash64("text"))
-    return versioned.select("doc_id", "version", F.inline(found))
+    return corpus.select("*", text_version()).select(*_ONE_TEXT, F.inline(found))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import RollingHash, mix, run_bounds
-from tillwise.llm.documents import map_slices, texts
+from tillwise.llm.documents import map_slices, text_version, texts
 from tillwise.llm.words import Characters, Words
 
 SYMBOLS = "#*$%&|<>"
@@ -32,16 +32,16 @@ COUNTS = (
 
 
 def text_statistics(documents: DataFrame, *others: str) -> DataFrame:
-    """Every row's ``doc_id``, its ``others`` and the ``COUNTS``, all 0 for a text without words.
+    """Every row's ``doc_id``, ``version``, ``others`` and ``COUNTS``, all 0 if it has no words.
 
     ``word_chars`` counts code points in words. Only lines with a word count, and as duplicates if
     they equal an earlier line. ``n_repeat_words`` are covered by a window of ``REPEAT_WORDS`` words
     that the text has more than once. ``n_doubled_words`` equal the word before them, and
     ``n_top_word`` is how often the most frequent word occurs.
     """
-    columns = ["doc_id long", *(f"{name} string" for name in others)]
+    columns = ["doc_id long, version long", *(f"{name} string" for name in others)]
     schema = ", ".join(columns + [f"{name} long" for name in COUNTS])
-    return map_slices(texts(documents, *others), _count, schema)
+    return map_slices(texts(documents, *others).select("*", text_version()), _count, schema)
 
 
 def ratio(count: str, of: str) -> Column:

@@ -1,9 +1,12 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import odd_rows, table
 from tillwise.llm import parcels
+from tillwise.llm.documents import in_fold_zero, read_documents, texts
 from tillwise.llm.groups import rereadable
 from tillwise.llm.parcels import PARCEL_SCHEMA, Buckets
 
@@ -38,10 +41,9 @@ def test_parcels_stay_full_when_buckets_outnumber_a_slices_records():
 
 
 def test_only_a_plain_scan_is_read_again_without_a_checkpoint(spark, tmp_path):
-    spark.range(100).write.parquet(str(tmp_path / "numbers"))
-    stored = spark.read.parquet(str(tmp_path / "numbers"))
-    plain = stored.where("id > 9").selectExpr("id + 1 AS id")
+    pq.write_table(table(odd_rows()), tmp_path / "documents.parquet")
+    plain = texts(read_documents(spark, str(tmp_path)).where(~in_fold_zero(10)))
     assert rereadable(plain) is plain
-    for unsteady in (plain.repartition(3, "id"), plain.withColumn("lot", F.rand())):
+    for unsteady in (plain.repartition(3, "doc_id"), plain.withColumn("lot", F.rand())):
         steady = rereadable(unsteady)
-        assert steady.inputFiles() == [] and steady.count() == 90
+        assert steady.inputFiles() == [] and steady.count() == plain.count()

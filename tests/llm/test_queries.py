@@ -89,7 +89,7 @@ def test_secrets_of_the_basic_kinds(spark, documents, folder):
     expected = []
     for doc_id, text in by_id(documents, "text").items():
         spans = [
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, least)) in enumerate(kinds.items())
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[1]) >= least

@@ -42,6 +42,14 @@ def test_spans_equal_a_full_scan_and_need_no_python(spark):
     assert not re.search("Python|Pandas|Arrow", scanned._jdf.queryExecution().toString())
 
 
+def test_a_whole_match_starts_at_the_keyword_and_is_judged_by_its_value(spark):
+    given_rows = frame(spark, [(1, f'😀 token = "{HEX}" password=short')])
+    scanned = scan_secrets(given_rows, whole_matches=["assign"])
+    assert rows_of(scanned, "spans.kind", "spans.start", "spans.end") == [
+        (["assign", "hex"], [2, 11], [43, 43])
+    ]
+
+
 FORMS = ["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2,4}}{}", "(?i:{}){}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "ab", "Bca", "cab", "[ab]", "[^a]", ".", r"\b", "(?=a)", "[a-c]"]),

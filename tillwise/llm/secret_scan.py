@@ -5,7 +5,7 @@ those alone. A rule that needs no particular trigram runs on every document.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -76,12 +76,20 @@ def find_secrets(
     overlap. Null and empty texts have none, and a repeated row's are listed once. ``index`` is a
     stored trigram index of the documents; without it, one is built for these rules.
     """
-    return _locate(documents, rules, index).drop("version")
+    return _locate(documents, rules, index).drop("version", "match_start")
 
 
-def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Every row's ``doc_id`` and its ``spans``, in order of start and then of rule."""
-    spans = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind")))
+def scan_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, whole_matches: Collection[str] = ()
+) -> DataFrame:
+    """Every row's ``doc_id`` and its ``spans``, in order of start and then of rule.
+
+    A span is the secret alone, except for the kinds in ``whole_matches``: theirs is all that the
+    pattern matched, such as an assignment from its keyword on.
+    """
+    is_whole = F.col("kind").isin(*whole_matches)
+    start = F.when(is_whole, F.col("match_start")).otherwise(F.col("start")).alias("start")
+    spans = F.sort_array(F.collect_list(F.struct(start, "rule", "end", "kind")))
     found = _locate(documents, rules).groupBy(_ONE_TEXT).agg(spans.alias("spans"))
     everyone = texts(documents).select("doc_id", text_version()).join(found, _ONE_TEXT, "left")
     return everyone.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -122,7 +130,7 @@ def redact_secrets(
 def _locate(
     documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``find_secrets``, each with the ``version`` of the text that it lies in."""
+    """The rows of ``find_secrets``, each with its text's ``version`` and its ``match_start``."""
     if not rules:
         raise ValueError("At least one rule is needed.")
     corpus = texts(documents)
@@ -142,10 +150,11 @@ def _locate(
     matches = reduce(lambda a, b: a.unionByName(b), scans).repartition("doc_id").distinct()
     so_far = Window.partitionBy(*_ONE_TEXT, "rule").orderBy("number")
     end = F.sum("advance").over(so_far)
-    located = matches.withColumns({"start": end - F.col("length"), "end": end})
+    places = {"match_start": end - F.col("matched"), "start": end - F.col("length"), "end": end}
+    located = matches.withColumns(places)
     long_enough = F.col("length") >= F.lit([rule.min_length for rule in rules])[F.col("rule")]
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
-    return located.where(long_enough).select(*_ONE_TEXT, kind.alias("kind"), "rule", "start", "end")
+    return located.where(long_enough).select(*_ONE_TEXT, kind.alias("kind"), "rule", *places)
 
 
 def _gaps(secrets: DataFrame) -> DataFrame:
@@ -164,7 +173,7 @@ def _gaps(secrets: DataFrame) -> DataFrame:
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """For each match, how far its end is from the previous one's, and its secret's length."""
+    """For each match, how far its end is from the previous one's, its length and its secret's."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("before"),
@@ -177,6 +186,7 @@ def _matches(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             position.alias("number"),
             (F.length(match["before"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("matched"),
             F.length(match["secret"]).alias("length"),
         )
 

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -104,6 +105,14 @@ def test_a_loaded_model_scores_as_it_did_before_saving(spark, tmp_path, examples
     assert_rows(loaded.score(examples), model.score(examples).collect())
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_model_scores_in_a_session_that_has_observed_a_query(examples, kind):
+    seen = Observation()
+    examples.observe(seen, F.count("*").alias("rows")).collect()
+    scored = Trainer(examples, FEATURES, settings=SMALL).fit(kind).score(examples).collect()
+    assert sum(0 <= row.probability <= 1 for row in scored) == seen.get["rows"] == 2000
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(examples):
     layouts = (examples, examples.repartition(7))
     first, second = (Trainer(rows, FEATURES, settings=SMALL).fit(FOREST) for rows in layouts)

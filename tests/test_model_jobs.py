@@ -4,9 +4,11 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_rows, query
+from tests.support import assert_rows, line, query, write_inputs
 from tillwise.operators.classifiers import BOOSTED, FOREST, KINDS, ChurnModel, top_features
 from tillwise.operators.features import FEATURES, UNREVEALING_FEATURES
 from tillwise.operators.rfm import MEASURES
@@ -168,6 +170,17 @@ def test_built_profiles_cover_every_customer_once(spark, medium_data):
     assert brute_force.share_nearest_own_mean(points, profiles.segment_label.to_numpy()) >= 0.99
 
 
+def test_profiles_are_built_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    sales = [line(i, f"2024-{i % 12 + 1:02}-01", str(i), i + 1) for i in range(48)]
+    data_dir = write_inputs(spark, tmp_path, invoice_lines=sales)
+
+    profiles = models.customer_profile_build(spark, data_dir).toPandas()
+
+    assert sorted(profiles.customer_id) == list(range(48))
+    assert profiles.churn_probability.between(0, 1).all()
+
+
 def test_rescoring_uses_the_saved_models_without_refitting(
     spark, medium_data, tmp_path, monkeypatch
 ):

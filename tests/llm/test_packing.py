@@ -51,5 +51,21 @@ def test_a_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer, documen
     assert [place.offset for place in only.boundaries] == list(range(documents))
 
 
+class CallCounter:
+    """A tokenizer that encodes every text as the number of calls that it has had."""
+
+    id_type, calls = np.dtype("<u2"), 0
+
+    def encode(self, strings):
+        self.calls += 1
+        return np.full(len(strings), self.calls, self.id_type), np.arange(len(strings) + 1)
+
+
+def test_a_worker_keeps_its_tokenizer_from_task_to_task(spark):
+    one_per_task = spark.range(0, 200, numPartitions=200).selectExpr("id AS doc_id", "'a' AS text")
+    pieces = packing.pack(one_per_task, CallCounter()).collect()
+    assert max(as_ids(piece.ids)[0] for piece in pieces) > 1
+
+
 def test_empty_table(spark, tokenizer):
     assert packing.pack(frame(spark, []), tokenizer).collect() == []

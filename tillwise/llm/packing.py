@@ -41,9 +41,11 @@ def pack(
     """
     if length < 1:
         raise ValueError("A sequence needs room for at least one token.")
+    # A Python worker keeps a broadcast from task to task, and with it the words it has encoded.
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(part: pa.RecordBatch) -> dict:
-        ids, bounds = tokenizer.encode(part["text"])
+        ids, bounds = shared.value.encode(part["text"])
         compact = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
         return {"doc_tokens": np.diff(bounds) + 1, "ids": compact}
 

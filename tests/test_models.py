@@ -135,6 +135,12 @@ def test_a_distributed_forest_does_not_depend_on_the_size_of_the_cluster(spark,
     assert scores_with(1) == scores_with(7)
 
 
+def test_many_training_rows_share_few_partitions_and_so_few_histograms(spark):
+    rows = spark.range(600_000).selectExpr("id AS customer_id", "id AS x", "id % 2 AS is_churned")
+    stored = Trainer(rows, ["x"])._for_trees.vectors
+    assert (stored.count(), stored.rdd.getNumPartitions()) == (600_000, 4)
+
+
 def test_trees_learn_from_a_bounded_stratified_sample_and_score_everyone(examples):
     sample = stratified_sample(examples, "is_churned", 400).toPandas()
     assert len(sample) == 400

@@ -109,7 +109,9 @@ def test_a_loaded_model_scores_as_it_did_before_saving(spark, tmp_path, examples
 def test_a_model_scores_in_a_session_that_has_observed_a_query(examples, kind):
     seen = Observation()
     examples.observe(seen, F.count("*").alias("rows")).collect()
-    scored = Trainer(examples, FEATURES, settings=SMALL).fit(kind).score(examples).collect()
+    model = Trainer(examples, FEATURES, settings=SMALL).fit(kind)
+    # Rows that live in the plan would be scored without sending the model to any task.
+    scored = model.score(examples.repartition(2)).collect()
     assert sum(0 <= row.probability <= 1 for row in scored) == seen.get["rows"] == 2000
 
 

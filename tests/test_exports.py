@@ -129,6 +129,30 @@ def test_only_the_edges_of_a_large_files_blocks_are_shuffled(spark, tmp_path, st
     assert "Exchange" not in csv_blocks.inner_text(text_lines)._jdf.queryExecution().toString()
 
 
+def test_a_large_mounted_file_is_read_in_bulk_by_many_tasks(spark, tmp_path, monkeypatch):
+    body = awkward_export(3, "\r\n").rstrip()
+    (tmp_path / "all [50%] 木.csv").write_bytes(body.encode())
+    monkeypatch.setattr(exports, "TASK_BYTES", 6000)
+
+    entries = exports.read_exports(spark, str(tmp_path), whole_file_bytes=0)
+
+    assert "FileScan text" not in entries._jdf.queryExecution().toString()
+    assert_rows(records(entries), parse_export(body))
+
+
+@pytest.mark.parametrize("ending", [b"", b"\n"])
+def test_byte_ranges_of_any_size_hold_each_line_once(tmp_path, monkeypatch, ending):
+    text, file = "a\n\n木木木\r\nlong line\nb\nlast".encode(), tmp_path / "a.csv"
+    file.write_bytes(text + ending)
+    monkeypatch.setattr(csv_blocks, "PORTION_BYTES", 4)
+
+    for size in range(1, len(text) + 2):
+        starts = range(0, len(text + ending), size)
+        portions = [p for at in starts for p in csv_blocks._read_range(str(file), at, at + size)]
+        assert b"".join(portions) == text + b"\n"
+        assert all(portion.endswith(b"\n") for portion in portions)
+
+
 def test_files_without_a_byte_of_text_are_set_aside_as_empty(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(f"{HEADER}\n{SALE}")
     (tmp_path / "zero [0%].csv").touch()

@@ -1,10 +1,12 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import datetime
 from functools import partial
 
 import pytest
 
+from tests.support import write_inputs
 from tillwise.operators import classifiers, cleaning
 from tillwise.operators.totals import sent_within
 from tillwise.plans import models, reports
@@ -80,6 +82,28 @@ def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(session, plans, small_
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan), plan
 
 
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        ("load_and_clean_files", {}),
+    ],
+)
+def test_loaded_lines_are_written_without_a_sort(session, tmp_path, job, options):
+    # Made up for the test: twelve sales and a record with a surplus field.
+    sales = [f"{i},{i + 1},2024-06-{i + 10} 10:00:00,1.5,{i}" for i in range(12)]
+    body = "\n".join(["Invoice,Quantity,InvoiceDate,Price,Customer ID", *sales, f"{sales[0]},"])
+    files = [(1, "1.csv", datetime(2024, 7, 1), body)]
+    data_dir = write_inputs(session, tmp_path / "in", invoice_files=files)
+
+    assert JOBS[job](session, data_dir, str(tmp_path / "out"), **options).count()
+
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = session._jsparkSession.sharedState().statusStore().executionsList().takeRight(300)
+    described = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    (load,) = [p for p in described if f"{tmp_path}/out/intake" in p and "Scan binaryFile" in p]
+    assert "WriteFiles" in load and not re.search(r"\bSort\b", load)
+
+
 def test_cleaning_reaches_the_scan(session, small_data):
     lines = cleaning.clean_lines(read_input(session, small_data, "invoice_lines"))
     pushed, columns = re.search(

@@ -86,6 +86,7 @@ def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(session, plans, small_
     ("job", "options"),
     [
         ("load_and_clean_files", {}),
+        ("segment_choices_from_exports", {"ks": [2]}),
     ],
 )
 def test_loaded_lines_are_written_without_a_sort(session, tmp_path, job, options):

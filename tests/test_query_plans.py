@@ -87,6 +87,7 @@ def test_no_step_pairs_all_rows_or_sorts_them_in_one_task(session, plans, small_
     [
         ("load_and_clean_files", {}),
         ("segment_choices_from_exports", {"ks": [2]}),
+        ("set_aside_records", {}),
     ],
 )
 def test_loaded_lines_are_written_without_a_sort(session, tmp_path, job, options):

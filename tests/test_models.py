@@ -143,6 +143,12 @@ def test_many_training_rows_share_few_partitions_and_so_few_histograms(spark):
     assert (stored.count(), stored.rdd.getNumPartitions()) == (600_000, 4)
 
 
+def test_trees_learn_from_all_rows_unless_a_sample_is_asked_for(spark):
+    size = 2_000_001
+    rows = spark.range(size).selectExpr("id AS customer_id", "id AS x", "id % 2 AS is_churned")
+    assert Trainer(rows, ["x"])._for_trees.vectors.count() == size
+
+
 def test_trees_learn_from_a_bounded_stratified_sample_and_score_everyone(examples):
     sample = stratified_sample(examples, "is_churned", 400).toPandas()
     assert len(sample) == 400

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows
-from tillwise.execution import pin
+from tillwise.execution import pin, run_concurrently
 from tillwise.operators.classifiers import (
     BOOSTED,
     FOREST,
@@ -143,6 +143,23 @@ def test_many_training_rows_share_few_partitions_and_so_few_histograms(spark):
     assert (stored.count(), stored.rdd.getNumPartitions()) == (600_000, 4)
 
 
+def test_fits_that_fill_the_cluster_take_turns(spark, examples, monkeypatch):
+    at_once = []
+
+    def recording(spark, actions, parallelism):
+        at_once.append(parallelism)
+        return run_concurrently(spark, actions, parallelism)
+
+    monkeypatch.setattr("tillwise.operators.comparison.run_concurrently", recording)
+    monkeypatch.setattr("tillwise.operators.classifiers.MAX_PARTITION_ROWS", 375)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+
+    folds = Experiment(examples, FEATURES, settings=SMALL).cross_validate([FOREST]).toPandas()
+
+    assert at_once == [2]
+    assert (sorted(folds.fold), folds.fold_rows.sum()) == ([0, 1, 2, 3, 4], 1500)
+
+
 def test_trees_learn_from_all_rows_unless_a_sample_is_asked_for(spark):
     size = 2_000_001
     rows = spark.range(size).selectExpr("id AS customer_id", "id AS x", "id % 2 AS is_churned")

@@ -106,6 +106,11 @@ def test_loaded_lines_are_written_without_a_sort(session, tmp_path, job, options
     assert "WriteFiles" in load and not re.search(r"\bSort\b", load)
 
 
+def test_rescoring_removes_the_feeds_redeliveries_only_once(session, plans, small_data):
+    assert models.rescore_with_saved_models(session, small_data).collect()
+    assert sum("message_id" in plan for plan in plans) == 1
+
+
 def test_cleaning_reaches_the_scan(session, small_data):
     lines = cleaning.clean_lines(read_input(session, small_data, "invoice_lines"))
     pushed, columns = re.search(
